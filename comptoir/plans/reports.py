@@ -49,16 +49,17 @@ def branch_dashboard(spark: SparkSession, data_dir: str, as_of=None, days: int =
     per_branch = (revenue.join(cost, "branch_id", "left").join(branches, "branch_id")
                   .select("branch_id", "branch_name", "sales_count", "revenue",
                           F.coalesce(F.col("cost"), F.lit(0)).alias("cost")))
-    # One pass over the per-branch rows yields both the branch rows and the total row.
-    rolled = (per_branch.rollup(F.struct("branch_id", "branch_name").alias("b"))
-              .agg(F.sum("sales_count").alias("sales_count"), F.sum("revenue").alias("revenue"),
-                   F.sum("cost").alias("cost")))
+    # The consolidated row always exists (zeros when nothing was sold); per_branch holds one row per
+    # branch, so the second aggregate reads a handful of rows.
+    total = per_branch.agg(F.lit(None).cast("bigint").alias("branch_id"), F.lit("CONSOLIDE").alias("branch_name"),
+                           F.coalesce(F.sum("sales_count"), F.lit(0)).alias("sales_count"),
+                           F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+                           F.coalesce(F.sum("cost"), F.lit(0)).alias("cost"))
+    rows = per_branch.unionByName(total)
     rev = money(F.col("revenue"))
     cst = money(F.col("cost"))
-    return rolled.select(
-        F.col("b.branch_id").alias("branch_id"),
-        F.coalesce(F.col("b.branch_name"), F.lit("CONSOLIDE")).alias("branch_name"),
-        F.col("sales_count").cast("bigint").alias("sales_count"),
+    return rows.select(
+        "branch_id", "branch_name", F.col("sales_count").cast("bigint").alias("sales_count"),
         rev.alias("revenue"), cst.alias("cost"), money(rev - cst).alias("margin"),
         round_even(safe_div((rev - cst) * 100, rev), 2).alias("margin_rate_pct"),
     )
