@@ -116,25 +116,32 @@ def market_basket_pairs(spark: SparkSession, data_dir: str, as_of=None, months:
     return _pairs_frame(spark, items, n_baskets, pair_rows)
 
 
-def _frequent_itemsets(items: DataFrame, min_count: int) -> DataFrame:
-    """Frequent itemsets of size 1 to 3 as (items array<string> sorted, cnt)."""
-    f1 = items.groupBy("item").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= min_count)
-    fi = items.join(f1.select("item"), "item", "left_semi")
+def _frequent_itemsets(spark: SparkSession, items: DataFrame, min_count: int) -> DataFrame:
+    """Frequent itemsets of size 1 to 3 as (items array<string> sorted, cnt), level by level.
+
+    With a support floor s, at most 1/s × (mean items per basket)^k itemsets of
+    size k can be frequent, so each level is small: it is materialised and
+    broadcast to prune the candidates of the next level (Apriori).
+    """
+    f1_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= min_count).collect()
+    f1_df = spark.createDataFrame([(r["item"],) for r in f1_counts], "item string")
+    fi = items.join(F.broadcast(f1_df), "item", "left_semi")
     a, b, c = fi.alias("a"), fi.alias("b"), fi.alias("c")
     pair_rows = a.join(b, (F.col("a.sale_id") == F.col("b.sale_id")) & (F.col("a.item") < F.col("b.item"))).select(
         F.col("a.sale_id").alias("sale_id"), F.col("a.item").alias("i1"), F.col("b.item").alias("i2"))
     f2 = pair_rows.groupBy("i1", "i2").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= min_count)
-    f2k = f2.select("i1", "i2")
+    f2_rows = f2.collect()
+    f2k = F.broadcast(spark.createDataFrame([(r["i1"], r["i2"]) for r in f2_rows], "i1 string, i2 string"))
     fp = pair_rows.join(f2k, ["i1", "i2"], "left_semi")
     trip = (fp.join(c, (fp["sale_id"] == F.col("c.sale_id")) & (F.col("c.item") > fp["i2"]))
             .select(fp["sale_id"], "i1", "i2", F.col("c.item").alias("i3")))
     trip = (trip.join(f2k.withColumnRenamed("i2", "i3"), ["i1", "i3"], "left_semi")
-            .join(f2k.withColumnRenamed("i1", "i2x").withColumnRenamed("i2", "i3")
-                  .withColumnRenamed("i2x", "i2"), ["i2", "i3"], "left_semi"))
-    f3 = trip.groupBy("i1", "i2", "i3").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= min_count)
-    return (f1.select(F.array("item").alias("items"), "cnt")
-            .unionByName(f2.select(F.array("i1", "i2").alias("items"), "cnt"))
-            .unionByName(f3.select(F.array("i1", "i2", "i3").alias("items"), "cnt")))
+            .join(f2k.withColumnRenamed("i2", "i3").withColumnRenamed("i1", "i2"), ["i2", "i3"], "left_semi"))
+    f3_rows = trip.groupBy("i1", "i2", "i3").agg(F.count(F.lit(1)).alias("cnt")).filter(
+        F.col("cnt") >= min_count).collect()
+    sets = ([([r["item"]], r["cnt"]) for r in f1_counts] + [([r["i1"], r["i2"]], r["cnt"]) for r in f2_rows]
+            + [([r["i1"], r["i2"], r["i3"]], r["cnt"]) for r in f3_rows])
+    return spark.createDataFrame(sets, "items array<string>, cnt bigint")
 
 
 RULE_SCHEMA = ("antecedent array<string>, consequent array<string>, support double, confidence double, "
@@ -150,7 +157,7 @@ def association_rules(spark: SparkSession, data_dir: str, as_of=None, months: in
     if n_baskets < MIN_BASKETS:
         return spark.createDataFrame([], RULE_SCHEMA)
     min_count = max(1, math.ceil(min_support * n_baskets - 1e-9))
-    sets = _frequent_itemsets(items, min_count)
+    sets = F.broadcast(_frequent_itemsets(spark, items, min_count))
     # Every split of a 2- or 3-itemset into antecedent / consequent, by bit mask over positions.
     big = sets.filter(F.size("items") >= 2).select(
         "items", "cnt", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)).alias("m"))
