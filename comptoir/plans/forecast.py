@@ -69,27 +69,6 @@ def _future_days(series_meta: DataFrame) -> DataFrame:
         F.date_add("last", F.col("h")).alias("fday"))
 
 
-def _trend_weekday_fit(series: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per series: slope β and weekday levels α_d of the least-squares fit y = β·t + α(weekday)."""
-    s = series.select(*KEYS, F.col("day_index").cast("double").alias("t"),
-                      F.col("quantity").cast("double").alias("y"), F.weekday("day").alias("wd"))
-    per_wd = s.groupBy(*KEYS, "wd").agg(
-        F.count(F.lit(1)).alias("nd"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"))
-    slope = per_wd.groupBy(*KEYS).agg(
-        F.sum(F.col("stt") - F.col("st") * F.col("st") / F.col("nd")).alias("sxx"),
-        F.sum(F.col("sty") - F.col("st") * F.col("sy") / F.col("nd")).alias("sxy")).select(
-        *KEYS, F.coalesce(F.try_divide(F.col("sxy"), F.col("sxx")), F.lit(0.0)).alias("beta"))
-    levels = per_wd.join(slope, KEYS).select(
-        *KEYS, "wd", (F.col("sy") / F.col("nd") - F.col("beta") * F.col("st") / F.col("nd")).alias("alpha"))
-    return slope, levels
-
-
-def _series_meta(series: DataFrame) -> DataFrame:
-    return series.groupBy(*KEYS).agg(F.max("series_days").alias("n"), F.max("day").alias("last"),
-                                     F.avg("quantity").alias("mean_q"))
-
-
 def _event_factors(series: DataFrame, future: DataFrame, spark: SparkSession) -> DataFrame:
     """Per (series, forecast day): demand multiplier of the local events covering that day.
 
@@ -112,35 +91,69 @@ def _event_factors(series: DataFrame, future: DataFrame, spark: SparkSession) ->
             .agg(F.exp(F.sum(F.log(F.greatest(F.col("f"), F.lit(1e-9))))).alias("event_factor")))
 
 
+def _series_fit(series: DataFrame) -> DataFrame:
+    """One row per series: length, last day, trend slope and per-weekday (level, mean) as a map.
+
+    Two aggregations: sums per (series, weekday), then per series.  The slope is
+    β = Σ_d Sxy_d / Σ_d Sxx_d with within-weekday centred sums, α_d = ȳ_d − β·t̄_d.
+    """
+    s = series.select(*KEYS, "day", F.col("day_index").cast("double").alias("t"),
+                      F.col("quantity").cast("double").alias("y"), F.weekday("day").alias("wd"))
+    per_wd = s.groupBy(*KEYS, "wd").agg(
+        F.count(F.lit(1)).alias("nd"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
+        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"),
+        F.max("day").alias("last"))
+    per = per_wd.groupBy(*KEYS).agg(
+        F.sum("nd").alias("n"), F.max("last").alias("last"), F.sum("sy").alias("total"),
+        F.sum(F.col("stt") - F.col("st") * F.col("st") / F.col("nd")).alias("sxx"),
+        F.sum(F.col("sty") - F.col("st") * F.col("sy") / F.col("nd")).alias("sxy"),
+        F.collect_list(F.struct("wd", "nd", "st", "sy")).alias("wds"))   # at most 7 entries
+    beta = F.coalesce(F.try_divide(F.col("sxy"), F.col("sxx")), F.lit(0.0))
+    levels = F.map_from_entries(F.transform("wds", lambda w: F.struct(
+        w["wd"], F.struct((w["sy"] / w["nd"] - F.col("beta") * w["st"] / w["nd"]).alias("alpha"),
+                          (w["sy"] / w["nd"]).alias("mean")))))
+    return per.withColumn("beta", beta).select(*KEYS, F.col("n").cast("int").alias("n"), "last", "beta",
+                                               (F.col("total") / F.col("n")).alias("mean_q"), levels.alias("lv"))
+
+
+def _total(arr: F.Column) -> F.Column:
+    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
+
+
 def forecast_frame(spark: SparkSession, data_dir: str, as_of=None, months: int = FORECAST_MONTHS,
                    event_aware: bool = False) -> DataFrame:
     """Unrounded 7- and 30-day forecasts per series, with algorithm and confidence."""
     series = demand_daily_series(spark, data_dir, as_of=as_of, months=months)
-    meta = _series_meta(series)
-    future = _future_days(meta)
-    slope, levels = _trend_weekday_fit(series)
-    naive_wd = series.groupBy(*KEYS, F.weekday("day").alias("wd")).agg(F.avg("quantity").alias("wd_mean"))
-    f = (future.join(slope, KEYS, "left").join(levels, KEYS + ["wd"], "left")
-         .join(naive_wd, KEYS + ["wd"], "left").join(meta.select(*KEYS, "mean_q"), KEYS))
-    trend = F.col("alpha") + F.col("beta") * F.col("t")
-    naive = F.coalesce(F.col("wd_mean"), F.col("mean_q"))
-    if event_aware:
-        f = f.join(_event_factors(series, future, spark), KEYS + ["h"], "left")
-        pred = (F.when(F.col("n") >= MIN_EVENT_DAYS, trend * F.coalesce(F.col("event_factor"), F.lit(1.0)))
-                .when(F.col("n") >= MIN_TREND_DAYS, trend).otherwise(naive))
-    else:
-        pred = F.when(F.col("n") >= MIN_TREND_DAYS, trend).otherwise(naive)
-    f = f.withColumn("p", F.greatest(pred, F.lit(0.0)))
-    agg = f.groupBy(*KEYS).agg(F.sum(F.when(F.col("h") <= WEEK_DAYS, F.col("p"))).alias("f7"),
-                               F.sum("p").alias("f30"), F.max("n").alias("n"))
+    fit = _series_fit(series)
     n = F.col("n")
-    if event_aware:
+    if not event_aware:
+        # The 30 forecast days are evaluated inside the series row: no explode, no extra shuffle.
+        def pred(h):
+            wd = F.weekday(F.date_add(F.col("last"), h))
+            lv = F.element_at(F.col("lv"), wd)
+            trend = lv["alpha"] + F.col("beta") * (n - 1 + h)
+            naive = F.coalesce(lv["mean"], F.col("mean_q"))
+            return F.greatest(F.when(n >= MIN_TREND_DAYS, trend).otherwise(naive), F.lit(0.0))
+
+        preds = F.transform(F.sequence(F.lit(1), F.lit(HORIZON_DAYS)), pred)
+        agg = fit.select(*KEYS, "n", _total(F.slice(preds, 1, WEEK_DAYS)).alias("f7"), _total(preds).alias("f30"))
+        algo = F.when(n >= MIN_TREND_DAYS, "SKLEARN_LINEAR_TREND").otherwise("SEASONAL_NAIVE")
+        conf = F.when(n >= MIN_TREND_DAYS, "MEDIUM").otherwise("LOW")
+    else:
+        meta = fit.select(*KEYS, "n", "last")
+        future = _future_days(meta).join(fit.select(*KEYS, "beta", "mean_q", "lv"), KEYS)
+        future = future.join(_event_factors(series, future, spark), KEYS + ["h"], "left")
+        lv = F.element_at(F.col("lv"), F.col("wd"))
+        trend = lv["alpha"] + F.col("beta") * F.col("t")
+        naive = F.coalesce(lv["mean"], F.col("mean_q"))
+        p = (F.when(n >= MIN_EVENT_DAYS, trend * F.coalesce(F.col("event_factor"), F.lit(1.0)))
+             .when(n >= MIN_TREND_DAYS, trend).otherwise(naive))
+        f = future.withColumn("p", F.greatest(p, F.lit(0.0)))
+        agg = f.groupBy(*KEYS).agg(F.sum(F.when(F.col("h") <= WEEK_DAYS, F.col("p"))).alias("f7"),
+                                   F.sum("p").alias("f30"), F.max("n").alias("n"))
         algo = (F.when(n >= MIN_EVENT_DAYS, "TREND_DOW_EVENTS").when(n >= MIN_TREND_DAYS, "SKLEARN_LINEAR_TREND")
                 .otherwise("SEASONAL_NAIVE"))
         conf = (F.when(n >= HIGH_CONFIDENCE_DAYS, "HIGH").when(n >= MIN_TREND_DAYS, "MEDIUM").otherwise("LOW"))
-    else:
-        algo = F.when(n >= MIN_TREND_DAYS, "SKLEARN_LINEAR_TREND").otherwise("SEASONAL_NAIVE")
-        conf = F.when(n >= MIN_TREND_DAYS, "MEDIUM").otherwise("LOW")
     return agg.select(*KEYS, "f7", "f30", algo.alias("algorithm"), conf.alias("data_confidence"),
                       n.cast("int").alias("nb_jours_historique"))
 

@@ -152,3 +152,53 @@ def online_stock_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(F.col("opening"), F.lit(0)).cast("long").alias("opening")))
     return ordered_fold(events, ["branch_id"], ["created_at", "sale_id", "product_id"],
                         "sale_id long, branch_id long, accepted boolean, shortfall_products int", _stock_folder)
+
+
+
+
+def _payment_folder():
+    state = {"customer": None, "balance": 0}
+
+    def fold(batch: pd.DataFrame | None) -> pd.DataFrame | None:
+        if batch is None:
+            return None
+        out = []
+        cust, kind = batch["customer_id"].to_numpy(), batch["kind"].to_numpy()
+        ident, amount = batch["event_id"].to_numpy(), batch["amount_cents"].to_numpy()
+        for i in range(len(batch)):
+            if cust[i] != state["customer"]:
+                state["customer"], state["balance"] = cust[i], 0
+            b, a = state["balance"], int(amount[i])
+            if kind[i] == "TO_PAID":
+                after, floored = max(0, b - a), b - a < 0
+            else:
+                after, floored = b + a, False
+            state["balance"] = after
+            out.append((int(cust[i]), int(ident[i]), kind[i], a, b, after, floored))
+        return pd.DataFrame(out, columns=["customer_id", "event_id", "kind", "amount_cents", "before_cents",
+                                          "after_cents", "floored"])
+
+    return fold
+
+
+def payment_status_balance(events: DataFrame) -> DataFrame:
+    """Balance effects of credit sales and instalment status changes, replayed per customer in time order.
+
+    ``events``: customer_id, at, event_id, kind, amount — kind SALE raises the
+    balance, TO_PAID (an instalment becomes PAID) lowers it but never below 0,
+    FROM_PAID (it leaves PAID) raises it again.  Because of the floor the result
+    depends on the order of events.
+    """
+    ev = events.select("customer_id", "at", "event_id", "kind", _cents("amount").alias("amount_cents"),
+                       F.when(F.col("kind") == "SALE", 0).when(F.col("kind") == "TO_PAID", 1).otherwise(2)
+                       .cast("long").alias("seq"))
+    out = ordered_fold(ev, ["customer_id"], ["at", "seq", "event_id"],
+                       "customer_id long, event_id long, kind string, amount_cents long, before_cents long, "
+                       "after_cents long, floored boolean", _payment_folder)
+    return out.select("customer_id", "event_id", "kind", _from_cents("amount_cents").alias("amount"),
+                      _from_cents("before_cents").alias("balance_before"),
+                      _from_cents("after_cents").alias("balance_after"), "floored")
+
+
+def _from_cents(col) -> F.Column:
+    return (F.col(col).cast("decimal(22,0)") / 100).cast("decimal(22,2)")

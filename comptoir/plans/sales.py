@@ -218,3 +218,17 @@ def basket_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     return s.groupBy("branch_id").agg(q.alias("q"), F.count(F.lit(1)).alias("n")).select(
         "branch_id", F.col("q")[0].alias("median_approx"), F.col("q")[1].alias("p90_approx"),
         F.col("n").cast("bigint").alias("sales_count"))
+
+
+def rejected_refund_reasons(tickets: DataFrame, audit_logs: DataFrame) -> DataFrame:
+    """Rejected refunds with the latest REFUND_REJECTED reason from the audit log's JSON metadata.
+
+    ``audit_logs``: event_type, entity_type, entity_id (text), metadata_json, created_at.
+    """
+    reasons = (audit_logs.filter(F.col("event_type") == "REFUND_REJECTED")
+               .groupBy(F.col("entity_id").alias("ref"))
+               .agg(F.max_by(F.get_json_object("metadata_json", "$.reason"), F.col("created_at")).alias("reason"),
+                    F.max("created_at").alias("rejected_at")))
+    refunds = tickets.filter(F.col("refund_of_sale_id").isNotNull() & (F.col("status") == REFUND_REJECTED))
+    return refunds.select("sale_id", "reference", "refund_of_sale_id", "total", "created_at").join(
+        reasons, F.col("sale_id").cast("string") == F.col("ref"), "left").drop("ref")
