@@ -172,7 +172,7 @@ def credit_features_direct(spark: SparkSession, data_dir: str, as_of=None) -> Da
     pay = t.customer_payments
     paid_delay = F.when((F.col("status") == "PAID") & F.col("paid_date").isNotNull(),
                         F.greatest(F.datediff("paid_date", "due_date"), F.lit(0)))
-    # Delays are whole days: the exact median keeps one counter per distinct delay value.
+    # Delays are whole days: the built-in exact median keeps one counter per distinct delay.
     median = pay.agg(F.median(paid_delay).alias("median_delay")).select(
         F.coalesce(round_even(F.col("median_delay"), 1), F.lit(DEFAULT_MEDIAN_DELAY)).alias("median_delay"))
     stats = pay.groupBy("customer_id").agg(

@@ -15,6 +15,7 @@ from comptoir.functions.common import (
     as_of_date, clamp, clip, date_lit, round_even, safe_div, ts,
 )
 from comptoir.operators.facts import lines_of, tickets_in
+from comptoir.operators.quantiles import exact_median
 from comptoir.operators.running import running_sum
 from comptoir.plans.features import fs_customer_rfm
 from comptoir.sources.tables import Tables
@@ -91,11 +92,6 @@ def abc_class_summary(spark: SparkSession, data_dir: str, as_of=None, months: in
 
 # ----------------------------------------------------------------------------- RFM
 
-def _medians(df: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """One-row frame of exact medians (mean of the two middle values for even counts)."""
-    return df.agg(*[F.median(c).alias(alias) for c, alias in cols.items()])
-
-
 def rfm_median_segments(spark: SparkSession, data_dir: str, as_of=None, months: int = 12) -> DataFrame:
     """Four segments from recency and a frequency-monetary score against their medians."""
     rfm = fs_customer_rfm(spark, data_dir, as_of=as_of, months=months).select(
@@ -104,7 +100,9 @@ def rfm_median_segments(spark: SparkSession, data_dir: str, as_of=None, months:
     max_m = rfm.agg(F.max("monetary").alias("max_m"))
     scored = rfm.crossJoin(F.broadcast(max_m)).withColumn(
         "fm_score", F.col("frequency") + F.col("monetary") / F.greatest(F.col("max_m"), F.lit(1.0)))
-    med = _medians(scored, {"recency": "med_r", "fm_score": "med_fm"})
+    # Recency is a whole number of days within the window: the built-in median keeps one counter per
+    # distinct day.  The score is continuous: its median is bracketed first (see exact_median).
+    med = scored.agg(F.median("recency").alias("med_r")).crossJoin(exact_median(scored, "fm_score", "med_fm"))
     j = scored.crossJoin(F.broadcast(med))
     recent = F.col("recency") <= F.col("med_r")
     strong = F.col("fm_score") >= F.col("med_fm")
@@ -132,6 +130,7 @@ def churn_risk(spark: SparkSession, data_dir: str, as_of=None, min_probability=N
                months: int = 12) -> DataFrame:
     """Churn probability by exponential decay on recency, damped for frequent buyers."""
     rfm = fs_customer_rfm(spark, data_dir, as_of=as_of, months=months)
+    # Whole days within the window: the built-in exact median holds one counter per distinct day.
     scal = rfm.agg(F.median("recency_days").alias("med_r"), F.max("frequency").alias("max_f"))
     lam = F.log(F.lit(2.0)) / F.greatest(F.col("med_r"), F.lit(1.0))
     p0 = round_even(clip(1 - F.exp(-lam * F.col("recency_days")), 0.0, 1.0), 4)
