@@ -133,3 +133,23 @@ def alert_feed(spark: SparkSession, data_dir: str, as_of=None, branch_id=None) -
             .unionByName(risky.select(F.lit("CREDIT_RISK").alias("type"), F.col("customer_id").alias("entity_id"),
                                       F.lit(None).cast("bigint").alias("branch_id"),
                                       F.lit("WARNING").alias("severity"))))
+
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of=None, branch_id=None) -> DataFrame:
+    """Live dashboard in one row: today's and the month's KPIs, alert counts by type, products in class A
+    and dead stock, and customers per RFM segment."""
+    from comptoir.plans import reports
+
+    kpis = reports.period_kpis(spark, data_dir, as_of=as_of, branch_id=branch_id)
+    alerts = alert_feed(spark, data_dir, as_of=as_of, branch_id=branch_id).agg(
+        F.count_if(F.col("type") == "RUPTURE_STOCK").alias("alerts_stock"),
+        F.count_if(F.col("type") == "ANOMALIE").alias("alerts_anomalies"),
+        F.count_if(F.col("type") == "CREDIT_RISK").alias("alerts_credit"),
+        F.count_if(F.col("severity") == "CRITICAL").alias("alerts_critical"))
+    abc = segments.abc_xyz_classification(spark, data_dir, as_of=as_of).agg(
+        F.count_if(F.col("abc_class") == "A").alias("products_class_a"),
+        F.count_if(F.col("dead_stock")).alias("dead_stock_products"))
+    seg = segments.rfm_median_segments(spark, data_dir, as_of=as_of).agg(
+        *[F.count_if(F.col("segment") == s).alias("customers_" + s.lower()) for s in segments.SEGMENTS])
+    # Four one-row aggregates side by side.
+    return kpis.crossJoin(alerts).crossJoin(abc).crossJoin(seg)

@@ -171,6 +171,9 @@ def _payment_folder():
             b, a = state["balance"], int(amount[i])
             if kind[i] == "TO_PAID":
                 after, floored = max(0, b - a), b - a < 0
+            elif kind[i] == "SETTLEMENT":
+                a = min(a, b)                     # a settlement never takes more than what is owed
+                after, floored = b - a, False
             else:
                 after, floored = b + a, False
             state["balance"] = after
@@ -186,11 +189,13 @@ def payment_status_balance(events: DataFrame) -> DataFrame:
 
     ``events``: customer_id, at, event_id, kind, amount — kind SALE raises the
     balance, TO_PAID (an instalment becomes PAID) lowers it but never below 0,
-    FROM_PAID (it leaves PAID) raises it again.  Because of the floor the result
-    depends on the order of events.
+    FROM_PAID (it leaves PAID) raises it again, SETTLEMENT (a payment not tied to
+    a sale) is clamped to the balance.  Because of the floor and the clamp the
+    result depends on the order of events.
     """
     ev = events.select("customer_id", "at", "event_id", "kind", _cents("amount").alias("amount_cents"),
-                       F.when(F.col("kind") == "SALE", 0).when(F.col("kind") == "TO_PAID", 1).otherwise(2)
+                       F.when(F.col("kind") == "SALE", 0).when(F.col("kind").isin("TO_PAID", "SETTLEMENT"), 1)
+                       .otherwise(2)
                        .cast("long").alias("seq"))
     out = ordered_fold(ev, ["customer_id"], ["at", "seq", "event_id"],
                        "customer_id long, event_id long, kind string, amount_cents long, before_cents long, "
