@@ -121,3 +121,27 @@ def retained(predictions: DataFrame, audit: DataFrame, as_of=None) -> tuple[Data
     cut = first.replace(year=first.year + (m - 1) // 12, month=(m - 1) % 12 + 1)
     a = audit.filter(F.trunc(F.to_date("created_at"), "month") >= date_lit(cut))
     return p, a
+
+
+def audit_log_page(audit: DataFrame, event_type: str | None = None, page: int = 1, per_page: int = 50) -> DataFrame:
+    """One page of the audit log (newest first), optionally one event type, with the total of matches."""
+    per_page = max(1, min(int(per_page), 100))
+    page = max(1, int(page))
+    a = audit if event_type is None else audit.filter(F.col("event_type") == event_type)
+    order = [F.desc("created_at"), F.desc("entity_id")]
+    head = a.orderBy(*order).limit(page * per_page)   # at most page × per_page rows
+    ranked = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    total = a.agg(F.count(F.lit(1)).alias("total_matches"))
+    return ranked.filter(F.col("position") > (page - 1) * per_page).crossJoin(F.broadcast(total)).orderBy("position")
+
+
+def prediction_listing(predictions: DataFrame, payload_schema: str, **filters) -> DataFrame:
+    """Latest predictions with their JSON payload flattened to columns, filtered on any payload column
+    (e.g. ``abc_class='A'``, ``risk_level='ELEVE'``, ``branch_id=2``, ``alerte_rupture=True``)."""
+    flat = latest_predictions(predictions).select(
+        "prediction_type", "entity_id", "created_at", F.from_json("payload_json", payload_schema).alias("p")
+    ).select("prediction_type", "entity_id", "created_at", "p.*")
+    for col, value in filters.items():
+        if value is not None:
+            flat = flat.filter(F.col(col) == F.lit(value))
+    return flat
