@@ -4,11 +4,14 @@ catalogue pull, price-change audit and master-data CSV loading.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import parse_timestamp_or_null
 from comptoir.functions.text import phonetic_key
+from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
 
@@ -140,3 +143,22 @@ def load_master_data(spark: SparkSession, catalogue_csv: str, customers_csv: str
              .select("supplier_code", "sku", F.coalesce(F.col("known"), F.lit(False)).alias("known_sku")))
     return {"catalogue": catalogue.drop("_corrupt"), "customers": customers.drop("_corrupt"),
             "suppliers": suppliers.drop("_corrupt"), "supplier_products": links}
+
+
+def sync_till_catalog(spark: SparkSession, data_dir: str, till_root: str, branch_id: int = 1) -> DataFrame:
+    """Incremental pull for one till: resumes from the stored watermark, merges the changed products into
+    the stored till copy (last write wins), and stores the new copy with its watermark as one version."""
+    dataset = f"till_catalog_branch_{int(branch_id)}"
+    copy = store.read_current(spark, till_root, dataset, "catalog")
+    since = None
+    if copy is not None:
+        wm = copy.agg(F.max("watermark")).first()[0]
+        since = wm.strftime("%Y-%m-%d %H:%M:%S.%f") if wm is not None else None
+        copy = copy.select("product_id", "name", "simple_price", "technician_price", "is_active",
+                           F.col("product_updated_at").alias("updated_at"))
+    merged = incremental_catalog_sync(spark, data_dir, since=since, branch_id=branch_id, till_catalog=copy)
+    t = Tables(spark, data_dir)
+    stamps = t.products.select("product_id", F.col("updated_at").alias("product_updated_at"))
+    out = merged.join(stamps, "product_id", "left")
+    version = store.publish(spark, till_root, dataset, {"catalog": out}, meta=f"since={since}")
+    return spark.read.parquet(os.path.join(till_root, dataset, f"v={version}", "catalog"))

@@ -13,12 +13,15 @@ Steps, each usable alone and reused by the streaming version:
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import ALLOWED_DISCOUNT_RATES, money
 from comptoir.operators.running import running_sum
 from comptoir.plans.sales import discount_of
+from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
 PROCESSING_ORDER = ["received_at", "attempt", "offline_uuid", "branch_id", "cashier_id", "customer_id",
@@ -220,3 +223,40 @@ def stored_offline_sales(deduped: DataFrame, norm: DataFrame, kept: DataFrame, c
     quarantine = norm.filter(F.col("status") == "ERREUR").select("offline_uuid", "branch_id", "received_at", "notes")
     return {"tickets": sales, "ticket_lines": lines.drop("branch_id", "created_at"), "stock_movements": movements,
             "balance_increases": balances, "quarantine": quarantine}
+
+
+def _all_committed(spark: SparkSession, root: str, dataset: str, name: str, schema: str) -> DataFrame:
+    """Union of table ``name`` over every committed version of ``dataset`` (empty if none)."""
+    if store.current_version(spark, root, dataset) is None:
+        return spark.createDataFrame([], schema)
+    versions = [r["version"] for r in store.commits(spark, root, dataset).select("version").distinct().collect()]
+    paths = [os.path.join(root, dataset, f"v={v}", name) for v in versions]
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def ingest_offline_sales(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Runs the offline ingest and appends its outputs (tickets, lines, SORTIE_VENTE movements, balance
+    increases, quarantine) as one committed batch under ``out_root``.
+
+    Uuids stored by earlier batches count as known and the stock they consumed is
+    taken off the opening stock, so running the job again stores nothing twice.
+    Returns the outcome report of this run.
+    """
+    t = Tables(spark, data_dir)
+    earlier_sales = _all_committed(spark, out_root, "offline_ingest", "tickets", "offline_uuid string")
+    consumed = (_all_committed(spark, out_root, "offline_ingest", "consumed",
+                               "branch_id bigint, product_id bigint, consumed bigint")
+                .groupBy("branch_id", "product_id").agg(F.sum("consumed").alias("used")))
+    known = t.tickets.select("offline_uuid").unionByName(earlier_sales.select("offline_uuid"))
+    opening = (t.stock_levels.select("branch_id", "product_id", "quantity")
+               .join(consumed, ["branch_id", "product_id"], "full_outer")
+               .select("branch_id", "product_id",
+                       (F.coalesce(F.col("quantity"), F.lit(0)) - F.coalesce(F.col("used"), F.lit(0))).alias("quantity")))
+    deduped, norm, kept, confl = _pipeline(t, known, opening)
+    rows = stored_offline_sales(deduped, norm, kept, confl)
+    rows["consumed"] = (rows["stock_movements"].groupBy("branch_id", "product_id")
+                        .agg((-F.sum("quantity")).cast("bigint").alias("consumed")))
+    report = ingest_report(deduped, norm, confl)
+    rows["report"] = report
+    version = store.publish(spark, out_root, "offline_ingest", rows)
+    return spark.read.parquet(os.path.join(out_root, "offline_ingest", f"v={version}", "report"))

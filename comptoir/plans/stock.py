@@ -284,3 +284,25 @@ def stock_count_sessions(spark: SparkSession, data_dir: str, branch_id=None, sta
                       F.col("nb_counted").cast("bigint").alias("nb_counted"),
                       F.col("nb_variance").cast("bigint").alias("nb_variance")
                       ).orderBy(F.desc("created_at"), "stock_count_id")
+
+
+def count_adjustment_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AJUSTEMENT_INVENTAIRE movements that validated counts apply (counted minus current stock)."""
+    adj = stock_count_adjustments(spark, data_dir).filter(F.col("adjust"))
+    t = Tables(spark, data_dir)
+    when = t.stock_count_lines.select("count_line_id", F.coalesce("validated_at", "created_at").alias("created_at"))
+    return adj.join(when, "count_line_id").select(
+        "product_id", "branch_id", F.lit("AJUSTEMENT_INVENTAIRE").alias("movement_type"),
+        F.col("delta").alias("quantity"), F.lit("STOCK_COUNT").alias("reference_type"),
+        F.col("stock_count_id").cast("string").alias("reference_id"), "created_at")
+
+
+def stock_after_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock table with every position of a validated count set to its counted quantity."""
+    t = Tables(spark, data_dir)
+    counted = (t.stock_count_lines.filter((F.col("status") == "VALIDE") & F.col("counted_quantity").isNotNull())
+               .groupBy("product_id", "branch_id")
+               .agg(F.max_by("counted_quantity", F.struct("validated_at", "count_line_id")).alias("counted")))
+    return t.stock_levels.join(counted, ["product_id", "branch_id"], "full_outer").select(
+        "product_id", "branch_id", F.coalesce(F.col("counted"), F.col("quantity"), F.lit(0)).cast("int").alias("quantity"),
+        F.col("counted").isNotNull().alias("from_count"))
