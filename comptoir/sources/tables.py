@@ -25,8 +25,18 @@ SHOP_TABLES = (
 )
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 class Tables:
-    """Lazily opened shop tables under ``data_dir``."""
+    """Lazily opened shop tables.
+
+    ``data_dir`` is either a folder holding one parquet dataset per table
+    (``<name>.parquet`` file or folder, or a folder named ``<name>``), or
+    ``catalog:<database>`` to read the tables registered in the session catalog
+    (for instance tables bucketed by ``sale_id`` so that the ticket / line join
+    needs no shuffle).
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         ensure_utc(spark)
@@ -34,6 +44,10 @@ class Tables:
         self.data_dir = data_dir
         self._frames: dict[str, DataFrame] = {}
 
+    @property
+    def from_catalog(self) -> bool:
+        return self.data_dir.startswith(CATALOG_PREFIX)
+
     def path(self, name: str) -> str:
         base = os.path.join(self.data_dir, name)
         if os.path.exists(base + ".parquet") or not os.path.exists(base):
@@ -44,7 +58,11 @@ class Tables:
         if name.startswith("_") or name not in SHOP_TABLES:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(self.path(name))
+            if self.from_catalog:
+                database = self.data_dir[len(CATALOG_PREFIX):]
+                self._frames[name] = self.spark.table(f"{database}.{name}" if database else name)
+            else:
+                self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
     def table(self, name: str) -> DataFrame:
