@@ -33,6 +33,9 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 def _stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
+    if t.from_catalog:
+        database = data_dir[len("catalog:"):]
+        return spark.readStream.table(f"{database}.{table}" if database else table)
     reader = spark.readStream.schema(t.table(table).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
