@@ -272,3 +272,18 @@ def credit_source_counts(features: DataFrame) -> DataFrame:
     """Counts of REAL and SIMULATED rows of the credit feature table."""
     return features.groupBy("data_source").agg(F.count(F.lit(1)).alias("rows"))
 
+
+
+def etl_run_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Row counts of a feature-store run: raw and cleaned extract, customers, payments, and credit
+    feature rows from real history versus from the balance proxy (one row)."""
+    t = Tables(spark, data_dir)
+    raw = _fact_lines(t, as_of, ETL_WINDOW_DAYS, cleaned=False).agg(F.count(F.lit(1)).alias("raw_lines"))
+    clean = _fact_lines(t, as_of, ETL_WINDOW_DAYS, cleaned=True).agg(F.count(F.lit(1)).alias("clean_lines"))
+    cust = t.customers.agg(F.count(F.lit(1)).alias("customers"))
+    pay = t.customer_payments.agg(F.count(F.lit(1)).alias("payments"))
+    credit = fs_customer_credit_features(spark, data_dir, as_of=as_of).agg(
+        F.count_if(F.col("data_source") == "REAL").alias("credit_real"),
+        F.count_if(F.col("data_source") == "SIMULATED").alias("credit_simulated"))
+    # One-row aggregates side by side.
+    return raw.crossJoin(clean).crossJoin(cust).crossJoin(pay).crossJoin(credit)
