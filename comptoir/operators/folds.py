@@ -20,6 +20,8 @@ from collections.abc import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from comptoir.session import ship_library
+
 
 def ordered_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], schema: str,
                  make_folder: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
@@ -29,6 +31,7 @@ def ordered_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], schem
     ``make_folder`` returns a function that takes the next batch of sorted rows and
     returns the output rows for it; it keeps its state between batches.
     """
+    ship_library(df.sparkSession)
     parts = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
     sorted_parts = parts.sortWithinPartitions(*keys, *order)
 

@@ -9,6 +9,7 @@ partitions (one product or one branch can hold a large share of the lines).
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -79,3 +80,25 @@ def warehouse_dir(spark: SparkSession, explicit: str | None = None) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "comptoir")
+
+
+_SHIPPED_TO: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Makes the ``comptoir`` package importable by the Python workers of this application.
+
+    Jobs with Python workers (ordered replays, the isolation forest, stateful
+    streams) send functions of this package to the executors, which import it
+    by name.  When the executors do not have the package installed, a zip of it is
+    added with ``addPyFile`` once per application.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_TO:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="comptoir-pyfiles-")
+    archive = shutil.make_archive(os.path.join(archive_dir, "comptoir"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED_TO.add(sc.applicationId)
