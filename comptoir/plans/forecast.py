@@ -40,6 +40,11 @@ LOCAL_EVENTS = [
 
 KEYS = ["product_id", "branch_id"]
 
+# Algorithm labels stored with each forecast (the names readers of stored forecasts expect).
+LABEL_TREND = "SKLEARN_LINEAR_TREND"
+LABEL_NAIVE = "SEASONAL_NAIVE"
+LABEL_EVENTS = "TREND_DOW_EVENTS"
+
 
 def demand_daily_series(spark: SparkSession, data_dir: str, as_of=None, months: int = FORECAST_MONTHS) -> DataFrame:
     """Dense daily quantity per (product, branch), zero-filled between first and last sale day."""
@@ -137,7 +142,7 @@ def forecast_frame(spark: SparkSession, data_dir: str, as_of=None, months: int =
 
         preds = F.transform(F.sequence(F.lit(1), F.lit(HORIZON_DAYS)), pred)
         agg = fit.select(*KEYS, "n", _total(F.slice(preds, 1, WEEK_DAYS)).alias("f7"), _total(preds).alias("f30"))
-        algo = F.when(n >= MIN_TREND_DAYS, "SKLEARN_LINEAR_TREND").otherwise("SEASONAL_NAIVE")
+        algo = F.when(n >= MIN_TREND_DAYS, LABEL_TREND).otherwise(LABEL_NAIVE)
         conf = F.when(n >= MIN_TREND_DAYS, "MEDIUM").otherwise("LOW")
     else:
         meta = fit.select(*KEYS, "n", "last")
@@ -151,8 +156,8 @@ def forecast_frame(spark: SparkSession, data_dir: str, as_of=None, months: int =
         f = future.withColumn("p", F.greatest(p, F.lit(0.0)))
         agg = f.groupBy(*KEYS).agg(F.sum(F.when(F.col("h") <= WEEK_DAYS, F.col("p"))).alias("f7"),
                                    F.sum("p").alias("f30"), F.max("n").alias("n"))
-        algo = (F.when(n >= MIN_EVENT_DAYS, "TREND_DOW_EVENTS").when(n >= MIN_TREND_DAYS, "SKLEARN_LINEAR_TREND")
-                .otherwise("SEASONAL_NAIVE"))
+        algo = (F.when(n >= MIN_EVENT_DAYS, LABEL_EVENTS).when(n >= MIN_TREND_DAYS, LABEL_TREND)
+                .otherwise(LABEL_NAIVE))
         conf = (F.when(n >= HIGH_CONFIDENCE_DAYS, "HIGH").when(n >= MIN_TREND_DAYS, "MEDIUM").otherwise("LOW"))
     return agg.select(*KEYS, "f7", "f30", algo.alias("algorithm"), conf.alias("data_confidence"),
                       n.cast("int").alias("nb_jours_historique"))

@@ -30,7 +30,7 @@ def _train_abc(spark, data_dir, as_of, root):
 def _train_forecast(spark, data_dir, as_of, root):
     rows = forecast.demand_forecast(spark, data_dir, as_of=as_of)
     alerts = forecast.restock_alerts(spark, data_dir, as_of=as_of).filter(F.col("alerte_rupture")).count()
-    version = registry.register_model(spark, root, "DEMAND_FORECAST", "SKLEARN_LINEAR_TREND",
+    version = registry.register_model(spark, root, "DEMAND_FORECAST", forecast.LABEL_TREND,
                                       {"as_of": as_of, "alerts": alerts})
     return registry.record_predictions(spark, root, "DEMAND_FORECAST", version, rows, "product", "product_id",
                                        "branch_id")
