@@ -15,6 +15,7 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +44,14 @@ def commits(spark: SparkSession, root: str, dataset: str) -> DataFrame:
 
 
 def current_version(spark: SparkSession, root: str, dataset: str) -> str | None:
+    """Latest committed version of ``dataset`` (None when nothing was ever committed)."""
     path = os.path.join(root, dataset, "_commits")
-    if not os.path.exists(path) and "://" not in path:
+    if "://" not in path and not os.path.exists(path):
+        return None
+    try:
+        row = commits(spark, root, dataset).agg(F.max("version").alias("v")).first()
+    except AnalysisException:          # no commit folder yet on a remote file system
         return None
-    row = commits(spark, root, dataset).agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
 
 
