@@ -18,6 +18,7 @@ import os
 import uuid
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -60,7 +61,10 @@ def _read_batches(spark: SparkSession, out: str, name: str, schema: str) -> Data
     path = os.path.join(out, name)
     if "://" not in path and not os.path.exists(path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:          # nothing written yet on a remote file system
+        return spark.createDataFrame([], schema)
 
 
 def _scratch(spark: SparkSession, name: str) -> tuple[str, str]:
