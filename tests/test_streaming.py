@@ -72,3 +72,30 @@ def test_offline_stream_equals_batch(spark, split_dir):
     want = sorted(map(tuple, offline.offline_sync_ingest(spark, split_dir).select(
         "offline_uuid", "attempt", "status", "sale_total").collect()))
     assert got == want
+
+
+def test_offline_stream_restart_with_new_files(spark, split_dir):
+    """Half of the deliveries arrive, the stream stops, the rest arrives, the stream restarts from its checkpoint."""
+    staged = tempfile.mkdtemp(prefix="comptoir-stream-staged-")
+    for name in SHOP_TABLES:
+        if name != "offline_syncs":
+            src = os.path.join(split_dir, name + ".parquet")
+            dst = os.path.join(staged, name + ".parquet")
+            (shutil.copytree if os.path.isdir(src) else shutil.copy)(src, dst)
+    src_dir = os.path.join(split_dir, "offline_syncs.parquet")
+    parts = sorted((f for f in os.listdir(src_dir) if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(os.path.join(src_dir, f)))
+    dst_dir = os.path.join(staged, "offline_syncs.parquet")
+    os.makedirs(dst_dir)
+    out = tempfile.mkdtemp(prefix="comptoir-stream-out-")
+    ckpt = os.path.join(out, "checkpoint")
+    for chunk in (parts[:2], parts[2:]):
+        for f in chunk:
+            shutil.copy(os.path.join(src_dir, f), os.path.join(dst_dir, f))
+            time.sleep(1.1)
+        jobs.run_offline_sync(spark, staged, os.path.join(out, "o"), ckpt, max_files=1).awaitTermination()
+    got = sorted(map(tuple, jobs.read_offline_sync(spark, os.path.join(out, "o")).select(
+        "offline_uuid", "attempt", "status", "sale_total").collect()))
+    want = sorted(map(tuple, offline.offline_sync_ingest(spark, split_dir).select(
+        "offline_uuid", "attempt", "status", "sale_total").collect()))
+    assert got == want
