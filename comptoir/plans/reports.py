@@ -331,11 +331,12 @@ def branch_comparison(spark: SparkSession, data_dir: str, as_of=None, date_debut
     heads = sales.groupBy("branch_id").agg(
         F.sum("total").alias("ca"), F.count(F.lit(1)).alias("nb_ventes"),
         F.countDistinct("customer_id").alias("nb_clients_actifs"))
+    # Cost and the top product both come from one (branch, product) aggregate of the lines.
     lines = lines_of(sales, t, ("line_id", "product_id", "quantity"))
-    cost = line_cost(lines, t).groupBy("branch_id").agg(F.sum("cost").alias("cost"))
-    per_product = (lines.filter(F.col("quantity").isNotNull())
-                   .groupBy("branch_id", "product_id").agg(F.sum("quantity").alias("q"))
-                   .join(t.products.select("product_id", "name"), "product_id"))
+    per_product = (lines.groupBy("branch_id", "product_id").agg(F.sum("quantity").alias("q"))
+                   .join(t.products.select("product_id", "name", "purchase_price"), "product_id"))
+    cost = per_product.groupBy("branch_id").agg(F.sum(F.col("q") * F.col("purchase_price")).alias("cost"))
+    per_product = per_product.filter(F.col("q").isNotNull())
     w = Window.partitionBy("branch_id").orderBy(F.desc("q"), F.asc("product_id"))
     top = (per_product.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1)
            .select("branch_id", F.col("name").alias("top_product")))

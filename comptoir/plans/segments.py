@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,10 +51,16 @@ def abc_xyz_classification(spark: SparkSession, data_dir: str, as_of=None, month
     heads = tickets_in(t, start=_window_start(as_of, months), columns=["sale_id", "created_at"])
     lines = lines_of(heads, t, ("line_id", "product_id", "quantity", "line_total"),
                      drop_null_product=True, drop_null_quantity=True)
-    revenue = lines.groupBy("product_id").agg(F.sum("line_total").alias("rev"))
-    weekly = (lines.groupBy("product_id", F.date_trunc("week", "created_at").alias("week"))
-              .agg(F.sum("quantity").alias("q"))
-              .groupBy("product_id").agg(F.stddev_pop("q").alias("sd"), F.avg("q").alias("mean")))
+    # One aggregation of the facts per (product, week) feeds both the revenue ranking and the
+    # weekly-demand variation, so the sale-line join is computed once.
+    weekly = lines.groupBy("product_id", F.date_trunc("week", "created_at").alias("week")).agg(
+        F.sum("quantity").alias("q"), F.sum("line_total").alias("rev_w"))
+    # One row per product (bounded by the catalogue), read three times below: keep it rather than
+    # recompute the fact join for each use.
+    per_product = weekly.groupBy("product_id").agg(
+        F.sum("rev_w").alias("rev"), F.stddev_pop("q").alias("sd"), F.avg("q").alias("mean")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    revenue = per_product.select("product_id", "rev")
     total = revenue.agg(F.sum("rev").alias("grand_total"))
     # Cumulative share in (revenue desc, product asc) order.  Buckets of revenue
     # magnitude (monotone with the order) spread the running sum over many tasks.
@@ -62,7 +69,7 @@ def abc_xyz_classification(spark: SparkSession, data_dir: str, as_of=None, month
                          out="cum").crossJoin(F.broadcast(total))
     share = F.col("cum").cast("double") / F.col("grand_total").cast("double")
     cv = F.when(F.col("mean") != 0, round_even(F.col("sd") / F.col("mean"), 3))
-    sold = (ranked.join(weekly, "product_id", "left")
+    sold = (ranked.join(per_product.select("product_id", "sd", "mean"), "product_id", "left")
             .select("product_id", F.col("rev").cast("double").alias("revenue"),
                     F.when(share <= ABC_A_MAX_SHARE, "A").when(share <= ABC_B_MAX_SHARE, "B")
                     .otherwise("C").alias("abc_class"),
