@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -148,9 +149,13 @@ def conflicts(normalised: DataFrame, kept_lines: DataFrame, opening_stock: DataF
                       F.col("min_available").cast("bigint").alias("min_available"))
 
 
-def _pipeline(t: Tables, known_uuids: DataFrame, opening_stock: DataFrame, payloads: DataFrame | None = None):
+def _pipeline(t: Tables, known_uuids: DataFrame, opening_stock: DataFrame, payloads: DataFrame | None = None,
+              keep: bool = True):
     payloads = t.offline_syncs if payloads is None else payloads
     deduped = dedupe(payloads, known_uuids)
+    if keep:
+        # The dedupe outcome feeds the normalisation, the conflicts and the report: computed once.
+        deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
     new = deduped.filter(F.col("status") == "NEW").drop("status")
     norm, kept = normalise(new, t.customers, t.products)
     confl = conflicts(norm, kept, opening_stock)

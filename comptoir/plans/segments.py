@@ -105,8 +105,10 @@ def rfm_median_segments(spark: SparkSession, data_dir: str, as_of=None, months:
         "customer_id", F.col("recency_days").alias("recency"), "frequency",
         F.col("monetary").cast("double").alias("monetary"))
     max_m = rfm.agg(F.max("monetary").alias("max_m"))
+    # One row per customer, read by the two medians and the labelling: kept once computed.
     scored = rfm.crossJoin(F.broadcast(max_m)).withColumn(
-        "fm_score", F.col("frequency") + F.col("monetary") / F.greatest(F.col("max_m"), F.lit(1.0)))
+        "fm_score", F.col("frequency") + F.col("monetary") / F.greatest(F.col("max_m"), F.lit(1.0))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     # Recency is a whole number of days within the window: the built-in median keeps one counter per
     # distinct day.  The score is continuous: its median is bracketed first (see exact_median).
     med = scored.agg(F.median("recency").alias("med_r")).crossJoin(exact_median(scored, "fm_score", "med_fm"))

@@ -240,7 +240,7 @@ def run_offline_sync(spark: SparkSession, data_dir: str, out: str, checkpoint: s
                    .select("branch_id", "product_id",
                            (F.coalesce(F.col("quantity"), F.lit(0)) - F.coalesce(F.col("used"), F.lit(0)))
                            .alias("quantity")))
-        deduped, norm, kept, confl = offline_plan._pipeline(t, known, opening, payloads=df)
+        deduped, norm, kept, confl = offline_plan._pipeline(t, known, opening, payloads=df, keep=False)
         report = offline_plan.ingest_report(deduped, norm, confl)
         report.write.mode("overwrite").parquet(_batch_dir(out, "report", batch_id))
         stored = report.filter(F.col("status").isin("VALIDEE", "EN_CONFLIT"))
