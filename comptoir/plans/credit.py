@@ -139,3 +139,18 @@ def pending_credit_export(spark: SparkSession, data_dir: str, export_path: str |
     return out
 
 
+
+
+def credit_risk_distribution(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Credit customers per rule-score risk level (ELEVE, MOYEN, FAIBLE, always three rows), with share
+    and mean score."""
+    scores = credit_rule_score(spark, data_dir, as_of=as_of)
+    per = scores.groupBy("risk_level").agg(F.count(F.lit(1)).alias("n"), F.avg("credit_score").alias("mean_score"))
+    levels = spark.createDataFrame([("ELEVE", 1), ("MOYEN", 2), ("FAIBLE", 3)], "risk_level string, rank int")
+    total = F.sum("customers").over(Window.partitionBy())   # three rows
+    return (levels.join(per, "risk_level", "left")
+            .withColumn("customers", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
+            .select("risk_level", "rank", "customers",
+                    F.coalesce(F.try_divide(F.col("customers").cast("double"), total), F.lit(0.0)).alias("share"),
+                    round_even(F.col("mean_score"), 1).alias("mean_score"))
+            .orderBy("rank"))

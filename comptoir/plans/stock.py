@@ -306,3 +306,21 @@ def stock_after_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.stock_levels.join(counted, ["product_id", "branch_id"], "full_outer").select(
         "product_id", "branch_id", F.coalesce(F.col("counted"), F.col("quantity"), F.lit(0)).cast("int").alias("quantity"),
         F.col("counted").isNotNull().alias("from_count"))
+
+
+def receptions_listing(spark: SparkSession, data_dir: str, branch_id=None, supplier_id=None, status=None) -> DataFrame:
+    """Supplier receptions (one row each) filtered by branch, supplier and status, newest first,
+    with line count, quantity and amount."""
+    t = Tables(spark, data_dir)
+    lines = t.reception_lines
+    for col, val in (("branch_id", branch_id), ("supplier_id", supplier_id)):
+        if val is not None:
+            lines = lines.filter(F.col(col) == int(val))
+    if status is not None:
+        lines = lines.filter(F.col("status") == status)
+    agg = lines.groupBy("reception_id").agg(
+        F.first("supplier_id").alias("supplier_id"), F.first("branch_id").alias("branch_id"),
+        F.first("status").alias("status"), F.max("received_at").alias("received_at"),
+        F.count(F.lit(1)).cast("bigint").alias("nb_lines"), F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum(F.col("quantity") * F.col("unit_purchase_price")).cast("decimal(22,2)").alias("amount"))
+    return agg.orderBy(F.desc_nulls_first("received_at"), F.desc("reception_id"))

@@ -151,3 +151,16 @@ def test_sales_page_positions(spark, sf001):
     assert [r["position"] for r in rows] == list(range(21, 31))
     assert len({r["total_matches"] for r in rows}) == 1
     assert dt.datetime(2024, 1, 1) <= rows[-1]["created_at"].replace(tzinfo=None)
+
+
+def test_risk_distribution_adds_up(spark, sf001):
+    rows = credit.credit_risk_distribution(spark, sf001).collect()
+    assert [r["risk_level"] for r in rows] == ["ELEVE", "MOYEN", "FAIBLE"]
+    assert sum(r["customers"] for r in rows) == credit.credit_rule_score(spark, sf001).count()
+
+
+def test_receptions_listing_totals(spark, sf001):
+    rows = stock.receptions_listing(spark, sf001, status="VALIDEE").collect()
+    t = Tables(spark, sf001)
+    assert len(rows) == t.reception_lines.filter(F.col("status") == "VALIDEE").select("reception_id").distinct().count()
+    assert sum(r["nb_lines"] for r in rows) == t.reception_lines.filter(F.col("status") == "VALIDEE").count()
