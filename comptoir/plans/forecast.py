@@ -55,13 +55,16 @@ def demand_daily_series(spark: SparkSession, data_dir: str, as_of=None, months:
                       drop_null_quantity=True)
              .join(t.products.filter(F.col("is_active")).select("product_id"), "product_id", "left_semi"))
     daily = lines.groupBy(*KEYS, F.to_date("created_at").alias("day")).agg(F.sum("quantity").alias("q"))
-    bounds = daily.groupBy(*KEYS).agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    bounds = bounds.withColumn("series_days", (F.datediff("last", "first") + 1).cast("int")).filter(
+    # Each series keeps its sale days as a map (at most one entry per day of the window), so the
+    # dense series is an explode of its day range with look-ups: no join back to the daily sums.
+    per = daily.groupBy(*KEYS).agg(F.min("day").alias("first"), F.max("day").alias("last"),
+                                   F.map_from_entries(F.collect_list(F.struct("day", "q"))).alias("sold"))
+    per = per.withColumn("series_days", (F.datediff("last", "first") + 1).cast("int")).filter(
         F.col("series_days") >= MIN_SERIES_DAYS)
-    spine = bounds.select(*KEYS, "first", "series_days",
-                          F.explode(F.sequence(F.col("first"), F.col("last"))).alias("day"))
-    return spine.join(daily, KEYS + ["day"], "left").select(
-        *KEYS, "day", F.coalesce(F.col("q"), F.lit(0)).cast("bigint").alias("quantity"),
+    dense = per.select(*KEYS, "first", "series_days", "sold",
+                       F.explode(F.sequence(F.col("first"), F.col("last"))).alias("day"))
+    return dense.select(
+        *KEYS, "day", F.coalesce(F.element_at("sold", F.col("day")), F.lit(0)).cast("bigint").alias("quantity"),
         F.datediff("day", "first").cast("int").alias("day_index"), "series_days")
 
 
