@@ -49,17 +49,22 @@ def branch_dashboard(spark: SparkSession, data_dir: str, as_of=None, days: int =
     per_branch = (revenue.join(cost, "branch_id", "left").join(branches, "branch_id")
                   .select("branch_id", "branch_name", "sales_count", "revenue",
                           F.coalesce(F.col("cost"), F.lit(0)).alias("cost")))
-    # The consolidated row always exists (zeros when nothing was sold); per_branch holds one row per
-    # branch, so the second aggregate reads a handful of rows.
-    total = per_branch.agg(F.lit(None).cast("bigint").alias("branch_id"), F.lit("CONSOLIDE").alias("branch_name"),
-                           F.coalesce(F.sum("sales_count"), F.lit(0)).alias("sales_count"),
-                           F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
-                           F.coalesce(F.sum("cost"), F.lit(0)).alias("cost"))
-    rows = per_branch.unionByName(total)
+    # One rollup pass over the per-branch rows gives the branch rows and the consolidated row.  A zero
+    # row with no branch is added first so the consolidated row exists even when nothing was sold.
+    zero = spark.range(1).select(F.lit(None).cast("bigint").alias("branch_id"),
+                                 F.lit(None).cast("string").alias("branch_name"), F.lit(0).cast("bigint").alias("sales_count"),
+                                 F.lit(0).cast(per_branch.schema["revenue"].dataType).alias("revenue"),
+                                 F.lit(0).cast(per_branch.schema["cost"].dataType).alias("cost"))
+    rolled = (per_branch.unionByName(zero).rollup(F.struct("branch_id", "branch_name").alias("b"))
+              .agg(F.sum("sales_count").alias("sales_count"), F.sum("revenue").alias("revenue"),
+                   F.sum("cost").alias("cost"), F.grouping_id().alias("is_total"))
+              .filter((F.col("is_total") == 1) | F.col("b.branch_id").isNotNull()))
     rev = money(F.col("revenue"))
     cst = money(F.col("cost"))
-    return rows.select(
-        "branch_id", "branch_name", F.col("sales_count").cast("bigint").alias("sales_count"),
+    return rolled.select(
+        F.col("b.branch_id").alias("branch_id"),
+        F.when(F.col("is_total") == 1, F.lit("CONSOLIDE")).otherwise(F.col("b.branch_name")).alias("branch_name"),
+        F.col("sales_count").cast("bigint").alias("sales_count"),
         rev.alias("revenue"), cst.alias("cost"), money(rev - cst).alias("margin"),
         round_even(safe_div((rev - cst) * 100, rev), 2).alias("margin_rate_pct"),
     )
@@ -331,19 +336,21 @@ def branch_comparison(spark: SparkSession, data_dir: str, as_of=None, date_debut
     heads = sales.groupBy("branch_id").agg(
         F.sum("total").alias("ca"), F.count(F.lit(1)).alias("nb_ventes"),
         F.countDistinct("customer_id").alias("nb_clients_actifs"))
-    # Cost and the top product both come from one (branch, product) aggregate of the lines.
+    # Cost and the top product both come from one (branch, product) aggregate of the lines, read once:
+    # a window per branch (one row per product sold there) sums the cost and ranks the products.
     lines = lines_of(sales, t, ("line_id", "product_id", "quantity"))
     per_product = (lines.groupBy("branch_id", "product_id").agg(F.sum("quantity").alias("q"))
                    .join(t.products.select("product_id", "name", "purchase_price"), "product_id"))
-    cost = per_product.groupBy("branch_id").agg(F.sum(F.col("q") * F.col("purchase_price")).alias("cost"))
-    per_product = per_product.filter(F.col("q").isNotNull())
-    w = Window.partitionBy("branch_id").orderBy(F.desc("q"), F.asc("product_id"))
-    top = (per_product.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1)
-           .select("branch_id", F.col("name").alias("top_product")))
+    by_branch = Window.partitionBy("branch_id")
+    ranked = per_product.select(
+        "branch_id", "name", F.sum(F.col("q") * F.col("purchase_price")).over(by_branch).alias("cost"),
+        F.row_number().over(by_branch.orderBy(F.desc_nulls_last("q"), F.asc("product_id"))).alias("r"),
+        F.col("q").isNotNull().alias("has_q"))
+    top = ranked.filter(F.col("r") == 1).select(
+        "branch_id", "cost", F.when(F.col("has_q"), F.col("name")).alias("top_product"))
     active = t.branches.filter(F.col("is_active")).select(
         "branch_id", F.col("name").alias("branch_name"), "is_depot")
-    joined = (active.join(heads, "branch_id", "left").join(cost, "branch_id", "left")
-              .join(top, "branch_id", "left"))
+    joined = active.join(heads, "branch_id", "left").join(top, "branch_id", "left")
     ca = F.coalesce(F.col("ca"), F.lit(0)).cast("double")
     marge = ca - F.coalesce(F.col("cost"), F.lit(0)).cast("double")
     return joined.select(

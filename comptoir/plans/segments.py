@@ -138,7 +138,7 @@ def segment_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 def churn_risk(spark: SparkSession, data_dir: str, as_of=None, min_probability=None,
                months: int = 12) -> DataFrame:
     """Churn probability by exponential decay on recency, damped for frequent buyers."""
-    rfm = fs_customer_rfm(spark, data_dir, as_of=as_of, months=months)
+    rfm = fs_customer_rfm(spark, data_dir, as_of=as_of, months=months).persist(StorageLevel.MEMORY_AND_DISK)
     # Whole days within the window: the built-in exact median holds one counter per distinct day.
     scal = rfm.agg(F.median("recency_days").alias("med_r"), F.max("frequency").alias("max_f"))
     lam = F.log(F.lit(2.0)) / F.greatest(F.col("med_r"), F.lit(1.0))
@@ -171,7 +171,9 @@ def customer_cohorts(spark: SparkSession, data_dir: str, as_of=None, months: int
     start = today.replace(day=1) - dt.timedelta(days=31 * months)
     sales = (tickets_in(t, start=date_lit(start).cast("timestamp"), columns=["customer_id", "created_at"])
              .filter(F.col("customer_id").isNotNull()))
-    active = sales.select("customer_id", F.trunc(F.to_date("created_at"), "month").alias("m")).distinct()
+    # Distinct (customer, month) pairs, read for the cohorts and for the counts.
+    active = sales.select("customer_id", F.trunc(F.to_date("created_at"), "month").alias("m")).distinct().persist(
+        StorageLevel.MEMORY_AND_DISK)
     cohort = active.groupBy("customer_id").agg(F.min("m").alias("cohort_m"))
     tagged = active.join(cohort, "customer_id")
     delta = F.months_between("m", "cohort_m").cast("int")
