@@ -16,7 +16,7 @@ from comptoir.sources import store
 
 
 def test_shapley_values_add_up(spark, sf001):
-    data, model, _ = models._forest_fit(spark, sf001, None)
+    data, model, _ = models._forest_fit(spark, sf001, None, with_cv=False)
     contrib = models.credit_explanations(spark, sf001, top=8, min_abs=0.0)
     total = {r[0]: r[1] for r in contrib.groupBy("customer_id").agg(F.sum("contribution")).collect()}
     means = data.agg(*[F.avg(c).alias(c) for c in models.CREDIT_FEATURES]).first()
