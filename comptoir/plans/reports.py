@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import (
-    SALE_OK, as_of_date, clamp, date_lit, money, parse_date_or_none, round_even, safe_div, ts,
+    SALE_OK, as_of_date, clamp, date_lit, money, parse_date_or_none, round_even, safe_div,
 )
 from comptoir.operators.facts import line_cost, lines_of, tickets_in
 from comptoir.operators.running import running_sum
