@@ -11,6 +11,7 @@ from comptoir.plans import features, reports
 @pytest.fixture()
 def structural(spark):
     """Broadcast joins and adaptive execution off, to see the shuffles the plan itself needs."""
+    spark.catalog.clearCache()        # results kept by earlier jobs would replace parts of the plans
     saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
