@@ -1,0 +1,16 @@
+-- French phonetic key of every product name: per word lower-case, accents off, letters a-z only, ordered spelling
+-- rules, runs of one letter collapsed; word codes joined with no separator.
+WITH w AS (SELECT product_id, name,
+                  list_transform(string_split_regex(trim(coalesce(name, '')), '\s+'), lambda x:
+                    replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
+                    replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
+                      regexp_replace(strip_accents(lower(x)), '[^a-z]', '', 'g'),
+                      'eau', 'o'), 'au', 'o'), 'ai', 'e'), 'ei', 'e'), 'oeu', 'eu'), 'oe', 'e'), 'ph', 'f'), 'th', 't'),
+                      'qu', 'k'), 'ch', 'x'), 'gu', 'g'), 'ge', 'je'), 'gi', 'ji'), 'gy', 'ji'), 'ce', 'se'), 'ci', 'si'),
+                      'cy', 'si'), 'c', 'k'), 'y', 'i'), 'z', 's'), 'x', 'ks'), 'w', 'v'), 'h', '')) AS codes
+           FROM products)
+SELECT product_id, name,
+       array_to_string(list_transform(codes, lambda c:
+         array_to_string(list_filter(string_split(c, ''), lambda ch, i: i = 1 OR ch <> string_split(c, '')[i - 1]), '')), '')
+         AS name_phonetic
+FROM w
