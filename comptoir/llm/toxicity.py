@@ -80,7 +80,7 @@ class SeverityModel(dict):
         """Probability that the grade lies above each threshold."""
         return 1 / (1 + np.exp(np.clip(self.thresholds - np.asarray(scores)[:, None], -500, 500)))
 
-    def fit(self, documents: list[list[tuple[int, ...]]], grades: np.ndarray, steps: int = 400, penalty: float = 1e-4) -> None:
+    def fit(self, documents: list[list[tuple[int, ...]]], grades: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> None:
         """Gradient steps on the likelihood of the grades; thresholds stay in order as a first one and positive gaps."""
         counts = [Counter(f for word in words for f in word) for words in documents]
         row = np.repeat(np.arange(len(counts)), [len(c) for c in counts])
