@@ -1,8 +1,8 @@
 """Exact duplicates by sorting the contents.
 
-Spark samples the texts, splits their range at sampled texts and sorts each part
-with spilling to disk, so equal texts end up next to each other and a window
-compares neighbours in full.  A text with more copies than a part has rows would
+Spark samples how texts begin, splits their range there and sorts each part with
+spilling to disk, so equal texts end up next to each other and a window compares
+neighbours in full.  A hash divides texts that begin alike, and keeps the samples short.  A text with more copies than a part has rows would
 fill a task of its own; such texts are counted in partial sums instead.
 """
 
@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Characters by which the range of texts is split.
+BEGINNING = 64
+
 
 def content_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """Groups of rows with identical ``text`` (null counts as empty).
@@ -29,10 +32,12 @@ def content_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     mean = docs.count() / parts
     frequent = F.broadcast(counts.where(F.col("count") > F.greatest(F.lit(mean), F.lit(1))).select("hash"))  # at most one for each part
 
-    same = Window.partitionBy("body")
+    begins = F.substring("body", 1, BEGINNING)
+    same = Window.partitionBy("begins", "hash", "body")
     rest = (
         hashed.join(frequent, "hash", "left_anti")
-        .repartitionByRange(parts, "body")
+        .withColumn("begins", begins)
+        .repartitionByRange(parts, "begins", "hash")
         .select("record", "doc_id", choose("doc_id").over(same).alias("keep_id"), F.count("*").over(same).alias("group_size"), F.sha2("body", 256).alias("text_sha256"))
     )
     often = hashed.join(frequent, "hash", "left_semi")
