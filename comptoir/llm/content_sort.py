@@ -25,7 +25,9 @@ def content_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """
     choose = {"smallest": F.min, "largest": F.max}[keep]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("record"), "doc_id", F.coalesce("text", F.lit("")).alias("body"))
+    others = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "text"], F.col("text").isNull().alias("no text"))
+    rows = docs.select(others.alias("others"), "doc_id", F.coalesce("text", F.lit("")).alias("body"))
+    record = F.struct(*[F.when(~F.col("others.no text"), F.col("body")).alias(c) if c == "text" else F.col(f"others.`{c}`") for c in docs.columns]).alias("record")
     hashed = rows.withColumn("hash", F.xxhash64("body"))
 
     counts = hashed.groupBy("hash").count()
@@ -38,11 +40,11 @@ def content_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         hashed.join(frequent, "hash", "left_anti")
         .withColumn("begins", begins)
         .repartitionByRange(parts, "begins", "hash")
-        .select("record", "doc_id", choose("doc_id").over(same).alias("keep_id"), F.count("*").over(same).alias("group_size"), F.sha2("body", 256).alias("text_sha256"))
+        .select(record, "doc_id", choose("doc_id").over(same).alias("keep_id"), F.count("*").over(same).alias("group_size"), F.sha2("body", 256).alias("text_sha256"))
     )
     often = hashed.join(frequent, "hash", "left_semi")
     totals = often.groupBy("body").agg(choose("doc_id").alias("keep_id"), F.count("*").alias("group_size")).select("keep_id", "group_size", F.sha2("body", 256).alias("text_sha256"))
-    often = often.select("record", "doc_id", F.sha2("body", 256).alias("text_sha256")).join(F.broadcast(totals), "text_sha256")
+    often = often.select(record, "doc_id", F.sha2("body", 256).alias("text_sha256")).join(F.broadcast(totals), "text_sha256")
 
     return rest.unionByName(often).select(
         "record", "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.llm.annotate import annotated
 from comptoir.session import ship_library
 
 ORDER, DISCOUNT = 4, 0.75
@@ -180,33 +181,25 @@ def fitted(labelled: DataFrame, sample: int = SAMPLE) -> CharacterModels:
     return models
 
 
-PREDICTED = "doc_id long, lang_pred string, score double, rejected boolean"
+PREDICTED = "lang_pred string, score double, rejected boolean"
 
 
-def _predict(shared):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                texts = [text or "" for text in part["text"].to_pylist()]
-                entropy, size = models.entropies(texts)
-                none = np.array([not any(map(str.isalpha, text)) for text in texts])
-                best = entropy.argmin(axis=1)
-                beyond = (entropy - entropy.min(axis=1, keepdims=True)) * np.minimum(size, 40)[:, None]
-                score = np.where(none, 0, 1 / np.exp(-beyond).sum(axis=1))
-                names = ["und" if n else models.languages[k] for n, k in zip(none, best)]
-                rejected = none | (_spread(entropy, size, models.usual) > models.limit)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(names), pa.array(score), pa.array(rejected)], ["doc_id", "lang_pred", "score", "rejected"])
-    return run
+def predicted_languages(docs: DataFrame, models: CharacterModels, keep: list[str] = ["doc_id"]) -> DataFrame:
+    """Language of each row of ``docs``, from its whole ``text``.
 
-
-def predicted_languages(docs: DataFrame, models: CharacterModels) -> DataFrame:
-    """Language of each row of ``docs`` (``doc_id``, ``text``), from the whole text.
-
-    Returns ``doc_id``, ``lang_pred``, ``score`` (0 to 1: how clearly it beats the others) and
-    ``rejected``.  A text that is null or has no letter is ``und``, with score 0, and rejected.
+    Returns ``record`` with the columns ``keep``, ``lang_pred``, ``score`` (0 to 1: how clearly it
+    beats the others) and ``rejected``.  A text that is null or has no letter is ``und``, with score 0, and rejected.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_predict(spark.sparkContext.broadcast(models)), PREDICTED)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def derive(texts: list[str]) -> list[pa.Array]:
+        models = shared.value
+        entropy, size = models.entropies(texts)
+        none = np.array([not any(map(str.isalpha, text)) for text in texts])
+        best = entropy.argmin(axis=1)
+        beyond = (entropy - entropy.min(axis=1, keepdims=True)) * np.minimum(size, 40)[:, None]
+        names = ["und" if n else models.languages[k] for n, k in zip(none, best)]
+        rejected = none | (_spread(entropy, size, models.usual) > models.limit)
+        return [pa.array(names), pa.array(np.where(none, 0, 1 / np.exp(-beyond).sum(axis=1))), pa.array(rejected)]
+
+    return annotated(docs, PREDICTED, derive, keep)

@@ -66,12 +66,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity of toxic language in each document, learned from the labelled ones."""
     docs = _table(spark, data_dir, "documents")
-    return toxicity.predicted_severity(docs, toxicity.fitted(docs.join(_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")))
+    found = toxicity.predicted_severity(docs, toxicity.fitted(docs, _table(spark, data_dir, "labels")))
+    return found.select("record.doc_id", "grade", "expected_severity", "toxic")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of each document, learned from four fifths of those that name theirs."""
     docs = _table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    found = language.predicted_languages(docs, language.fitted(docs.where(~held_out)))
+    found = language.predicted_languages(docs, language.fitted(docs.where(~held_out))).select("record.doc_id", "lang_pred", "score", "rejected")
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")

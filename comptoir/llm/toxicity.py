@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.llm.annotate import annotated
 from comptoir.llm.minhash import shingle_sets
 from comptoir.session import ship_library
 
@@ -112,17 +113,19 @@ def _restored(features: list[str], weights: np.ndarray, thresholds: np.ndarray)
     return model
 
 
-def fitted(labelled: DataFrame, sample: int = SAMPLE) -> SeverityModel:
-    """A model from about ``sample`` rows of ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1, or a ``grade`` from 0).
+def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SeverityModel:
+    """A model from the texts of ``docs`` that about ``sample`` rows of ``labels`` judge (``doc_id``, ``toxic`` 0 or 1, or a ``grade`` from 0).
 
     Without the column ``grade``, toxic rows are graded by their number of telling words.  Of
     texts that are mostly alike, few are used, so that the words of one much copied text don't count as telling.
     """
-    ship_library(labelled.sparkSession)
-    graded = "grade" in labelled.columns
-    rows = labelled.select("doc_id", "text", F.col("grade" if graded else "toxic").cast("int").alias("grade")).where("text is not null and grade >= 0")
-    share = min(1.0, sample / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= int(share * (1 << 20))).select("text", "grade")
+    spark = docs.sparkSession
+    ship_library(spark)
+    graded = "grade" in labels.columns
+    judged = labels.select("doc_id", F.col("grade" if graded else "toxic").cast("int").alias("grade")).where("grade >= 0")
+    share = min(1.0, sample / max(1, judged.count()))
+    judged = judged.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= int(share * (1 << 20)))
+    chosen = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(judged), "doc_id").select("text", "grade")  # as many rows as the sample
     chosen = chosen.mapInArrow(_sketched, "text string, grade int, sketch long").dropDuplicates(["sketch"]).select("text", "grade")
     seen = chosen.mapInArrow(_seen, "feature string, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     totals = {bool(r[0]): r[1] for r in chosen.groupBy(F.col("grade") > 0).count().collect()}
@@ -130,7 +133,7 @@ def fitted(labelled: DataFrame, sample: int = SAMPLE) -> SeverityModel:
     telling = seen.where((F.col("toxic") >= LEAST) & (odds >= RATIO)).orderBy(F.desc(F.col("toxic") * F.log(odds)), "feature").limit(FEATURES)
     model = SeverityModel([r["feature"] for r in telling.select("feature").collect()])
 
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,27 +148,21 @@ def fitted(labelled: DataFrame, sample: int = SAMPLE) -> SeverityModel:
     return model
 
 
-PREDICTED = "doc_id long, grade int, expected_severity double, toxic boolean"
+PREDICTED = "grade int, expected_severity double, toxic boolean"
 
 
-def _predict(shared):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                above = model.above([model.score(model.words(text or "")) for text in part["text"].to_pylist()])
-                grade = np.argmax(np.column_stack((np.ones(len(above)), above)) - np.column_stack((above, np.zeros(len(above)))), axis=1)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(grade, pa.int32()), pa.array(above.sum(axis=1)), pa.array(above[:, 0] >= 0.5)],
-                                                 ["doc_id", "grade", "expected_severity", "toxic"])
-    return run
+def predicted_severity(docs: DataFrame, model: SeverityModel, keep: list[str] = ["doc_id"]) -> DataFrame:
+    """Severity of each row of ``docs``, from its whole ``text``; a null text counts as empty.
 
+    Returns ``record`` with the columns ``keep``, ``grade`` (the likeliest), ``expected_severity`` and
+    ``toxic`` (a grade above 0 is likelier than not).
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-def predicted_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Severity of each row of ``docs`` (``doc_id``, ``text``), from the whole text; a null text counts as empty.
+    def derive(texts: list[str]) -> list[pa.Array]:
+        model = shared.value
+        above = model.above([model.score(model.words(text)) for text in texts])
+        grade = np.argmax(np.column_stack((np.ones(len(above)), above)) - np.column_stack((above, np.zeros(len(above)))), axis=1)
+        return [pa.array(grade, pa.int32()), pa.array(above.sum(axis=1)), pa.array(above[:, 0] >= 0.5)]
 
-    Returns ``doc_id``, ``grade`` (the likeliest), ``expected_severity`` and ``toxic`` (a grade above 0 is likelier than not).
-    """
-    spark = docs.sparkSession
-    ship_library(spark)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_predict(spark.sparkContext.broadcast(model)), PREDICTED)
+    return annotated(docs, PREDICTED, derive, keep)

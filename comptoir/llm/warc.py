@@ -96,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, date: str = "202
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html")
     payload = F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
     keepers = rows.where("page_id is not null").groupBy(payload.alias("payload")).agg(F.max("page_id").alias("keeper"), F.count("*").alias("copies")).where("copies > 1")
-    rows = rows.withColumn("payload", payload).join(keepers, "payload", "left")
+    rows = rows.withColumn("payload", payload).hint("merge").join(keepers, "payload", "left")
     rows = rows.select("page_id", "url", F.when(F.col("page_id").isNotNull(), F.coalesce("keeper", "page_id")).alias("keeper"), "html")
     return scratch_table(rows.mapInArrow(_write(folder, date), "archive string, records long"), "archives"), folder
 
