@@ -16,17 +16,14 @@ from comptoir.llm.scratch import scratch_table
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language isn't toxic, by a model of the labelled documents."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    labelled = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").join(labels, "doc_id")
-    found = toxicity.predicted_severity(docs, toxicity.fitted(labelled))
-    return docs.join(found.where("toxic").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    model = toxicity.fitted(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return toxicity.predicted_severity(docs, model, docs.columns).where("not toxic").select("record.*")
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like one of the languages that the table names."""
     known = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
-    found = language.predicted_languages(docs, language.fitted(known))
-    return docs.join(found.where("rejected").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return language.predicted_languages(docs, language.fitted(known), docs.columns).where("not rejected").select("record.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +34,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
     dropped = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.hint("merge").join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
