@@ -24,7 +24,7 @@ from comptoir.session import ship_library
 
 SPACE = "▁"
 #: Words, and pairs of tokens, that a worker remembers before it starts anew.
-REMEMBERED, PAIRS = 800_000, 600_000
+REMEMBERED, PAIRS = 300_000, 300_000
 
 codecs.register_error("each_byte", lambda error: ("�", error.start + 1))
 
