@@ -244,7 +244,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     families = scratch_table(connected_components(alike).withColumnRenamed("node", "doc_id").join(nodes.select("doc_id", "n_shingles"), "doc_id"), "families")
     sizes = families.groupBy("component").agg(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES).alias("size"))
-    members = families.join(sizes, "component").join(docs, "doc_id")
+    members = families.join(sizes, "component").join(docs.hint("merge"), "doc_id")  # members are many where texts are many
     members = in_block_pairs(members, ["component"], "doc_id", F.ceil("size"))
     links = members.select("component", "low", "high", "block", "doc_id", "text").mapInArrow(_confirmed(percent), "a long, b long")
 
