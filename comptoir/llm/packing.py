@@ -30,7 +30,7 @@ from comptoir.session import ship_library
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A word with the space or line end before it.  Where a text has white space only between such words, they split apart.
 _WORD = re.compile(r"[ \n]?[^\s\x85\xa0]+")
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Documents and ids of a shard; terms of a query, the most telling ones; constants of BM25.
 SHARD_DOCS, SHARD_IDS, TERMS, K1, B = 1024, 1 << 23, 48, 1.2, 0.75
 

@@ -26,7 +26,7 @@ SAMPLE, FEATURES = 12_000, 1000
 LEAST, RATIO = 3, 20.0
 #: Telling words from which a toxic document has grade 1, 2 and 3, where labels give no severity.
 GRADES = (0, 3, 6)
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 _EDGE = re.compile(r"^\W+|\W+$")
 
 
