@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import round_even, ts
+from comptoir.session import held
 from comptoir.operators.facts import lines_of, tickets_in
 from comptoir.sources.tables import Tables
 
@@ -104,8 +104,7 @@ def _pairs_frame(spark: SparkSession, items: DataFrame, n_baskets: int, pair_row
 
 def _persisted_items(spark, data_dir, as_of, months, branch_id) -> DataFrame:
     # Reused by several passes: keep the (sale_id, item) pairs instead of re-reading the facts.
-    return basket_items(spark, data_dir, as_of=as_of, months=months, branch_id=branch_id).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    return held(basket_items(spark, data_dir, as_of=as_of, months=months, branch_id=branch_id))
 
 
 def market_basket_pairs(spark: SparkSession, data_dir: str, as_of=None, months: int = BASKET_MONTHS,

@@ -152,8 +152,7 @@ def sync_till_catalog(spark: SparkSession, data_dir: str, till_root: str, branch
     copy = store.read_current(spark, till_root, dataset, "catalog")
     since = None
     if copy is not None:
-        wm = copy.agg(F.max("watermark")).first()[0]
-        since = wm.strftime("%Y-%m-%d %H:%M:%S.%f") if wm is not None else None
+        since = copy.agg(F.max("watermark").cast("string")).first()[0]  # in the session's zone, not that of the driver
         copy = copy.select("product_id", "name", "simple_price", "technician_price", "is_active",
                            F.col("product_updated_at").alias("updated_at"))
     merged = incremental_catalog_sync(spark, data_dir, since=since, branch_id=branch_id, till_catalog=copy)

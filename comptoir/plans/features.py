@@ -5,7 +5,6 @@ per-sale transaction features) published together.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,7 +211,6 @@ def fs_transaction_features(spark: SparkSession, data_dir: str, as_of=None,
         F.col("discount_rate").cast("int").alias("remise_taux"),
         F.hour("created_at").cast("int").alias("heure_vente"))
     # One row per sale of the window, read by both group means and the final projection.
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
     # Group means are small aggregates joined back (one row per product / per cashier).
     pmean = base.groupBy("product_id").agg(F.avg("montant_total").alias("pm")).filter(
         F.col("product_id").isNotNull())

@@ -8,6 +8,7 @@ fitted by one ``groupBy`` whatever the number of series.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +26,12 @@ MIN_EVENT_DAYS = 30          # event-aware model from this length on
 HIGH_CONFIDENCE_DAYS = 60
 SAFETY_MARGIN = 0.10         # reorder quantity margin over the 30-day forecast
 
-# Dated local events with the days before / after them that move demand
-# (name, date, days before, days after).
-LOCAL_EVENTS = [
-    ("tabaski", "2025-06-07", 7, 3),
-    ("tabaski", "2026-05-27", 7, 3),
-    ("ramadan_start", "2025-03-01", 3, 30),
-    ("ramadan_start", "2026-02-18", 3, 30),
-    ("independence", "2025-08-05", 1, 1),
-    ("independence", "2026-08-05", 1, 1),
-    ("noel", "2025-12-25", 5, 2),
-    ("noel", "2026-12-25", 5, 2),
-]
+EVENT_MONTHS = 24            # history of the event-aware model: two years show what comes back each year
+YEAR_DAYS = 365              # shorter series have no yearly pattern
+# Demand moves in the week before a holiday and on the day after it.
+DAYS_BEFORE, DAYS_AFTER = 7, 1
+FIXED_HOLIDAYS = {"new_year": (1, 1), "labour_day": (5, 1), "independence": (8, 5), "all_saints": (11, 1), "christmas": (12, 25)}
+LUNAR_HOLIDAYS = {"ramadan": (9, 1), "end_of_ramadan": (10, 1), "tabaski": (12, 10)}     # month and day of the Islamic year
 
 KEYS = ["product_id", "branch_id"]
 
@@ -77,26 +72,45 @@ def _future_days(series_meta: DataFrame) -> DataFrame:
         F.date_add("last", F.col("h")).alias("fday"))
 
 
+def _lunar_date(year: int, month: int, day: int) -> dt.date:
+    """Civil date of a day of the tabular Islamic calendar: months of 30 and 29 days, 11 leap days in 30 years."""
+    days = 354 * (year - 1) + (11 * year + 3) // 30 + 29 * (month - 1) + month // 2 + day
+    return dt.date(622, 7, 18) + dt.timedelta(days=days)
+
+
+def holidays(first: int, last: int) -> list[tuple[str, dt.date]]:
+    """Public holidays of the years from ``first`` to ``last``."""
+    fixed = [(name, dt.date(year, *day)) for year in range(first, last + 1) for name, day in FIXED_HOLIDAYS.items()]
+    lunar = [(name, _lunar_date(year, *day)) for year in range((first - 622) * 33 // 32, (last - 621) * 33 // 32 + 2) for name, day in LUNAR_HOLIDAYS.items()]
+    return fixed + [(name, day) for name, day in lunar if first <= day.year <= last]
+
+
 def _event_factors(series: DataFrame, future: DataFrame, spark: SparkSession) -> DataFrame:
-    """Per (series, forecast day): demand multiplier of the local events covering that day.
+    """Per (series, forecast day): demand multiplier of its holidays and of its month of the year.
 
-    The multiplier of an event for a series is mean demand on history days inside the
-    event's windows divided by mean demand outside them; 1 when either is unknown.
+    A holiday's multiplier is mean demand around it in earlier years over mean demand on
+    ordinary days; a month's is its mean over that of all days, for series of a year or
+    more.  Either is 1 when unknown.
     """
-    ev = spark.createDataFrame(LOCAL_EVENTS, "event string, d string, before int, after int").select(
-        "event", F.explode(F.sequence(F.date_sub(F.to_date("d"), F.col("before")),
-                                      F.date_add(F.to_date("d"), F.col("after")))).alias("eday"))
-    ev = F.broadcast(ev)   # a few dozen rows
-    hist = series.join(ev, series["day"] == ev["eday"], "left")
-    inside = (hist.filter(F.col("event").isNotNull()).groupBy(*KEYS, "event")
-              .agg(F.avg("quantity").alias("in_mean")))
-    outside = (series.join(ev, series["day"] == ev["eday"], "left_anti").groupBy(*KEYS)
-               .agg(F.avg("quantity").alias("out_mean")))
-    factor = inside.join(outside, KEYS).select(
-        *KEYS, "event", F.coalesce(F.try_divide(F.col("in_mean"), F.col("out_mean")), F.lit(1.0)).alias("f"))
-    fut_ev = future.select(*KEYS, "h", "fday").join(ev, F.col("fday") == F.col("eday")).select(*KEYS, "h", "event")
-    return (fut_ev.join(factor, KEYS + ["event"]).groupBy(*KEYS, "h")
-            .agg(F.exp(F.sum(F.log(F.greatest(F.col("f"), F.lit(1e-9))))).alias("event_factor")))
+    years = series.agg(F.year(F.min("day")), F.year(F.max("day"))).first()
+    dates = holidays(years[0], years[1] + 1) if years[0] else []
+    ev = spark.createDataFrame(dates, "event string, d date").select("event", F.explode(F.sequence(
+        F.date_sub("d", DAYS_BEFORE), F.date_add("d", DAYS_AFTER))).alias("eday"))
+    ev = F.broadcast(ev)   # some seventy rows a year
+    inside = (series.join(ev, F.col("day") == F.col("eday")).groupBy(*KEYS, "event").agg(F.avg("quantity").alias("in_mean")))
+    outside = series.join(ev, F.col("day") == F.col("eday"), "left_anti").groupBy(*KEYS).agg(F.avg("quantity").alias("out_mean"))
+    by_event = inside.join(outside, KEYS).select(*KEYS, "event", F.try_divide("in_mean", "out_mean").alias("f"))
+
+    by_month = series.groupBy(*KEYS, F.month("day").alias("m")).agg(F.sum("quantity").alias("q"), F.count("*").alias("n"))
+    total = by_month.groupBy(*KEYS).agg((F.sum("q") / F.sum("n")).alias("mean"), F.sum("n").alias("days"))
+    by_month = by_month.join(total.where(F.col("days") >= YEAR_DAYS), KEYS).select(
+        *KEYS, F.format_string("month %d", "m").alias("event"), F.try_divide(F.col("q") / F.col("n"), "mean").alias("f"))
+
+    days = future.select(*KEYS, "h", "fday")
+    ahead = days.join(ev, F.col("fday") == F.col("eday")).select(*KEYS, "h", "event").union(
+        days.select(*KEYS, "h", F.format_string("month %d", F.month("fday"))))
+    return (ahead.join(by_event.union(by_month), KEYS + ["event"]).groupBy(*KEYS, "h")
+            .agg(F.exp(F.sum(F.log(F.greatest(F.coalesce("f", F.lit(1.0)), F.lit(1e-9))))).alias("event_factor")))
 
 
 def _series_fit(series: DataFrame) -> DataFrame:
@@ -178,8 +192,8 @@ def demand_forecast(spark: SparkSession, data_dir: str, as_of=None, months: int
 
 
 def demand_forecast_event_aware(spark: SparkSession, data_dir: str, as_of=None,
-                                months: int = FORECAST_MONTHS) -> DataFrame:
-    """Forecast where series of 30+ days also carry the demand multipliers of dated local events."""
+                                months: int = EVENT_MONTHS) -> DataFrame:
+    """Forecast where series of 30+ days also follow their earlier demand around holidays and in each month."""
     return _rounded(forecast_frame(spark, data_dir, as_of=as_of, months=months, event_aware=True))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.plans import anomaly, basket, credit, features, forecast, models, registry, segments
-from comptoir.session import warehouse_dir
+from comptoir.session import held, warehouse_dir
 from comptoir.sources import store
 
 MODEL_TYPES = ["ABC_XYZ", "DEMAND_FORECAST", "CREDIT_SCORE", "ANOMALY_DETECTION", "RFM_SEGMENTATION",
@@ -37,7 +37,7 @@ def _train_forecast(spark, data_dir, as_of, root):
 
 
 def _train_credit(spark, data_dir, as_of, root):
-    rows = models.credit_forest_score(spark, data_dir, as_of=as_of).cache()
+    rows = held(models.credit_forest_score(spark, data_dir, as_of=as_of))
     head = rows.select("algorithm", "cv_accuracy").first()
     metrics = {"as_of": as_of, "cv_accuracy": head["cv_accuracy"] if head else None}
     version = registry.register_model(spark, root, "CREDIT_SCORE", head["algorithm"] if head else "RULE_BASED",
@@ -46,7 +46,7 @@ def _train_credit(spark, data_dir, as_of, root):
 
 
 def _train_anomaly(spark, data_dir, as_of, root):
-    feats = features.fs_transaction_features(spark, data_dir, as_of=as_of).cache()
+    feats = held(features.fs_transaction_features(spark, data_dir, as_of=as_of))
     if feats.count() < anomaly.MIN_SALES:
         raise Skipped("fewer than 10 sales")
     nodes = models.isolation_forest_fit(feats)
@@ -101,7 +101,7 @@ def anomaly_hourly_scoring(spark: SparkSession, data_dir: str, as_of=None, wareh
     """Scores the trailing 30 days with the stored isolation forest (trained first if none is stored)
     and replaces the stored anomaly list."""
     root = warehouse_dir(spark, warehouse)
-    feats = features.fs_transaction_features(spark, data_dir, as_of=as_of).cache()
+    feats = held(features.fs_transaction_features(spark, data_dir, as_of=as_of))
     nodes = store.read_current(spark, root, "anomaly_model", "nodes")
     if nodes is None:
         if feats.count() < anomaly.MIN_SALES:

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,11 +54,9 @@ def abc_xyz_classification(spark: SparkSession, data_dir: str, as_of=None, month
     # weekly-demand variation, so the sale-line join is computed once.
     weekly = lines.groupBy("product_id", F.date_trunc("week", "created_at").alias("week")).agg(
         F.sum("quantity").alias("q"), F.sum("line_total").alias("rev_w"))
-    # One row per product (bounded by the catalogue), read three times below: keep it rather than
-    # recompute the fact join for each use.
+    # One row per product (bounded by the catalogue), read three times below.
     per_product = weekly.groupBy("product_id").agg(
-        F.sum("rev_w").alias("rev"), F.stddev_pop("q").alias("sd"), F.avg("q").alias("mean")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+        F.sum("rev_w").alias("rev"), F.stddev_pop("q").alias("sd"), F.avg("q").alias("mean"))
     revenue = per_product.select("product_id", "rev")
     total = revenue.agg(F.sum("rev").alias("grand_total"))
     # Cumulative share in (revenue desc, product asc) order.  Buckets of revenue
@@ -105,10 +102,9 @@ def rfm_median_segments(spark: SparkSession, data_dir: str, as_of=None, months:
         "customer_id", F.col("recency_days").alias("recency"), "frequency",
         F.col("monetary").cast("double").alias("monetary"))
     max_m = rfm.agg(F.max("monetary").alias("max_m"))
-    # One row per customer, read by the two medians and the labelling: kept once computed.
+    # One row per customer, read by the two medians and the labelling.
     scored = rfm.crossJoin(F.broadcast(max_m)).withColumn(
-        "fm_score", F.col("frequency") + F.col("monetary") / F.greatest(F.col("max_m"), F.lit(1.0))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+        "fm_score", F.col("frequency") + F.col("monetary") / F.greatest(F.col("max_m"), F.lit(1.0)))
     # Recency is a whole number of days within the window: the built-in median keeps one counter per
     # distinct day.  The score is continuous: its median is bracketed first (see exact_median).
     med = scored.agg(F.median("recency").alias("med_r")).crossJoin(exact_median(scored, "fm_score", "med_fm"))
@@ -138,7 +134,7 @@ def segment_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 def churn_risk(spark: SparkSession, data_dir: str, as_of=None, min_probability=None,
                months: int = 12) -> DataFrame:
     """Churn probability by exponential decay on recency, damped for frequent buyers."""
-    rfm = fs_customer_rfm(spark, data_dir, as_of=as_of, months=months).persist(StorageLevel.MEMORY_AND_DISK)
+    rfm = fs_customer_rfm(spark, data_dir, as_of=as_of, months=months)
     # Whole days within the window: the built-in exact median holds one counter per distinct day.
     scal = rfm.agg(F.median("recency_days").alias("med_r"), F.max("frequency").alias("max_f"))
     lam = F.log(F.lit(2.0)) / F.greatest(F.col("med_r"), F.lit(1.0))
@@ -172,8 +168,7 @@ def customer_cohorts(spark: SparkSession, data_dir: str, as_of=None, months: int
     sales = (tickets_in(t, start=date_lit(start).cast("timestamp"), columns=["customer_id", "created_at"])
              .filter(F.col("customer_id").isNotNull()))
     # Distinct (customer, month) pairs, read for the cohorts and for the counts.
-    active = sales.select("customer_id", F.trunc(F.to_date("created_at"), "month").alias("m")).distinct().persist(
-        StorageLevel.MEMORY_AND_DISK)
+    active = sales.select("customer_id", F.trunc(F.to_date("created_at"), "month").alias("m")).distinct()
     cohort = active.groupBy("customer_id").agg(F.min("m").alias("cohort_m"))
     tagged = active.join(cohort, "customer_id")
     delta = F.months_between("m", "cohort_m").cast("int")

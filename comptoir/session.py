@@ -12,7 +12,7 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -64,11 +64,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
     local = tempfile.mkdtemp(prefix="comptoir-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
 
 
+def held(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` as they are now, for a job that reads them several times.
+
+    They lie in the shared checkpoint folder.  Unlike a cached frame, a later call of the
+    same job never meets them, so it sees rows that arrived since.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def warehouse_dir(spark: SparkSession, explicit: str | None = None) -> str:
     """Root folder of the tables the jobs write (feature store, predictions, exports).
 

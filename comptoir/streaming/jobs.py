@@ -146,53 +146,42 @@ def hourly_cashier_revenue_stream(spark: SparkSession, data_dir: str, max_files:
 
 # ----------------------------------------------------------------------------- running stock
 
-POSITION_STATE = ("quantity long, movements long, went_negative boolean, first_negative_at timestamp, "
-                  "last_at timestamp, recent_ids array<long>")
-POSITION_OUT = ("product_id long, branch_id long, quantity long, movements long, went_negative boolean, "
-                "first_negative_at timestamp")
-RECENT_IDS_SPAN = pd.Timedelta(days=1)   # copies of a movement carry its timestamp; keep ids this recent
+POSITION_STATE = "quantity long, movements long, went_negative boolean, first_negative_at timestamp"
+POSITION_OUT = "product_id long, branch_id long, " + POSITION_STATE
+FILES_AT_ONCE = 16           # of a first run over a long history
 
 
 def _position_update(key, batches, state):
-    """Per (product, branch): running stock over the new movements, ignoring ids seen before."""
-    if state.exists:
-        qty, n, neg, first_neg, last_at, recent = state.get
-        recent = set(recent or [])
-    else:
-        qty, n, neg, first_neg, last_at, recent = 0, 0, False, None, None, set()
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["created_at", "movement_id"]).drop_duplicates("movement_id")
-    pdf = pdf[~pdf["movement_id"].isin(recent)]
-    if len(pdf):
-        run = qty + pdf["quantity"].astype("int64").cumsum()
-        if not neg and (run < 0).any():
-            neg = True
-            first_neg = pdf["created_at"].iloc[int((run < 0).to_numpy().argmax())]
-        qty = int(run.iloc[-1])
-        n += len(pdf)
-        newest = pdf["created_at"].max()
-        last_at = newest if last_at is None or newest > last_at else last_at
-        keep = pdf[pdf["created_at"] >= last_at - RECENT_IDS_SPAN]["movement_id"].tolist()
-        recent = {i for i in recent if i in set(keep)} | set(keep)
-    state.update((qty, n, neg, first_neg, last_at, sorted(int(i) for i in recent)))
+    """Per (product, branch): running stock over the new movements."""
+    qty, n, neg, first_neg = state.get if state.exists else (0, 0, False, None)
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["created_at", "movement_id"])
+    run = qty + pdf["quantity"].astype("int64").cumsum()
+    if not neg and (run < 0).any():
+        neg = True
+        first_neg = pdf["created_at"].iloc[int((run < 0).to_numpy().argmax())]
+    qty, n = int(run.iloc[-1]), n + len(pdf)
+    state.update((qty, n, neg, first_neg))
     yield pd.DataFrame({"product_id": [key[0]], "branch_id": [key[1]], "quantity": [qty], "movements": [n],
                         "went_negative": [neg], "first_negative_at": [first_neg]})
 
 
 def run_running_stock(spark: SparkSession, data_dir: str, out: str, checkpoint: str, available_now: bool = True,
                       interval: str = SNAPSHOT_INTERVAL, max_files: int | None = None):
-    """Running stock per position from the movement stream, state kept per (product, branch)."""
+    """Running stock per position from the movement stream, state kept per (product, branch).
+
+    Every movement_id is remembered for good, so a repeat is ignored however late it comes.
+    """
     ensure_utc(spark)
-    stream = _stream(spark, data_dir, "stock_movements", max_files).select(
-        "movement_id", "product_id", "branch_id", "quantity", "created_at")
+    stream = _stream(spark, data_dir, "stock_movements", max_files or FILES_AT_ONCE).select(
+        "movement_id", "product_id", "branch_id", "quantity", "created_at").dropDuplicates(["movement_id"])
     positions = stream.groupBy("product_id", "branch_id").applyInPandasWithState(
-        _position_update, POSITION_OUT, POSITION_STATE, "update", GroupStateTimeout.NoTimeout)
+        _position_update, POSITION_OUT, POSITION_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             _batch_dir(out, "positions", batch_id))
 
-    writer = positions.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = positions.writeStream.outputMode("append").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
@@ -240,7 +229,7 @@ def run_offline_sync(spark: SparkSession, data_dir: str, out: str, checkpoint: s
                    .select("branch_id", "product_id",
                            (F.coalesce(F.col("quantity"), F.lit(0)) - F.coalesce(F.col("used"), F.lit(0)))
                            .alias("quantity")))
-        deduped, norm, kept, confl = offline_plan._pipeline(t, known, opening, payloads=df, keep=False)
+        deduped, norm, kept, confl = offline_plan._pipeline(t, known, opening, payloads=df)
         report = offline_plan.ingest_report(deduped, norm, confl)
         report.write.mode("overwrite").parquet(_batch_dir(out, "report", batch_id))
         stored = report.filter(F.col("status").isin("VALIDEE", "EN_CONFLIT"))

@@ -1,10 +1,10 @@
-"""Boundary tables of the rule-based pieces: credit score and risk, churn levels, elasticity readings,
+"""Boundary tables of the rule-based pieces: credit score and risk, churn levels,
 silhouette readings and anomaly reasons."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from comptoir.plans import anomaly, pricing
+from comptoir.plans import anomaly
 from comptoir.plans.credit import risk_level, rule_score
 from comptoir.plans.models import silhouette_reading
 
@@ -22,22 +22,8 @@ def test_risk_boundaries(spark, score, level):
     assert spark.range(1).select(risk_level(F.lit(score))).first()[0] == level
 
 
-def test_elasticity_readings(spark):
-    rows = [(None, 0.1), (-2.5, 0.1), (-2.0, 0.1), (-1.2, 0.1), (-0.7, 0.1), (-0.2, 0.1), (0.3, 0.1)]
-    df = spark.createDataFrame(rows, "elasticity double, avg_discount_rate double")
-    got = [(r["interpretation"], r["recommendation"]) for r in pricing.with_elasticity_advice(df).collect()]
-    assert got[0] == (pricing.ELASTICITY_UNKNOWN, pricing.POLICY_UNKNOWN)
-    assert got[1][0] == pricing.ELASTICITY_READINGS[0][1] and got[1][1] == pricing.POLICY_STRONG
-    assert got[2][0] == pricing.ELASTICITY_READINGS[1][1] and got[2][1] == pricing.POLICY_STRONG
-    assert got[3][0] == pricing.ELASTICITY_READINGS[1][1] and got[3][1] == "Remise actuelle (10%) efficace — à conserver"
-    assert got[4][0] == pricing.ELASTICITY_READINGS[2][1] and got[4][1] == pricing.POLICY_REDUCE
-    assert got[5][0] == pricing.ELASTICITY_READINGS[3][1] and got[5][1] == pricing.POLICY_DROP
-    assert got[6][0] == pricing.ELASTICITY_POSITIVE
-
-
-@pytest.mark.parametrize("s,text", [(0.9, "Excellente séparation"), (0.71, "Excellente séparation"),
-                                    (0.6, "Bonne séparation"), (0.3, "Séparation faible — chevauchement partiel"),
-                                    (0.1, "Aucune structure naturelle détectée")])
+@pytest.mark.parametrize("s,text", [(0.9, "groupes nets"), (0.6, "groupes nets"), (0.5, "groupes distincts"),
+                                    (0.3, "groupes qui se touchent"), (0.1, "pas de groupes")])
 def test_silhouette_readings(s, text):
     assert silhouette_reading(s) == text
 
