@@ -2,7 +2,7 @@
 
 Flags: Tabaski season (all of June and 1–10 July), rainy season (June to
 September), back to school (1–20 September), pay week (day of month ≥ 25), and the
-expected footfall uplift of the day (Friday +20 %, Saturday +35 %).
+expected extra trade of the day in percent (Friday 20, Saturday 35).
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FRIDAY_UPLIFT = 0.20
-SATURDAY_UPLIFT = 0.35
+FRIDAY_UPLIFT = 20.0
+SATURDAY_UPLIFT = 35.0
 
 
 def calendar_flags(df: DataFrame, day_col: str = "day") -> DataFrame:

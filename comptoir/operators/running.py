@@ -48,3 +48,19 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
         pos = Window.partitionBy(*bkeys).orderBy(*order)
         res = res.withColumn(row_number, F.col("_coff") + F.row_number().over(pos))
     return res.drop("_bucket", "_value", "_off", "_coff")
+
+
+def running_min(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, bucket: Column,
+                out: str) -> DataFrame:
+    """Adds ``out`` = lowest ``value`` of the rows before within ``keys`` in ``order``, in the same two levels."""
+    bkeys = [*keys, "_bucket"]
+    b = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    lows = b.groupBy(*bkeys).agg(F.min(value).alias("_low")).select(*bkeys, F.min("_low").over(before).alias("_before"))
+    local = Window.partitionBy(*bkeys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return b.join(lows, bkeys).withColumn(out, F.least("_before", F.min(value).over(local))).drop("_bucket", "_before")
+
+
+def numbered(df: DataFrame, keys: Sequence[str], out: str, buckets: int = 1024) -> DataFrame:
+    """Adds ``out`` = 1, 2, 3 … without gaps, the same for the same rows; ``keys`` must tell the rows apart."""
+    return running_sum(df, [], list(keys), F.lit(1), F.pmod(F.xxhash64(*keys), F.lit(buckets)), out)

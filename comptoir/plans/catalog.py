@@ -6,11 +6,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import parse_timestamp_or_null
-from comptoir.functions.text import phonetic_key
+from comptoir.functions.text import phonetic_key, sound_of
 from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
@@ -19,6 +19,11 @@ def _contains_lower(col: F.Column, q: str) -> F.Column:
     return F.coalesce(F.lower(col).contains(q.lower()), F.lit(False))
 
 
+def _matches_text(q: str) -> F.Column:
+    cols = [_contains_lower(F.col(c), q) for c in ("name", "name_moore", "sku", "barcode")]
+    return cols[0] | cols[1] | cols[2] | cols[3]
+
+
 def product_search(spark: SparkSession, data_dir: str, q: str = "", include_inactive: bool = False,
                    category: str | None = None) -> DataFrame:
     """Products whose name, local name, SKU or barcode contains ``q`` (any case)."""
@@ -28,17 +33,44 @@ def product_search(spark: SparkSession, data_dir: str, q: str = "", include_inac
         p = p.filter(F.col("is_active"))
     if category is not None:
         p = p.filter(F.col("category") == category)
-    if q:
-        p = p.filter(_contains_lower(F.col("name"), q) | _contains_lower(F.col("name_moore"), q)
-                     | _contains_lower(F.col("sku"), q) | _contains_lower(F.col("barcode"), q))
+    if q.strip():
+        p = p.filter(_matches_text(q.strip()))
     return p.select("product_id", "sku", "name", "category", "simple_price", "is_active").orderBy(
         "name", "product_id")
 
 
+def product_sound_search(spark: SparkSession, data_dir: str, q: str = "marto") -> DataFrame:
+    """Active products whose text contains ``q``, or whose name sounds like it when the text does not."""
+    q = q.strip()
+    sound = sound_of(F.lit(q))
+    alike = (sound != "") & sound_of(F.col("name")).contains(sound)
+    matched = F.when(F.lit(q == "") | _matches_text(q), "TEXT").when(alike, "SOUND")
+    return Tables(spark, data_dir).products.filter("is_active").select(
+        "product_id", "sku", "name", matched.alias("matched_by")).filter("matched_by IS NOT NULL")
+
+
+def catalogue_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The catalogue's broken business rules per product; products with errors are stored as ``catalogue_errors``."""
+    p = Tables(spark, data_dir).products
+    for col in ("sku", "barcode"):
+        repeated = p.groupBy(col).count().filter("count > 1").select(col, F.lit(True).alias("repeated_" + col))
+        p = p.join(repeated, col, "left")
+    errors = F.array_compact(F.array(
+        F.when(F.col("repeated_sku"), F.lit("SKU_REPEATED")),
+        F.when(F.col("repeated_barcode"), F.lit("BARCODE_REPEATED")),
+        F.when(F.col("purchase_price") <= 0, F.lit("PURCHASE_NOT_POSITIVE")),
+        F.when(F.col("simple_price") < F.col("purchase_price"), F.lit("SIMPLE_BELOW_PURCHASE")),
+        F.when(F.col("technician_price") > F.col("simple_price"), F.lit("TECHNICIAN_ABOVE_SIMPLE"))))
+    out = p.select("product_id", errors.alias("errors")).withColumn("valid", F.size("errors") == 0)
+    store.replace(spark, "catalogue_errors", out.filter(~F.col("valid")), root)
+    return out
+
+
 def customer_search(spark: SparkSession, data_dir: str, q: str = "") -> DataFrame:
     """Customers whose name (any case) or phone contains ``q``."""
     t = Tables(spark, data_dir)
     c = t.customers
+    q = q.strip()
     if q:
         c = c.filter(_contains_lower(F.col("full_name"), q)
                      | F.coalesce(F.col("phone").contains(q.lower()), F.lit(False)))
@@ -83,32 +115,23 @@ def incremental_catalog_sync(spark: SparkSession, data_dir: str, since=None, bra
         F.coalesce(F.col("quantity"), F.lit(0)).cast("int").alias("stock"), "changed", "watermark")
 
 
-PRICE_COLUMNS = ("simple_price", "technician_price", "purchase_price")
+def price_change_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every change of a product's price, old and new value side by side, from the prices stored over time.
 
-
-def price_changes(before: DataFrame, after: DataFrame, changed_at: F.Column | None = None) -> DataFrame:
-    """Audit rows (product_id, field, old_value, new_value, changed_at) for every price that differs
-    between two catalogue versions."""
-    b = before.select("product_id", *[F.col(c).alias("old_" + c) for c in PRICE_COLUMNS])
-    a = after.select("product_id", "updated_at", *[F.col(c).alias("new_" + c) for c in PRICE_COLUMNS])
-    j = b.join(a, "product_id")
-    entries = ", ".join(f"'{c}', old_{c}, new_{c}" for c in PRICE_COLUMNS)
-    long = j.selectExpr("product_id", "updated_at",
-                        f"stack({len(PRICE_COLUMNS)}, {entries}) AS (field, old_value, new_value)")
-    when = changed_at if changed_at is not None else F.col("updated_at")
-    return long.filter(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
-        "product_id", "field", "old_value", "new_value", when.alias("changed_at"))
-
-
-def price_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price audit of the catalogue update that validated receptions imply: every product whose
-    purchase price the latest reception price overwrites, old and new value side by side."""
-    from comptoir.plans.stock import catalogue_with_last_prices, last_purchase_price
-    t = Tables(spark, data_dir)
-    updated = catalogue_with_last_prices(spark, data_dir)
-    when = last_purchase_price(spark, data_dir).select("product_id", F.col("last_received_at").alias("at"))
-    return price_changes(t.products, updated).join(when, "product_id", "left").select(
-        "product_id", "field", "old_value", "new_value", F.coalesce(F.col("at"), F.col("changed_at")).alias("changed_at"))
+    The changes that the stored audit log ``price_audit`` lacks are added to it as PRODUCT_PRICE_CHANGED.
+    """
+    history = Tables(spark, data_dir).product_price_history
+    before = F.lag("value").over(Window.partitionBy("product_id", "field").orderBy("valid_from", "price_id"))
+    changes = history.withColumn("old_value", before).filter(F.col("old_value") != F.col("value")).select(
+        "price_id", "product_id", "field", "old_value", F.col("value").alias("new_value"),
+        F.col("valid_from").alias("changed_at"))
+    entries = changes.select(
+        "price_id", F.lit("PRODUCT_PRICE_CHANGED").alias("event_type"), F.lit("product").alias("entity_type"),
+        F.col("product_id").cast("string").alias("entity_id"),
+        F.to_json(F.struct("field", "old_value", "new_value")).alias("metadata_json"),
+        F.col("changed_at").alias("created_at"))
+    store.append_new(spark, "price_audit", entries, "price_id", root)
+    return changes
 
 
 # ----------------------------------------------------------------------------- master-data CSV

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.functions.common import round_even, ts
+from comptoir.functions.common import as_of_text, money, round_even, ts
 from comptoir.operators.facts import lines_of, tickets_in
+from comptoir.plans.registry import record_metrics
+from comptoir.sources import store
+from comptoir.session import held
 from comptoir.sources.tables import Tables
 
 FORECAST_MONTHS = 6
@@ -41,15 +44,26 @@ LABEL_NAIVE = "SEASONAL_NAIVE"
 LABEL_EVENTS = "TREND_DOW_EVENTS"
 
 
-def demand_daily_series(spark: SparkSession, data_dir: str, as_of=None, months: int = FORECAST_MONTHS) -> DataFrame:
-    """Dense daily quantity per (product, branch), zero-filled between first and last sale day."""
-    t = Tables(spark, data_dir)
-    start = ts(as_of) - F.expr(f"INTERVAL {int(months) * 30} DAYS")
-    heads = tickets_in(t, start=start, columns=["sale_id", "branch_id", "created_at"])
+def _daily_sales(t: Tables, start: Column, end: Column | None = None) -> DataFrame:
+    """Quantity sold per (product, branch, day) of active products."""
+    heads = tickets_in(t, start=start, end=end, columns=["sale_id", "branch_id", "created_at"])
     lines = (lines_of(heads, t, ("line_id", "product_id", "quantity"), drop_null_product=True,
                       drop_null_quantity=True)
              .join(t.products.filter(F.col("is_active")).select("product_id"), "product_id", "left_semi"))
-    daily = lines.groupBy(*KEYS, F.to_date("created_at").alias("day")).agg(F.sum("quantity").alias("q"))
+    return lines.groupBy(*KEYS, F.to_date("created_at").alias("day")).agg(F.sum("quantity").alias("q"))
+
+
+def _months_before(as_of, months: int) -> Column:
+    return ts(as_of) - F.expr(f"INTERVAL {int(months) * 30} DAYS")
+
+
+def demand_daily_series(spark: SparkSession, data_dir: str, as_of=None, months: int = FORECAST_MONTHS,
+                        end: Column | None = None) -> DataFrame:
+    """Dense daily quantity per (product, branch), zero-filled between first and last sale day.
+
+    ``end`` leaves out the sales from that instant on.
+    """
+    daily = _daily_sales(Tables(spark, data_dir), _months_before(as_of, months), end)
     # Each series keeps its sale days as a map (at most one entry per day of the window), so the
     # dense series is an explode of its day range with look-ups: no join back to the daily sums.
     per = daily.groupBy(*KEYS).agg(F.min("day").alias("first"), F.max("day").alias("last"),
@@ -143,9 +157,9 @@ def _total(arr: F.Column) -> F.Column:
 
 
 def forecast_frame(spark: SparkSession, data_dir: str, as_of=None, months: int = FORECAST_MONTHS,
-                   event_aware: bool = False) -> DataFrame:
-    """Unrounded 7- and 30-day forecasts per series, with algorithm and confidence."""
-    series = demand_daily_series(spark, data_dir, as_of=as_of, months=months)
+                   event_aware: bool = False, end: Column | None = None) -> DataFrame:
+    """Unrounded 7- and 30-day forecasts per series, with algorithm and confidence, from the day after ``last``."""
+    series = demand_daily_series(spark, data_dir, as_of=as_of, months=months, end=end)
     fit = _series_fit(series)
     n = F.col("n")
     if not event_aware:
@@ -158,7 +172,7 @@ def forecast_frame(spark: SparkSession, data_dir: str, as_of=None, months: int =
             return F.greatest(F.when(n >= MIN_TREND_DAYS, trend).otherwise(naive), F.lit(0.0))
 
         preds = F.transform(F.sequence(F.lit(1), F.lit(HORIZON_DAYS)), pred)
-        agg = fit.select(*KEYS, "n", _total(F.slice(preds, 1, WEEK_DAYS)).alias("f7"), _total(preds).alias("f30"))
+        agg = fit.select(*KEYS, "n", "last", _total(F.slice(preds, 1, WEEK_DAYS)).alias("f7"), _total(preds).alias("f30"))
         algo = F.when(n >= MIN_TREND_DAYS, LABEL_TREND).otherwise(LABEL_NAIVE)
         conf = F.when(n >= MIN_TREND_DAYS, "MEDIUM").otherwise("LOW")
     else:
@@ -172,12 +186,13 @@ def forecast_frame(spark: SparkSession, data_dir: str, as_of=None, months: int =
              .when(n >= MIN_TREND_DAYS, trend).otherwise(naive))
         f = future.withColumn("p", F.greatest(p, F.lit(0.0)))
         agg = f.groupBy(*KEYS).agg(F.sum(F.when(F.col("h") <= WEEK_DAYS, F.col("p"))).alias("f7"),
-                                   F.sum("p").alias("f30"), F.max("n").alias("n"))
+                                   F.sum("p").alias("f30"), F.max("n").alias("n"),
+                                   F.date_sub(F.min("fday"), 1).alias("last"))
         algo = (F.when(n >= MIN_EVENT_DAYS, LABEL_EVENTS).when(n >= MIN_TREND_DAYS, LABEL_TREND)
                 .otherwise(LABEL_NAIVE))
         conf = (F.when(n >= HIGH_CONFIDENCE_DAYS, "HIGH").when(n >= MIN_TREND_DAYS, "MEDIUM").otherwise("LOW"))
     return agg.select(*KEYS, "f7", "f30", algo.alias("algorithm"), conf.alias("data_confidence"),
-                      n.cast("int").alias("nb_jours_historique"))
+                      n.cast("int").alias("nb_jours_historique"), "last")
 
 
 def _rounded(df: DataFrame) -> DataFrame:
@@ -215,3 +230,80 @@ def restock_alerts(spark: SparkSession, data_dir: str, as_of=None, months: int =
         .alias("quantite_recommandee"))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Errors of the forecast made 30 days ago against what was sold since, per algorithm and over all series.
+
+    The errors are stored as metrics of the demand forecast's model version.
+    """
+    first = as_of_text(dt.datetime.fromisoformat(as_of_text(as_of)) - dt.timedelta(days=HORIZON_DAYS))
+    made = forecast_frame(spark, data_dir, as_of=first, end=ts(first)).select(
+        *KEYS, "algorithm", "last", round_even(F.col("f30"), 2).alias("forecast"))
+    sold = _daily_sales(Tables(spark, data_dir), _months_before(first, FORECAST_MONTHS))
+    since = F.col("day").between(F.date_add("last", 1), F.date_add("last", HORIZON_DAYS))
+    actual = F.coalesce(F.sum(F.when(since, F.col("q"))), F.lit(0))
+    errors = made.join(sold, KEYS, "left").groupBy(*KEYS, "algorithm", "forecast").agg(actual.alias("actual")).select(
+        "algorithm", "actual", (F.col("forecast") - F.col("actual")).alias("error"))
+    measures = [F.count("*").alias("series"), F.avg(F.abs("error")).alias("mae"),
+                F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+                F.avg(F.when(F.col("actual") > 0, F.abs("error") / F.col("actual"))).alias("mape")]
+    per_algorithm = errors.groupBy("algorithm").agg(*measures)
+    out = per_algorithm.unionByName(errors.agg(*measures).withColumn("algorithm", F.lit("ALL")))
+    rows = out.collect()      # one row per algorithm and one for all
+    total = next(r for r in rows if r["algorithm"] == "ALL")
+    record_metrics(spark, root, "DEMAND_FORECAST", "BACKTEST", {m: total[m] for m in ("mae", "rmse", "mape")})
+    return spark.createDataFrame(rows, out.schema)
+
+
+# Dated holidays with the days before and after them in which demand moves.
+UPLIFT_EVENTS = [
+    ("TABASKI", "2023-06-28", 7, 3), ("TABASKI", "2024-06-16", 7, 3),
+    ("RAMADAN", "2023-03-23", 3, 30), ("RAMADAN", "2024-03-11", 3, 30),
+    ("INDEPENDENCE", "2023-08-05", 1, 1), ("INDEPENDENCE", "2024-08-05", 1, 1),
+    ("CHRISTMAS", "2023-12-25", 5, 2), ("CHRISTMAS", "2024-12-25", 5, 2),
+]
+USUAL_DAYS = 28
+
+
+def holiday_demand_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand of each product category around a holiday over that of the four weeks before it."""
+    t = Tables(spark, data_dir)
+    lines = lines_of(tickets_in(t, columns=["sale_id", "created_at"]), t, ("line_id", "product_id", "quantity"),
+                     drop_null_quantity=True)
+    daily = (lines.join(t.products.select("product_id", "category"), "product_id")
+             .groupBy("category", F.to_date("created_at").alias("day")).agg(F.sum("quantity").alias("q")))
+    events = spark.createDataFrame(UPLIFT_EVENTS, "event string, event_date string, before int, after int").select(
+        "event", F.to_date("event_date").alias("event_date"), (F.col("before") + F.col("after") + 1).alias("days"),
+        F.expr("date_sub(to_date(event_date), before)").alias("start"),
+        F.expr("date_add(to_date(event_date), after)").alias("end"))
+    near = daily.join(F.broadcast(events), F.col("day").between(F.date_sub("start", USUAL_DAYS), F.col("end")))
+    inside = F.col("day") >= F.col("start")
+    sums = near.groupBy("event", "event_date", "days", "category").agg(
+        F.coalesce(F.sum(F.when(inside, F.col("q"))), F.lit(0)).alias("inside"),
+        F.coalesce(F.sum(F.when(~inside, F.col("q"))), F.lit(0)).alias("usual"))
+    return sums.select("event", "event_date", "category", (F.col("inside") / F.col("days")).alias("window_daily"),
+                       (F.col("usual") / USUAL_DAYS).alias("usual_daily")).withColumn(
+        "uplift", F.try_divide("window_daily", "usual_daily"))
+
+
+def restock_order_plan(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """What to order from which supplier, and its cost, for every product that an alert says to restock.
+
+    The order lists are stored as ``restock_orders``, one folder per supplier; products that no supplier
+    ever delivered are stored as ``restock_without_supplier``.
+    """
+    t = Tables(spark, data_dir)
+    needs = (restock_alerts(spark, data_dir, as_of=as_of)
+             .filter(F.col("alerte_rupture") & (F.col("quantite_recommandee") > 0)).groupBy("product_id")
+             .agg(F.count("*").alias("branches"), F.ceil(F.sum(F.col("quantite_recommandee").cast("decimal(18,2)"))).alias("quantity")))
+    received = (t.reception_lines.filter((F.col("status") == "VALIDEE") & (F.col("received_at") < ts(as_of)))
+                .groupBy("product_id").agg(F.max_by(F.struct("supplier_id", "unit_purchase_price"),
+                                                    F.struct("received_at", "reception_line_id")).alias("r")))
+    price = F.coalesce("r.unit_purchase_price", "purchase_price")
+    plan = (needs.join(received, "product_id", "left").join(t.products.select("product_id", "purchase_price"), "product_id", "left")
+            .select("product_id", F.col("r.supplier_id").alias("supplier_id"), "branches",
+                    F.col("quantity").cast("bigint").alias("quantity"), money(price, 12).alias("unit_price"),
+                    money(F.col("quantity").cast("decimal(18,0)") * price).alias("cost")))
+    plan = held(plan)
+    store.replace(spark, "restock_orders", plan.filter("supplier_id IS NOT NULL"), root, by=["supplier_id"])
+    store.replace(spark, "restock_without_supplier", plan.filter("supplier_id IS NULL"), root)
+    return plan

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import ALLOWED_DISCOUNT_RATES, money
-from comptoir.operators.running import running_sum
+from comptoir.operators.running import numbered, running_sum
 from comptoir.plans.sales import discount_of
+from comptoir.session import held, warehouse_dir
 from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
@@ -110,8 +111,9 @@ def normalise(new_rows: DataFrame, customers: DataFrame, products: DataFrame) ->
         "created_at",
         F.when(~error, sub).alias("subtotal"), F.when(~error, disc).alias("discount_amount"),
         F.when(~error, money(sub - disc)).alias("total"), notes.alias("notes"))
-    kept_lines = lines.filter(F.col("kept")).select("offline_uuid", "branch_id", "pos", "product_id", "quantity",
-                                                    (F.col("amount") / F.col("quantity")).alias("unit_price"))
+    kept_lines = lines.filter(F.col("kept")).select(
+        "offline_uuid", "branch_id", "pos", "product_id", "quantity", unit.alias("unit_price"),
+        F.coalesce("customer_type", F.lit("SIMPLE")).alias("price_type"))
     return out, kept_lines
 
 
@@ -203,26 +205,56 @@ def sync_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("total"))
 
 
-def stored_offline_sales(deduped: DataFrame, norm: DataFrame, kept: DataFrame, confl: DataFrame
-                         ) -> dict[str, DataFrame]:
-    """Rows the ingest appends: tickets, ticket lines, SORTIE_VENTE movements and balance increases."""
+def _last_ids(sales: DataFrame, lines: DataFrame, movements: DataFrame) -> DataFrame:
+    """One row: the highest sale, line and movement id given so far."""
+    found = [df.agg(F.coalesce(F.max(key), F.lit(0)).alias("last_" + key))
+             for df, key in ((sales, "sale_id"), (lines, "line_id"), (movements, "movement_id"))]
+    return F.broadcast(found[0].crossJoin(found[1]).crossJoin(found[2]))
+
+
+def _keyed_rows(norm: DataFrame, kept: DataFrame, confl: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales to store and their lines, with ids that go on after those of ``last``, the same for the same input."""
     c = confl.select("offline_uuid", F.col("status").alias("final_status"))
-    sales = norm.filter(F.col("status") != "ERREUR").join(c, "offline_uuid").select(
+    sales = numbered(norm.filter(F.col("status") != "ERREUR").join(c, "offline_uuid"), ["offline_uuid"], "n")
+    sales = sales.crossJoin(last).select(
+        (F.col("last_sale_id") + F.col("n")).alias("sale_id"), F.concat(F.lit("OFF-"), "offline_uuid").alias("reference"),
         "offline_uuid", "branch_id", "cashier_id", "customer_id", "payment_type", "discount_rate", "subtotal",
         "discount_amount", "total", F.col("final_status").alias("status"), F.lit("OFFLINE").alias("channel"),
         "created_at", F.col("received_at").alias("updated_at"))
-    lines = kept.join(sales.select("offline_uuid", "branch_id", "created_at"), ["offline_uuid", "branch_id"]).select(
-        "offline_uuid", (F.col("pos") + 1).cast("int").alias("line_no"), "product_id", "quantity",
-        money(F.col("unit_price"), 12).alias("unit_price_applied"),
-        money(F.col("unit_price") * F.col("quantity"), 12).alias("line_total"), "branch_id", "created_at")
-    movements = lines.select("product_id", "branch_id", F.lit("SORTIE_VENTE").alias("movement_type"),
+    kept = kept.withColumn("line_no", F.row_number().over(Window.partitionBy("offline_uuid").orderBy("pos")))
+    lines = numbered(kept, ["offline_uuid", "line_no"], "n").crossJoin(last).select(
+        (F.col("last_line_id") + F.col("n")).alias("line_id"), (F.col("last_movement_id") + F.col("n")).alias("movement_id"),
+        "offline_uuid", "line_no", "product_id", "quantity", money(F.col("unit_price"), 12).alias("unit_price_applied"),
+        "price_type", money(F.col("unit_price") * F.col("quantity")).alias("line_total"))
+    return sales, lines
+
+
+def stored_offline_sales(norm: DataFrame, sales: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    """Rows the ingest appends: tickets, ticket lines, SORTIE_VENTE movements and balance increases."""
+    lines = lines.join(sales.select("offline_uuid", "sale_id", "branch_id", "created_at"), "offline_uuid")
+    movements = lines.select("movement_id", "product_id", "branch_id", F.lit("SORTIE_VENTE").alias("movement_type"),
                              (-F.col("quantity")).cast("int").alias("quantity"), F.lit("SALE").alias("reference_type"),
-                             F.col("offline_uuid").alias("reference_id"), "created_at")
+                             F.col("sale_id").cast("string").alias("reference_id"), "created_at")
     balances = (sales.filter((F.col("payment_type") == "CREDIT") & F.col("customer_id").isNotNull())
                 .groupBy("customer_id").agg(F.sum("total").alias("balance_increase")))
     quarantine = norm.filter(F.col("status") == "ERREUR").select("offline_uuid", "branch_id", "received_at", "notes")
-    return {"tickets": sales, "ticket_lines": lines.drop("branch_id", "created_at"), "stock_movements": movements,
-            "balance_increases": balances, "quarantine": quarantine}
+    return {"tickets": sales, "ticket_lines": lines.drop("branch_id", "created_at", "movement_id", "offline_uuid"),
+            "stock_movements": movements, "balance_increases": balances, "quarantine": quarantine}
+
+
+def offline_sync_stored_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every sale line that the ingest of the offline payloads stores, with its ticket and its stock exit.
+
+    The rows themselves are appended under the warehouse folder, by the first run only.
+    """
+    t = Tables(spark, data_dir)
+    ingest_offline_sales(spark, data_dir, warehouse_dir(spark, root))
+    _, norm, kept, confl = _pipeline(t, t.tickets.select("offline_uuid"), t.stock_levels)
+    sales, lines = _keyed_rows(norm, kept, confl, _last_ids(t.tickets, t.ticket_lines, t.stock_movements))
+    return sales.join(lines, "offline_uuid").select(
+        "offline_uuid", "line_no", "sale_id", "line_id", "movement_id", "branch_id", "customer_id", "payment_type",
+        "discount_rate", "status", "created_at", F.col("total").alias("sale_total"), "product_id", "quantity",
+        "unit_price_applied", "price_type", "line_total", (-F.col("quantity")).cast("int").alias("movement_quantity"))
 
 
 def _all_committed(spark: SparkSession, root: str, dataset: str, name: str, schema: str) -> DataFrame:
@@ -243,7 +275,9 @@ def ingest_offline_sales(spark: SparkSession, data_dir: str, out_root: str) -> D
     Returns the outcome report of this run.
     """
     t = Tables(spark, data_dir)
-    earlier_sales = _all_committed(spark, out_root, "offline_ingest", "tickets", "offline_uuid string")
+    earlier_sales = _all_committed(spark, out_root, "offline_ingest", "tickets", "offline_uuid string, sale_id bigint")
+    earlier_lines = _all_committed(spark, out_root, "offline_ingest", "ticket_lines", "line_id bigint")
+    earlier_moves = _all_committed(spark, out_root, "offline_ingest", "stock_movements", "movement_id bigint")
     consumed = (_all_committed(spark, out_root, "offline_ingest", "consumed",
                                "branch_id bigint, product_id bigint, consumed bigint")
                 .groupBy("branch_id", "product_id").agg(F.sum("consumed").alias("used")))
@@ -253,7 +287,11 @@ def ingest_offline_sales(spark: SparkSession, data_dir: str, out_root: str) -> D
                .select("branch_id", "product_id",
                        (F.coalesce(F.col("quantity"), F.lit(0)) - F.coalesce(F.col("used"), F.lit(0))).alias("quantity")))
     deduped, norm, kept, confl = _pipeline(t, known, opening)
-    rows = stored_offline_sales(deduped, norm, kept, confl)
+    last = _last_ids(t.tickets.select("sale_id").union(earlier_sales.select("sale_id")),
+                     t.ticket_lines.select("line_id").union(earlier_lines),
+                     t.stock_movements.select("movement_id").union(earlier_moves))
+    norm = held(norm)
+    rows = stored_offline_sales(norm, *map(held, _keyed_rows(norm, kept, confl, last)))
     rows["consumed"] = (rows["stock_movements"].groupBy("branch_id", "product_id")
                         .agg((-F.sum("quantity")).cast("bigint").alias("consumed")))
     report = ingest_report(deduped, norm, confl)

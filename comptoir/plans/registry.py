@@ -8,6 +8,8 @@
   the latest prediction per entity;
 * retention: predictions older than 90 days and audit entries older than twelve
   months are left out of the republished tables, partition by partition.
+
+Functions that take ``data_dir`` read the shop's own ``model_registry``, ``predictions`` and ``audit_logs``.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import as_of_date, date_lit
+from comptoir.session import warehouse_dir
 from comptoir.sources import store
+from comptoir.sources.tables import Tables
 
 REGISTRY_SCHEMA = ("model_type string, version string, algorithm string, metrics_json string, "
                    "trained_at timestamp, is_active boolean")
@@ -67,6 +71,38 @@ def register_model(spark: SparkSession, root: str, model_type: str, algorithm: s
     return version
 
 
+def record_metrics(spark: SparkSession, root: str | None, model_type: str, algorithm: str, metrics: dict) -> None:
+    """Adds ``metrics`` to those of the version of ``model_type`` in use; registers a version when there is none."""
+    root = warehouse_dir(spark, root)
+    current = store.read_current(spark, root, "model_registry", "registry")
+    used = (F.col("model_type") == model_type) & F.col("is_active")
+    row = None if current is None else current.filter(used).first()
+    if row is None:
+        register_model(spark, root, model_type, algorithm, metrics)
+        return
+    merged = json.dumps({**json.loads(row["metrics_json"] or "{}"), **metrics}, sort_keys=True, default=str)
+    updated = current.withColumn("metrics_json", F.when(used, merged).otherwise(F.col("metrics_json")))
+    store.publish(spark, root, "model_registry", {"registry": updated}, meta=f"{model_type}:{row['version']}")
+
+
+def model_registry_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's model registry after upkeep: the newest version of each type active, three inactive ones kept."""
+    return apply_registry_update(spark.createDataFrame([], REGISTRY_SCHEMA), Tables(spark, data_dir).model_registry)
+
+
+def active_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model version in use per type, and how many stored predictions it made."""
+    t = Tables(spark, data_dir)
+    newest = F.when(F.col("is_active"), F.struct("trained_at", "model_id"))
+    used = t.model_registry.groupBy("model_type").agg(
+        F.max_by(F.struct("model_id", "version", "algorithm", "trained_at"), newest).alias("m"),
+        F.count_if("is_active").alias("active_versions")).select("model_type", "m.*", "active_versions")
+    made = t.predictions.groupBy("model_id").agg(F.count("*").alias("n"))
+    return used.join(made, "model_id", "left").select(
+        "model_type", "model_id", "version", "algorithm", "trained_at", "active_versions",
+        F.coalesce("n", F.lit(0)).alias("predictions"))
+
+
 def record_predictions(spark: SparkSession, root: str, prediction_type: str, model_version: str,
                        rows: DataFrame, entity_type: str, entity_col: str, branch_col: str | None = None) -> int:
     """Replaces the stored predictions of ``prediction_type`` with ``rows`` (payload = the row as JSON)."""
@@ -87,10 +123,27 @@ def read_predictions(spark: SparkSession, root: str, prediction_type: str) -> Da
 
 
 def latest_predictions(predictions: DataFrame) -> DataFrame:
-    """Latest prediction per (type, entity type, entity, branch): newest created_at, then prediction id."""
+    """Latest prediction per (type, entity type, entity, branch): newest created_at, then prediction id.
+
+    Predictions without an entity, such as association rules, belong together: all those of the latest run stay.
+    """
     keys = ["prediction_type", "entity_type", "entity_id", "branch_id"]
-    w = Window.partitionBy(*keys).orderBy(F.desc("created_at"), F.desc("prediction_id"))
-    return predictions.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    latest = (predictions.filter("entity_id IS NOT NULL").groupBy(*keys)
+              .agg(F.max_by(F.struct(*predictions.columns), F.struct("created_at", "prediction_id")).alias("p")).select("p.*"))
+    shared = predictions.filter("entity_id IS NULL")
+    run = shared.groupBy("prediction_type", "entity_type").agg(F.max("created_at").alias("created_at"))
+    return latest.unionByName(shared.join(run, run.columns, "left_semi"))
+
+
+def _stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's predictions, with the branch that some payloads name."""
+    branch = F.get_json_object("payload_json", "$.branch_id").try_cast("bigint")
+    return Tables(spark, data_dir).predictions.withColumn("branch_id", branch)
+
+
+def latest_prediction_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored prediction per type, entity and branch."""
+    return latest_predictions(_stored_predictions(spark, data_dir))
 
 
 def retention_report(predictions: DataFrame, audit: DataFrame, as_of=None,
@@ -123,24 +176,39 @@ def retained(predictions: DataFrame, audit: DataFrame, as_of=None) -> tuple[Data
     return p, a
 
 
+def prediction_retention(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Stores the predictions and audit entries that are young enough to stay, and reports every time partition."""
+    t = Tables(spark, data_dir)
+    kept, audit = retained(t.predictions, t.audit_logs, as_of)
+    store.publish(spark, warehouse_dir(spark, root), "retained", {"predictions": kept, "audit_logs": audit})
+    return retention_report(t.predictions, t.audit_logs, as_of)
+
+
 def audit_log_page(audit: DataFrame, event_type: str | None = None, page: int = 1, per_page: int = 50) -> DataFrame:
     """One page of the audit log (newest first), optionally one event type, with the total of matches."""
     per_page = max(1, min(int(per_page), 100))
     page = max(1, int(page))
     a = audit if event_type is None else audit.filter(F.col("event_type") == event_type)
-    order = [F.desc("created_at"), F.desc("entity_id")]
+    order = [F.desc("created_at"), F.desc("audit_id")]
     head = a.orderBy(*order).limit(page * per_page)   # at most page × per_page rows
     ranked = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     total = a.agg(F.count(F.lit(1)).alias("total_matches"))
     return ranked.filter(F.col("position") > (page - 1) * per_page).crossJoin(F.broadcast(total)).orderBy("position")
 
 
-def prediction_listing(predictions: DataFrame, payload_schema: str, **filters) -> DataFrame:
-    """Latest predictions with their JSON payload flattened to columns, filtered on any payload column
-    (e.g. ``abc_class='A'``, ``risk_level='ELEVE'``, ``branch_id=2``, ``alerte_rupture=True``)."""
-    flat = latest_predictions(predictions).select(
-        "prediction_type", "entity_id", "created_at", F.from_json("payload_json", payload_schema).alias("p")
-    ).select("prediction_type", "entity_id", "created_at", "p.*")
+def audit_log_listing(spark: SparkSession, data_dir: str, event_type: str | None = "REFUND_REJECTED", page: int = 1) -> DataFrame:
+    """One page of the shop's audit entries of one type, rejected refunds by default."""
+    return audit_log_page(Tables(spark, data_dir).audit_logs, event_type, page)
+
+
+def prediction_listing(spark: SparkSession, data_dir: str, prediction_type: str = "CREDIT_SCORE",
+                       payload_schema: str = "score double, risk_level string", **filters) -> DataFrame:
+    """Latest predictions of one type with their JSON payload flattened to columns, filtered on any of
+    them (e.g. ``risk_level='ELEVE'``)."""
+    latest = latest_predictions(_stored_predictions(spark, data_dir).filter(F.col("prediction_type") == prediction_type))
+    flat = latest.select("prediction_type", "entity_id", "created_at",
+                         F.from_json("payload_json", payload_schema).alias("p")).select(
+        "prediction_type", "entity_id", "created_at", "p.*")
     for col, value in filters.items():
         if value is not None:
             flat = flat.filter(F.col(col) == F.lit(value))

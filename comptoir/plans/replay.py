@@ -1,5 +1,6 @@
 """Order-dependent acceptance rules replayed per key (see :mod:`comptoir.operators.folds`):
-the credit-limit rule per customer and the online stock check per branch.
+the credit-limit rule per customer and the online stock check per branch.  The balance after instalment
+status changes needs no replay: windows give it.
 """
 
 from __future__ import annotations
@@ -9,8 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comptoir.functions.common import money
 from comptoir.operators.facts import distinct_lines
 from comptoir.operators.folds import ordered_fold
+from comptoir.operators.running import running_min, running_sum
 from comptoir.sources.tables import Tables
 
 CREDIT_SALE_STATUSES = ("VALIDEE", "EN_CONFLIT", "AVOIR_EMIS")
@@ -154,56 +157,24 @@ def online_stock_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
                         "sale_id long, branch_id long, accepted boolean, shortfall_products int", _stock_folder)
 
 
+def payment_status_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of every instalment that became PAID, or stopped being so, on its customer's balance.
 
-
-def _payment_folder():
-    state = {"customer": None, "balance": 0}
-
-    def fold(batch: pd.DataFrame | None) -> pd.DataFrame | None:
-        if batch is None:
-            return None
-        out = []
-        cust, kind = batch["customer_id"].to_numpy(), batch["kind"].to_numpy()
-        ident, amount = batch["event_id"].to_numpy(), batch["amount_cents"].to_numpy()
-        for i in range(len(batch)):
-            if cust[i] != state["customer"]:
-                state["customer"], state["balance"] = cust[i], 0
-            b, a = state["balance"], int(amount[i])
-            if kind[i] == "TO_PAID":
-                after, floored = max(0, b - a), b - a < 0
-            elif kind[i] == "SETTLEMENT":
-                a = min(a, b)                     # a settlement never takes more than what is owed
-                after, floored = b - a, False
-            else:
-                after, floored = b + a, False
-            state["balance"] = after
-            out.append((int(cust[i]), int(ident[i]), kind[i], a, b, after, floored))
-        return pd.DataFrame(out, columns=["customer_id", "event_id", "kind", "amount_cents", "before_cents",
-                                          "after_cents", "floored"])
-
-    return fold
-
-
-def payment_status_balance(events: DataFrame) -> DataFrame:
-    """Balance effects of credit sales and instalment status changes, replayed per customer in time order.
-
-    ``events``: customer_id, at, event_id, kind, amount — kind SALE raises the
-    balance, TO_PAID (an instalment becomes PAID) lowers it but never below 0,
-    FROM_PAID (it leaves PAID) raises it again, SETTLEMENT (a payment not tied to
-    a sale) is clamped to the balance.  Because of the floor and the clamp the
-    result depends on the order of events.
+    A payment lowers the balance, but never below 0.  With S the running sum of the signed amounts on
+    top of the opening balance, the balance is S less the lowest S so far, where that is below 0.
     """
-    ev = events.select("customer_id", "at", "event_id", "kind", _cents("amount").alias("amount_cents"),
-                       F.when(F.col("kind") == "SALE", 0).when(F.col("kind").isin("TO_PAID", "SETTLEMENT"), 1)
-                       .otherwise(2)
-                       .cast("long").alias("seq"))
-    out = ordered_fold(ev, ["customer_id"], ["at", "seq", "event_id"],
-                       "customer_id long, event_id long, kind string, amount_cents long, before_cents long, "
-                       "after_cents long, floored boolean", _payment_folder)
-    return out.select("customer_id", "event_id", "kind", _from_cents("amount_cents").alias("amount"),
-                      _from_cents("before_cents").alias("balance_before"),
-                      _from_cents("after_cents").alias("balance_after"), "floored")
-
-
-def _from_cents(col) -> F.Column:
-    return (F.col(col).cast("decimal(22,0)") / 100).cast("decimal(22,2)")
+    t = Tables(spark, data_dir)
+    was, now = (F.get_json_object("metadata_json", path).eqNullSafe("PAID") for path in ("$.old_status", "$.new_status"))
+    changes = t.audit_logs.filter((F.col("event_type") == "PAYMENT_STATUS_CHANGED") & (was != now)).select(
+        "audit_id", "created_at", F.col("entity_id").try_cast("bigint").alias("payment_id"), now.alias("paid"))
+    events = (changes.join(t.customer_payments.select("payment_id", "customer_id", "amount"), "payment_id")
+              .join(t.customers.select("customer_id", "credit_balance"), "customer_id", "left")
+              .withColumn("effect", F.when(F.col("paid"), -F.col("amount")).otherwise(F.col("amount"))))
+    by, month = (["customer_id"], ["created_at", "audit_id"]), F.trunc("created_at", "month")
+    sums = running_sum(events, *by, "effect", month, "s").withColumn("s", F.col("s") + F.coalesce("credit_balance", F.lit(0)))
+    sums = running_min(sums, *by, "s", month, "low")
+    before = F.col("s") - F.col("effect") - F.least("low", F.lit(0))
+    return sums.withColumn("before", before).select(
+        "audit_id", "customer_id", "payment_id", "created_at", F.when(F.col("paid"), "TO_PAID").otherwise("FROM_PAID").alias("kind"),
+        "amount", money(F.col("before")).alias("balance_before"),
+        money(F.greatest(F.col("before") + F.col("effect"), F.lit(0))).alias("balance_after"))

@@ -130,14 +130,13 @@ def refund_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.bool_or(F.col("rq") > F.col("oq")).alias("exceeds"),
         F.bool_or((F.col("pmin") != F.col("oprice")) | (F.col("pmax") != F.col("oprice"))).alias("price"))
     j = refunds.join(originals, "refund_of_sale_id", "left").join(flags, "sale_id", "left")
-    errors = F.array_compact(F.array(
-        F.when(F.col("orig_exists").isNull(), F.lit("ORIGINAL_MISSING")),
+    errors = F.when(F.col("orig_exists").isNull(), F.array(F.lit("ORIGINAL_MISSING"))).otherwise(F.array_compact(F.array(
         F.when(live & (F.col("earlier_live") > 0), F.lit("DUPLICATE_REFUND")),
         F.when(F.coalesce(F.col("not_sold"), F.lit(False)), F.lit("PRODUCT_NOT_SOLD")),
         F.when(F.coalesce(F.col("exceeds"), F.lit(False)), F.lit("QTY_EXCEEDS_SOLD")),
         F.when(F.coalesce(F.col("price"), F.lit(False)), F.lit("PRICE_MISMATCH")),
-        F.when(F.col("orig_exists") & (F.col("discount_rate") != F.col("orig_rate")), F.lit("RATE_MISMATCH")),
-    ))
+        F.when(F.col("discount_rate") != F.col("orig_rate"), F.lit("RATE_MISMATCH")),
+    )))
     return j.select("sale_id", "refund_of_sale_id", "status", errors.alias("errors")).withColumn(
         "valid", F.size("errors") == 0)
 
@@ -220,15 +219,15 @@ def basket_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
         F.col("n").cast("bigint").alias("sales_count"))
 
 
-def rejected_refund_reasons(tickets: DataFrame, audit_logs: DataFrame) -> DataFrame:
-    """Rejected refunds with the latest REFUND_REJECTED reason from the audit log's JSON metadata.
-
-    ``audit_logs``: event_type, entity_type, entity_id (text), metadata_json, created_at.
-    """
-    reasons = (audit_logs.filter(F.col("event_type") == "REFUND_REJECTED")
-               .groupBy(F.col("entity_id").alias("ref"))
-               .agg(F.max_by(F.get_json_object("metadata_json", "$.reason"), F.col("created_at")).alias("reason"),
+def rejected_refund_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected refunds with the latest reason that the audit log gives (entries without one do not hide it)."""
+    t = Tables(spark, data_dir)
+    reason = F.nullif(F.trim(F.get_json_object("metadata_json", "$.reason")), F.lit(""))
+    reasons = (t.audit_logs.filter(F.col("event_type") == "REFUND_REJECTED")
+               .select(F.col("entity_id").alias("ref"), reason.alias("reason"), "created_at", "audit_id")
+               .groupBy("ref")
+               .agg(F.max_by("reason", F.when(F.col("reason").isNotNull(), F.struct("created_at", "audit_id"))).alias("reason"),
                     F.max("created_at").alias("rejected_at")))
-    refunds = tickets.filter(F.col("refund_of_sale_id").isNotNull() & (F.col("status") == REFUND_REJECTED))
+    refunds = t.tickets.filter(F.col("refund_of_sale_id").isNotNull() & (F.col("status") == REFUND_REJECTED))
     return refunds.select("sale_id", "reference", "refund_of_sale_id", "total", "created_at").join(
         reasons, F.col("sale_id").cast("string") == F.col("ref"), "left").drop("ref")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.calendar import calendar_flags
 from comptoir.functions.common import (
-    as_of_date, clamp, clip, date_lit, round_even, safe_div, ts,
+    as_of_date, clamp, clip, date_lit, parse_date_or_none, round_even, safe_div, ts,
 )
 from comptoir.operators.facts import lines_of, tickets_in
 from comptoir.operators.quantiles import exact_median
@@ -198,14 +198,10 @@ def cohort_summary(spark: SparkSession, data_dir: str, as_of=None, months: int =
                       F.coalesce(F.col("max_delta"), F.lit(0)).cast("int").alias("max_delta_seen"))
 
 
-def customer_lifetime_value(spark: SparkSession, data_dir: str, limit: int = 50, min_clv: float = 0.0,
-                            as_of=None) -> DataFrame:
-    """Lifetime value = basket × monthly frequency × estimated lifetime; top customers by value."""
-    t = Tables(spark, data_dir)
-    limit = clamp(limit, 1, 200)
-    cust = t.customers.select("customer_id", "full_name", "customer_type")
+def _lifetime_values(t: Tables) -> DataFrame:
+    """Lifetime value of every customer with purchases: basket × monthly frequency × estimated lifetime."""
     per = (tickets_in(t, columns=["customer_id", "total", "created_at"])
-           .join(cust.select("customer_id"), "customer_id", "left_semi")
+           .join(t.customers.select("customer_id"), "customer_id", "left_semi")
            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("ca"),
                                        F.min("created_at").alias("first"), F.max("created_at").alias("last")))
     cal_months = ((F.year("last") - F.year("first")) * 12 + (F.month("last") - F.month("first")))
@@ -213,13 +209,32 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str, limit: int = 50,
     n = F.col("n")
     life = F.when(n >= 4, F.greatest(F.lit(6), F.least(F.lit(36), 2 * F.col("months")))).otherwise(
         F.greatest(F.lit(3), F.least(F.lit(36), 6 * n, 2 * F.col("months"))))
-    df = (per.withColumn("months", months.cast("int"))
-          .withColumn("ca_d", F.col("ca").cast("double"))
-          .withColumn("basket", F.col("ca_d") / n)
-          .withColumn("freq", n / F.col("months"))
-          .withColumn("life", life.cast("int"))
-          .withColumn("clv", F.col("basket") * F.col("freq") * F.col("life"))
-          .filter(F.col("clv") >= float(min_clv)))
+    return (per.withColumn("months", months.cast("int"))
+            .withColumn("ca_d", F.col("ca").cast("double"))
+            .withColumn("basket", F.col("ca_d") / n)
+            .withColumn("freq", n / F.col("months"))
+            .withColumn("life", life.cast("int"))
+            .withColumn("clv", F.col("basket") * F.col("freq") * F.col("life")))
+
+
+def lifetime_value_statistics(spark: SparkSession, data_dir: str, min_clv: float = 0.0) -> DataFrame:
+    """Number of customers and mean, median, highest and lowest lifetime value over all of them."""
+    values = _lifetime_values(Tables(spark, data_dir)).select(round_even(F.col("clv"), 2).alias("clv")).filter(
+        F.col("clv") >= float(min_clv))
+    found = values.agg(F.count("*").alias("customers"), F.avg("clv").alias("clv_moyen"), F.max("clv").alias("clv_max"),
+                       F.min("clv").alias("clv_min")).crossJoin(exact_median(values, "clv", "clv_median", upper=True))
+    return found.select("customers", *[F.coalesce(round_even(F.col(c), 2), F.lit(0.0)).alias(c)
+                                       for c in ("clv_moyen", "clv_median", "clv_max", "clv_min")])
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str, limit: int = 50, min_clv: float = 0.0,
+                            as_of=None) -> DataFrame:
+    """The customers with the highest estimated lifetime value."""
+    t = Tables(spark, data_dir)
+    limit = clamp(limit, 1, 200)
+    cust = t.customers.select("customer_id", "full_name", "customer_type")
+    n = F.col("n")
+    df = _lifetime_values(t).filter(F.col("clv") >= float(min_clv))
     top = df.orderBy(F.desc("clv"), F.asc("customer_id")).limit(limit)
     return top.join(cust, "customer_id").select(
         "customer_id", "full_name", "customer_type", n.cast("bigint").alias("nb_commandes"),
@@ -286,3 +301,12 @@ def context_snapshot(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     informal = informal_credit_exposure(spark, data_dir, as_of=as_of).select("propension_credit_informel")
     return cal.crossJoin(stress).crossJoin(informal)
 
+
+def calendar_context(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Calendar flags of every day from ``start_date`` to ``end_date`` (default: the days that tickets span)."""
+    day = F.to_date("created_at")
+    bounds = Tables(spark, data_dir).tickets.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    given = {"first": parse_date_or_none(start_date), "last": parse_date_or_none(end_date)}
+    bounds = bounds.withColumns({name: date_lit(d) for name, d in given.items() if d})
+    days = bounds.filter("first <= last").select(F.explode(F.sequence("first", "last")).alias("day"))
+    return calendar_flags(days)

@@ -1,7 +1,4 @@
--- Purchase prices that the latest validated reception price overwrites, old and new side by side.
-WITH l AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY received_at DESC, reception_line_id DESC) AS r
-           FROM reception_lines WHERE status = 'VALIDEE' AND received_at IS NOT NULL)
-SELECT p.product_id, 'purchase_price' AS field, p.purchase_price AS old_value, l.unit_purchase_price AS new_value,
-       l.received_at AS changed_at
-FROM products p JOIN l ON l.product_id = p.product_id AND l.r = 1
-WHERE p.purchase_price IS DISTINCT FROM l.unit_purchase_price
+-- Stored prices that differ from the one stored before for the same product and field.
+WITH h AS (SELECT *, lag(value) OVER (PARTITION BY product_id, field ORDER BY valid_from, price_id) AS old_value
+           FROM product_price_history)
+SELECT price_id, product_id, field, old_value, value AS new_value, valid_from AS changed_at FROM h WHERE old_value <> value

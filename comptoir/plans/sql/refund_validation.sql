@@ -15,11 +15,11 @@ f AS (SELECT rl.sale_id, bool_or(ol.oq IS NULL) AS not_sold, bool_or(rl.rq > ol.
 j AS (SELECT r.*, o.discount_rate AS orig_rate, o.sale_id IS NOT NULL AS orig_exists, f.not_sold, f.exceeds, f.price
       FROM r LEFT JOIN tickets o ON o.sale_id = r.refund_of_sale_id LEFT JOIN f ON f.sale_id = r.sale_id),
 e AS (SELECT sale_id, refund_of_sale_id, status,
-             list_filter([CASE WHEN NOT orig_exists THEN 'ORIGINAL_MISSING' END,
-                          CASE WHEN status <> 'ANNULEE' AND coalesce(earlier_live, 0) > 0 THEN 'DUPLICATE_REFUND' END,
+             CASE WHEN NOT orig_exists THEN ['ORIGINAL_MISSING'] ELSE
+             list_filter([CASE WHEN status <> 'ANNULEE' AND coalesce(earlier_live, 0) > 0 THEN 'DUPLICATE_REFUND' END,
                           CASE WHEN coalesce(not_sold, false) THEN 'PRODUCT_NOT_SOLD' END,
                           CASE WHEN coalesce(exceeds, false) THEN 'QTY_EXCEEDS_SOLD' END,
                           CASE WHEN coalesce(price, false) THEN 'PRICE_MISMATCH' END,
-                          CASE WHEN orig_exists AND discount_rate <> orig_rate THEN 'RATE_MISMATCH' END], lambda x: x IS NOT NULL) AS errors
+                          CASE WHEN orig_exists AND discount_rate <> orig_rate THEN 'RATE_MISMATCH' END], lambda x: x IS NOT NULL) END AS errors
       FROM j)
 SELECT sale_id, refund_of_sale_id, status, errors, len(errors) = 0 AS valid FROM e

@@ -1,8 +1,6 @@
--- Transfers touching branch 1 as source or destination, with totals.
+-- All transfers with their totals (no branch given: no direction).
 SELECT transfer_id, first(source_branch_id) AS source_branch_id, first(destination_branch_id) AS destination_branch_id,
-       first(status) AS status,
-       CASE WHEN first(source_branch_id) = 1 AND first(destination_branch_id) = 1 THEN 'BOTH'
-            WHEN first(source_branch_id) = 1 THEN 'OUT' ELSE 'IN' END AS direction,
+       first(status) AS status, CAST(NULL AS VARCHAR) AS direction,
        CAST(count(*) AS BIGINT) AS nb_lines, CAST(sum(quantity_sent) AS BIGINT) AS quantity_sent,
        CAST(sum(quantity_received) AS BIGINT) AS quantity_received, max(sent_at) AS sent_at
-FROM transfer_lines WHERE source_branch_id = 1 OR destination_branch_id = 1 GROUP BY transfer_id
+FROM transfer_lines GROUP BY transfer_id

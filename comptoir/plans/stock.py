@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from comptoir.functions.common import clamp, parse_timestamp_or_null, ts
 from comptoir.operators.facts import distinct_movements
 from comptoir.operators.running import running_sum
+from comptoir.sources import store
+from comptoir.session import held
 from comptoir.sources.tables import Tables
 
 COUNT_VARIANCE_THRESHOLD_PCT = 5.0   # count variance above which a comment is required
@@ -161,14 +163,6 @@ def last_purchase_price(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("l.unit_purchase_price") != F.col("purchase_price")).alias("changed"))
 
 
-def catalogue_with_last_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue with purchase prices overwritten by the latest validated reception price."""
-    t = Tables(spark, data_dir)
-    last = last_purchase_price(spark, data_dir).select("product_id", "last_price")
-    return t.products.join(last, "product_id", "left").withColumn(
-        "purchase_price", F.coalesce(F.col("last_price"), F.col("purchase_price"))).drop("last_price")
-
-
 # ----------------------------------------------------------------------------- transfers
 
 def _transfer_violations() -> F.Column:
@@ -212,11 +206,13 @@ def in_transit_stock(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("lost").cast("bigint").alias("lost"), F.col("shrinkage").cast("bigint").alias("shrinkage"))
 
 
-def transfers_for_branch(spark: SparkSession, data_dir: str, branch_id: int = 1, status=None) -> DataFrame:
-    """Transfers touching a branch as source or destination, with totals."""
+def transfers_for_branch(spark: SparkSession, data_dir: str, branch_id=None, status=None) -> DataFrame:
+    """Transfers touching a branch as source or destination, with totals; all transfers without a branch."""
     t = Tables(spark, data_dir)
-    b = int(branch_id)
-    l = t.transfer_lines.filter((F.col("source_branch_id") == b) | (F.col("destination_branch_id") == b))
+    b = F.lit(branch_id).cast("bigint")
+    l = t.transfer_lines
+    if branch_id is not None:
+        l = l.filter((F.col("source_branch_id") == b) | (F.col("destination_branch_id") == b))
     if status is not None:
         l = l.filter(F.col("status") == status)
     agg = l.groupBy("transfer_id").agg(
@@ -225,7 +221,7 @@ def transfers_for_branch(spark: SparkSession, data_dir: str, branch_id: int = 1,
         F.count(F.lit(1)).alias("nb_lines"), F.sum("quantity_sent").alias("quantity_sent"),
         F.sum("quantity_received").alias("quantity_received"), F.max("sent_at").alias("sent_at"))
     src, dst = F.col("source_branch_id") == b, F.col("destination_branch_id") == b
-    direction = F.when(src & dst, "BOTH").when(src, "OUT").otherwise("IN")
+    direction = F.when(src & dst, "BOTH").when(src, "OUT").when(dst, "IN")
     return agg.select("transfer_id", "source_branch_id", "destination_branch_id", "status",
                       direction.alias("direction"), F.col("nb_lines").cast("bigint").alias("nb_lines"),
                       F.col("quantity_sent").cast("bigint").alias("quantity_sent"),
@@ -286,26 +282,37 @@ def stock_count_sessions(spark: SparkSession, data_dir: str, branch_id=None, sta
                       ).orderBy(F.desc("created_at"), "stock_count_id")
 
 
-def count_adjustment_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AJUSTEMENT_INVENTAIRE movements that validated counts apply (counted minus current stock)."""
-    adj = stock_count_adjustments(spark, data_dir).filter(F.col("adjust"))
-    t = Tables(spark, data_dir)
-    when = t.stock_count_lines.select("count_line_id", F.coalesce("validated_at", "created_at").alias("created_at"))
-    return adj.join(when, "count_line_id").select(
-        "product_id", "branch_id", F.lit("AJUSTEMENT_INVENTAIRE").alias("movement_type"),
-        F.col("delta").alias("quantity"), F.lit("STOCK_COUNT").alias("reference_type"),
-        F.col("stock_count_id").cast("string").alias("reference_id"), "created_at")
-
+def stock_count_movements(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The ledger movements that bring each counted position from its stock to the counted quantity, in order.
 
-def stock_after_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock table with every position of a validated count set to its counted quantity."""
+    New ones are added to the stored ``stock_count_movements``; ``stock_after_counts`` is the whole stock they leave.
+    """
     t = Tables(spark, data_dir)
-    counted = (t.stock_count_lines.filter((F.col("status") == "VALIDE") & F.col("counted_quantity").isNotNull())
-               .groupBy("product_id", "branch_id")
-               .agg(F.max_by("counted_quantity", F.struct("validated_at", "count_line_id")).alias("counted")))
-    return t.stock_levels.join(counted, ["product_id", "branch_id"], "full_outer").select(
-        "product_id", "branch_id", F.coalesce(F.col("counted"), F.col("quantity"), F.lit(0)).cast("int").alias("quantity"),
-        F.col("counted").isNotNull().alias("from_count"))
+    position = ["product_id", "branch_id"]
+    counts = t.stock_count_lines.filter((F.col("status") == "VALIDE") & F.col("counted_quantity").isNotNull())
+    stock = t.stock_levels.select(*position, F.col("quantity").alias("opening"))
+    order = Window.partitionBy(*position).orderBy(F.asc_nulls_first("validated_at"), "count_line_id")
+    before = F.coalesce(F.lag("counted_quantity").over(order), "opening", F.lit(0))
+    moves = (counts.join(stock, position, "left").withColumn("stock_before", before)
+             .filter(F.col("counted_quantity") != F.col("stock_before"))
+             .withColumn("latest", F.lead("count_line_id").over(order).isNull()))
+    # Ids go on after the ledger's last one, at the distance of the count lines' own ids.
+    last = t.stock_movements.agg(F.coalesce(F.max("movement_id"), F.lit(0)).alias("last"))
+    first = t.stock_count_lines.agg(F.min("count_line_id").alias("first"))
+    rows = moves.crossJoin(F.broadcast(last)).crossJoin(F.broadcast(first)).select(      # one-row frames
+        "count_line_id", (F.col("last") + 1 + F.col("count_line_id") - F.col("first")).alias("movement_id"),
+        "stock_count_id", *position, (F.col("counted_quantity") - F.col("stock_before")).cast("int").alias("quantity"),
+        F.col("stock_before").cast("int").alias("stock_before"), F.col("counted_quantity").cast("int").alias("stock_after"),
+        F.col("validated_at").alias("created_at"), "latest")
+    rows = held(rows)
+    store.append_new(spark, "stock_count_movements", rows.select(
+        "movement_id", *position, F.lit("AJUSTEMENT_INVENTAIRE").alias("movement_type"), "quantity",
+        F.lit("STOCK_COUNT").alias("reference_type"), F.col("stock_count_id").cast("string").alias("reference_id"),
+        "created_at"), "movement_id", root)
+    left = rows.filter("latest").select(*position, "stock_after")
+    store.replace(spark, "stock_after_counts", t.stock_levels.join(left, position, "full_outer").select(
+        *position, F.coalesce("stock_after", "quantity").alias("quantity")), root)
+    return rows
 
 
 def receptions_listing(spark: SparkSession, data_dir: str, branch_id=None, supplier_id=None, status=None) -> DataFrame:

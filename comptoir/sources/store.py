@@ -6,7 +6,10 @@ and then append one row to ``<root>/<dataset>/_commits``.  Readers take the
 latest committed version, so they see either the previous set of tables or the
 complete new one; a run stopped half-way leaves an uncommitted folder that no
 reader looks at, and running the job again commits a complete version.
-Nothing is deleted here: old versions are dropped by the retention job.
+Nothing is deleted here, so a reader that opened a version can finish with it.
+
+``replace`` and ``append_new`` are what a job calls: the first stores a table that each run
+computes anew, the second adds only the rows that earlier runs have not stored.
 """
 
 from __future__ import annotations
@@ -14,11 +17,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comptoir.session import held, warehouse_dir
+
 
 def new_version() -> str:
     """Sortable, unique version id: UTC wall clock plus a random suffix."""
@@ -26,12 +32,16 @@ def new_version() -> str:
 
 
 def publish(spark: SparkSession, root: str, dataset: str, tables: dict[str, DataFrame],
-            meta: str = "") -> str:
-    """Write every table of ``tables`` as one new version of ``dataset`` and commit it."""
+            meta: str = "", by: Sequence[str] = ()) -> str:
+    """Write every table of ``tables`` as one new version of ``dataset`` and commit it.
+
+    ``by`` names columns whose values each get a folder of their own.
+    """
     version = new_version()
     base = os.path.join(root, dataset, f"v={version}")
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(os.path.join(base, name))
+        df = df.repartition(*by) if by else df
+        df.write.mode("errorifexists").partitionBy(*by).parquet(os.path.join(base, name))
     commit = spark.createDataFrame(
         [(version, ",".join(sorted(tables)), meta)], "version string, tables string, meta string"
     ).withColumn("committed_at", F.current_timestamp())
@@ -61,3 +71,30 @@ def read_current(spark: SparkSession, root: str, dataset: str, name: str) -> Dat
     if version is None:
         return None
     return spark.read.parquet(os.path.join(root, dataset, f"v={version}", name))
+
+
+def replace(spark: SparkSession, dataset: str, rows: DataFrame, root: str | None = None,
+            by: Sequence[str] = ()) -> DataFrame:
+    """Makes ``rows`` the content of ``dataset`` and returns them as stored."""
+    root = warehouse_dir(spark, root)
+    version = publish(spark, root, dataset, {"rows": rows}, by=by)
+    return spark.read.parquet(os.path.join(root, dataset, f"v={version}", "rows"))
+
+
+def read_all(spark: SparkSession, dataset: str, name: str = "rows", root: str | None = None) -> DataFrame | None:
+    """``name`` over every committed version of ``dataset`` (None if never published)."""
+    root = warehouse_dir(spark, root)
+    if current_version(spark, root, dataset) is None:
+        return None
+    versions = [r["version"] for r in commits(spark, root, dataset).select("version").distinct().collect()]
+    return spark.read.parquet(*[os.path.join(root, dataset, f"v={v}", name) for v in versions])
+
+
+def append_new(spark: SparkSession, dataset: str, rows: DataFrame, key: str, root: str | None = None) -> DataFrame:
+    """Adds to ``dataset`` the rows whose ``key`` it does not hold yet and returns all of ``rows``."""
+    rows = held(rows)
+    stored = read_all(spark, dataset, root=root)
+    new = rows if stored is None else rows.join(stored.select(key), key, "left_anti").select(*rows.columns)
+    if not new.isEmpty():
+        publish(spark, warehouse_dir(spark, root), dataset, {"rows": new})
+    return rows

@@ -21,7 +21,7 @@ from comptoir.session import ensure_utc, ship_library
 SHOP_TABLES = (
     "branches", "products", "stock_levels", "customers", "tickets", "ticket_lines",
     "customer_payments", "stock_movements", "offline_syncs", "transfer_lines",
-    "reception_lines", "stock_count_lines",
+    "reception_lines", "stock_count_lines", "product_price_history", "audit_logs", "model_registry", "predictions",
 )
 
 

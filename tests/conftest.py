@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -7,7 +8,8 @@ from comptoir.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, extra={"spark.driver.memory": "6g"})
+    session = build_session("local[4]", shuffle_partitions=8, extra={
+        "spark.driver.memory": "6g", "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="comptoir-warehouse-")})
     yield session
 
 

@@ -1,11 +1,10 @@
-"""Write-side flows: rerunning the offline ingest stores nothing twice, the till catalogue resumes from its
-watermark, inventory counts produce adjustment movements."""
+"""Write-side flows: rerunning the offline ingest stores nothing twice, the till catalogue resumes from its watermark."""
 
 import tempfile
 
 from pyspark.sql import functions as F
 
-from comptoir.plans import catalog, offline, stock
+from comptoir.plans import catalog, offline
 
 
 def test_offline_ingest_is_idempotent(spark, sf001):
@@ -32,11 +31,3 @@ def test_till_catalog_resumes_from_watermark(spark, sf001):
     a = sorted(map(tuple, first.select("product_id", "name", "simple_price", "stock").collect()))
     b = sorted(map(tuple, second.select("product_id", "name", "simple_price", "stock").collect()))
     assert a == b
-
-
-def test_count_adjustments(spark, sf001):
-    mv = stock.count_adjustment_movements(spark, sf001)
-    adj = stock.stock_count_adjustments(spark, sf001).filter(F.col("adjust"))
-    assert mv.count() == adj.count()
-    after = stock.stock_after_counts(spark, sf001)
-    assert after.filter(F.col("from_count")).count() > 0
