@@ -57,16 +57,13 @@ def lines_of(tickets: DataFrame, t: Tables, line_columns: Iterable[str] = (
     return joined.dropDuplicates(["sale_id", "line_id"])
 
 
-def distinct_lines(t: Tables, columns: Iterable[str] | None = None) -> DataFrame:
-    """All of ``ticket_lines`` with each ``line_id`` once."""
-    df = t.ticket_lines if columns is None else t.ticket_lines.select(*columns)
-    return df.dropDuplicates(["sale_id", "line_id"])
+def distinct_movements(t: Tables, columns: Iterable[str], where: Column | None = None) -> DataFrame:
+    """The movements that ``where`` selects, each ``movement_id`` once.
 
-
-def distinct_movements(t: Tables, columns: Iterable[str] | None = None) -> DataFrame:
-    """The movement ledger with each ``movement_id`` once."""
-    df = t.stock_movements if columns is None else t.stock_movements.select(*columns)
-    return df.dropDuplicates(["movement_id"])
+    Copies are equal in every column, so the filter comes first and reaches the scan.
+    """
+    df = t.stock_movements if where is None else t.stock_movements.filter(where)
+    return df.select(*columns).dropDuplicates(["movement_id"])
 
 
 def line_cost(lines: DataFrame, t: Tables) -> DataFrame:

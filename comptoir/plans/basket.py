@@ -1,9 +1,8 @@
 """Market-basket analysis: frequent product pairs and association rules.
 
 Items are product names (case and spaces as stored); a basket is a validated
-ticket with at least two lines.  Pair and triple candidates are only formed from
-items that can still reach the required count (Apriori pruning), so the work per
-basket is bounded by its number of frequent items, not by its full size.
+ticket with at least two lines.  For rules, pairs and triples are only formed from
+items that can still reach the required count (Apriori pruning).
 """
 
 from __future__ import annotations
@@ -39,54 +38,22 @@ def basket_items(spark: SparkSession, data_dir: str, as_of=None, months: int = B
     return lines.filter(F.col("n_lines") >= 2).select("sale_id", "item").distinct()
 
 
-def _pair_counts(items: DataFrame, keep: DataFrame) -> DataFrame:
-    """Baskets holding both items of each pair (p1 < p2), over items listed in ``keep``."""
-    fi = items.join(keep.select("item"), "item", "left_semi")
-    a, b = fi.alias("a"), fi.alias("b")
-    return (a.join(b, (F.col("a.sale_id") == F.col("b.sale_id")) & (F.col("a.item") < F.col("b.item")))
-            .groupBy(F.col("a.item").alias("p1"), F.col("b.item").alias("p2"))
-            .agg(F.count(F.lit(1)).alias("count")))
-
-
-PAIR_ROW_BUDGET = 20_000_000   # pair rows counted in one go; above it candidates are pruned first
-
-
-def _basket_stats(items: DataFrame) -> tuple[int, int]:
-    """(number of baskets, number of item pairs over all baskets) in one pass."""
-    per = items.groupBy("sale_id").agg(F.count(F.lit(1)).alias("m"))
-    row = per.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("m") * (F.col("m") - 1) / 2).alias("pairs")).first()
-    return int(row["n"]), int(row["pairs"] or 0)
-
-
-def _top_pairs(items: DataFrame, k: int, pair_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Exact top-k pairs by count.
-
-    When the baskets hold few pairs in total they are all counted.  Otherwise:
-    a pair's count never exceeds the count of either item, so the pairs with
-    count ≥ θ are all found among items with count ≥ θ.  θ starts high and halves
-    until at least k pairs reach it; then the k best pairs are all among them.
-    """
-    item_cnt = items.groupBy("item").agg(F.count(F.lit(1)).alias("cnt"))
-    if pair_rows <= PAIR_ROW_BUDGET:
-        return _pair_counts(items, item_cnt), item_cnt
-    ranked = [r["cnt"] for r in item_cnt.orderBy(F.desc("cnt")).limit(2 * k).collect()]
-    theta = max(1, ranked[-1] // 4)
-    while True:
-        pairs = _pair_counts(items, item_cnt.filter(F.col("cnt") >= theta))
-        reached = pairs.filter(F.col("count") >= theta)
-        if theta == 1 or reached.limit(k).count() >= k:
-            return reached, item_cnt
-        theta = max(1, theta // 2)
+def _pairs(items: DataFrame) -> DataFrame:
+    """(sale_id, p1, p2) with p1 < p2: the pairs of each basket, from its sorted items."""
+    baskets = items.groupBy("sale_id").agg(F.sort_array(F.collect_list("item")).alias("i"))      # the lines of one ticket
+    pairs = F.expr("flatten(transform(i, (x, k) -> transform(slice(i, k + 2, size(i)), y -> struct(x AS p1, y AS p2))))")
+    return baskets.select("sale_id", F.explode(pairs).alias("p")).select("sale_id", "p.*")
 
 
 PAIR_SCHEMA = ("antecedent string, consequent string, co_occurrences bigint, support double, "
                "confidence double, lift double")
 
 
-def _pairs_frame(spark: SparkSession, items: DataFrame, n_baskets: int, pair_rows: int) -> DataFrame:
+def _pairs_frame(spark: SparkSession, items: DataFrame, n_baskets: int) -> DataFrame:
     if n_baskets == 0:
         return spark.createDataFrame([], PAIR_SCHEMA)
-    pairs, item_cnt = _top_pairs(items, TOP_PAIRS, pair_rows)
+    item_cnt = items.groupBy("item").agg(F.count(F.lit(1)).alias("cnt"))
+    pairs = _pairs(items).groupBy("p1", "p2").count()
     top = pairs.orderBy(F.desc("count"), "p1", "p2").limit(TOP_PAIRS)
     c1 = item_cnt.select(F.col("item").alias("p1"), F.col("cnt").alias("c1"))
     c2 = item_cnt.select(F.col("item").alias("p2"), F.col("cnt").alias("c2"))
@@ -111,36 +78,34 @@ def market_basket_pairs(spark: SparkSession, data_dir: str, as_of=None, months:
                         branch_id=None) -> DataFrame:
     """Top 20 product pairs bought together, with support, confidence and lift."""
     items = _persisted_items(spark, data_dir, as_of, months, branch_id)
-    n_baskets, pair_rows = _basket_stats(items)
-    return _pairs_frame(spark, items, n_baskets, pair_rows)
-
-
-def _frequent_itemsets(spark: SparkSession, items: DataFrame, min_count: int) -> DataFrame:
-    """Frequent itemsets of size 1 to 3 as (items array<string> sorted, cnt), level by level.
-
-    With a support floor s, at most 1/s × (mean items per basket)^k itemsets of
-    size k can be frequent, so each level is small: it is materialised and
-    broadcast to prune the candidates of the next level (Apriori).
-    """
-    f1_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= min_count).collect()
-    f1_df = spark.createDataFrame([(r["item"],) for r in f1_counts], "item string")
-    fi = items.join(F.broadcast(f1_df), "item", "left_semi")
-    a, b, c = fi.alias("a"), fi.alias("b"), fi.alias("c")
-    pair_rows = a.join(b, (F.col("a.sale_id") == F.col("b.sale_id")) & (F.col("a.item") < F.col("b.item"))).select(
-        F.col("a.sale_id").alias("sale_id"), F.col("a.item").alias("i1"), F.col("b.item").alias("i2"))
-    f2 = pair_rows.groupBy("i1", "i2").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= min_count)
-    f2_rows = f2.collect()
-    f2k = F.broadcast(spark.createDataFrame([(r["i1"], r["i2"]) for r in f2_rows], "i1 string, i2 string"))
-    fp = pair_rows.join(f2k, ["i1", "i2"], "left_semi")
-    trip = (fp.join(c, (fp["sale_id"] == F.col("c.sale_id")) & (F.col("c.item") > fp["i2"]))
-            .select(fp["sale_id"], "i1", "i2", F.col("c.item").alias("i3")))
-    trip = (trip.join(f2k.withColumnRenamed("i2", "i3"), ["i1", "i3"], "left_semi")
-            .join(f2k.withColumnRenamed("i2", "i3").withColumnRenamed("i1", "i2"), ["i2", "i3"], "left_semi"))
-    f3_rows = trip.groupBy("i1", "i2", "i3").agg(F.count(F.lit(1)).alias("cnt")).filter(
-        F.col("cnt") >= min_count).collect()
-    sets = ([([r["item"]], r["cnt"]) for r in f1_counts] + [([r["i1"], r["i2"]], r["cnt"]) for r in f2_rows]
-            + [([r["i1"], r["i2"], r["i3"]], r["cnt"]) for r in f3_rows])
-    return spark.createDataFrame(sets, "items array<string>, cnt bigint")
+    return _pairs_frame(spark, items, items.select("sale_id").distinct().count())
+
+
+SMALL = 100_000      # itemsets that every executor can hold; beyond it they are joined by shuffle
+
+
+def _small(sets: DataFrame) -> DataFrame:
+    """``sets``, computed once, and sent to every executor if they are few."""
+    sets = held(sets)
+    return F.broadcast(sets) if sets.count() <= SMALL else sets
+
+
+def _frequent_itemsets(items: DataFrame, min_count: int) -> DataFrame:
+    """Frequent itemsets of size 1 to 3 as (items array<string> sorted, cnt); each level prunes the next (Apriori)."""
+    def frequent(rows: DataFrame, *cols: str) -> DataFrame:
+        return _small(rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= min_count))
+
+    one = frequent(items, "item")
+    items = items.join(one, "item", "left_semi")
+    pairs = _pairs(items)
+    two = frequent(pairs, "p1", "p2")
+    third = items.select("sale_id", F.col("item").alias("p3"))
+    triples = pairs.join(two, ["p1", "p2"], "left_semi").join(third, "sale_id").filter("p3 > p2")
+    for first in ("p1", "p2"):
+        triples = triples.join(two.select(F.col("p1").alias(first), F.col("p2").alias("p3")), [first, "p3"], "left_semi")
+    three = frequent(triples, "p1", "p2", "p3")
+    return _small(one.select(F.array("item").alias("items"), "cnt").union(two.select(F.array("p1", "p2"), "cnt"))
+                  .union(three.select(F.array("p1", "p2", "p3"), "cnt")))
 
 
 RULE_SCHEMA = ("antecedent array<string>, consequent array<string>, support double, confidence double, "
@@ -152,11 +117,11 @@ def association_rules(spark: SparkSession, data_dir: str, as_of=None, months: in
                       min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules A → C over frequent itemsets of up to three products, top 50 by lift."""
     items = _persisted_items(spark, data_dir, as_of, months, branch_id)
-    n_baskets, pair_rows = _basket_stats(items)
+    n_baskets = items.select("sale_id").distinct().count()
     if n_baskets < MIN_BASKETS:
         return spark.createDataFrame([], RULE_SCHEMA)
     min_count = max(1, math.ceil(min_support * n_baskets - 1e-9))
-    sets = F.broadcast(_frequent_itemsets(spark, items, min_count))
+    sets = _frequent_itemsets(items, min_count)
     # Every split of a 2- or 3-itemset into antecedent / consequent, by bit mask over positions.
     big = sets.filter(F.size("items") >= 2).select(
         "items", "cnt", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)).alias("m"))
@@ -179,7 +144,7 @@ def association_rules(spark: SparkSession, data_dir: str, as_of=None, months: in
     # At most 50 rules: materialise them once; an empty result falls back to the pairs.
     rows = out.orderBy(F.desc("lift"), "antecedent", "consequent").collect()
     if not rows:
-        pairs = _pairs_frame(spark, items, n_baskets, pair_rows)
+        pairs = _pairs_frame(spark, items, n_baskets)
         return pairs.select(F.array("antecedent").alias("antecedent"), F.array("consequent").alias("consequent"),
                             "support", "confidence", "lift", F.lit("COOCCURRENCE").alias("source"))
     return spark.createDataFrame(rows, RULE_SCHEMA)

@@ -14,6 +14,7 @@ Steps, each usable alone and reused by the streaming version:
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -150,12 +151,14 @@ def conflicts(normalised: DataFrame, kept_lines: DataFrame, opening_stock: DataF
                       F.col("min_available").cast("bigint").alias("min_available"))
 
 
-def _pipeline(t: Tables, known_uuids: DataFrame, opening_stock: DataFrame, payloads: DataFrame | None = None):
+def _pipeline(t: Tables, known_uuids: DataFrame, opening_stock: DataFrame, payloads: DataFrame | None = None,
+              keep: Callable[[DataFrame], DataFrame] = lambda df: df):
+    """The steps in order; ``keep`` may hold on to each one's rows for a job that writes several tables."""
     payloads = t.offline_syncs if payloads is None else payloads
-    deduped = dedupe(payloads, known_uuids)
+    deduped = keep(dedupe(payloads, known_uuids))
     new = deduped.filter(F.col("status") == "NEW").drop("status")
-    norm, kept = normalise(new, t.customers, t.products)
-    confl = conflicts(norm, kept, opening_stock)
+    norm, kept = map(keep, normalise(new, t.customers, t.products))
+    confl = keep(conflicts(norm, kept, opening_stock))
     return deduped, norm, kept, confl
 
 
@@ -249,7 +252,7 @@ def offline_sync_stored_rows(spark: SparkSession, data_dir: str, root: str | Non
     """
     t = Tables(spark, data_dir)
     ingest_offline_sales(spark, data_dir, warehouse_dir(spark, root))
-    _, norm, kept, confl = _pipeline(t, t.tickets.select("offline_uuid"), t.stock_levels)
+    _, norm, kept, confl = _pipeline(t, t.tickets.select("offline_uuid"), t.stock_levels, keep=held)
     sales, lines = _keyed_rows(norm, kept, confl, _last_ids(t.tickets, t.ticket_lines, t.stock_movements))
     return sales.join(lines, "offline_uuid").select(
         "offline_uuid", "line_no", "sale_id", "line_id", "movement_id", "branch_id", "customer_id", "payment_type",
@@ -286,11 +289,10 @@ def ingest_offline_sales(spark: SparkSession, data_dir: str, out_root: str) -> D
                .join(consumed, ["branch_id", "product_id"], "full_outer")
                .select("branch_id", "product_id",
                        (F.coalesce(F.col("quantity"), F.lit(0)) - F.coalesce(F.col("used"), F.lit(0))).alias("quantity")))
-    deduped, norm, kept, confl = _pipeline(t, known, opening)
+    deduped, norm, kept, confl = _pipeline(t, known, opening, keep=held)
     last = _last_ids(t.tickets.select("sale_id").union(earlier_sales.select("sale_id")),
                      t.ticket_lines.select("line_id").union(earlier_lines),
                      t.stock_movements.select("movement_id").union(earlier_moves))
-    norm = held(norm)
     rows = stored_offline_sales(norm, *map(held, _keyed_rows(norm, kept, confl, last)))
     rows["consumed"] = (rows["stock_movements"].groupBy("branch_id", "product_id")
                         .agg((-F.sum("quantity")).cast("bigint").alias("consumed")))

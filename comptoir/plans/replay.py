@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import money
-from comptoir.operators.facts import distinct_lines
+from comptoir.operators.facts import lines_of
 from comptoir.operators.folds import ordered_fold
 from comptoir.operators.running import running_min, running_sum
 from comptoir.sources.tables import Tables
@@ -144,8 +144,7 @@ def online_stock_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = t.tickets.filter((F.col("channel") == "ONLINE") & F.col("refund_of_sale_id").isNull()
                              & F.col("status").isin("VALIDEE", "AVOIR_EMIS")).select(
         "sale_id", "branch_id", "created_at")
-    lines = distinct_lines(t, ["sale_id", "line_id", "product_id", "quantity"]).filter(
-        F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+    lines = lines_of(sales.select("sale_id"), t, ["product_id", "quantity"], True, True)
     needed = lines.groupBy("sale_id", "product_id").agg(F.sum("quantity").alias("needed"))
     opening = t.stock_levels.select("product_id", "branch_id", F.col("quantity").alias("opening"))
     # Sales without usable lines keep one row with a NULL product (accepted, nothing taken).

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.common import (
     ALLOWED_DISCOUNT_RATES, SALE_OK, clamp, date_lit, money, parse_date_or_none,
 )
-from comptoir.operators.facts import distinct_lines, distinct_movements
+from comptoir.operators.facts import distinct_movements, lines_of
 from comptoir.sources.tables import Tables
 
 REFUND_PENDING = "EN_ATTENTE_APPROBATION"
@@ -33,8 +33,7 @@ def sale_pricing_check(spark: SparkSession, data_dir: str) -> DataFrame:
     heads = t.tickets.select("sale_id", "customer_id", "subtotal", "discount_rate", "discount_amount", "total")
     heads = heads.join(cust, "customer_id", "left").withColumn(
         "expected_type", F.coalesce(F.col("customer_type"), F.lit("SIMPLE")))
-    lines = distinct_lines(t, ["sale_id", "line_id", "quantity", "unit_price_applied", "price_type", "line_total"])
-    j = heads.select("sale_id", "expected_type").join(lines, "sale_id")
+    j = lines_of(heads.select("sale_id", "expected_type"), t, ["quantity", "unit_price_applied", "price_type", "line_total"])
     amount = F.coalesce(F.col("quantity"), F.lit(0)) * F.col("unit_price_applied")
     per_sale = j.groupBy("sale_id").agg(
         F.sum(amount).alias("sub"),
@@ -57,7 +56,7 @@ def sale_validation_errors(spark: SparkSession, data_dir: str, quarantine_path:
     heads = t.tickets.filter(F.col("refund_of_sale_id").isNull()).select(
         "sale_id", "discount_rate", "approved_by_id", "payment_type", "customer_id")
     prods = t.products.select("product_id", F.col("is_active").alias("active"), F.lit(True).alias("known"))
-    lines = distinct_lines(t, ["sale_id", "line_id", "product_id", "quantity"]).join(prods, "product_id", "left")
+    lines = lines_of(heads.select("sale_id"), t, ["product_id", "quantity"]).join(prods, "product_id", "left")
     per_sale = lines.groupBy("sale_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.bool_or(F.col("product_id").isNull() | F.col("known").isNull()).alias("unknown"),
@@ -113,8 +112,8 @@ def refund_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     w = (Window.partitionBy("refund_of_sale_id").orderBy("created_at", "sale_id")
          .rowsBetween(Window.unboundedPreceding, -1))
     refunds = refunds.withColumn("earlier_live", F.count(F.when(live, F.lit(1))).over(w))
-    lines = distinct_lines(t, ["sale_id", "line_id", "line_no", "product_id", "quantity", "unit_price_applied"]
-                           ).filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+    concerned = refunds.select("sale_id").union(refunds.select("refund_of_sale_id")).distinct()
+    lines = lines_of(concerned, t, ["line_no", "product_id", "quantity", "unit_price_applied"], True, True)
     r_lines = (lines.join(refunds.select("sale_id", "refund_of_sale_id"), "sale_id")
                .groupBy("sale_id", "refund_of_sale_id", "product_id")
                .agg(F.sum("quantity").alias("rq"), F.min("unit_price_applied").alias("pmin"),
@@ -145,13 +144,10 @@ def refund_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock re-entries approved refunds require, against the ENTREE_RETOUR_VENTE movements recorded."""
     t = Tables(spark, data_dir)
     approved = _refunds(t).filter(F.col("status") == REFUND_APPROVED).select("sale_id", "branch_id")
-    lines = distinct_lines(t, ["sale_id", "line_id", "product_id", "quantity"]).filter(
-        F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
-    need = lines.join(approved, "sale_id").groupBy("sale_id", "product_id", "branch_id").agg(
+    need = lines_of(approved, t, ["product_id", "quantity"], True, True).groupBy("sale_id", "product_id", "branch_id").agg(
         F.sum("quantity").alias("quantity"))
-    mv = (distinct_movements(t, ["movement_id", "movement_type", "reference_id", "product_id", "branch_id",
-                                 "quantity"])
-          .filter(F.col("movement_type") == "ENTREE_RETOUR_VENTE")
+    mv = (distinct_movements(t, ["movement_id", "reference_id", "product_id", "branch_id", "quantity"],
+                             F.col("movement_type") == "ENTREE_RETOUR_VENTE")
           .groupBy(F.col("reference_id").alias("ref"), "product_id", "branch_id")
           .agg(F.sum("quantity").alias("recorded_quantity")))
     j = need.withColumn("ref", F.col("sale_id").cast("string")).join(mv, ["ref", "product_id", "branch_id"], "left")

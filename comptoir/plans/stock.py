@@ -27,8 +27,7 @@ def _blank(c: F.Column) -> F.Column:
 def stock_ledger_snapshot(spark: SparkSession, data_dir: str, as_of=None, output: str | None = None) -> DataFrame:
     """Stock of every (product, branch) at ``as_of`` as the signed sum of the movement ledger."""
     t = Tables(spark, data_dir)
-    mv = (distinct_movements(t, ["movement_id", "product_id", "branch_id", "quantity", "created_at"])
-          .filter(F.col("created_at") < ts(as_of))
+    mv = (distinct_movements(t, ["movement_id", "product_id", "branch_id", "quantity"], F.col("created_at") < ts(as_of))
           .groupBy("product_id", "branch_id")
           .agg(F.sum("quantity").alias("q"), F.count(F.lit(1)).alias("n")))
     # The snapshot is defined on the full catalogue × branch grid; the branch list is
@@ -101,14 +100,12 @@ def movement_history(spark: SparkSession, data_dir: str, branch_id=None, product
     t = Tables(spark, data_dir)
     per_page = clamp(per_page, 1, 200)
     page = max(1, int(page))
+    where = F.lit(True)
+    for col, value in (("branch_id", branch_id), ("product_id", product_id), ("movement_type", movement_type)):
+        if value is not None:
+            where = where & (F.col(col) == value)
     mv = distinct_movements(t, ["movement_id", "product_id", "branch_id", "movement_type", "quantity",
-                                "reference_type", "reference_id", "created_at"])
-    if branch_id is not None:
-        mv = mv.filter(F.col("branch_id") == int(branch_id))
-    if product_id is not None:
-        mv = mv.filter(F.col("product_id") == int(product_id))
-    if movement_type is not None:
-        mv = mv.filter(F.col("movement_type") == movement_type)
+                                "reference_type", "reference_id", "created_at"], where)
     order = [F.desc("created_at"), F.desc("movement_id")]
     head = mv.orderBy(*order).limit(page * per_page)   # at most page × per_page rows
     ranked = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
@@ -125,9 +122,7 @@ def reception_stock_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lines = t.reception_lines.filter(F.col("status") == "VALIDEE")
     depots = t.branches.select("branch_id", F.col("is_depot").alias("depot"))
-    recorded = (distinct_movements(t, ["movement_id", "movement_type", "reference_id", "product_id",
-                                       "branch_id", "quantity"])
-                .filter(F.col("movement_type") == "ENTREE_RECEPTION")
+    recorded = (t.stock_movements.filter(F.col("movement_type") == "ENTREE_RECEPTION")
                 .select(F.col("reference_id").alias("ref"), "product_id", "branch_id", "quantity").distinct()
                 .withColumn("found", F.lit(True)))
     return (lines.join(depots, "branch_id", "left")

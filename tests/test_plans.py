@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from comptoir.plans import features, reports
+from comptoir.plans import features, reports, sales, stock
 
 
 @pytest.fixture()
@@ -44,3 +44,15 @@ def test_rfm_shuffles_by_customer_after_the_line_join(structural, sf001):
     plan = _plan(features.fs_customer_rfm(structural, sf001))
     exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
     assert sorted(exchanges) == ["customer_id", "sale_id", "sale_id"]
+
+
+def test_movement_filters_reach_the_scan(structural, sf001):
+    plan = _plan(stock.movement_history(structural, sf001, branch_id=2, product_id=1000000))
+    scans = [line for line in plan.splitlines() if "stock_movements.parquet" in line]
+    assert scans and all("EqualTo(branch_id,2)" in s and "EqualTo(product_id" in s for s in scans)
+
+
+def test_pricing_check_shuffles_lines_once(structural, sf001):
+    plan = _plan(sales.sale_pricing_check(structural, sf001))
+    assert len(re.findall(r"ticket_lines\.parquet", plan)) == 1
+    assert not re.search(r"Exchange hashpartitioning\(sale_id#\d+L, line_id", plan)
