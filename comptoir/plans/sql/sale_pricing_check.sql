@@ -6,7 +6,7 @@ s AS (SELECT h.sale_id, coalesce(sum(coalesce(l.quantity, 0) * l.unit_price_appl
                                          OR l.price_type <> h.expected_type) AS bad
       FROM h LEFT JOIN l USING (sale_id) GROUP BY h.sale_id),
 e AS (SELECT h.sale_id, h.subtotal, h.discount_amount, h.total, CAST(s.sub AS DECIMAL(22,2)) AS es,
-             CAST(round(CAST(s.sub AS DECIMAL(22,2)) * h.discount_rate / 100, 2) AS DECIMAL(22,2)) AS ed, s.bad
+             CAST((CAST(s.sub * 100 AS BIGINT) * h.discount_rate + 50) // 100 * 0.01 AS DECIMAL(22,2)) AS ed, s.bad
       FROM h JOIN s USING (sale_id))
 SELECT sale_id, es AS expected_subtotal, ed AS expected_discount, CAST(es - ed AS DECIMAL(22,2)) AS expected_total,
        CAST(bad AS BIGINT) AS line_mismatches,
