@@ -1,6 +1,7 @@
-"""Order-dependent acceptance rules replayed per key (see :mod:`comptoir.operators.folds`):
-the credit-limit rule per customer and the online stock check per branch.  The balance after instalment
-status changes needs no replay: windows give it.
+"""Order-dependent acceptance rules: the credit limit of customers and the online stock check of branches.
+
+Windows and sums settle every case that no refusal can touch; only the rest is replayed event by event
+(see :mod:`comptoir.operators.folds`).  The balance after instalment status changes needs no replay at all.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from comptoir.functions.common import money
 from comptoir.operators.facts import lines_of
 from comptoir.operators.folds import ordered_fold
 from comptoir.operators.running import running_min, running_sum
+from comptoir.session import held
 from comptoir.sources.tables import Tables
 
 CREDIT_SALE_STATUSES = ("VALIDEE", "EN_CONFLIT", "AVOIR_EMIS")
@@ -24,21 +26,22 @@ def _cents(col) -> F.Column:
 
 
 def _credit_folder():
-    state = {"customer": None, "balance": 0}
+    state = {"spell": None, "balance": 0}
 
     def fold(batch: pd.DataFrame | None) -> pd.DataFrame | None:
         if batch is None:
             return None
         out_sale, out_cust, out_before, out_acc, out_after = [], [], [], [], []
         cust = batch["customer_id"].to_numpy()
+        low = batch["low"].to_numpy()
         kind = batch["kind"].to_numpy()
         ident = batch["event_id"].to_numpy()
         amount = batch["amount_cents"].to_numpy()
         online = batch["online"].to_numpy()
         limit = batch["limit_cents"].to_numpy()
         for i in range(len(batch)):
-            if cust[i] != state["customer"]:
-                state["customer"], state["balance"] = cust[i], 0
+            if (cust[i], low[i]) != state["spell"]:
+                state["spell"], state["balance"] = (cust[i], low[i]), 0
             b = state["balance"]
             if kind[i] == 0:                      # payment
                 state["balance"] = max(0, b - int(amount[i]))
@@ -63,7 +66,13 @@ def _credit_folder():
 
 
 def credit_limit_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays credit sales and payments per customer in time order under the credit-limit rule."""
+    """Which online credit sales the credit limit lets through, with the customer's balance around each sale.
+
+    If every sale went through, the balance would be S less the lowest S so far, where S is the running sum of
+    sales less payments.  Refusals only lower a balance, so whenever a payment takes S to a new low, the
+    true balance is 0 as well and a new spell starts.  Spells do not depend on each other, and only
+    those in which a sale would pass the limit are replayed.
+    """
     t = Tables(spark, data_dir)
     limits = t.customers.select("customer_id", _cents("credit_limit").alias("limit_cents"))
     sales = (t.tickets.filter((F.col("payment_type") == "CREDIT") & F.col("customer_id").isNotNull()
@@ -77,9 +86,19 @@ def credit_limit_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.lit(None).cast("boolean").alias("online")))
     events = sales.unionByName(payments).join(limits, "customer_id", "left").withColumn(
         "limit_cents", F.coalesce(F.col("limit_cents"), F.lit(0)))
-    out = ordered_fold(events, ["customer_id"], ["at", "kind", "event_id"],
-                       "sale_id long, customer_id long, before_cents long, accepted boolean, after_cents long",
-                       _credit_folder)
+    events = events.withColumn("effect", F.when(F.col("kind") == 1, F.col("amount_cents")).otherwise(-F.col("amount_cents")))
+    order, month = ["at", "kind", "event_id"], F.date_trunc("month", "at")
+    sums = running_min(running_sum(events, ["customer_id"], order, "effect", month, "s"), ["customer_id"], order, "s", month, "low")
+    sums = held(sums.withColumn("low", F.least("low", F.lit(0))).withColumn("before", F.col("s") - F.col("effect") - F.col("low")))
+    spell, after = ["customer_id", "low"], F.col("before") + F.col("amount_cents")
+    tight = sums.filter(F.col("online") & (F.col("limit_cents") > 0) & (after > F.col("limit_cents"))).select(*spell).distinct()
+    free = sums.filter(F.col("kind") == 1).join(tight, spell, "left_anti").select(
+        F.col("event_id").alias("sale_id"), "customer_id", F.col("before").alias("before_cents"), F.lit(True).alias("accepted"),
+        after.alias("after_cents"))
+    replayed = ordered_fold(sums.join(tight, spell, "left_semi"), spell, order,
+                            "sale_id long, customer_id long, before_cents long, accepted boolean, after_cents long",
+                            _credit_folder)
+    out = free.unionByName(replayed)
     return out.select("sale_id", "customer_id",
                       (F.col("before_cents").cast("decimal(22,0)") / 100).cast("decimal(22,2)").alias("balance_before"),
                       "accepted",
@@ -96,18 +115,13 @@ def _stock_folder():
         stock = state["stock"]
         short = 0
         for product, need, opening in state["lines"]:
-            if product is None:
-                continue
-            cur = stock.get(product, opening)
-            if need > cur:
+            if need > stock.get(product, opening):
                 short += 1
         accepted = short == 0
         if accepted:
             for product, need, opening in state["lines"]:
-                if product is None:
-                    continue
                 stock[product] = stock.get(product, opening) - need
-        rows.append((state["sale"], state["branch"], accepted, short))
+        rows.append((state["sale"], accepted, short))
         state["sale"], state["lines"] = None, []
 
     def fold(batch: pd.DataFrame | None) -> pd.DataFrame | None:
@@ -125,35 +139,37 @@ def _stock_folder():
                     if br[i] != state["branch"]:
                         state["branch"], state["stock"] = br[i], {}
                     state["sale"] = sale[i]
-                p = prod[i]
-                if not pd.isna(p):
-                    state["lines"].append((int(p), int(need[i]), int(opening[i])))
+                state["lines"].append((int(prod[i]), int(need[i]), int(opening[i])))
         if not rows:
             return None
-        out = pd.DataFrame(rows, columns=["sale_id", "branch_id", "accepted", "shortfall_products"])
+        out = pd.DataFrame(rows, columns=["sale_id", "accepted", "shortfall_products"])
         rows.clear()
-        return out.astype({"sale_id": "int64", "branch_id": "int64", "accepted": bool,
-                           "shortfall_products": "int32"})
+        return out.astype({"sale_id": "int64", "accepted": bool, "shortfall_products": "int32"})
 
     return fold
 
 
 def online_stock_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays online sales per branch in time order: a sale short of any product is refused whole."""
+    """Which online sales a branch's stock can serve in time order; one short of any product is refused whole.
+
+    A product whose whole demand fits its opening stock is never short.  Only the sales with
+    other products are replayed, and only with those products.
+    """
     t = Tables(spark, data_dir)
     sales = t.tickets.filter((F.col("channel") == "ONLINE") & F.col("refund_of_sale_id").isNull()
                              & F.col("status").isin("VALIDEE", "AVOIR_EMIS")).select(
         "sale_id", "branch_id", "created_at")
-    lines = lines_of(sales.select("sale_id"), t, ["product_id", "quantity"], True, True)
-    needed = lines.groupBy("sale_id", "product_id").agg(F.sum("quantity").alias("needed"))
-    opening = t.stock_levels.select("product_id", "branch_id", F.col("quantity").alias("opening"))
-    # Sales without usable lines keep one row with a NULL product (accepted, nothing taken).
-    events = (sales.join(needed, "sale_id", "left").join(opening, ["product_id", "branch_id"], "left")
-              .select("branch_id", "created_at", "sale_id", "product_id",
-                      F.coalesce(F.col("needed"), F.lit(0)).cast("long").alias("needed"),
-                      F.coalesce(F.col("opening"), F.lit(0)).cast("long").alias("opening")))
-    return ordered_fold(events, ["branch_id"], ["created_at", "sale_id", "product_id"],
-                        "sale_id long, branch_id long, accepted boolean, shortfall_products int", _stock_folder)
+    position = ["branch_id", "product_id"]
+    needed = held(lines_of(sales, t, ["product_id", "quantity"], True, True)
+                  .groupBy("sale_id", "created_at", *position).agg(F.sum("quantity").alias("needed")))
+    opening = t.stock_levels.groupBy(*position).agg(F.first("quantity").cast("long").alias("opening"))
+    scarce = (needed.groupBy(*position).agg(F.sum(F.greatest("needed", F.lit(0))).alias("demand")).join(opening, position, "left")
+              .withColumn("opening", F.coalesce("opening", F.lit(0))).filter(F.col("demand") > F.col("opening")).drop("demand"))
+    replayed = ordered_fold(needed.join(scarce, position), ["branch_id"], ["created_at", "sale_id", "product_id"],
+                            "sale_id long, accepted boolean, shortfall_products int", _stock_folder)
+    return sales.join(replayed, "sale_id", "left").select(
+        "sale_id", "branch_id", F.coalesce("accepted", F.lit(True)).alias("accepted"),
+        F.coalesce("shortfall_products", F.lit(0)).alias("shortfall_products"))
 
 
 def payment_status_balance(spark: SparkSession, data_dir: str) -> DataFrame:

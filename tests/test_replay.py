@@ -1,15 +1,42 @@
 """Ordered replays equal a plain sequential loop over the same events."""
 
+import os
+import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from comptoir.plans.replay import CREDIT_SALE_STATUSES, credit_limit_acceptance, online_stock_acceptance
 from comptoir.sources.tables import Tables
 
 
-def test_credit_limit_replay(spark, sf001):
-    t = Tables(spark, sf001)
+@pytest.fixture(scope="module")
+def one_hot_key(spark, sf001):
+    """The same tables with three quarters of the sales and payments at one customer and one branch."""
+    t, folder = Tables(spark, sf001), tempfile.mkdtemp(prefix="comptoir-hot-")
+    customer, branch = t.customers.agg(F.min("customer_id")).first()[0], t.stock_levels.agg(F.min("branch_id")).first()[0]
+
+    def moved(table, key, column, value):
+        return table.withColumn(column, F.when((F.xxhash64(key) % 4 != 0) & F.col(column).isNotNull(), F.lit(value)).otherwise(F.col(column)))
+
+    for name, rows in {
+        "tickets": moved(moved(t.tickets, "sale_id", "customer_id", customer), "sale_id", "branch_id", branch),
+        "customer_payments": moved(t.customer_payments, "payment_id", "customer_id", customer),
+        "customers": t.customers.withColumn("credit_limit", F.when(F.col("customer_id") == customer, F.lit(200000)).otherwise(F.col("credit_limit")).cast("decimal(12,2)")),
+        "ticket_lines": t.ticket_lines, "stock_levels": t.stock_levels,
+    }.items():
+        rows.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.fixture(params=["sf001", "one_hot_key"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_credit_limit_replay(spark, tables):
+    t = Tables(spark, tables)
     limits = {r[0]: r[1] for r in t.customers.select("customer_id", "credit_limit").collect()}
     sales = t.tickets.filter((F.col("payment_type") == "CREDIT") & F.col("customer_id").isNotNull()
                              & F.col("refund_of_sale_id").isNull() & F.col("status").isin(*CREDIT_SALE_STATUSES)
@@ -33,13 +60,13 @@ def test_credit_limit_replay(spark, sf001):
         want[ident] = (bal, ok, after)
         bal = after
     got = {r["sale_id"]: (r["balance_before"], r["accepted"], r["balance_after"])
-           for r in credit_limit_acceptance(spark, sf001).collect()}
+           for r in credit_limit_acceptance(spark, tables).collect()}
     assert got == want
-    assert any(not v[1] for v in want.values()) or len(want) > 0
+    assert {v[1] for v in want.values()} == {True, False}
 
 
-def test_online_stock_replay(spark, sf001):
-    t = Tables(spark, sf001)
+def test_online_stock_replay(spark, tables):
+    t = Tables(spark, tables)
     opening = {(r[0], r[1]): r[2] for r in t.stock_levels.select("branch_id", "product_id", "quantity").collect()}
     sales = t.tickets.filter((F.col("channel") == "ONLINE") & F.col("refund_of_sale_id").isNull()
                              & F.col("status").isin("VALIDEE", "AVOIR_EMIS")).select(
@@ -59,5 +86,5 @@ def test_online_stock_replay(spark, sf001):
             for p, q in n.items():
                 cur[p] = cur.get(p, opening.get((br, p), 0)) - q
         want[sid] = (short == 0, short)
-    got = {r["sale_id"]: (r["accepted"], r["shortfall_products"]) for r in online_stock_acceptance(spark, sf001).collect()}
+    got = {r["sale_id"]: (r["accepted"], r["shortfall_products"]) for r in online_stock_acceptance(spark, tables).collect()}
     assert got == want
