@@ -4,13 +4,12 @@ catalogue pull, price-change audit and master-data CSV loading.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import parse_timestamp_or_null
 from comptoir.functions.text import phonetic_key, sound_of
+from comptoir.session import warehouse_dir
 from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
@@ -88,14 +87,19 @@ def product_phonetic_key(spark: SparkSession, data_dir: str, q: str | None = Non
 
 
 def incremental_catalog_sync(spark: SparkSession, data_dir: str, since=None, branch_id: int = 1,
-                             till_catalog: DataFrame | None = None) -> DataFrame:
+                             till_catalog: DataFrame | None = None, root: str | None = None) -> DataFrame:
     """Till catalogue after an incremental pull: changed products overwrite the till copy
     (last write wins on ``updated_at``); the till's stock is never taken from the pull.
 
     ``till_catalog`` is the till copy from the previous pull (product_id, name,
     simple_price, technician_price, is_active, updated_at); without one, the till
-    holds the catalogue as it is.
+    holds the catalogue as it is.  The new copy is stored with its watermark, from which
+    ``sync_till_catalog`` resumes.
     """
+    return _stored_till(spark, data_dir, root, branch_id, since, till_catalog).drop("product_updated_at")
+
+
+def _merged_till(spark: SparkSession, data_dir: str, since, branch_id: int, till_catalog: DataFrame | None) -> DataFrame:
     t = Tables(spark, data_dir)
     cols = ["product_id", "name", "simple_price", "technician_price", "is_active", "updated_at"]
     current = t.products.select(*cols)
@@ -168,19 +172,19 @@ def load_master_data(spark: SparkSession, catalogue_csv: str, customers_csv: str
             "suppliers": suppliers.drop("_corrupt"), "supplier_products": links}
 
 
-def sync_till_catalog(spark: SparkSession, data_dir: str, till_root: str, branch_id: int = 1) -> DataFrame:
+def _stored_till(spark: SparkSession, data_dir: str, root: str | None, branch_id: int, since, copy: DataFrame | None) -> DataFrame:
+    merged = _merged_till(spark, data_dir, since, branch_id, copy)
+    stamps = Tables(spark, data_dir).products.select("product_id", F.col("updated_at").alias("product_updated_at"))
+    return store.replace(spark, f"till_catalog_branch_{int(branch_id)}", merged.join(stamps, "product_id", "left"), root)
+
+
+def sync_till_catalog(spark: SparkSession, data_dir: str, root: str | None = None, branch_id: int = 1) -> DataFrame:
     """Incremental pull for one till: resumes from the stored watermark, merges the changed products into
     the stored till copy (last write wins), and stores the new copy with its watermark as one version."""
-    dataset = f"till_catalog_branch_{int(branch_id)}"
-    copy = store.read_current(spark, till_root, dataset, "catalog")
+    copy = store.read_current(spark, warehouse_dir(spark, root), f"till_catalog_branch_{int(branch_id)}", "rows")
     since = None
     if copy is not None:
         since = copy.agg(F.max("watermark").cast("string")).first()[0]  # in the session's zone, not that of the driver
         copy = copy.select("product_id", "name", "simple_price", "technician_price", "is_active",
                            F.col("product_updated_at").alias("updated_at"))
-    merged = incremental_catalog_sync(spark, data_dir, since=since, branch_id=branch_id, till_catalog=copy)
-    t = Tables(spark, data_dir)
-    stamps = t.products.select("product_id", F.col("updated_at").alias("product_updated_at"))
-    out = merged.join(stamps, "product_id", "left")
-    version = store.publish(spark, till_root, dataset, {"catalog": out}, meta=f"since={since}")
-    return spark.read.parquet(os.path.join(till_root, dataset, f"v={version}", "catalog"))
+    return _stored_till(spark, data_dir, root, branch_id, since, copy)

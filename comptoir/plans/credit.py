@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import SALE_OK, clip, money, round_even
-from comptoir.plans.features import fs_customer_credit_features
+from comptoir.plans.features import customer_credit_features
+from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
 LATE_WEIGHT, DELAY_WEIGHT, FREQUENCY_WEIGHT = 70.0, 20.0, 10.0   # rule-score weights (sum 100)
@@ -30,7 +31,7 @@ def rule_score(taux: F.Column, delai: F.Column, freq: F.Column) -> F.Column:
 
 def credit_rule_score(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Rule-based credit score 0–100 per credit customer, with its risk level."""
-    feats = fs_customer_credit_features(spark, data_dir, as_of=as_of)
+    feats = customer_credit_features(spark, data_dir, as_of=as_of)
     score = rule_score(F.col("taux_retard"), F.col("delai_moyen_remboursement_jours"),
                        F.col("frequence_achat_mensuelle"))
     return feats.select("customer_id", score.alias("credit_score"), "bon_payeur").select(
@@ -123,8 +124,8 @@ def credit_utilisation_risk(spark: SparkSession, data_dir: str, top: int = 10) -
         .alias("risk"), "top_rank")
 
 
-def pending_credit_export(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:
-    """Pending instalments by due date with customer name and sale reference (optionally written as CSV)."""
+def pending_credit_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Pending instalments by due date with customer name and sale reference as a CSV export."""
     t = Tables(spark, data_dir)
     pay = t.customer_payments.filter(F.col("status") == "PENDING")
     out = (pay.join(t.customers.select("customer_id", "full_name"), "customer_id", "left")
@@ -134,11 +135,7 @@ def pending_credit_export(spark: SparkSession, data_dir: str, export_path: str |
                    F.col("amount").alias("montant"), F.col("due_date").alias("echeance"),
                    F.col("status").alias("statut"))
            .orderBy("echeance", "payment_id"))
-    if export_path:
-        out.write.mode("overwrite").option("header", True).csv(export_path)
-    return out
-
-
+    return store.export_csv(spark, "pending_credit", out, root)
 
 
 def credit_risk_distribution(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""File exports: validated sales of the last days and the stock valuation listing."""
+"""CSV exports: validated sales of the last days and the stock valuation listing.
+
+Each run writes a folder of its own under ``exports`` in the warehouse (or ``root``).
+"""
 
 from __future__ import annotations
 
@@ -7,18 +10,14 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.common import money, ts
 from comptoir.operators.facts import tickets_in
+from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
 SALES_EXPORT_CAP = 5000   # rows in one sales export
 
 
-def _write_csv(df: DataFrame, path: str | None) -> None:
-    if path:
-        df.write.mode("overwrite").option("header", True).csv(path)
-
-
 def sales_export(spark: SparkSession, data_dir: str, as_of=None, days: int = 30, branch_id=None,
-                 export_path: str | None = None) -> DataFrame:
+                 root: str | None = None) -> DataFrame:
     """Newest validated sales of the last ``days`` × 24 h, capped at 5 000 rows."""
     t = Tables(spark, data_dir)
     start = ts(as_of) - F.expr(f"INTERVAL {int(days) * 24} HOURS")
@@ -31,12 +30,11 @@ def sales_export(spark: SparkSession, data_dir: str, as_of=None, days: int = 30,
                    F.coalesce(F.col("full_name"), F.lit("Comptoir")).alias("client"), "payment_type",
                    "subtotal", "discount_rate", "total", "created_at", "sale_id")
            .orderBy(F.desc("created_at"), F.desc("sale_id")).drop("created_at", "sale_id"))
-    _write_csv(out, export_path)
-    return out
+    return store.export_csv(spark, "sales", out, root)
 
 
 def stock_valuation_export(spark: SparkSession, data_dir: str, branch_id=None,
-                           export_path: str | None = None) -> DataFrame:
+                           root: str | None = None) -> DataFrame:
     """Every stock position with product, threshold, branch name and value at simple price."""
     t = Tables(spark, data_dir)
     stock = t.stock_levels
@@ -52,5 +50,4 @@ def stock_valuation_export(spark: SparkSession, data_dir: str, branch_id=None,
         F.col("quantity").cast("int").alias("quantite"),
         F.coalesce(F.col("seuil"), F.lit(0)).cast("int").alias("seuil_alerte"),
         money(F.coalesce(F.col("simple_price") * F.col("quantity"), F.lit(0))).alias("valeur"))
-    _write_csv(out, export_path)
-    return out
+    return store.export_csv(spark, "stock_valuation", out, root)

@@ -79,7 +79,7 @@ def etl_quality_gate(spark: SparkSession, data_dir: str, as_of=None, cleaned: bo
     return quality_report(_fact_lines(Tables(spark, data_dir), as_of, days, cleaned))
 
 
-def fs_daily_sales(spark: SparkSession, data_dir: str, as_of=None, days: int = ETL_WINDOW_DAYS) -> DataFrame:
+def daily_sales_features(spark: SparkSession, data_dir: str, as_of=None, days: int = ETL_WINDOW_DAYS) -> DataFrame:
     """Quantity and revenue per (day, product, branch) with calendar attributes."""
     facts = sales_fact_extract(spark, data_dir, as_of=as_of, days=days)
     daily = facts.groupBy(F.to_date("created_at").alias("sale_date"), "product_id", "branch_id").agg(
@@ -96,7 +96,7 @@ def elapsed_days(later, earlier) -> F.Column:
     return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(MICROS_PER_DAY))
 
 
-def fs_customer_rfm(spark: SparkSession, data_dir: str, as_of=None, months: int = RFM_MONTHS) -> DataFrame:
+def customer_rfm_features(spark: SparkSession, data_dir: str, as_of=None, months: int = RFM_MONTHS) -> DataFrame:
     """Recency (whole days), frequency (lines) and monetary value per identified customer."""
     t = Tables(spark, data_dir)
     now = ts(as_of)
@@ -142,7 +142,7 @@ CREDIT_FEATURE_COLUMNS = ["customer_id", "nb_achats_credit_total", "montant_moye
                           "data_source"]
 
 
-def fs_customer_credit_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def customer_credit_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Credit-behaviour features per credit customer (real history when ≥ 3 resolved instalments)."""
     t = Tables(spark, data_dir)
     today = date_lit(as_of_date(as_of))
@@ -192,7 +192,7 @@ def credit_features_direct(spark: SparkSession, data_dir: str, as_of=None) -> Da
         *CREDIT_FEATURE_COLUMNS)
 
 
-def fs_transaction_features(spark: SparkSession, data_dir: str, as_of=None,
+def transaction_features(spark: SparkSession, data_dir: str, as_of=None,
                             days: int = ANOMALY_WINDOW_DAYS) -> DataFrame:
     """Per-sale amount, discount, hour and relative gaps to the product and cashier means."""
     t = Tables(spark, data_dir)
@@ -254,19 +254,41 @@ def etl_daily_feature_store(spark: SparkSession, data_dir: str, as_of=None, ware
         raise QualityGateError(report_rows)
     if publish:
         tables = {
-            "fs_daily_sales": fs_daily_sales(spark, data_dir, as_of=as_of),
-            "fs_customer_rfm": fs_customer_rfm(spark, data_dir, as_of=as_of),
-            "fs_customer_credit_features": fs_customer_credit_features(spark, data_dir, as_of=as_of),
-            "fs_transaction_features": fs_transaction_features(spark, data_dir, as_of=as_of),
+            "fs_daily_sales": daily_sales_features(spark, data_dir, as_of=as_of),
+            "fs_customer_rfm": customer_rfm_features(spark, data_dir, as_of=as_of),
+            "fs_customer_credit_features": customer_credit_features(spark, data_dir, as_of=as_of),
+            "fs_transaction_features": transaction_features(spark, data_dir, as_of=as_of),
         }
         store.publish(spark, warehouse_dir(spark, warehouse), "feature_store", tables,
                       meta=f"as_of={as_of or ''}")
     return report
 
 
+def fs_daily_sales(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Refreshes the stored daily sales features alone."""
+    return store.replace(spark, "fs_daily_sales", daily_sales_features(spark, data_dir, as_of=as_of), warehouse)
+
+
+def fs_customer_rfm(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Refreshes the stored recency, frequency and monetary values alone."""
+    return store.replace(spark, "fs_customer_rfm", customer_rfm_features(spark, data_dir, as_of=as_of), warehouse)
+
+
+def fs_customer_credit_features(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Refreshes the stored credit features alone."""
+    return store.replace(spark, "fs_customer_credit_features", customer_credit_features(spark, data_dir, as_of=as_of), warehouse)
+
+
+def fs_transaction_features(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Refreshes the stored features of single sales alone."""
+    return store.replace(spark, "fs_transaction_features", transaction_features(spark, data_dir, as_of=as_of), warehouse)
+
+
 def read_feature_table(spark: SparkSession, name: str, warehouse: str | None = None) -> DataFrame | None:
-    """Latest published feature table ``name`` (None when the store was never filled)."""
-    return store.read_current(spark, warehouse_dir(spark, warehouse), "feature_store", name)
+    """The feature table ``name`` as last stored, by a nightly run or by a refresh of it alone (None when never)."""
+    root = warehouse_dir(spark, warehouse)
+    nightly, alone = (store.current_version(spark, root, dataset) or "" for dataset in ("feature_store", name))
+    return store.read_current(spark, root, "feature_store", name) if nightly >= alone else store.read_current(spark, root, name, "rows")
 
 
 def credit_source_counts(features: DataFrame) -> DataFrame:
@@ -283,7 +305,7 @@ def etl_run_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     clean = _fact_lines(t, as_of, ETL_WINDOW_DAYS, cleaned=True).agg(F.count(F.lit(1)).alias("clean_lines"))
     cust = t.customers.agg(F.count(F.lit(1)).alias("customers"))
     pay = t.customer_payments.agg(F.count(F.lit(1)).alias("payments"))
-    credit = fs_customer_credit_features(spark, data_dir, as_of=as_of).agg(
+    credit = customer_credit_features(spark, data_dir, as_of=as_of).agg(
         F.count_if(F.col("data_source") == "REAL").alias("credit_real"),
         F.count_if(F.col("data_source") == "SIMULATED").alias("credit_simulated"))
     # One-row aggregates side by side.

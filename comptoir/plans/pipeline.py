@@ -46,7 +46,7 @@ def _train_credit(spark, data_dir, as_of, root):
 
 
 def _train_anomaly(spark, data_dir, as_of, root):
-    feats = held(features.fs_transaction_features(spark, data_dir, as_of=as_of))
+    feats = held(features.transaction_features(spark, data_dir, as_of=as_of))
     if feats.count() < anomaly.MIN_SALES:
         raise Skipped("fewer than 10 sales")
     nodes = models.isolation_forest_fit(feats)
@@ -101,7 +101,7 @@ def anomaly_hourly_scoring(spark: SparkSession, data_dir: str, as_of=None, wareh
     """Scores the trailing 30 days with the stored isolation forest (trained first if none is stored)
     and replaces the stored anomaly list."""
     root = warehouse_dir(spark, warehouse)
-    feats = held(features.fs_transaction_features(spark, data_dir, as_of=as_of))
+    feats = held(features.transaction_features(spark, data_dir, as_of=as_of))
     nodes = store.read_current(spark, root, "anomaly_model", "nodes")
     if nodes is None:
         if feats.count() < anomaly.MIN_SALES:

@@ -13,6 +13,8 @@ from comptoir.functions.common import (
     ALLOWED_DISCOUNT_RATES, SALE_OK, clamp, date_lit, money, parse_date_or_none,
 )
 from comptoir.operators.facts import distinct_movements, lines_of
+from comptoir.session import held
+from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
 REFUND_PENDING = "EN_ATTENTE_APPROBATION"
@@ -50,8 +52,11 @@ def sale_pricing_check(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
-def sale_validation_errors(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Business-rule error codes per sale (refunds excluded); valid when there is none."""
+def sale_validation_errors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Business-rule error codes per sale (refunds excluded); valid when there is none.
+
+    Rejected sales are stored as ``rejected_sales`` with their errors.
+    """
     t = Tables(spark, data_dir)
     heads = t.tickets.filter(F.col("refund_of_sale_id").isNull()).select(
         "sale_id", "discount_rate", "approved_by_id", "payment_type", "customer_id")
@@ -73,8 +78,8 @@ def sale_validation_errors(spark: SparkSession, data_dir: str, quarantine_path:
         F.when(F.coalesce(F.col("bad_qty"), F.lit(False)), F.lit("BAD_QUANTITY")),
     ))
     out = j.select("sale_id", errors.alias("errors")).withColumn("valid", F.size("errors") == 0)
-    if quarantine_path:
-        out.filter(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
+    out = held(out)
+    store.replace(spark, "rejected_sales", out.filter(~F.col("valid")), root)
     return out
 
 
@@ -140,8 +145,12 @@ def refund_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "valid", F.size("errors") == 0)
 
 
-def refund_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock re-entries approved refunds require, against the ENTREE_RETOUR_VENTE movements recorded."""
+def refund_effects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stock re-entries approved refunds require, against the ENTREE_RETOUR_VENTE movements recorded.
+
+    The balances that refunds of credit sales leave are stored as ``balances_after_refunds``.
+    """
+    store.replace(spark, "balances_after_refunds", refund_balance_updates(spark, data_dir), root)
     t = Tables(spark, data_dir)
     approved = _refunds(t).filter(F.col("status") == REFUND_APPROVED).select("sale_id", "branch_id")
     need = lines_of(approved, t, ["product_id", "quantity"], True, True).groupBy("sale_id", "product_id", "branch_id").agg(

@@ -17,7 +17,7 @@ from comptoir.functions.common import (
 from comptoir.operators.facts import lines_of, tickets_in
 from comptoir.operators.quantiles import exact_median
 from comptoir.operators.running import running_sum
-from comptoir.plans.features import fs_customer_rfm
+from comptoir.plans.features import customer_rfm_features
 from comptoir.sources.tables import Tables
 
 ABC_MONTHS = 6
@@ -98,7 +98,7 @@ def abc_class_summary(spark: SparkSession, data_dir: str, as_of=None, months: in
 
 def rfm_median_segments(spark: SparkSession, data_dir: str, as_of=None, months: int = 12) -> DataFrame:
     """Four segments from recency and a frequency-monetary score against their medians."""
-    rfm = fs_customer_rfm(spark, data_dir, as_of=as_of, months=months).select(
+    rfm = customer_rfm_features(spark, data_dir, as_of=as_of, months=months).select(
         "customer_id", F.col("recency_days").alias("recency"), "frequency",
         F.col("monetary").cast("double").alias("monetary"))
     max_m = rfm.agg(F.max("monetary").alias("max_m"))
@@ -134,7 +134,7 @@ def segment_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 def churn_risk(spark: SparkSession, data_dir: str, as_of=None, min_probability=None,
                months: int = 12) -> DataFrame:
     """Churn probability by exponential decay on recency, damped for frequent buyers."""
-    rfm = fs_customer_rfm(spark, data_dir, as_of=as_of, months=months)
+    rfm = customer_rfm_features(spark, data_dir, as_of=as_of, months=months)
     # Whole days within the window: the built-in exact median holds one counter per distinct day.
     scal = rfm.agg(F.median("recency_days").alias("med_r"), F.max("frequency").alias("max_f"))
     lam = F.log(F.lit(2.0)) / F.greatest(F.col("med_r"), F.lit(1.0))

@@ -24,8 +24,8 @@ def _blank(c: F.Column) -> F.Column:
 
 # ----------------------------------------------------------------------------- ledger
 
-def stock_ledger_snapshot(spark: SparkSession, data_dir: str, as_of=None, output: str | None = None) -> DataFrame:
-    """Stock of every (product, branch) at ``as_of`` as the signed sum of the movement ledger."""
+def stock_ledger_snapshot(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Stock of every (product, branch) at ``as_of`` as the signed sum of the movement ledger, stored as ``stock_snapshot``."""
     t = Tables(spark, data_dir)
     mv = (distinct_movements(t, ["movement_id", "product_id", "branch_id", "quantity"], F.col("created_at") < ts(as_of))
           .groupBy("product_id", "branch_id")
@@ -36,9 +36,7 @@ def stock_ledger_snapshot(spark: SparkSession, data_dir: str, as_of=None, output
     out = grid.join(mv, ["product_id", "branch_id"], "left").select(
         "product_id", "branch_id", F.coalesce(F.col("q"), F.lit(0)).cast("bigint").alias("quantity"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("movement_count"))
-    if output:
-        out.write.mode("overwrite").parquet(output)
-    return out
+    return store.replace(spark, "stock_snapshot", out, root)
 
 
 def stock_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +115,18 @@ def movement_history(spark: SparkSession, data_dir: str, branch_id=None, product
 
 # ----------------------------------------------------------------------------- receptions
 
-def reception_stock_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated reception lines as stock entries, with depot check and ledger match."""
+def reception_stock_entries(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Validated reception lines as stock entries, with depot check and ledger match.
+
+    Those that the ledger lacks are added to the stored ``reception_movements``, each line once.
+    """
+    entries = held(_reception_entries(spark, data_dir))
+    movements = _entry_movements(entries.filter(~F.col("recorded")), "reception_line_id")
+    store.append_new(spark, "reception_movements", movements, "reception_line_id", root)
+    return entries
+
+
+def _reception_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lines = t.reception_lines.filter(F.col("status") == "VALIDEE")
     depots = t.branches.select("branch_id", F.col("is_depot").alias("depot"))
@@ -138,24 +146,34 @@ def reception_stock_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_reception_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """ENTREE_RECEPTION movements still to append for validated lines not yet in the ledger."""
-    entries = reception_stock_entries(spark, data_dir).filter(~F.col("recorded"))
-    return entries.select("product_id", "branch_id", F.lit("ENTREE_RECEPTION").alias("movement_type"),
+    return _entry_movements(_reception_entries(spark, data_dir).filter(~F.col("recorded")))
+
+
+def _entry_movements(entries: DataFrame, *key: str) -> DataFrame:
+    return entries.select(*key, "product_id", "branch_id", F.lit("ENTREE_RECEPTION").alias("movement_type"),
                           "quantity", F.lit("RECEPTION").alias("reference_type"),
                           F.col("reception_id").cast("string").alias("reference_id"),
                           F.col("received_at").alias("created_at"))
 
 
-def last_purchase_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest purchase price per product from validated receptions, against the catalogue price."""
+def last_purchase_price(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Latest purchase price per product from validated receptions, against the catalogue price.
+
+    The catalogue with these prices is stored as ``products_with_last_prices``.
+    """
     t = Tables(spark, data_dir)
     lines = t.reception_lines.filter((F.col("status") == "VALIDEE") & F.col("received_at").isNotNull())
     latest = lines.groupBy("product_id").agg(
         F.max_by(F.struct("unit_purchase_price", "received_at"),
                  F.struct("received_at", "reception_line_id")).alias("l"))
-    return latest.join(t.products.select("product_id", "purchase_price"), "product_id", "left").select(
+    prices = held(latest.join(t.products.select("product_id", "purchase_price"), "product_id", "left").select(
         "product_id", F.col("l.unit_purchase_price").alias("last_price"),
         F.col("l.received_at").alias("last_received_at"), F.col("purchase_price").alias("catalogue_price"),
-        (F.col("l.unit_purchase_price") != F.col("purchase_price")).alias("changed"))
+        (F.col("l.unit_purchase_price") != F.col("purchase_price")).alias("changed")))
+    catalogue = t.products.join(prices.select("product_id", "last_price"), "product_id", "left")
+    store.replace(spark, "products_with_last_prices", catalogue.withColumn(
+        "purchase_price", F.coalesce("last_price", "purchase_price")).drop("last_price"), root)
+    return prices
 
 
 # ----------------------------------------------------------------------------- transfers

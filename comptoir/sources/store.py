@@ -81,6 +81,13 @@ def replace(spark: SparkSession, dataset: str, rows: DataFrame, root: str | None
     return spark.read.parquet(os.path.join(root, dataset, f"v={version}", "rows"))
 
 
+def export_csv(spark: SparkSession, name: str, rows: DataFrame, root: str | None = None) -> DataFrame:
+    """Writes ``rows`` as CSV with a header into a new folder under ``exports/<name>`` and returns them as written."""
+    rows = held(rows)
+    rows.write.option("header", True).csv(os.path.join(warehouse_dir(spark, root), "exports", name, new_version()))
+    return rows
+
+
 def read_all(spark: SparkSession, dataset: str, name: str = "rows", root: str | None = None) -> DataFrame | None:
     """``name`` over every committed version of ``dataset`` (None if never published)."""
     root = warehouse_dir(spark, root)

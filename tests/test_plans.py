@@ -41,7 +41,7 @@ def test_dashboard_reads_lines_once(structural, sf001):
 
 
 def test_rfm_shuffles_by_customer_after_the_line_join(structural, sf001):
-    plan = _plan(features.fs_customer_rfm(structural, sf001))
+    plan = _plan(features.customer_rfm_features(structural, sf001))
     exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
     assert sorted(exchanges) == ["customer_id", "sale_id", "sale_id"]
 
