@@ -82,12 +82,16 @@ def _tokens(ranks: bytes):
 
 
 def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << 16, np.int64)
+    counts, seen = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.uint8)
     for batch in batches:
-        for ids in batch["ids"]:
-            seen = np.zeros(1 << 16, bool)
-            seen[np.frombuffer(ids.as_buffer(), np.uint16)] = True
-            counts += seen
+        for at in range(0, batch.num_rows, 255):  # as many documents as a byte can count
+            some = np.zeros(1 << 16, np.uint8)
+            for ids in batch["ids"].slice(at, 255):
+                ids = np.frombuffer(ids.as_buffer(), np.uint16)
+                seen[ids] = 1
+                some += seen
+                seen[ids] = 0
+            counts += some
     terms = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(terms, pa.int64()), pa.array(counts[terms])], ["term", "docs"])
 
