@@ -1,8 +1,9 @@
 """Training sequences of related documents, packed by lexical retrieval.
 
-Documents are read in shards.  A shard's inverted index scores its unused documents by
-BM25 against the document that opens a window, and the best ones fill the window in
-turn.  One that is too long goes on in the next window and opens it, so windows are
+A shuffle first brings documents with the same telling terms together, wherever the table
+has them; then they are read in shards.  A shard's inverted index scores its unused documents
+by BM25 against the document that opens a window, and the best ones fill the window in
+turn.  The search ends at the shard: a neighbour whose telling terms differ can be missed.  One that is too long goes on in the next window and opens it, so windows are
 full but for the last one of a shard.  Terms are token ids; their document counts come
 from the whole table.
 """
@@ -33,6 +34,8 @@ _WORD = re.compile(r"[ \n]?[^\s\x85\xa0]+")
 REMEMBERED = 300_000
 #: Documents and ids of a shard; terms of a query, the most telling ones; constants of BM25.
 SHARD_DOCS, SHARD_IDS, TERMS, K1, B = 1024, 1 << 23, 48, 1.2, 0.75
+#: Documents whose places tell where the parts of the shuffle begin, about, for each part.
+PLACES = 100
 
 
 class Words(dict):
@@ -96,6 +99,47 @@ def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(terms, pa.int64()), pa.array(counts[terms])], ["term", "docs"])
 
 
+def _places(ids: pa.Array, weight: np.ndarray, mean: float) -> np.ndarray:
+    """Where documents belong in the order of their three most telling terms.
+
+    The lowest bits differ from row to row, so documents with the same terms can be split.
+    """
+    places = np.arange(len(ids), dtype=np.uint64) * np.uint64(40503) & np.uint64(0xFFFF)
+    for row, own in enumerate(ids):
+        own = np.frombuffer(own.as_buffer(), np.uint16)
+        terms, counts = np.unique(own, return_counts=True)
+        scores = weight[terms] * counts / (counts + K1 * (1 - B + B * len(own) / mean))
+        for k, best in enumerate(np.argsort(-scores, kind="stable")[:3].tolist()):
+            if scores[best] > 0:
+                places[row] |= np.uint64(int(terms[best]) << 48 - 16 * k)
+    return (places >> np.uint64(1)).view(np.int64)
+
+
+def _placed(weight: np.ndarray, mean: float, starts: np.ndarray | None = None):
+    """Places of documents; with ``starts``, where the parts but the first begin, also their parts and the documents."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = _places(batch["ids"], weight, mean)
+            if starts is None:
+                yield pa.RecordBatch.from_arrays([pa.array(places)], ["place"])
+            else:
+                part = np.searchsorted(starts, places, "right").astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(places), pa.array(part)], ["doc_id", "ids", "place", "part"])
+    return run
+
+
+def _related_together(tokens: DataFrame, number: int, weight: np.ndarray, mean: float) -> DataFrame:
+    """``tokens`` in parts of about equal size, each in the order of its documents' telling terms."""
+    parts = min(int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-number // SHARD_DOCS))
+    if parts < 1:
+        return tokens
+    some = tokens.select("ids").sample(min(1.0, PLACES * parts / number), seed=1)
+    places = np.sort(some.mapInArrow(_placed(weight, mean), "place long").toArrow()["place"].to_numpy())
+    starts = places[np.arange(1, parts) * len(places) // parts] if len(places) else places
+    placed = tokens.mapInArrow(_placed(weight, mean, starts), "doc_id long, ids binary, place long, part int")
+    return placed.repartitionById(parts, F.col("part")).sortWithinPartitions("place").select("doc_id", "ids")
+
+
 class Index:
     """Inverted index of one shard: for each term the documents that have it, with their BM25 weights."""
 
@@ -183,7 +227,9 @@ def packed_sequences(docs: DataFrame, ranks: bytes, window: int = 1024) -> DataF
     tokens = scratch_table(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_tokens(ranks), "doc_id long, ids binary"), "tokens")
     counts = tokens.select("ids").mapInArrow(_document_counts, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
     number, length = tokens.agg(F.count("*"), F.sum(F.octet_length("ids")) / 2).first()
-    weight = np.zeros(1 << 16)
+    weight, telling, mean = np.zeros(1 << 16), np.zeros(1 << 16), float(length or 0) / max(number, 1)
     for term, having in counts.collect():  # at most one row for each token of the vocabulary
         weight[term] = np.log1p((number - having + 0.5) / (having + 0.5))
-    return tokens.mapInArrow(_packed(weight, float(length or 0) / max(number, 1), window), PIECES)
+        if having >= min(SHARD_DOCS, number / 50):  # rarer terms bring too few documents together
+            telling[term] = weight[term]
+    return _related_together(tokens, number, telling, mean).mapInArrow(_packed(weight, mean, window), PIECES)

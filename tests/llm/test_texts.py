@@ -47,6 +47,19 @@ def test_every_id_is_packed_once(spark):
     assert packing.packed_sequences(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_windows_hold_related_documents_from_all_over_the_table(spark, monkeypatch):
+    # Made-up texts of 40 subjects, dealt out so that a subject's documents lie far apart.
+    monkeypatch.setattr(packing, "SHARD_DOCS", 40)
+    draw = random.Random(6)
+    words = [["".join(draw.choices("bcdfghklmnprstvz", k=6)) for _ in range(8)] for _ in range(40)]
+    rows = [(i, " ".join(draw.choices(words[i % 40], k=12))) for i in range(1600)]
+    sequences = defaultdict(list)
+    for r in packing.packed_sequences(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_file("byte_bpe_50k.tiktoken"), 256).collect():
+        sequences[r.sequence_id].append(r.doc_id % 40)
+    assert sum(len(s) for s in sequences.values()) >= 1600
+    assert sum(max(map(s.count, s)) for s in sequences.values()) > 0.6 * sum(map(len, sequences.values()))
+
+
 def test_neighbours_share_words():
     docs = [np.array(x, np.uint16) for x in ([1, 2, 3, 9], [4, 5, 6, 9], [1, 2, 7, 9], [4, 5, 8, 9])]
     index = packing.Index(docs, np.log1p(4 / np.bincount(np.concatenate(docs), minlength=1 << 16).clip(1)), 4.0)
