@@ -32,8 +32,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A word with the space or line end before it.  Where a text has white space only between such words, they split apart.
 _WORD = re.compile(r"[ \n]?[^\s\x85\xa0]+")
 REMEMBERED = 300_000
-#: Documents and ids of a shard; terms of a query, the most telling ones; constants of BM25.
-SHARD_DOCS, SHARD_IDS, TERMS, K1, B = 1024, 1 << 23, 48, 1.2, 0.75
+#: Documents and ids of a shard; constants of BM25.
+SHARD_DOCS, SHARD_IDS, K1, B = 1024, 1 << 23, 1.2, 0.75
+#: Terms that more than this share of a shard's documents have are scored for all pairs at once, so many at a time.
+COMMON, TOGETHER = 1 / 16, 1024
 #: Documents whose places tell where the parts of the shuffle begin, about, for each part.
 PLACES = 100
 
@@ -141,28 +143,43 @@ def _related_together(tokens: DataFrame, number: int, weight: np.ndarray, mean:
 
 
 class Index:
-    """Inverted index of one shard: for each term the documents that have it, with their BM25 weights."""
+    """Inverted index of one shard: for each term the documents that have it, with their BM25 weights.
+
+    Terms that many documents have are summed beforehand for every pair of documents.
+    """
 
     def __init__(self, docs: list[np.ndarray], weight: np.ndarray, mean: float):
         terms, counts = zip(*(np.unique(ids, return_counts=True) for ids in docs))
         sizes = np.array([len(t) for t in terms])
         self.ends = np.concatenate(([0], np.cumsum(sizes)))
-        self.terms, counts = np.concatenate(terms), np.concatenate(counts)
+        terms, counts = np.concatenate(terms), np.concatenate(counts)
         length = np.repeat([len(ids) for ids in docs], sizes)
-        self.scores = weight[self.terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean))
+        scores = weight[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean))
+        owner, having = np.repeat(np.arange(len(docs)), sizes), np.bincount(terms, minlength=1 << 16)
+
+        column, common = np.full(1 << 16, -1), np.flatnonzero(having > COMMON * len(docs))
+        column[common] = np.arange(len(common))
+        self.shared, at = np.zeros((len(docs), len(docs)), np.float32), column[terms]
+        for start in range(0, len(common), TOGETHER):
+            own = (at >= start) & (at < start + TOGETHER)
+            has, score = np.zeros((2, len(docs), min(TOGETHER, len(common) - start)), np.float32)
+            has[owner[own], at[own] - start], score[owner[own], at[own] - start] = 1, scores[own]
+            self.shared += has @ score.T
+
+        rare = at < 0
+        self.terms, owner, scores = terms[rare], owner[rare], scores[rare]
+        self.ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(docs)))))
         order = np.argsort(self.terms, kind="stable")
-        self.docs, self.by_term = np.repeat(np.arange(len(docs)), sizes)[order], self.scores[order]
+        self.docs, self.by_term = owner[order], scores[order]
         self.starts = np.searchsorted(self.terms[order], np.arange((1 << 16) + 1))
         self.free = np.ones(len(docs), bool)
 
     def neighbours(self, doc: int) -> Iterator[int]:
-        """Unused documents, the most similar first, then those that share no telling term."""
-        own = slice(self.ends[doc], self.ends[doc + 1])
-        terms, scores = self.terms[own], self.scores[own]
-        if len(terms) > TERMS:
-            terms = terms[np.argpartition(scores, -TERMS)[-TERMS:]]
-        found = [slice(self.starts[t], self.starts[t + 1]) for t in terms.tolist()]
-        total = np.bincount(np.concatenate([self.docs[f] for f in found]), np.concatenate([self.by_term[f] for f in found]), len(self.free))
+        """Unused documents, the most similar first, then those that share no term."""
+        total = self.shared[doc].astype(float)
+        found = [slice(self.starts[t], self.starts[t + 1]) for t in self.terms[self.ends[doc]:self.ends[doc + 1]].tolist()]
+        if found:
+            total += np.bincount(np.concatenate([self.docs[f] for f in found]), np.concatenate([self.by_term[f] for f in found]), len(total))
         total[~self.free] = -1
         while (best := int(total.argmax())) >= 0 and total[best] >= 0:
             total[best] = -1

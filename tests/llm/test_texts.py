@@ -67,6 +67,17 @@ def test_neighbours_share_words():
     assert next(index.neighbours(0)) == 2
 
 
+def test_every_term_of_a_long_document_counts(monkeypatch):
+    long = np.arange(1, 201, dtype=np.uint16)
+    docs = [long, np.array([300, 301], np.uint16), np.array([199, 200], np.uint16)] + [np.array([400 + k, 199, 200], np.uint16) for k in range(40)]
+    for common in (0, 1 / 16, 1):
+        monkeypatch.setattr(packing, "COMMON", common, raising=False)
+        index = packing.Index(docs, np.log1p(50 / np.bincount(np.concatenate(docs), minlength=1 << 16).clip(1)), 5.0)
+        index.free[0] = False
+        found = list(index.neighbours(0))
+        assert found[0] == 2 and found[-1] == 1
+
+
 def test_conversations_read_back(spark, monkeypatch):
     # Made-up turns, some with the template's control strings inside.
     draw = random.Random(2)
