@@ -159,15 +159,29 @@ def _spread(entropy: np.ndarray, size: np.ndarray, usual: np.ndarray) -> np.ndar
     return (entropy.min(axis=1) - usual[best]) * np.sqrt(np.minimum(size, 400))
 
 
+def _shares(counts: list[int], sample: int) -> list[float]:
+    """Share of each language's rows to draw: as many of each, but all rows of a language that has fewer."""
+    shares, left = [1.0] * len(counts), sample
+    for place, k in enumerate(sorted(range(len(counts)), key=counts.__getitem__)):
+        drawn = min(counts[k], max(1, left // (len(counts) - place)))
+        shares[k], left = drawn / counts[k], left - drawn
+    return shares
+
+
 def fitted(labelled: DataFrame, sample: int = SAMPLE) -> CharacterModels:
-    """Models of all values of ``lang``, from about ``sample`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``)."""
+    """Models of all values of ``lang``, from about ``sample`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``).
+
+    Every language gives as many rows, however rare it is; one that has fewer gives all.
+    """
     ship_library(labelled.sparkSession)
     known = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
     languages = known.groupBy("lang").count().orderBy("lang").collect()  # one row for each language
-    names, rows = [r["lang"] for r in languages], sum(r["count"] for r in languages)
+    names = [r["lang"] for r in languages]
     if not names:
         raise ValueError("no labelled text to learn from")
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= int(min(1.0, sample / rows) * (1 << 20)))
+    limits = [int(share * (1 << 20)) for share in _shares([r["count"] for r in languages], sample)]
+    limit = F.element_at(F.create_map(*[F.lit(x) for pair in zip(names, limits) for x in pair]), F.col("lang"))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= limit)
     seen = chosen.select("text", "lang").mapInArrow(_counts(names), "lang long, gram long, seen long")
     table = seen.groupBy("lang", "gram").agg(F.sum("seen").alias("seen")).toArrow()
     lang, gram, count = (table[c].to_numpy() for c in ("lang", "gram", "seen"))

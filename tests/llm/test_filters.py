@@ -32,6 +32,20 @@ def test_probabilities_of_a_language_sum_to_one(spark):
     assert np.allclose(total, 1, atol=1e-3)
 
 
+def made_up_texts(letters, count, seed):
+    """Made-up texts of words from the given letters."""
+    draw = random.Random(seed)
+    return [" ".join("".join(draw.choices(letters, k=draw.randint(2, 6))) for _ in range(40)) for _ in range(count)]
+
+
+def test_a_rare_language_is_learned(spark):
+    rows = [(text, "common") for text in made_up_texts("abcde", 3000, 1)] + [(text, "rare") for text in made_up_texts("aaaaaeee", 12, 2)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    found = language.predicted_languages(docs, language.fitted(docs, sample=60), ["lang"]).select("record.lang", "lang_pred").collect()
+    assert all(r.lang == r.lang_pred for r in found)
+    assert language._shares([3000, 12, 100], 60) == [24 / 3000, 1, 24 / 100]
+
+
 def test_severity_follows_the_grades(spark):
     # Made-up labels: "vlim" stands for a mild word, "grox" for a severe one.
     draw = random.Random(5)
