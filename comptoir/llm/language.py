@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.annotate import annotated
+from comptoir.llm.scratch import scratch_table
 from comptoir.session import ship_library
 
 ORDER, DISCOUNT = 4, 0.75
@@ -153,6 +154,16 @@ def _counts(languages: list[str]):
     return run
 
 
+def _measured(shared):
+    """Cross-entropies and letters of texts, under the models that ``shared`` broadcasts."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                entropy, size = shared.value.entropies(batch["text"].slice(at, 512).to_pylist())
+                yield pa.RecordBatch.from_arrays([pa.array(list(entropy), pa.list_(pa.float64())), pa.array(size)], ["entropy", "size"])
+    return run
+
+
 def _spread(entropy: np.ndarray, size: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """How far a text's best cross-entropy lies above the usual one of that language, in units that suit any length."""
     best = entropy.argmin(axis=1)
@@ -181,14 +192,15 @@ def fitted(labelled: DataFrame, sample: int = SAMPLE) -> CharacterModels:
         raise ValueError("no labelled text to learn from")
     limits = [int(share * (1 << 20)) for share in _shares([r["count"] for r in languages], sample)]
     limit = F.element_at(F.create_map(*[F.lit(x) for pair in zip(names, limits) for x in pair]), F.col("lang"))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= limit)
-    seen = chosen.select("text", "lang").mapInArrow(_counts(names), "lang long, gram long, seen long")
+    chosen = scratch_table(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= limit).select("text", "lang"), "labelled")
+    seen = chosen.mapInArrow(_counts(names), "lang long, gram long, seen long")
     table = seen.groupBy("lang", "gram").agg(F.sum("seen").alias("seen")).toArrow()
     lang, gram, count = (table[c].to_numpy() for c in ("lang", "gram", "seen"))
     models = CharacterModels(names, lang, gram.view(np.uint64), count)
 
-    measured = chosen.limit(sample // 4).select("text").toArrow()
-    entropy, size = models.entropies(measured["text"].to_pylist())
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+    measured = chosen.select("text").mapInArrow(_measured(shared), "entropy array<double>, size long").toArrow()
+    entropy, size = np.array(measured["entropy"].to_pylist()).reshape(-1, len(names)), measured["size"].to_numpy()
     best = entropy.argmin(axis=1)
     models.usual = np.array([np.median(entropy[best == k, k]) if (best == k).any() else entropy.min(axis=1).mean() for k in range(len(names))])
     models.limit = MARGIN * max(1.0, float(np.quantile(_spread(entropy, size, models.usual), ACCEPTED)))

@@ -46,6 +46,13 @@ def test_a_rare_language_is_learned(spark):
     assert language._shares([3000, 12, 100], 60) == [24 / 3000, 1, 24 / 100]
 
 
+def test_usual_entropies_do_not_depend_on_the_order_of_rows(spark):
+    rows = [(text, "a") for text in made_up_texts("abc", 300, 3)] + [(text, "b") for text in made_up_texts("defghijklmnopqrstuvwxyz", 300, 4)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    one, other = (language.fitted(docs.coalesce(1).sortWithinPartitions(order), sample=200) for order in (F.asc("doc_id"), F.desc("doc_id")))
+    assert one.usual.tolist() == other.usual.tolist() and one.limit == other.limit
+
+
 def test_severity_follows_the_grades(spark):
     # Made-up labels: "vlim" stands for a mild word, "grox" for a severe one.
     draw = random.Random(5)
