@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+import corpus_pipeline
 from comptoir.llm.content_sort import content_groups
 
 EXACT_GROUPS = """
@@ -26,6 +27,15 @@ def test_groups(spark, keep):
     assert result.select("record.*").columns == df.columns
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(None, "often")] * 300 + [(7, "often"), (5, "often"), (5, "often")] + [(1, "a"), (1, "a"), (2, "a"), (None, "b"), (None, "b"), (None, "c"), (3, "c"), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as place")
+    kept = corpus_pipeline.without_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.select("doc_id", "text").collect()} == {(5, "often"), (1, "a"), (None, "b"), (3, "c"), (4, None)}
+    assert kept.count() == 5
+
+
 def test_no_rows(spark):
     assert content_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
