@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm import content_sort, embeddings, language, minhash, packing, pieces, slots, toxicity, warc
+from comptoir.llm import content_sort, embeddings, language, minhash, packing, pieces, slots, toxicity, url_filter, warc
+
+#: Hosts and paths that the crawl leaves out, and exceptions.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +79,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = language.predicted_languages(docs, language.fitted(docs.where(~held_out))).select("record.doc_id", "lang_pred", "score", "rejected")
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on the url of each page by the crawl's rules."""
+    found = url_filter.judged_urls(_table(spark, data_dir, "pages"), URL_RULES, ["page_id"])
+    return found.select("record.page_id", "host", "path", "rule", "verdict")
