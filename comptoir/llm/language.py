@@ -179,27 +179,31 @@ def _shares(counts: list[int], sample: int) -> list[float]:
     return shares
 
 
-def fitted(labelled: DataFrame, sample: int = SAMPLE) -> CharacterModels:
+def fitted(labelled: DataFrame, sample: int = SAMPLE) -> CharacterModels | None:
     """Models of all values of ``lang``, from about ``sample`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     Every language gives as many rows, however rare it is; one that has fewer gives all.
+    A fifth of these rows is held back to learn which texts to reject.  None if there is no labelled text.
     """
     ship_library(labelled.sparkSession)
     known = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "text", "lang")
     languages = known.groupBy("lang").count().orderBy("lang").collect()  # one row for each language
     names = [r["lang"] for r in languages]
     if not names:
-        raise ValueError("no labelled text to learn from")
+        return None
     limits = [int(share * (1 << 20)) for share in _shares([r["count"] for r in languages], sample)]
     limit = F.element_at(F.create_map(*[F.lit(x) for pair in zip(names, limits) for x in pair]), F.col("lang"))
-    chosen = scratch_table(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= limit).select("text", "lang"), "labelled")
-    seen = chosen.mapInArrow(_counts(names), "lang long, gram long, seen long")
+    chosen = scratch_table(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= limit).select("text", "lang", (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held_back")), "labelled")
+    learned = chosen.where("not held_back")
+    if chosen.select("lang", "held_back").distinct().count() < 2 * len(names):  # too few rows to hold any back
+        learned, chosen = chosen, chosen.withColumn("held_back", F.lit(True))
+    seen = learned.mapInArrow(_counts(names), "lang long, gram long, seen long")
     table = seen.groupBy("lang", "gram").agg(F.sum("seen").alias("seen")).toArrow()
     lang, gram, count = (table[c].to_numpy() for c in ("lang", "gram", "seen"))
     models = CharacterModels(names, lang, gram.view(np.uint64), count)
 
     shared = labelled.sparkSession.sparkContext.broadcast(models)
-    measured = chosen.select("text").mapInArrow(_measured(shared), "entropy array<double>, size long").toArrow()
+    measured = chosen.where("held_back").select("text").mapInArrow(_measured(shared), "entropy array<double>, size long").toArrow()
     entropy, size = np.array(measured["entropy"].to_pylist()).reshape(-1, len(names)), measured["size"].to_numpy()
     best = entropy.argmin(axis=1)
     models.usual = np.array([np.median(entropy[best == k, k]) if (best == k).any() else entropy.min(axis=1).mean() for k in range(len(names))])
@@ -210,16 +214,19 @@ def fitted(labelled: DataFrame, sample: int = SAMPLE) -> CharacterModels:
 PREDICTED = "lang_pred string, score double, rejected boolean"
 
 
-def predicted_languages(docs: DataFrame, models: CharacterModels, keep: list[str] = ["doc_id"]) -> DataFrame:
+def predicted_languages(docs: DataFrame, models: CharacterModels | None, keep: list[str] = ["doc_id"]) -> DataFrame:
     """Language of each row of ``docs``, from its whole ``text``.
 
     Returns ``record`` with the columns ``keep``, ``lang_pred``, ``score`` (0 to 1: how clearly it
-    beats the others) and ``rejected``.  A text that is null or has no letter is ``und``, with score 0, and rejected.
+    beats the others) and ``rejected``.  A text that is null or has no letter is ``und``, with score 0, and rejected;
+    so is every text where ``models`` is None.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def derive(texts: list[str]) -> list[pa.Array]:
         models = shared.value
+        if models is None:
+            return [pa.array(["und"] * len(texts)), pa.array([0.0] * len(texts)), pa.array([True] * len(texts))]
         entropy, size = models.entropies(texts)
         none = np.array([not any(map(str.isalpha, text)) for text in texts])
         best = entropy.argmin(axis=1)

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.components import connected_components
@@ -143,7 +143,7 @@ def similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (share - 0.25) / 0.75
 
 
-SIGNED = "doc_id long, n_shingles long, set_id binary, signature binary, bands array<long>"
+SIGNED = "doc_id long, text_key long, n_shingles long, set_id binary, signature binary, bands array<long>"
 
 
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +162,8 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = _mix((lowest.reshape(BANDS, ROWS).astype(np.uint64) * _BAND).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
                 bands.append(keys.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(counts, pa.int64()), pa.array(sets, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "signature", "bands"])
+                [part["doc_id"], part["text_key"], pa.array(counts, pa.int64()), pa.array(sets, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "n_shingles", "set_id", "signature", "bands"])
 
 
 def _edges(ids: list[np.ndarray], roots: list[np.ndarray]) -> pa.RecordBatch:
@@ -175,7 +175,7 @@ def _alike(least: float):
     """Links the rows of each band that their signatures call similar."""
     def run(batches):
         for table, bounds in key_groups(batches, ["band", "low", "high"]):
-            ids, block = table["doc_id"].to_numpy(), table["block"].to_numpy()
+            ids, block = table["node"].to_numpy(), table["block"].to_numpy()
             bits = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(-1, 4)
             crossed = table["low"].to_numpy() != table["high"].to_numpy()
             found = ids.copy()
@@ -196,7 +196,7 @@ def _confirmed(percent: int):
     """Links the texts of each family whose full sets reach the threshold."""
     def run(batches):
         for table, bounds in key_groups(batches, ["component", "low", "high"]):
-            found, ids, block = [], table["doc_id"].to_numpy(), table["block"].to_numpy()
+            found, ids, block = [], table["node"].to_numpy(), table["block"].to_numpy()
             crossed = table["low"].to_numpy() != table["high"].to_numpy()
             for start, end in zip(bounds[:-1], bounds[1:]):
                 sets = list(shingle_sets(table["text"].slice(start, end - start).combine_chunks()))
@@ -217,39 +217,46 @@ def _confirmed(percent: int):
     return run
 
 
+def text_key(text: Column | str = "text") -> Column:
+    """Tells texts under one doc_id apart (null counts as empty)."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Classes of texts linked by ``100 * shared shingles >= percent * shingles of both``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns for each
     row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id reachable by
-    links) and ``kept`` (it is that one).  A text that is null or without words has no
+    links), ``kept`` (it is that one) and ``text_key`` (see :func:`text_key`).  A text that is null or without words has no
     shingles and links with nothing.  Rows that repeat a doc_id get the result of each
-    of their texts; rows without doc_id link with nothing and are kept.
+    of their texts, which link only if they are alike; rows without doc_id link with nothing and are kept.
 
     Texts with equal sets are one node of the search.  A band or family larger than a
     block is compared block by block in different tasks, so its size changes the amount
     of work but not the memory of a task.
     """
     ship_library(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     signed = scratch_table(docs.mapInArrow(_sign, SIGNED), "signatures")
-    usable = signed.where("n_shingles > 0 and doc_id is not null")
-    sets = scratch_table(usable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "sets")
-    nodes = sets.join(usable.drop("set_id").dropDuplicates(["doc_id"]), "doc_id")
+    usable, row = signed.where("n_shingles > 0 and doc_id is not null"), ["doc_id", "text_key"]
+    sets = usable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min_by("text_key", "doc_id").alias("text_key"))
+    sets = scratch_table(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
+    nodes = sets.drop("set_id").join(usable.drop("set_id").dropDuplicates(row), row)
 
-    banded = nodes.select("doc_id", "signature", F.explode("bands").alias("band"))
+    banded = nodes.select("node", "signature", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").count().where("count > 1")
-    banded = in_block_pairs(banded.join(shared, "band"), ["band"], "doc_id", F.ceil(F.col("count") / BLOCK_ROWS))
-    alike = banded.select("band", "low", "high", "block", "doc_id", "signature").mapInArrow(_alike(percent / 100 - 0.2), "a long, b long")
+    banded = in_block_pairs(banded.join(shared, "band"), ["band"], "node", F.ceil(F.col("count") / BLOCK_ROWS))
+    alike = banded.select("band", "low", "high", "block", "node", "signature").mapInArrow(_alike(percent / 100 - 0.2), "a long, b long")
 
-    families = scratch_table(connected_components(alike).withColumnRenamed("node", "doc_id").join(nodes.select("doc_id", "n_shingles"), "doc_id"), "families")
+    families = scratch_table(connected_components(alike).join(nodes.select("node", *row, "n_shingles"), "node"), "families")
     sizes = families.groupBy("component").agg(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES).alias("size"))
-    members = families.join(sizes, "component").join(docs.hint("merge"), "doc_id")  # members are many where texts are many
-    members = in_block_pairs(members, ["component"], "doc_id", F.ceil("size"))
-    links = members.select("component", "low", "high", "block", "doc_id", "text").mapInArrow(_confirmed(percent), "a long, b long")
-
-    classes = connected_components(links).withColumnRenamed("node", "doc_id")
-    named = sets.join(classes, "doc_id", "left").select("set_id", F.coalesce("component", "doc_id").alias("component_id"))
-    found = signed.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    members = families.join(sizes, "component").join(docs.hint("merge"), row)  # members are many where texts are many
+    members = in_block_pairs(members, ["component"], "node", F.ceil("size"))
+    links = members.select("component", "low", "high", "block", "node", "text").mapInArrow(_confirmed(percent), "a long, b long")
+
+    classes = connected_components(links).join(sets.select("node", "doc_id"), "node")
+    names = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    own = sets.select("set_id", "node", F.col("doc_id").alias("first_id")).join(classes.join(names, "component").select("node", "component_id"), "node", "left")
+    found = signed.select(*row, "n_shingles", "set_id").join(own.drop("node"), "set_id", "left")
+    component = F.coalesce("component_id", "first_id", "doc_id")
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"), "text_key")

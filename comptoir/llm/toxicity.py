@@ -101,7 +101,7 @@ class SeverityModel(dict):
             up, low = upper * (1 - upper) / likely * balance, lower * (1 - lower) / likely * balance
             by_threshold = np.bincount(grades, up, top + 2)[1:top + 1] - np.bincount(grades + 1, low, top + 2)[1:top + 1]
             later = np.cumsum(by_threshold[::-1])[::-1]
-            slope = np.concatenate((np.bincount(column, (low - up)[row] * value, len(self.features)), later[:1], later[1:] * gaps)) / len(counts)
+            slope = np.concatenate((np.bincount(column, (low - up)[row] * value, len(self.features)), later[:1], later[1:] * gaps)) / max(len(counts), 1)
             slope[:len(self.features)] += penalty * self.weights
             mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
             free = free - 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-9)

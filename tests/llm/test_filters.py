@@ -79,3 +79,9 @@ def test_toxic_documents_of_the_table(spark, data_root):
     found = toxicity.predicted_severity(docs.where(held_out), model).select("record.doc_id", F.col("toxic").alias("found")).join(labels, "doc_id").collect()
     assert sum(r.found for r in found if r.toxic) >= 0.85 * sum(r.toxic for r in found)
     assert sum(r.found for r in found if not r.toxic) <= 0.01 * len(found)
+
+
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
+    assert language.fitted(docs.limit(0)) is None
+    assert [tuple(r)[1:] for r in language.predicted_languages(docs, language.fitted(docs)).collect()] == [("und", 0.0, True)]

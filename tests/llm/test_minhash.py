@@ -83,3 +83,10 @@ def test_long_texts_hash_as_short_ones(monkeypatch):
     monkeypatch.setattr(minhash, "_powers", {})
     cut, starts = minhash.word_hashes(texts)
     assert (whole == cut).all() and (first == starts).all() and first.tolist() == [0, 150, 150, 190, 192]
+
+
+def test_texts_under_one_id_keep_their_own_links(spark):
+    one, other, alone = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, one), (1, other), (2, one + " x"), (3, other + " y"), (3, alone), (4, other + " y"), (4, other + " y")]
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [(1, 56, 1), (1, 56, 1), (2, 57, 1), (3, 56, 3), (3, 57, 1), (4, 57, 1), (4, 57, 1)]
