@@ -32,9 +32,10 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates."""
-    dropped = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.hint("merge").join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each class of near-duplicates; a text that shares only its doc_id with a copy stays."""
+    dropped = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id", "text_key")
+    same = (docs["doc_id"] == dropped["doc_id"]) & (minhash.text_key(docs["text"]) == dropped["text_key"])
+    return docs.hint("merge").join(dropped, same, "left_anti")
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
