@@ -50,6 +50,18 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return res.drop("_bucket", "_value", "_off", "_coff")
 
 
+def sums_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: dict[str, Column], bucket: Column) -> DataFrame:
+    """Adds for each of ``values`` its sum over the rows strictly before, all in one pass of the same two levels."""
+    bkeys = [*keys, "_bucket"]
+    b = df.select("*", bucket.alias("_bucket"), *(value.alias(f"_{name}") for name, value in values.items()))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    local = Window.partitionBy(*bkeys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = b.groupBy(*bkeys).agg(*(F.sum(f"_{name}").alias(f"_sum_{name}") for name in values))
+    offsets = totals.select(*bkeys, *(F.coalesce(F.sum(f"_sum_{name}").over(before), F.lit(0)).alias(f"_sum_{name}") for name in values))
+    return b.join(offsets, bkeys).select(
+        *df.columns, *((F.col(f"_sum_{name}") + F.coalesce(F.sum(f"_{name}").over(local), F.lit(0))).alias(name) for name in values))
+
+
 def running_min(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, bucket: Column,
                 out: str) -> DataFrame:
     """Adds ``out`` = lowest ``value`` of the rows before within ``keys`` in ``order``, in the same two levels."""

@@ -6,15 +6,17 @@ Windows and sums settle every case that no refusal can touch; only the rest is r
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import money
 from comptoir.operators.facts import lines_of
 from comptoir.operators.folds import ordered_fold
-from comptoir.operators.running import running_min, running_sum
+from comptoir.operators.running import running_min, running_sum, sums_before
 from comptoir.session import held
 from comptoir.sources.tables import Tables
 
@@ -106,69 +108,93 @@ def credit_limit_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stock_folder():
-    state = {"branch": None, "stock": {}, "sale": None, "lines": []}
+    state = {"branch": None, "taken": {}, "sale": None, "lines": []}
     rows: list = []
 
     def decide():
         if state["sale"] is None:
             return
-        stock = state["stock"]
-        short = 0
-        for product, need, opening in state["lines"]:
-            if need > stock.get(product, opening):
-                short += 1
-        accepted = short == 0
-        if accepted:
-            for product, need, opening in state["lines"]:
-                stock[product] = stock.get(product, opening) - need
-        rows.append((state["sale"], accepted, short))
+        taken = state["taken"]
+        if all(known or need <= left - taken.get(product, 0) for product, need, left, known in state["lines"]):
+            for product, need, _, _ in state["lines"]:
+                taken[product] = taken.get(product, 0) + need
+            rows.append(state["sale"])
         state["sale"], state["lines"] = None, []
 
     def fold(batch: pd.DataFrame | None) -> pd.DataFrame | None:
         if batch is None:
             decide()
         else:
-            br = batch["branch_id"].to_numpy()
-            sale = batch["sale_id"].to_numpy()
-            prod = batch["product_id"].to_numpy()
-            need = batch["needed"].to_numpy()
-            opening = batch["opening"].to_numpy()
-            for i in range(len(batch)):
-                if sale[i] != state["sale"]:
+            for branch, sale, *line in zip(*(batch[c].tolist() for c in ("branch_id", "sale_id", "product_id", "needed", "left", "known"))):
+                if sale != state["sale"]:
                     decide()
-                    if br[i] != state["branch"]:
-                        state["branch"], state["stock"] = br[i], {}
-                    state["sale"] = sale[i]
-                state["lines"].append((int(prod[i]), int(need[i]), int(opening[i])))
-        if not rows:
-            return None
-        out = pd.DataFrame(rows, columns=["sale_id", "accepted", "shortfall_products"])
+                    if branch != state["branch"]:
+                        state["branch"], state["taken"] = branch, {}
+                    state["sale"] = sale
+                state["lines"].append(line)
+        found = pd.DataFrame({"sale_id": np.array(rows, dtype="int64")})
         rows.clear()
-        return out.astype({"sale_id": "int64", "accepted": bool, "shortfall_products": "int32"})
+        return found
 
     return fold
 
 
+#: Undecided sale lines that one task replays for a branch.
+REPLAYED = 50_000
+POSITION, IN_TIME = ["branch_id", "product_id"], ["created_at", "sale_id"]
+
+
+def served_sales(lines: DataFrame) -> DataFrame:
+    """The sales (``sale_id``) of ``lines`` that the stock can serve in time order.
+
+    ``lines`` has one row for each sale and product: ``sale_id``, ``branch_id``, ``created_at``,
+    ``product_id``, ``needed`` and ``opening``.  Sales are settled in rounds.  A sale is served for certain if
+    all its products would be left even after every undecided sale before it, and refused for certain if a product is
+    short even without them.  What a round decides narrows the bounds of the next.  The first undecided
+    sale of a branch is always decided, and usually half of them every two rounds.  Once no branch has more
+    undecided lines than a task replays at once, the rest is replayed in order.
+    """
+    rows = lines.withColumnRenamed("opening", "left").withColumn("known", F.lit(False))
+    sale, open_ = Window.partitionBy("sale_id"), ~F.col("known")
+    served, undecided = [], None
+    while undecided is None or undecided > REPLAYED:
+        bounds = sums_before(rows, POSITION, IN_TIME, {
+            "taken": F.when(F.col("known"), F.col("needed")).otherwise(0),
+            "asked": F.when(open_, F.greatest("needed", F.lit(0))).otherwise(0),
+            "returned": F.when(open_, F.greatest(-F.col("needed"), F.lit(0))).otherwise(0)}, F.trunc("created_at", "month"))
+        bounds = bounds.filter(open_).withColumn("left", F.col("left") - F.col("taken"))
+        fits, short = F.col("needed") <= F.col("left") - F.col("asked"), F.col("needed") > F.col("left") + F.col("returned")
+        settled = bounds.withColumn("known", F.every(fits).over(sale)).withColumn("refused", F.some(short).over(sale))
+        rows = held(settled.filter(~F.col("refused")).select(rows.columns))
+        served.append(rows.filter("known").select("sale_id"))
+        undecided = rows.filter(open_).groupBy("branch_id").count().agg(F.max("count")).first()[0] or 0
+    if undecided:
+        served.append(ordered_fold(rows, ["branch_id"], [*IN_TIME, "product_id"], "sale_id long", _stock_folder))
+    return reduce(DataFrame.union, served).distinct()
+
+
 def online_stock_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which online sales a branch's stock can serve in time order; one short of any product is refused whole.
 
-    A product whose whole demand fits its opening stock is never short.  Only the sales with
-    other products are replayed, and only with those products.
+    A product whose whole demand fits its opening stock is never short, so only the sales with
+    other products are settled (see :func:`served_sales`), and only with those products.
     """
     t = Tables(spark, data_dir)
     sales = t.tickets.filter((F.col("channel") == "ONLINE") & F.col("refund_of_sale_id").isNull()
                              & F.col("status").isin("VALIDEE", "AVOIR_EMIS")).select(
         "sale_id", "branch_id", "created_at")
-    position = ["branch_id", "product_id"]
     needed = held(lines_of(sales, t, ["product_id", "quantity"], True, True)
-                  .groupBy("sale_id", "created_at", *position).agg(F.sum("quantity").alias("needed")))
-    opening = t.stock_levels.groupBy(*position).agg(F.first("quantity").cast("long").alias("opening"))
-    scarce = (needed.groupBy(*position).agg(F.sum(F.greatest("needed", F.lit(0))).alias("demand")).join(opening, position, "left")
+                  .groupBy(*IN_TIME, *POSITION).agg(F.sum("quantity").alias("needed")))
+    opening = t.stock_levels.groupBy(*POSITION).agg(F.first("quantity").cast("long").alias("opening"))
+    scarce = (needed.groupBy(*POSITION).agg(F.sum(F.greatest("needed", F.lit(0))).alias("demand")).join(opening, POSITION, "left")
               .withColumn("opening", F.coalesce("opening", F.lit(0))).filter(F.col("demand") > F.col("opening")).drop("demand"))
-    replayed = ordered_fold(needed.join(scarce, position), ["branch_id"], ["created_at", "sale_id", "product_id"],
-                            "sale_id long, accepted boolean, shortfall_products int", _stock_folder)
-    return sales.join(replayed, "sale_id", "left").select(
-        "sale_id", "branch_id", F.coalesce("accepted", F.lit(True)).alias("accepted"),
+    lines = held(needed.join(scarce, POSITION))
+    lines = lines.join(served_sales(lines).withColumn("served", F.lit(True)), "sale_id", "left")
+    taken = sums_before(lines, POSITION, IN_TIME, {"taken": F.when(F.col("served"), F.col("needed")).otherwise(0)}, F.trunc("created_at", "month"))
+    short = (taken.filter(F.col("served").isNull() & (F.col("needed") > F.col("opening") - F.col("taken")))
+             .groupBy("sale_id").agg(F.count("*").cast("int").alias("shortfall_products")))
+    return sales.join(short, "sale_id", "left").select(
+        "sale_id", "branch_id", F.col("shortfall_products").isNull().alias("accepted"),
         F.coalesce("shortfall_products", F.lit(0)).alias("shortfall_products"))
 
 

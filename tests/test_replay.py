@@ -1,5 +1,6 @@
 """Ordered replays equal a plain sequential loop over the same events."""
 
+import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
@@ -7,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from comptoir.plans import replay
 from comptoir.plans.replay import CREDIT_SALE_STATUSES, credit_limit_acceptance, online_stock_acceptance
 from comptoir.sources.tables import Tables
 
@@ -43,7 +45,6 @@ def test_credit_limit_replay(spark, tables):
                              ).select("customer_id", "created_at", "sale_id", "total", "channel").collect()
     pays = t.customer_payments.filter((F.col("status") == "PAID") & F.col("paid_date").isNotNull()).select(
         "customer_id", "paid_date", "payment_id", "amount").collect()
-    import datetime as dt
     events = [(s[0], s[1].replace(tzinfo=None), 1, s[2], s[3], s[4]) for s in sales]
     events += [(p[0], dt.datetime.combine(p[1], dt.time()), 0, p[2], p[3], None) for p in pays]
     events.sort(key=lambda e: (e[0], e[1], e[2], e[3]))
@@ -65,7 +66,9 @@ def test_credit_limit_replay(spark, tables):
     assert {v[1] for v in want.values()} == {True, False}
 
 
-def test_online_stock_replay(spark, tables):
+@pytest.mark.parametrize("replayed", [0, 1000, 10**9])
+def test_online_stock_replay(spark, tables, replayed, monkeypatch):
+    monkeypatch.setattr(replay, "REPLAYED", replayed)
     t = Tables(spark, tables)
     opening = {(r[0], r[1]): r[2] for r in t.stock_levels.select("branch_id", "product_id", "quantity").collect()}
     sales = t.tickets.filter((F.col("channel") == "ONLINE") & F.col("refund_of_sale_id").isNull()
@@ -88,3 +91,14 @@ def test_online_stock_replay(spark, tables):
         want[sid] = (short == 0, short)
     got = {r["sale_id"]: (r["accepted"], r["shortfall_products"]) for r in online_stock_acceptance(spark, tables).collect()}
     assert got == want
+
+
+def test_stock_that_comes_back(spark):
+    """Lines of a negative quantity give stock; a sale waits for what they may bring."""
+    lines = [(s, 1, dt.datetime(2024, 1 + s // 5, 1 + s), p, q, 5) for s, p, q in
+             [(1, 1, 4), (2, 1, 3), (3, 1, -6), (3, 2, 9), (4, 1, 4), (5, 2, -8), (6, 2, 9), (6, 1, 1), (7, 2, 4), (8, 1, -3), (9, 1, 3)]]
+    df = spark.createDataFrame(lines, "sale_id long, branch_id long, created_at timestamp, product_id long, needed long, opening long")
+    for replayed in (0, 10**9):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(replay, "REPLAYED", replayed)
+            assert {r.sale_id for r in replay.served_sales(df).collect()} == {1, 5, 6, 7, 8, 9}
