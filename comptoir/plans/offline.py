@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import ALLOWED_DISCOUNT_RATES, money
@@ -65,16 +65,19 @@ NORMALISED_COLUMNS = ["offline_uuid", "status", "customer_id", "payment_type", "
                       "subtotal", "discount_amount", "total", "notes"]
 
 
-def normalise(new_rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Validated, normalised and priced payloads (one row per NEW delivery), with their kept lines."""
-    invalid = (
+def breaks_schema() -> Column:
+    """Whether a payload has a rate, a payment type or lines that no till may send."""
+    lines = F.coalesce(F.col("lines"), F.array())
+    return (
         (F.col("discount_rate").isNotNull() & ~F.col("discount_rate").isin(*ALLOWED_DISCOUNT_RATES))
         | (F.col("payment_type").isNotNull() & ~F.col("payment_type").isin("CASH", "CREDIT"))
-        | (F.size(F.coalesce(F.col("lines"), F.array())) == 0)
-        | F.exists(F.coalesce(F.col("lines"), F.array()),
-                   lambda x: F.coalesce(x["quantity"] < 1, F.lit(True))))
+        | (F.size(lines) == 0) | F.exists(lines, lambda x: F.coalesce(x["quantity"] < 1, F.lit(True))))
+
+
+def normalise(new_rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Validated, normalised and priced payloads (one row per NEW delivery), with their kept lines."""
     cust = customers.select(F.col("customer_id").alias("cid"), "customer_type")
-    base = (new_rows.withColumn("invalid", invalid)
+    base = (new_rows.withColumn("invalid", breaks_schema())
             .join(cust, new_rows["customer_id"] == cust["cid"], "left")
             .withColumn("unknown_customer", F.col("customer_id").isNotNull() & F.col("cid").isNull())
             .withColumn("customer_id", F.col("cid"))

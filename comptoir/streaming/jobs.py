@@ -16,17 +16,20 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from comptoir.functions.common import SALE_OK
 from comptoir.plans import offline as offline_plan
 from comptoir.session import checkpoint_dir, ensure_utc
 from comptoir.sources.tables import Tables
+from comptoir.streaming.state import Deliveries, Shelf
 
 SNAPSHOT_INTERVAL = "30 seconds"
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -205,43 +208,67 @@ def running_stock_stream(spark: SparkSession, data_dir: str, max_files: int | No
 
 REPORT_SCHEMA = ("offline_uuid string, attempt int, received_at timestamp, branch_id bigint, status string, "
                  "sale_total decimal(22,2), notes array<string>")
-CONSUMED_SCHEMA = "branch_id bigint, product_id bigint, consumed bigint"
+PASSING = 1024               # groups that rows without a need for stock are dealt over
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """A query started inside keeps its state in RocksDB, which holds more keys than memory does."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _decided(payloads: DataFrame, t: Tables) -> DataFrame:
+    """The stream ``payloads`` with ``status`` (NEW or not) and, for each line that takes stock, whether it is ``short``.
+
+    A payload has one row for each of its lines, or a single one if it takes nothing; ``first`` marks one of them.
+    """
+    known = t.tickets.filter(F.col("offline_uuid").isNotNull()).select("offline_uuid").distinct()
+    marked = payloads.groupBy("offline_uuid").transformWithState(
+        Deliveries(), StructType([*payloads.schema.fields, StructField("status", StringType())]), "append", "none",
+        known.groupBy("offline_uuid"))
+    sells = (F.col("status") == "NEW") & ~offline_plan.breaks_schema()
+    rows = marked.select("*", F.posexplode_outer(F.when(sells, F.col("lines"))).alias("pos", "line"))
+    active = t.products.filter("is_active").select(F.col("product_id").alias("stocked"))
+    rows = rows.join(active, F.col("line.product_id") == F.col("stocked"), "left").select(
+        *marked.columns, (F.coalesce("pos", F.lit(0)) == 0).alias("first"),
+        F.coalesce("stocked", -1 - F.pmod(F.xxhash64("offline_uuid"), F.lit(PASSING))).alias("product_id"),
+        F.when(F.col("stocked").isNotNull(), F.col("line.quantity").cast("bigint")).alias("needed"))
+    stock = t.stock_levels.groupBy("branch_id", "product_id").agg(F.first("quantity").cast("bigint").alias("quantity"))
+    return rows.groupBy("branch_id", "product_id").transformWithState(
+        Shelf(), StructType([*rows.schema.fields, StructField("short", BooleanType())]), "append", "none",
+        stock.groupBy("branch_id", "product_id"))
 
 
 def run_offline_sync(spark: SparkSession, data_dir: str, out: str, checkpoint: str, available_now: bool = True,
                      interval: str = SNAPSHOT_INTERVAL, max_files: int | None = None):
-    """Offline payloads as a stream: uuids stored and stock consumed by earlier micro-batches carry over.
+    """Offline payloads as a stream: uuids seen and stock taken by earlier micro-batches carry over as keyed state.
 
-    Batch ``n`` reads only what batches ``< n`` wrote, so replaying it after a
-    failure gives the same outcome and overwrites its own folders.
+    The stored tickets and stock levels are read once, when the stream first starts.  A micro-batch that is
+    repeated after a failure starts from the state before it and overwrites its own folders.
     """
     ensure_utc(spark)
     t = Tables(spark, data_dir)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        earlier = F.col("batch_id") < batch_id
-        stored_before = _read_batches(spark, out, "stored_uuids", "offline_uuid string, batch_id int").filter(earlier)
-        known = t.tickets.select("offline_uuid").unionByName(stored_before.select("offline_uuid"))
-        consumed = (_read_batches(spark, out, "consumed", CONSUMED_SCHEMA + ", batch_id int").filter(earlier)
-                    .groupBy("branch_id", "product_id").agg(F.sum("consumed").alias("used")))
-        opening = (t.stock_levels.select("branch_id", "product_id", "quantity")
-                   .join(consumed, ["branch_id", "product_id"], "full_outer")
-                   .select("branch_id", "product_id",
-                           (F.coalesce(F.col("quantity"), F.lit(0)) - F.coalesce(F.col("used"), F.lit(0)))
-                           .alias("quantity")))
-        deduped, norm, kept, confl = offline_plan._pipeline(t, known, opening, payloads=df)
-        report = offline_plan.ingest_report(deduped, norm, confl)
+        path = _batch_dir(out, "decided", batch_id)
+        df.write.mode("overwrite").parquet(path)
+        rows = df.sparkSession.read.schema(df.schema).parquet(path)
+        payloads = rows.filter("first")
+        norm, _ = offline_plan.normalise(payloads.filter(F.col("status") == "NEW").drop("status"), t.customers, t.products)
+        taken = rows.filter(F.col("short").isNotNull()).groupBy("offline_uuid").agg(F.bool_or("short").alias("short"))
+        conflicts = taken.select("offline_uuid", F.when(F.col("short"), "EN_CONFLIT").otherwise("VALIDEE").alias("status"))
+        report = offline_plan.ingest_report(payloads, norm, conflicts)
         report.write.mode("overwrite").parquet(_batch_dir(out, "report", batch_id))
-        stored = report.filter(F.col("status").isin("VALIDEE", "EN_CONFLIT"))
-        stored.select("offline_uuid").write.mode("overwrite").parquet(_batch_dir(out, "stored_uuids", batch_id))
-        (kept.join(stored.select("offline_uuid"), "offline_uuid")
-         .groupBy("branch_id", "product_id").agg(F.sum("quantity").cast("bigint").alias("consumed"))
-         .write.mode("overwrite").parquet(_batch_dir(out, "consumed", batch_id)))
-        (report.filter(F.col("status") == "ERREUR")
-         .write.mode("overwrite").parquet(_batch_dir(out, "quarantine", batch_id)))
-
-    return _start(_stream(spark, data_dir, "offline_syncs", max_files), per_batch, checkpoint, available_now,
-                  interval)
+        report.filter(F.col("status") == "ERREUR").write.mode("overwrite").parquet(_batch_dir(out, "quarantine", batch_id))
+
+    with _state_on_disk(spark):
+        return _start(_decided(_stream(spark, data_dir, "offline_syncs", max_files), t), per_batch, checkpoint, available_now, interval)
 
 
 def read_offline_sync(spark: SparkSession, out: str) -> DataFrame:
