@@ -9,7 +9,7 @@ import traceback
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.plans import anomaly, basket, credit, features, forecast, models, registry, segments
+from comptoir.plans import anomaly, basket, credit, features, forecast, models, registry, reports, segments
 from comptoir.session import held, warehouse_dir
 from comptoir.sources import store
 
@@ -135,12 +135,8 @@ def alert_feed(spark: SparkSession, data_dir: str, as_of=None, branch_id=None) -
                                       F.lit("WARNING").alias("severity"))))
 
 
-def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of=None, branch_id=None) -> DataFrame:
-    """Live dashboard in one row: today's and the month's KPIs, alert counts by type, products in class A
-    and dead stock, and customers per RFM segment."""
-    from comptoir.plans import reports
-
-    kpis = reports.period_kpis(spark, data_dir, as_of=as_of, branch_id=branch_id)
+def insights(spark: SparkSession, data_dir: str, as_of=None, branch_id=None) -> DataFrame:
+    """One row: alert counts by type, products in class A and dead stock, and customers per RFM segment."""
     alerts = alert_feed(spark, data_dir, as_of=as_of, branch_id=branch_id).agg(
         F.count_if(F.col("type") == "RUPTURE_STOCK").alias("alerts_stock"),
         F.count_if(F.col("type") == "ANOMALIE").alias("alerts_anomalies"),
@@ -151,5 +147,10 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of=None, branch_id
         F.count_if(F.col("dead_stock")).alias("dead_stock_products"))
     seg = segments.rfm_median_segments(spark, data_dir, as_of=as_of).agg(
         *[F.count_if(F.col("segment") == s).alias("customers_" + s.lower()) for s in segments.SEGMENTS])
-    # Four one-row aggregates side by side.
-    return kpis.crossJoin(alerts).crossJoin(abc).crossJoin(seg)
+    return alerts.crossJoin(abc).crossJoin(seg)          # three one-row aggregates side by side
+
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of=None, branch_id=None) -> DataFrame:
+    """Live dashboard in one row: today's and the month's KPIs beside the :func:`insights`."""
+    kpis = reports.period_kpis(spark, data_dir, as_of=as_of, branch_id=branch_id)
+    return kpis.crossJoin(insights(spark, data_dir, as_of=as_of, branch_id=branch_id))

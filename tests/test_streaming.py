@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 import time
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from comptoir.plans import offline
 from comptoir.sources.tables import SHOP_TABLES, Tables
-from comptoir.streaming import jobs
+from comptoir.streaming import dashboard, jobs
 
 
 @pytest.fixture(scope="module")
@@ -21,8 +22,8 @@ def split_dir(spark, sf001):
     t = Tables(spark, sf001)
     for name in SHOP_TABLES:
         src = t.path(name)
-        if name in ("tickets", "stock_movements", "offline_syncs"):
-            order = {"tickets": "updated_at", "stock_movements": "created_at", "offline_syncs": "received_at"}[name]
+        if name in ("tickets", "ticket_lines", "stock_movements", "offline_syncs"):
+            order = {"tickets": "updated_at", "ticket_lines": "line_no", "stock_movements": "created_at", "offline_syncs": "received_at"}[name]
             df = t.table(name).withColumn("_part", F.ntile(4).over(Window.orderBy(order)))
             out = os.path.join(root, name + ".parquet")
             # four files written one after the other, each a contiguous range of arrival time
@@ -45,6 +46,36 @@ def test_daily_revenue_stream_equals_batch(spark, split_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_live_dashboard_equals_the_whole_tables(spark, split_dir, monkeypatch):
+    """Lines arrive before and after their tickets; the stream stops half-way and goes on."""
+    monkeypatch.setattr(dashboard, "insights", lambda *_, **__: spark.range(1).withColumnRenamed("id", "alerts_stock"))
+    out = tempfile.mkdtemp(prefix="comptoir-stream-out-")
+    query = dashboard.run_live_dashboard(spark, split_dir, out, os.path.join(out, "checkpoint"), max_files=1)
+    while not dashboard.read_live_dashboard(spark, out).count() and query.isActive:
+        time.sleep(0.2)
+    query.stop()
+    dashboard.run_live_dashboard(spark, split_dir, out, os.path.join(out, "checkpoint"), max_files=1).awaitTermination()
+    got = {r.branch_id: r for r in dashboard.read_live_dashboard(spark, out).collect()}
+    t = Tables(spark, split_dir)
+    price = {r.product_id: r.purchase_price for r in t.products.collect()}
+    tickets = [r for r in t.tickets.collect() if r.status == "VALIDEE"]
+    now = max(r.created_at for r in tickets)
+    lines = {r.line_id: r for r in t.ticket_lines.collect()}
+    cost = {}
+    for r in lines.values():
+        if r.quantity is not None and r.product_id in price:
+            cost[r.sale_id] = cost.get(r.sale_id, 0) + r.quantity * price[r.product_id]
+    for branch in {r.branch_id for r in tickets} | {None}:
+        own = [r for r in tickets if branch in (None, r.branch_id)]
+        month = [r for r in own if (r.created_at.year, r.created_at.month) == (now.year, now.month)]
+        day = [r for r in month if r.created_at.date() == now.date()]
+        revenue, monthly = sum(r.total for r in day), sum(r.total for r in month)
+        margin = (monthly - sum(cost.get(r.sale_id, 0) for r in month)) * 100 / monthly if monthly else 0
+        half_up = lambda x: float(Decimal(x).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        assert tuple(got.pop(branch)) == (branch, now, revenue, len(day), half_up(revenue / len(day) if day else 0), monthly, len(month), half_up(margin))
+    assert not got
+
+
 def test_restart_does_not_double_count(spark, split_dir):
     out = tempfile.mkdtemp(prefix="comptoir-stream-out-")
     ckpt = os.path.join(out, "checkpoint")
