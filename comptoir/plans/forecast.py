@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.common import as_of_text, money, round_even, ts
 from comptoir.operators.facts import lines_of, tickets_in
 from comptoir.plans.registry import record_metrics
+from comptoir.plans.seasons import calendar_forecasts
 from comptoir.sources import store
 from comptoir.session import held
 from comptoir.sources.tables import Tables
@@ -30,11 +31,6 @@ HIGH_CONFIDENCE_DAYS = 60
 SAFETY_MARGIN = 0.10         # reorder quantity margin over the 30-day forecast
 
 EVENT_MONTHS = 24            # history of the event-aware model: two years show what comes back each year
-YEAR_DAYS = 365              # shorter series have no yearly pattern
-# Demand moves in the week before a holiday and on the day after it.
-DAYS_BEFORE, DAYS_AFTER = 7, 1
-FIXED_HOLIDAYS = {"new_year": (1, 1), "labour_day": (5, 1), "independence": (8, 5), "all_saints": (11, 1), "christmas": (12, 25)}
-LUNAR_HOLIDAYS = {"ramadan": (9, 1), "end_of_ramadan": (10, 1), "tabaski": (12, 10)}     # month and day of the Islamic year
 
 KEYS = ["product_id", "branch_id"]
 
@@ -77,56 +73,6 @@ def demand_daily_series(spark: SparkSession, data_dir: str, as_of=None, months:
         F.datediff("day", "first").cast("int").alias("day_index"), "series_days")
 
 
-def _future_days(series_meta: DataFrame) -> DataFrame:
-    """30 forecast days after each series' own last day: h = 1..30, t = day index, weekday."""
-    return series_meta.select(
-        *KEYS, "n", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))).alias("h"), "last").select(
-        *KEYS, "n", "h", (F.col("n") - 1 + F.col("h")).alias("t"),
-        F.weekday(F.date_add("last", F.col("h"))).alias("wd"),
-        F.date_add("last", F.col("h")).alias("fday"))
-
-
-def _lunar_date(year: int, month: int, day: int) -> dt.date:
-    """Civil date of a day of the tabular Islamic calendar: months of 30 and 29 days, 11 leap days in 30 years."""
-    days = 354 * (year - 1) + (11 * year + 3) // 30 + 29 * (month - 1) + month // 2 + day
-    return dt.date(622, 7, 18) + dt.timedelta(days=days)
-
-
-def holidays(first: int, last: int) -> list[tuple[str, dt.date]]:
-    """Public holidays of the years from ``first`` to ``last``."""
-    fixed = [(name, dt.date(year, *day)) for year in range(first, last + 1) for name, day in FIXED_HOLIDAYS.items()]
-    lunar = [(name, _lunar_date(year, *day)) for year in range((first - 622) * 33 // 32, (last - 621) * 33 // 32 + 2) for name, day in LUNAR_HOLIDAYS.items()]
-    return fixed + [(name, day) for name, day in lunar if first <= day.year <= last]
-
-
-def _event_factors(series: DataFrame, future: DataFrame, spark: SparkSession) -> DataFrame:
-    """Per (series, forecast day): demand multiplier of its holidays and of its month of the year.
-
-    A holiday's multiplier is mean demand around it in earlier years over mean demand on
-    ordinary days; a month's is its mean over that of all days, for series of a year or
-    more.  Either is 1 when unknown.
-    """
-    years = series.agg(F.year(F.min("day")), F.year(F.max("day"))).first()
-    dates = holidays(years[0], years[1] + 1) if years[0] else []
-    ev = spark.createDataFrame(dates, "event string, d date").select("event", F.explode(F.sequence(
-        F.date_sub("d", DAYS_BEFORE), F.date_add("d", DAYS_AFTER))).alias("eday"))
-    ev = F.broadcast(ev)   # some seventy rows a year
-    inside = (series.join(ev, F.col("day") == F.col("eday")).groupBy(*KEYS, "event").agg(F.avg("quantity").alias("in_mean")))
-    outside = series.join(ev, F.col("day") == F.col("eday"), "left_anti").groupBy(*KEYS).agg(F.avg("quantity").alias("out_mean"))
-    by_event = inside.join(outside, KEYS).select(*KEYS, "event", F.try_divide("in_mean", "out_mean").alias("f"))
-
-    by_month = series.groupBy(*KEYS, F.month("day").alias("m")).agg(F.sum("quantity").alias("q"), F.count("*").alias("n"))
-    total = by_month.groupBy(*KEYS).agg((F.sum("q") / F.sum("n")).alias("mean"), F.sum("n").alias("days"))
-    by_month = by_month.join(total.where(F.col("days") >= YEAR_DAYS), KEYS).select(
-        *KEYS, F.format_string("month %d", "m").alias("event"), F.try_divide(F.col("q") / F.col("n"), "mean").alias("f"))
-
-    days = future.select(*KEYS, "h", "fday")
-    ahead = days.join(ev, F.col("fday") == F.col("eday")).select(*KEYS, "h", "event").union(
-        days.select(*KEYS, "h", F.format_string("month %d", F.month("fday"))))
-    return (ahead.join(by_event.union(by_month), KEYS + ["event"]).groupBy(*KEYS, "h")
-            .agg(F.exp(F.sum(F.log(F.greatest(F.coalesce("f", F.lit(1.0)), F.lit(1e-9))))).alias("event_factor")))
-
-
 def _series_fit(series: DataFrame) -> DataFrame:
     """One row per series: length, last day, trend slope and per-weekday (level, mean) as a map.
 
@@ -157,41 +103,23 @@ def _total(arr: F.Column) -> F.Column:
 
 
 def forecast_frame(spark: SparkSession, data_dir: str, as_of=None, months: int = FORECAST_MONTHS,
-                   event_aware: bool = False, end: Column | None = None) -> DataFrame:
+                   end: Column | None = None) -> DataFrame:
     """Unrounded 7- and 30-day forecasts per series, with algorithm and confidence, from the day after ``last``."""
-    series = demand_daily_series(spark, data_dir, as_of=as_of, months=months, end=end)
-    fit = _series_fit(series)
+    fit = _series_fit(demand_daily_series(spark, data_dir, as_of=as_of, months=months, end=end))
     n = F.col("n")
-    if not event_aware:
-        # The 30 forecast days are evaluated inside the series row: no explode, no extra shuffle.
-        def pred(h):
-            wd = F.weekday(F.date_add(F.col("last"), h))
-            lv = F.element_at(F.col("lv"), wd)
-            trend = lv["alpha"] + F.col("beta") * (n - 1 + h)
-            naive = F.coalesce(lv["mean"], F.col("mean_q"))
-            return F.greatest(F.when(n >= MIN_TREND_DAYS, trend).otherwise(naive), F.lit(0.0))
-
-        preds = F.transform(F.sequence(F.lit(1), F.lit(HORIZON_DAYS)), pred)
-        agg = fit.select(*KEYS, "n", "last", _total(F.slice(preds, 1, WEEK_DAYS)).alias("f7"), _total(preds).alias("f30"))
-        algo = F.when(n >= MIN_TREND_DAYS, LABEL_TREND).otherwise(LABEL_NAIVE)
-        conf = F.when(n >= MIN_TREND_DAYS, "MEDIUM").otherwise("LOW")
-    else:
-        meta = fit.select(*KEYS, "n", "last")
-        future = _future_days(meta).join(fit.select(*KEYS, "beta", "mean_q", "lv"), KEYS)
-        future = future.join(_event_factors(series, future, spark), KEYS + ["h"], "left")
-        lv = F.element_at(F.col("lv"), F.col("wd"))
-        trend = lv["alpha"] + F.col("beta") * F.col("t")
+
+    # The 30 forecast days are evaluated inside the series row: no explode, no extra shuffle.
+    def pred(h):
+        wd = F.weekday(F.date_add(F.col("last"), h))
+        lv = F.element_at(F.col("lv"), wd)
+        trend = lv["alpha"] + F.col("beta") * (n - 1 + h)
         naive = F.coalesce(lv["mean"], F.col("mean_q"))
-        p = (F.when(n >= MIN_EVENT_DAYS, trend * F.coalesce(F.col("event_factor"), F.lit(1.0)))
-             .when(n >= MIN_TREND_DAYS, trend).otherwise(naive))
-        f = future.withColumn("p", F.greatest(p, F.lit(0.0)))
-        agg = f.groupBy(*KEYS).agg(F.sum(F.when(F.col("h") <= WEEK_DAYS, F.col("p"))).alias("f7"),
-                                   F.sum("p").alias("f30"), F.max("n").alias("n"),
-                                   F.date_sub(F.min("fday"), 1).alias("last"))
-        algo = (F.when(n >= MIN_EVENT_DAYS, LABEL_EVENTS).when(n >= MIN_TREND_DAYS, LABEL_TREND)
-                .otherwise(LABEL_NAIVE))
-        conf = (F.when(n >= HIGH_CONFIDENCE_DAYS, "HIGH").when(n >= MIN_TREND_DAYS, "MEDIUM").otherwise("LOW"))
-    return agg.select(*KEYS, "f7", "f30", algo.alias("algorithm"), conf.alias("data_confidence"),
+        return F.greatest(F.when(n >= MIN_TREND_DAYS, trend).otherwise(naive), F.lit(0.0))
+
+    preds = F.transform(F.sequence(F.lit(1), F.lit(HORIZON_DAYS)), pred)
+    return fit.select(*KEYS, _total(F.slice(preds, 1, WEEK_DAYS)).alias("f7"), _total(preds).alias("f30"),
+                      F.when(n >= MIN_TREND_DAYS, LABEL_TREND).otherwise(LABEL_NAIVE).alias("algorithm"),
+                      F.when(n >= MIN_TREND_DAYS, "MEDIUM").otherwise("LOW").alias("data_confidence"),
                       n.cast("int").alias("nb_jours_historique"), "last")
 
 
@@ -208,8 +136,16 @@ def demand_forecast(spark: SparkSession, data_dir: str, as_of=None, months: int
 
 def demand_forecast_event_aware(spark: SparkSession, data_dir: str, as_of=None,
                                 months: int = EVENT_MONTHS) -> DataFrame:
-    """Forecast where series of 30+ days also follow their earlier demand around holidays and in each month."""
-    return _rounded(forecast_frame(spark, data_dir, as_of=as_of, months=months, event_aware=True))
+    """Forecast that also follows holidays (series of 30 days or more) and the time of the year (a year or more).
+
+    See :mod:`comptoir.plans.seasons`.
+    """
+    daily = _daily_sales(Tables(spark, data_dir), _months_before(as_of, months))
+    n, found = F.col("n"), calendar_forecasts(daily, MIN_SERIES_DAYS, WEEK_DAYS, HORIZON_DAYS)
+    algorithm = F.when(n >= MIN_EVENT_DAYS, LABEL_EVENTS).when(n >= MIN_TREND_DAYS, LABEL_TREND).otherwise(LABEL_NAIVE)
+    confidence = F.when(n >= HIGH_CONFIDENCE_DAYS, "HIGH").when(n >= MIN_TREND_DAYS, "MEDIUM").otherwise("LOW")
+    return _rounded(found.select(*KEYS, "f7", "f30", algorithm.alias("algorithm"), confidence.alias("data_confidence"),
+                                 n.alias("nb_jours_historique")))
 
 
 def restock_alerts(spark: SparkSession, data_dir: str, as_of=None, months: int = FORECAST_MONTHS,

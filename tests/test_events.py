@@ -5,29 +5,48 @@ import os
 import shutil
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from comptoir.plans import basket, catalog, features, forecast, segments
+from comptoir.plans import basket, catalog, features, seasons, segments
 from comptoir.streaming import jobs
 
 
 def test_holiday_dates():
-    days = dict((f"{name} {day.year}", day) for name, day in forecast.holidays(2024, 2025))
+    days = dict((f"{name} {day.year}", day) for name, day in seasons.holidays(2024, 2025))
     assert days["christmas 2024"] == dt.date(2024, 12, 25)
     for name, known in (("tabaski 2024", dt.date(2024, 6, 16)), ("tabaski 2025", dt.date(2025, 6, 6)), ("end_of_ramadan 2025", dt.date(2025, 3, 30))):
         assert abs((days[name] - known).days) <= 1
 
 
 def test_a_holiday_peak_comes_back(spark):
+    """Sales that treble around Christmas, on top of weekdays, a trend and a wave; days without a sale are missing."""
     days = [dt.date(2023, 1, 1) + dt.timedelta(days=k) for k in range(710)]
+    ahead = [days[-1] + dt.timedelta(days=h) for h in range(1, 31)]
     peak = lambda d: d.month == 12 and 18 <= d.day <= 26
-    rows = [(p, 1, d, k, 710, 30 if p == 1 and peak(d) else 10) for p in (1, 2) for k, d in enumerate(days)]
-    series = spark.createDataFrame(rows, "product_id long, branch_id long, day date, day_index int, series_days int, quantity long")
-    future = spark.createDataFrame([(p, 1, h, days[-1] + dt.timedelta(days=h)) for p in (1, 2) for h in range(1, 31)], "product_id long, branch_id long, h int, fday date")
-    factor = {(r.product_id, days[-1] + dt.timedelta(days=r.h)): r.event_factor for r in forecast._event_factors(series, future, spark).collect()}
-    assert factor[1, dt.date(2024, 12, 22)] > 2 and factor[1, dt.date(2024, 12, 12)] < 2
-    assert all(abs(f - 1) < 1e-9 for (p, _), f in factor.items() if p == 2)
+
+    def usual(p, d):
+        return {1: 10, 2: 10, 3: (5 if d.weekday() == 6 else 20) + 0.02 * (d - days[0]).days, 4: 12 * (d.weekday() != 5)}[p]
+
+    sold = lambda p, d: usual(p, d) + 20 * (p != 2 and peak(d))
+    daily = spark.createDataFrame([(p, 1, d, float(sold(p, d))) for p in (1, 2, 3, 4) for d in days if sold(p, d)], "product_id int, branch_id long, day date, q double")
+    got = {r.product_id: (r.f7, r.f30, r.n) for r in seasons.calendar_forecasts(daily, 3, 7, 30).collect()}
+    for p in (1, 2, 3, 4):
+        assert got[p] == pytest.approx((sum(sold(p, d) for d in ahead[:7]), sum(sold(p, d) for d in ahead), 710), rel=1e-3)
+    x = seasons.calendar(days[0], 740)
+    at, q = np.arange(710), np.array([float(sold(1, d)) for d in days])
+    each = dict(zip(ahead, seasons.expected(x, np.array([0]), np.array([709]), np.array([0]), at, q, 30)[0] / 10))
+    assert all(abs(factor - (3 if peak(d) else 1)) < 0.01 for d, factor in each.items())
+
+
+def test_short_series_follow_weekdays_only(spark):
+    first = dt.date(2024, 3, 4)
+    rows = [(1, 1, first + dt.timedelta(days=k), q) for k, q in ((0, 7), (2, 5), (4, 3))]
+    daily = spark.createDataFrame(rows + [(2, 1, first, 1)], "product_id long, branch_id long, day date, q long")
+    row = seasons.calendar_forecasts(daily, 3, 7, 30).collect()
+    assert len(row) == 1 and row[0].n == 5 and row[0].f7 == pytest.approx(7 + 5 + 3 + 2 * 3)      # two weekdays unseen: the mean
+    assert seasons.calendar_forecasts(daily.limit(0), 3, 7, 30).count() == 0
 
 
 def test_a_late_repeat_of_a_movement_is_ignored(spark, tmp_path):

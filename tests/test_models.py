@@ -1,6 +1,7 @@
-"""Trained analytics: Shapley efficiency, isolation forest on planted outliers, k-means on separated blobs,
+"""Trained analytics: what explanations add up to, isolation forest on planted outliers, k-means on separated blobs,
 and the feature-store publication (all four tables as one version, reruns give the same tables)."""
 
+import itertools
 import os
 import tempfile
 
@@ -10,23 +11,46 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from comptoir.functions import tree_paths
 from comptoir.plans import features, models
 from comptoir.plans.models import ANOMALY_FEATURES, _best_kmeans
 from comptoir.sources import store
 
 
-def test_shapley_values_add_up(spark, sf001):
+def test_contributions_add_up_to_the_score(spark, sf001):
     data, model, _ = models._forest_fit(spark, sf001, None, with_cv=False)
-    contrib = models.credit_explanations(spark, sf001, top=8, min_abs=0.0)
-    total = {r[0]: r[1] for r in contrib.groupBy("customer_id").agg(F.sum("contribution")).collect()}
-    means = data.agg(*[F.avg(c).alias(c) for c in models.CREDIT_FEATURES]).first()
-    base_row = spark.createDataFrame([tuple(float(means[c]) for c in models.CREDIT_FEATURES)],
-                                     ", ".join(f"{c} double" for c in models.CREDIT_FEATURES))
-    base = model.transform(VectorAssembler(inputCols=models.CREDIT_FEATURES, outputCol="features")
-                           .transform(base_row)).select(vector_to_array("probability")[1]).first()[0]
-    probs = {r[0]: r[1] for r in model.transform(data).select("customer_id", vector_to_array("probability")[1]).collect()}
-    for cust, s in list(total.items())[:50]:
-        assert abs(s - (probs[cust] - base)) < 8 * 0.00005 + 1e-9, cust     # contributions are rounded to 4 dp
+    forest = models._forest_leaves(spark, model)
+    total = {r[0]: sum(r[1:]) for r in models.score_contributions(data, forest).collect()}
+    scores = {r[0]: r[1] for r in model.transform(data).select("customer_id", vector_to_array("probability")[1]).collect()}
+    assert scores.keys() == total.keys() and len(scores) > 50
+    for customer, score in scores.items():
+        assert abs(tree_paths.mean_value(forest) + total[customer] - score) < 1e-9
+
+
+def test_contributions_are_the_mean_over_all_coalitions():
+    """A tree that splits on one feature twice, and one that never splits, against every set of known features."""
+    node = tree_paths.Node
+    deep = {0: node(0, 5.0, 1, 2, 100, 0), 1: node(1, 0.5, 3, 4, 60, 0), 2: node(2, 1.5, 5, 6, 40, 0), 3: node(-1, 0, -1, -1, 15, 0.1),
+            4: node(0, 2.0, 7, 8, 45, 0), 5: node(-1, 0, -1, -1, 30, 0.7), 6: node(-1, 0, -1, -1, 10, 0.2), 7: node(-1, 0, -1, -1, 9, 0.9), 8: node(-1, 0, -1, -1, 36, 0.4)}
+    trees = [deep, {0: node(-1, 0, -1, -1, 100, 0.3)}]
+    forest = [leaf for tree in trees for leaf in tree_paths.leaves(tree)]
+
+    def value(tree, at, row, known):
+        n = tree[at]
+        if n.feature < 0:
+            return n.value
+        if n.feature in known:
+            return value(tree, n.left if row[n.feature] <= n.threshold else n.right, row, known)
+        return sum(tree[c].rows / n.rows * value(tree, c, row, known) for c in (n.left, n.right))
+
+    rows = np.array(list(itertools.product((1.0, 2.0, 4.0, 9.0), (0.0, 1.0), (1.0, 2.0), (0.0,))))
+    found = tree_paths.contributions(forest, rows)
+    for row, own in zip(rows, found):
+        want = np.zeros(4)
+        for order in itertools.permutations(range(4)):
+            for k, feature in enumerate(order):
+                want[feature] += sum(value(t, 0, row, order[:k + 1]) - value(t, 0, row, order[:k]) for t in trees) / 24
+        assert np.allclose(own, want)
 
 
 def test_isolation_forest_finds_planted_outliers(spark):
