@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import round_even
-from comptoir.plans.features import transaction_features
+from comptoir.plans.features import features_at, transaction_features
 from comptoir.sources.tables import Tables
 
 MIN_SALES = 10          # fewer transaction rows: no anomaly is reported
@@ -68,7 +68,7 @@ def reasons_column(r="remise_taux", h="heure_vente", p="ecart_vs_moyenne_produit
 def explain_flagged(spark: SparkSession, data_dir: str, flagged: DataFrame, as_of=None) -> DataFrame:
     """Joins flagged sales (sale_id, score) to their features and reference and adds reasons."""
     t = Tables(spark, data_dir)
-    feats = transaction_features(spark, data_dir, as_of=as_of)
+    feats = features_at(spark, data_dir, "fs_transaction_features", as_of)
     refs = t.tickets.select("sale_id", "reference")
     j = flagged.select("sale_id", "score").join(feats, "sale_id").join(refs, "sale_id", "left")
     return j.select("sale_id", "reference", "branch_id", "cashier_id", "montant_total", "remise_taux",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.common import round_even, ts
 from comptoir.session import held
 from comptoir.operators.facts import lines_of, tickets_in
+from comptoir.plans.registry import recorded
 from comptoir.sources.tables import Tables
 
 BASKET_MONTHS = 6
@@ -112,9 +113,16 @@ RULE_SCHEMA = ("antecedent array<string>, consequent array<string>, support doub
                "lift double, source string")
 
 
-def association_rules(spark: SparkSession, data_dir: str, as_of=None, months: int = BASKET_MONTHS,
-                      branch_id=None, min_support: float = MIN_SUPPORT, min_lift: float = MIN_LIFT,
-                      min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def association_rules(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None, **limits) -> DataFrame:
+    """The rules of :func:`mined_rules`, recorded as the current MARKET_BASKET predictions of a new version."""
+    rows = mined_rules(spark, data_dir, as_of=as_of, **limits)
+    rule = F.concat_ws(" => ", F.array_join("antecedent", ","), F.array_join("consequent", ","))
+    return recorded(spark, root, "MARKET_BASKET", "APRIORI", {"as_of": as_of}, rows.withColumn("rule", rule), "rule", "rule").drop("rule")
+
+
+def mined_rules(spark: SparkSession, data_dir: str, as_of=None, months: int = BASKET_MONTHS,
+                branch_id=None, min_support: float = MIN_SUPPORT, min_lift: float = MIN_LIFT,
+                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules A → C over frequent itemsets of up to three products, top 50 by lift."""
     items = _persisted_items(spark, data_dir, as_of, months, branch_id)
     n_baskets = items.select("sale_id").distinct().count()
@@ -153,7 +161,7 @@ def association_rules(spark: SparkSession, data_dir: str, as_of=None, months: in
 def rules_for_product(spark: SparkSession, data_dir: str, as_of=None, min_lift: float = 1.0,
                       product: str | None = None) -> DataFrame:
     """Association rules filtered by minimum lift and by a product-name fragment (any case)."""
-    rules = association_rules(spark, data_dir, as_of=as_of)
+    rules = mined_rules(spark, data_dir, as_of=as_of)
     if min_lift > 1:
         rules = rules.filter(F.col("lift") >= float(min_lift))
     if product:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.common import parse_timestamp_or_null
 from comptoir.functions.text import phonetic_key, sound_of
-from comptoir.session import warehouse_dir
+from comptoir.session import held, warehouse_dir
 from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
@@ -86,37 +86,33 @@ def product_phonetic_key(spark: SparkSession, data_dir: str, q: str | None = Non
     return p
 
 
-def incremental_catalog_sync(spark: SparkSession, data_dir: str, since=None, branch_id: int = 1,
-                             till_catalog: DataFrame | None = None, root: str | None = None) -> DataFrame:
-    """Till catalogue after an incremental pull: changed products overwrite the till copy
-    (last write wins on ``updated_at``); the till's stock is never taken from the pull.
+def incremental_catalog_sync(spark: SparkSession, data_dir: str, since=None, branch_id: int = 1, root: str | None = None) -> DataFrame:
+    """The till catalogue of a branch after pulling what changed since ``since``, or else since its last pull.
 
-    ``till_catalog`` is the till copy from the previous pull (product_id, name,
-    simple_price, technician_price, is_active, updated_at); without one, the till
-    holds the catalogue as it is.  The new copy is stored with its watermark, from which
-    ``sync_till_catalog`` resumes.
+    ``since_used`` is the instant that the pull goes on from; it is null, and everything is pulled, on a till's first
+    run and when ``since`` can't be read.  Stock is that of the branch, never what the pull brings.  The new copy is stored as
+    the next version, with a table ``changes``: what the till has to write or, where ``removed``, to delete.
     """
-    return _stored_till(spark, data_dir, root, branch_id, since, till_catalog).drop("product_updated_at")
-
-
-def _merged_till(spark: SparkSession, data_dir: str, since, branch_id: int, till_catalog: DataFrame | None) -> DataFrame:
     t = Tables(spark, data_dir)
-    cols = ["product_id", "name", "simple_price", "technician_price", "is_active", "updated_at"]
-    current = t.products.select(*cols)
-    since_ts = parse_timestamp_or_null(since)
-    pulled = current.filter(since_ts.isNull() | (F.col("updated_at") > since_ts))
-    till = current if till_catalog is None else till_catalog.select(*cols)
-    p = pulled.select(*[F.col(c).alias("p_" + c) if c != "product_id" else F.col(c) for c in cols])
-    merged = till.join(p, "product_id", "full_outer")
-    take_pull = F.col("p_updated_at").isNotNull() & (F.col("updated_at").isNull()
-                                                     | (F.col("p_updated_at") >= F.col("updated_at")))
-    out = merged.select("product_id", *[F.when(take_pull, F.col("p_" + c)).otherwise(F.col(c)).alias(c)
-                                        for c in cols[1:]], F.col("p_updated_at").isNotNull().alias("changed"))
-    stock = t.stock_levels.filter(F.col("branch_id") == int(branch_id)).select("product_id", "quantity")
-    watermark = t.products.agg(F.max("updated_at").alias("watermark"))
-    return out.join(stock, "product_id", "left").crossJoin(F.broadcast(watermark)).select(
-        "product_id", "name", "simple_price", "technician_price", "is_active",
-        F.coalesce(F.col("quantity"), F.lit(0)).cast("int").alias("stock"), "changed", "watermark")
+    columns = ["product_id", "name", "simple_price", "technician_price", "is_active"]
+    name, root = store.of_source(f"till_catalog_branch_{int(branch_id)}", data_dir), warehouse_dir(spark, root)
+    copy = store.read_current(spark, root, name, "rows")
+    if since is None and copy is not None:
+        used = copy.agg(F.max("watermark").alias("since_used"))
+    else:
+        used = spark.range(1).select(parse_timestamp_or_null(since).alias("since_used"))
+    newest = t.products.agg(F.max("updated_at").alias("watermark"))
+    stock = t.stock_levels.filter(F.col("branch_id") == int(branch_id)).groupBy("product_id").agg(F.first("quantity").alias("quantity"))
+    changed = F.col("since_used").isNull() | (F.col("updated_at") > F.col("since_used"))
+    rows = held(t.products.crossJoin(F.broadcast(used)).crossJoin(F.broadcast(newest)).join(stock, "product_id", "left").select(   # one-row frames
+        *columns, F.coalesce("quantity", F.lit(0)).cast("int").alias("stock"), changed.alias("changed"), "since_used", "watermark"))
+    changes = rows.filter("changed").select(*columns, F.lit(False).alias("removed"))
+    if copy is not None:
+        missing = rows.filter(~F.col("changed")).join(copy.select("product_id"), "product_id", "left_anti")
+        gone = copy.join(rows.select("product_id"), "product_id", "left_anti")
+        changes = changes.union(missing.select(*columns, F.lit(False))).union(gone.select(*columns, F.lit(True)))
+    store.publish(spark, root, name, {"rows": rows, "changes": changes})
+    return rows
 
 
 def price_change_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -170,21 +166,3 @@ def load_master_data(spark: SparkSession, catalogue_csv: str, customers_csv: str
              .select("supplier_code", "sku", F.coalesce(F.col("known"), F.lit(False)).alias("known_sku")))
     return {"catalogue": catalogue.drop("_corrupt"), "customers": customers.drop("_corrupt"),
             "suppliers": suppliers.drop("_corrupt"), "supplier_products": links}
-
-
-def _stored_till(spark: SparkSession, data_dir: str, root: str | None, branch_id: int, since, copy: DataFrame | None) -> DataFrame:
-    merged = _merged_till(spark, data_dir, since, branch_id, copy)
-    stamps = Tables(spark, data_dir).products.select("product_id", F.col("updated_at").alias("product_updated_at"))
-    return store.replace(spark, f"till_catalog_branch_{int(branch_id)}", merged.join(stamps, "product_id", "left"), root)
-
-
-def sync_till_catalog(spark: SparkSession, data_dir: str, root: str | None = None, branch_id: int = 1) -> DataFrame:
-    """Incremental pull for one till: resumes from the stored watermark, merges the changed products into
-    the stored till copy (last write wins), and stores the new copy with its watermark as one version."""
-    copy = store.read_current(spark, warehouse_dir(spark, root), f"till_catalog_branch_{int(branch_id)}", "rows")
-    since = None
-    if copy is not None:
-        since = copy.agg(F.max("watermark").cast("string")).first()[0]  # in the session's zone, not that of the driver
-        copy = copy.select("product_id", "name", "simple_price", "technician_price", "is_active",
-                           F.col("product_updated_at").alias("updated_at"))
-    return _stored_till(spark, data_dir, root, branch_id, since, copy)

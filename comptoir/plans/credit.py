@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import SALE_OK, clip, money, round_even
-from comptoir.plans.features import customer_credit_features
+from comptoir.plans.features import features_at
 from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
@@ -31,7 +31,7 @@ def rule_score(taux: F.Column, delai: F.Column, freq: F.Column) -> F.Column:
 
 def credit_rule_score(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Rule-based credit score 0–100 per credit customer, with its risk level."""
-    feats = customer_credit_features(spark, data_dir, as_of=as_of)
+    feats = features_at(spark, data_dir, "fs_customer_credit_features", as_of)
     score = rule_score(F.col("taux_retard"), F.col("delai_moyen_remboursement_jours"),
                        F.col("frequence_achat_mensuelle"))
     return feats.select("customer_id", score.alias("credit_score"), "bon_payeur").select(

@@ -5,17 +5,22 @@ per-sale transaction features) published together.
 
 from __future__ import annotations
 
+import json
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import (
-    PENDING_REFUND, SALE_OK, as_of_date, date_lit, money, round_even, safe_div, ts,
+    PENDING_REFUND, SALE_OK, as_of_date, as_of_text, date_lit, money, round_even, safe_div, ts,
 )
 from comptoir.operators.facts import lines_of, tickets_in
-from comptoir.session import warehouse_dir
+from comptoir.session import held, warehouse_dir
 from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
+
 ETL_WINDOW_DAYS = 180          # sale-line extract window
 RFM_MONTHS = 12                # RFM window, in 30-day months
 ANOMALY_WINDOW_DAYS = 30       # transaction-feature window
@@ -234,7 +239,26 @@ class QualityGateError(RuntimeError):
         self.report = report_rows
 
 
-FEATURE_TABLES = ("fs_daily_sales", "fs_customer_rfm", "fs_customer_credit_features", "fs_transaction_features")
+FEATURE_TABLES = {"fs_daily_sales": daily_sales_features, "fs_customer_rfm": customer_rfm_features,
+                  "fs_customer_credit_features": customer_credit_features, "fs_transaction_features": transaction_features}
+FEATURE_SOURCES = ("tickets", "ticket_lines", "products", "customers", "customer_payments")
+
+
+def _made_from(t: Tables, as_of) -> str:
+    """The instant that features describe, and which state of the tables they were made from."""
+    state = {name: [str(x) for x in t.table(name).agg(F.count("*"), F.max("_metadata.file_modification_time")).first()] for name in FEATURE_SOURCES}
+    return json.dumps({"as_of": as_of_text(as_of), "data_dir": t.data_dir, "tables": state})
+
+
+def features_at(spark: SparkSession, data_dir: str, name: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """The feature table ``name`` at ``as_of``: as the nightly run stored it, or computed when no run did so from the tables as they are."""
+    root = warehouse_dir(spark, warehouse)
+    if store.current_version(spark, root, "feature_store") is not None:
+        made = _made_from(Tables(spark, data_dir), as_of)
+        version = store.commits(spark, root, "feature_store").filter(F.col("meta") == made).agg(F.max("version")).first()[0]
+        if version:
+            return store.read_version(spark, root, "feature_store", version, name)
+    return FEATURE_TABLES[name](spark, data_dir, as_of=as_of)
 
 
 def etl_daily_feature_store(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None,
@@ -253,14 +277,8 @@ def etl_daily_feature_store(spark: SparkSession, data_dir: str, as_of=None, ware
             print(f"quality check {r['check']}: failed={r['failed']}")
         raise QualityGateError(report_rows)
     if publish:
-        tables = {
-            "fs_daily_sales": daily_sales_features(spark, data_dir, as_of=as_of),
-            "fs_customer_rfm": customer_rfm_features(spark, data_dir, as_of=as_of),
-            "fs_customer_credit_features": customer_credit_features(spark, data_dir, as_of=as_of),
-            "fs_transaction_features": transaction_features(spark, data_dir, as_of=as_of),
-        }
-        store.publish(spark, warehouse_dir(spark, warehouse), "feature_store", tables,
-                      meta=f"as_of={as_of or ''}")
+        tables = {name: compute(spark, data_dir, as_of=as_of) for name, compute in FEATURE_TABLES.items()}
+        store.publish(spark, warehouse_dir(spark, warehouse), "feature_store", tables, meta=_made_from(t, as_of))
     return report
 
 
@@ -275,8 +293,11 @@ def fs_customer_rfm(spark: SparkSession, data_dir: str, as_of=None, warehouse: s
 
 
 def fs_customer_credit_features(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
-    """Refreshes the stored credit features alone."""
-    return store.replace(spark, "fs_customer_credit_features", customer_credit_features(spark, data_dir, as_of=as_of), warehouse)
+    """Refreshes the stored credit features alone; the stored version notes its REAL and SIMULATED rows."""
+    rows = held(customer_credit_features(spark, data_dir, as_of=as_of))
+    counts = json.dumps({r["data_source"]: r["rows"] for r in credit_source_counts(rows).collect()}, sort_keys=True)
+    LOG.info("credit features: %s", counts)
+    return store.replace(spark, "fs_customer_credit_features", rows, warehouse, meta=counts)
 
 
 def fs_transaction_features(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.common import as_of_text, money, round_even, ts
 from comptoir.operators.facts import lines_of, tickets_in
-from comptoir.plans.registry import record_metrics
+from comptoir.plans.registry import record_metrics, recorded
 from comptoir.plans.seasons import calendar_forecasts
 from comptoir.sources import store
 from comptoir.session import held
@@ -129,9 +129,16 @@ def _rounded(df: DataFrame) -> DataFrame:
                      "nb_jours_historique")
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, as_of=None, months: int = FORECAST_MONTHS) -> DataFrame:
-    """7- and 30-day demand per series: trend + weekday levels (≥ 14 days) or seasonal naive."""
-    return _rounded(forecast_frame(spark, data_dir, as_of=as_of, months=months))
+def demand_forecast(spark: SparkSession, data_dir: str, as_of=None, months: int = FORECAST_MONTHS,
+                    root: str | None = None) -> DataFrame:
+    """7- and 30-day demand per series: trend + weekday levels (≥ 14 days) or seasonal naive.
+
+    Recorded as the current DEMAND_FORECAST predictions of a new version, which notes how many series and alerts there are.
+    """
+    frame = held(forecast_frame(spark, data_dir, as_of=as_of, months=months))
+    alerts = _alerts(frame, Tables(spark, data_dir), SAFETY_MARGIN).agg(F.count("*"), F.count_if("alerte_rupture")).first()
+    return recorded(spark, root, "DEMAND_FORECAST", LABEL_TREND, {"as_of": as_of, "series": alerts[0], "alerts": alerts[1]},
+                    _rounded(frame), "product", "product_id", "branch_id")
 
 
 def demand_forecast_event_aware(spark: SparkSession, data_dir: str, as_of=None,
@@ -151,8 +158,10 @@ def demand_forecast_event_aware(spark: SparkSession, data_dir: str, as_of=None,
 def restock_alerts(spark: SparkSession, data_dir: str, as_of=None, months: int = FORECAST_MONTHS,
                    safety_margin: float = SAFETY_MARGIN) -> DataFrame:
     """Stock-out alert and recommended reorder quantity per forecast series."""
-    t = Tables(spark, data_dir)
-    fc = forecast_frame(spark, data_dir, as_of=as_of, months=months)
+    return _alerts(forecast_frame(spark, data_dir, as_of=as_of, months=months), Tables(spark, data_dir), safety_margin)
+
+
+def _alerts(fc: DataFrame, t: Tables, safety_margin: float) -> DataFrame:
     stock = t.stock_levels.select(*KEYS, "quantity")
     prod = t.products.select("product_id", "sku", F.col("name").alias("product_name"), "min_stock_threshold")
     j = fc.join(stock, KEYS, "left").join(prod, "product_id", "left")

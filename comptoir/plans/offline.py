@@ -189,12 +189,29 @@ def ingest_report(deduped: DataFrame, norm: DataFrame, confl: DataFrame) -> Data
     return new.unionByName(dup)
 
 
-def offline_sync_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome of ingesting every offline payload once, in processing order."""
+def offline_sync_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingests every offline payload once, in processing order, and reports its outcome.
+
+    Appends the sales, their lines, stock exits and balance increases, and the payloads in error with their notes.
+    What earlier runs over the same tables stored counts as stored, so a second run adds nothing.
+    """
     t = Tables(spark, data_dir)
-    deduped, norm, _, confl = _pipeline(t, t.tickets.select("offline_uuid"), t.stock_levels)
-    return ingest_report(deduped, norm, confl).select(
-        "offline_uuid", "attempt", "received_at", "status", "sale_total", "notes")
+    root, name = warehouse_dir(spark, root), store.of_source("offline_ingest", data_dir)
+    stored = lambda table, schema: _all_committed(spark, root, name, table, schema)
+    sales, lines = stored("tickets", "offline_uuid string, sale_id bigint"), stored("ticket_lines", "line_id bigint")
+    moves = stored("stock_movements", "movement_id bigint, branch_id bigint, product_id bigint, quantity int")
+    known = t.tickets.select("offline_uuid").unionByName(sales.select("offline_uuid"))
+    position = ["branch_id", "product_id"]
+    opening = t.stock_levels.select(*position, "quantity").unionByName(moves.select(*position, "quantity")).groupBy(*position).agg(
+        F.sum("quantity").alias("quantity"))
+    deduped, norm, kept, confl = _pipeline(t, known, opening, keep=held)
+    last = _last_ids(t.tickets.select("sale_id").union(sales.select("sale_id")), t.ticket_lines.select("line_id").union(lines),
+                     t.stock_movements.select("movement_id").union(moves.select("movement_id")))
+    rows = stored_offline_sales(norm, *map(held, _keyed_rows(norm, kept, confl, last)))
+    rows["quarantine"] = held(rows["quarantine"].join(stored("quarantine", "offline_uuid string"), "offline_uuid", "left_anti"))
+    if not (rows["tickets"].isEmpty() and rows["quarantine"].isEmpty()):
+        store.publish(spark, root, name, rows)
+    return ingest_report(deduped, norm, confl).select(*KEY, "status", "sale_total", "notes")
 
 
 def sync_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +228,12 @@ def sync_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("total"))
 
 
+STORED_SALE = ("sale_id bigint, offline_uuid string, branch_id bigint, customer_id bigint, payment_type string, discount_rate int, "
+               "status string, created_at timestamp, total decimal(22,2)")
+STORED_LINE = ("sale_id bigint, line_id bigint, movement_id bigint, line_no int, product_id bigint, quantity int, "
+               "unit_price_applied decimal(12,2), price_type string, line_total decimal(22,2)")
+
+
 def _last_ids(sales: DataFrame, lines: DataFrame, movements: DataFrame) -> DataFrame:
     """One row: the highest sale, line and movement id given so far."""
     found = [df.agg(F.coalesce(F.max(key), F.lit(0)).alias("last_" + key))
@@ -244,20 +267,16 @@ def stored_offline_sales(norm: DataFrame, sales: DataFrame, lines: DataFrame) ->
     balances = (sales.filter((F.col("payment_type") == "CREDIT") & F.col("customer_id").isNotNull())
                 .groupBy("customer_id").agg(F.sum("total").alias("balance_increase")))
     quarantine = norm.filter(F.col("status") == "ERREUR").select("offline_uuid", "branch_id", "received_at", "notes")
-    return {"tickets": sales, "ticket_lines": lines.drop("branch_id", "created_at", "movement_id", "offline_uuid"),
+    return {"tickets": sales, "ticket_lines": lines.drop("branch_id", "created_at", "offline_uuid"),
             "stock_movements": movements, "balance_increases": balances, "quarantine": quarantine}
 
 
 def offline_sync_stored_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Every sale line that the ingest of the offline payloads stores, with its ticket and its stock exit.
-
-    The rows themselves are appended under the warehouse folder, by the first run only.
-    """
-    t = Tables(spark, data_dir)
-    ingest_offline_sales(spark, data_dir, warehouse_dir(spark, root))
-    _, norm, kept, confl = _pipeline(t, t.tickets.select("offline_uuid"), t.stock_levels, keep=held)
-    sales, lines = _keyed_rows(norm, kept, confl, _last_ids(t.tickets, t.ticket_lines, t.stock_movements))
-    return sales.join(lines, "offline_uuid").select(
+    """Every sale line that the offline ingest has stored, with its ticket and its stock exit, after ingesting what is new."""
+    offline_sync_ingest(spark, data_dir, root)
+    root, name = warehouse_dir(spark, root), store.of_source("offline_ingest", data_dir)
+    sales, lines = (_all_committed(spark, root, name, table, schema) for table, schema in (("tickets", STORED_SALE), ("ticket_lines", STORED_LINE)))
+    return sales.join(lines, "sale_id").select(
         "offline_uuid", "line_no", "sale_id", "line_id", "movement_id", "branch_id", "customer_id", "payment_type",
         "discount_rate", "status", "created_at", F.col("total").alias("sale_total"), "product_id", "quantity",
         "unit_price_applied", "price_type", "line_total", (-F.col("quantity")).cast("int").alias("movement_quantity"))
@@ -270,36 +289,3 @@ def _all_committed(spark: SparkSession, root: str, dataset: str, name: str, sche
     versions = [r["version"] for r in store.commits(spark, root, dataset).select("version").distinct().collect()]
     paths = [os.path.join(root, dataset, f"v={v}", name) for v in versions]
     return spark.read.schema(schema).parquet(*paths)
-
-
-def ingest_offline_sales(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    """Runs the offline ingest and appends its outputs (tickets, lines, SORTIE_VENTE movements, balance
-    increases, quarantine) as one committed batch under ``out_root``.
-
-    Uuids stored by earlier batches count as known and the stock they consumed is
-    taken off the opening stock, so running the job again stores nothing twice.
-    Returns the outcome report of this run.
-    """
-    t = Tables(spark, data_dir)
-    earlier_sales = _all_committed(spark, out_root, "offline_ingest", "tickets", "offline_uuid string, sale_id bigint")
-    earlier_lines = _all_committed(spark, out_root, "offline_ingest", "ticket_lines", "line_id bigint")
-    earlier_moves = _all_committed(spark, out_root, "offline_ingest", "stock_movements", "movement_id bigint")
-    consumed = (_all_committed(spark, out_root, "offline_ingest", "consumed",
-                               "branch_id bigint, product_id bigint, consumed bigint")
-                .groupBy("branch_id", "product_id").agg(F.sum("consumed").alias("used")))
-    known = t.tickets.select("offline_uuid").unionByName(earlier_sales.select("offline_uuid"))
-    opening = (t.stock_levels.select("branch_id", "product_id", "quantity")
-               .join(consumed, ["branch_id", "product_id"], "full_outer")
-               .select("branch_id", "product_id",
-                       (F.coalesce(F.col("quantity"), F.lit(0)) - F.coalesce(F.col("used"), F.lit(0))).alias("quantity")))
-    deduped, norm, kept, confl = _pipeline(t, known, opening, keep=held)
-    last = _last_ids(t.tickets.select("sale_id").union(earlier_sales.select("sale_id")),
-                     t.ticket_lines.select("line_id").union(earlier_lines),
-                     t.stock_movements.select("movement_id").union(earlier_moves))
-    rows = stored_offline_sales(norm, *map(held, _keyed_rows(norm, kept, confl, last)))
-    rows["consumed"] = (rows["stock_movements"].groupBy("branch_id", "product_id")
-                        .agg((-F.sum("quantity")).cast("bigint").alias("consumed")))
-    report = ingest_report(deduped, norm, confl)
-    rows["report"] = report
-    version = store.publish(spark, out_root, "offline_ingest", rows)
-    return spark.read.parquet(os.path.join(out_root, "offline_ingest", f"v={version}", "report"))

@@ -22,31 +22,19 @@ class Skipped(Exception):
 
 
 def _train_abc(spark, data_dir, as_of, root):
-    rows = segments.abc_xyz_classification(spark, data_dir, as_of=as_of)
-    version = registry.register_model(spark, root, "ABC_XYZ", "CUMULATIVE_SHARE_CV", {"as_of": as_of})
-    return registry.record_predictions(spark, root, "ABC_XYZ", version, rows, "product", "product_id")
+    return segments.abc_xyz_classification(spark, data_dir, as_of=as_of, root=root).count()
 
 
 def _train_forecast(spark, data_dir, as_of, root):
-    rows = forecast.demand_forecast(spark, data_dir, as_of=as_of)
-    alerts = forecast.restock_alerts(spark, data_dir, as_of=as_of).filter(F.col("alerte_rupture")).count()
-    version = registry.register_model(spark, root, "DEMAND_FORECAST", forecast.LABEL_TREND,
-                                      {"as_of": as_of, "alerts": alerts})
-    return registry.record_predictions(spark, root, "DEMAND_FORECAST", version, rows, "product", "product_id",
-                                       "branch_id")
+    return forecast.demand_forecast(spark, data_dir, as_of=as_of, root=root).count()
 
 
 def _train_credit(spark, data_dir, as_of, root):
-    rows = held(models.credit_forest_score(spark, data_dir, as_of=as_of))
-    head = rows.select("algorithm", "cv_accuracy").first()
-    metrics = {"as_of": as_of, "cv_accuracy": head["cv_accuracy"] if head else None}
-    version = registry.register_model(spark, root, "CREDIT_SCORE", head["algorithm"] if head else "RULE_BASED",
-                                      metrics)
-    return registry.record_predictions(spark, root, "CREDIT_SCORE", version, rows, "customer", "customer_id")
+    return models.credit_forest_score(spark, data_dir, as_of=as_of, root=root).count()
 
 
 def _train_anomaly(spark, data_dir, as_of, root):
-    feats = held(features.transaction_features(spark, data_dir, as_of=as_of))
+    feats = held(features.features_at(spark, data_dir, "fs_transaction_features", as_of, root))
     if feats.count() < anomaly.MIN_SALES:
         raise Skipped("fewer than 10 sales")
     nodes = models.isolation_forest_fit(feats)
@@ -60,18 +48,14 @@ def _train_anomaly(spark, data_dir, as_of, root):
 
 def _train_rfm(spark, data_dir, as_of, root):
     rows = models.rfm_kmeans_segments(spark, data_dir, as_of=as_of)
-    version = registry.register_model(spark, root, "RFM_SEGMENTATION", "KMEANS", {"as_of": as_of, "k": 4})
-    return registry.record_predictions(spark, root, "RFM_SEGMENTATION", version, rows, "customer", "customer_id")
+    return registry.recorded(spark, root, "RFM_SEGMENTATION", "KMEANS", {"as_of": as_of, "k": 4}, rows, "customer", "customer_id").count()
 
 
 def _train_basket(spark, data_dir, as_of, root):
     items = basket.basket_items(spark, data_dir, as_of=as_of)
     if items.select("sale_id").distinct().count() < basket.MIN_BASKETS:
         raise Skipped("fewer than 30 baskets")
-    rows = basket.association_rules(spark, data_dir, as_of=as_of).withColumn(
-        "rule", F.concat_ws(" => ", F.array_join("antecedent", ","), F.array_join("consequent", ",")))
-    version = registry.register_model(spark, root, "MARKET_BASKET", "APRIORI", {"as_of": as_of})
-    return registry.record_predictions(spark, root, "MARKET_BASKET", version, rows, "rule", "rule")
+    return basket.association_rules(spark, data_dir, as_of=as_of, root=root).count()
 
 
 TRAINERS = {"ABC_XYZ": _train_abc, "DEMAND_FORECAST": _train_forecast, "CREDIT_SCORE": _train_credit,
@@ -101,7 +85,7 @@ def anomaly_hourly_scoring(spark: SparkSession, data_dir: str, as_of=None, wareh
     """Scores the trailing 30 days with the stored isolation forest (trained first if none is stored)
     and replaces the stored anomaly list."""
     root = warehouse_dir(spark, warehouse)
-    feats = held(features.transaction_features(spark, data_dir, as_of=as_of))
+    feats = held(features.features_at(spark, data_dir, "fs_transaction_features", as_of, warehouse))
     nodes = store.read_current(spark, root, "anomaly_model", "nodes")
     if nodes is None:
         if feats.count() < anomaly.MIN_SALES:
@@ -142,7 +126,7 @@ def insights(spark: SparkSession, data_dir: str, as_of=None, branch_id=None) ->
         F.count_if(F.col("type") == "ANOMALIE").alias("alerts_anomalies"),
         F.count_if(F.col("type") == "CREDIT_RISK").alias("alerts_credit"),
         F.count_if(F.col("severity") == "CRITICAL").alias("alerts_critical"))
-    abc = segments.abc_xyz_classification(spark, data_dir, as_of=as_of).agg(
+    abc = segments.product_classes(spark, data_dir, as_of=as_of).agg(
         F.count_if(F.col("abc_class") == "A").alias("products_class_a"),
         F.count_if(F.col("dead_stock")).alias("dead_stock_products"))
     seg = segments.rfm_median_segments(spark, data_dir, as_of=as_of).agg(

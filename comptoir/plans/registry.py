@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import as_of_date, date_lit
-from comptoir.session import warehouse_dir
+from comptoir.session import held, warehouse_dir
 from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
@@ -118,6 +118,15 @@ def record_predictions(spark: SparkSession, root: str, prediction_type: str, mod
     return store.read_current(spark, root, f"predictions_{prediction_type.lower()}", "predictions").count()
 
 
+def recorded(spark: SparkSession, root: str | None, model_type: str, algorithm: str, metrics: dict, rows: DataFrame,
+             entity_type: str, entity_col: str, branch_col: str | None = None) -> DataFrame:
+    """Makes ``rows`` the current predictions of a new version of ``model_type`` and returns them."""
+    root, rows = warehouse_dir(spark, root), held(rows)
+    version = register_model(spark, root, model_type, algorithm, metrics)
+    record_predictions(spark, root, model_type, version, rows, entity_type, entity_col, branch_col)
+    return rows
+
+
 def read_predictions(spark: SparkSession, root: str, prediction_type: str) -> DataFrame | None:
     return store.read_current(spark, root, f"predictions_{prediction_type.lower()}", "predictions")
 

@@ -17,7 +17,8 @@ from comptoir.functions.common import (
 from comptoir.operators.facts import lines_of, tickets_in
 from comptoir.operators.quantiles import exact_median
 from comptoir.operators.running import running_sum
-from comptoir.plans.features import customer_rfm_features
+from comptoir.plans.features import RFM_MONTHS, customer_rfm_features, features_at
+from comptoir.plans.registry import recorded
 from comptoir.sources.tables import Tables
 
 ABC_MONTHS = 6
@@ -43,7 +44,14 @@ def _window_start(as_of, months: int) -> F.Column:
 
 # ----------------------------------------------------------------------------- ABC / XYZ
 
-def abc_xyz_classification(spark: SparkSession, data_dir: str, as_of=None, months: int = ABC_MONTHS) -> DataFrame:
+def abc_xyz_classification(spark: SparkSession, data_dir: str, as_of=None, months: int = ABC_MONTHS,
+                           root: str | None = None) -> DataFrame:
+    """The classes of :func:`product_classes`, recorded as the current ABC_XYZ predictions of a new version."""
+    rows = product_classes(spark, data_dir, as_of=as_of, months=months)
+    return recorded(spark, root, "ABC_XYZ", "CUMULATIVE_SHARE_CV", {"as_of": as_of}, rows, "product", "product_id")
+
+
+def product_classes(spark: SparkSession, data_dir: str, as_of=None, months: int = ABC_MONTHS) -> DataFrame:
     """ABC class by cumulative revenue share and XYZ class by weekly-demand variability;
     active products without sales are listed as dead stock."""
     t = Tables(spark, data_dir)
@@ -84,7 +92,7 @@ def abc_xyz_classification(spark: SparkSession, data_dir: str, as_of=None, month
 
 def abc_class_summary(spark: SparkSession, data_dir: str, as_of=None, months: int = ABC_MONTHS) -> DataFrame:
     """Product count, dead stock and revenue per (ABC, XYZ) class pair."""
-    rows = abc_xyz_classification(spark, data_dir, as_of=as_of, months=months)
+    rows = product_classes(spark, data_dir, as_of=as_of, months=months)
     per = rows.groupBy("abc_class", "xyz_class").agg(
         F.count(F.lit(1)).alias("products"), F.count_if(F.col("dead_stock")).alias("dead_stock"),
         F.sum("revenue").alias("revenue"))
@@ -96,9 +104,16 @@ def abc_class_summary(spark: SparkSession, data_dir: str, as_of=None, months: in
 
 # ----------------------------------------------------------------------------- RFM
 
+def _rfm(spark: SparkSession, data_dir: str, as_of, months: int) -> DataFrame:
+    """Recency, frequency and monetary values; the feature store has those of the usual window."""
+    if months == RFM_MONTHS:
+        return features_at(spark, data_dir, "fs_customer_rfm", as_of)
+    return customer_rfm_features(spark, data_dir, as_of=as_of, months=months)
+
+
 def rfm_median_segments(spark: SparkSession, data_dir: str, as_of=None, months: int = 12) -> DataFrame:
     """Four segments from recency and a frequency-monetary score against their medians."""
-    rfm = customer_rfm_features(spark, data_dir, as_of=as_of, months=months).select(
+    rfm = _rfm(spark, data_dir, as_of, months).select(
         "customer_id", F.col("recency_days").alias("recency"), "frequency",
         F.col("monetary").cast("double").alias("monetary"))
     max_m = rfm.agg(F.max("monetary").alias("max_m"))
@@ -134,7 +149,7 @@ def segment_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 def churn_risk(spark: SparkSession, data_dir: str, as_of=None, min_probability=None,
                months: int = 12) -> DataFrame:
     """Churn probability by exponential decay on recency, damped for frequent buyers."""
-    rfm = customer_rfm_features(spark, data_dir, as_of=as_of, months=months)
+    rfm = _rfm(spark, data_dir, as_of, months)
     # Whole days within the window: the built-in exact median holds one counter per distinct day.
     scal = rfm.agg(F.median("recency_days").alias("med_r"), F.max("frequency").alias("max_f"))
     lam = F.log(F.lit(2.0)) / F.greatest(F.col("med_r"), F.lit(1.0))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.common import clamp, parse_timestamp_or_null, ts
 from comptoir.operators.facts import distinct_movements
-from comptoir.operators.running import running_sum
+from comptoir.operators.running import numbered, running_sum
 from comptoir.sources import store
 from comptoir.session import held
 from comptoir.sources.tables import Tables
@@ -259,8 +259,36 @@ def stock_count_variance(spark: SparkSession, data_dir: str,
                      required.alias("comment_required"), (required & _blank(F.col("comment"))).alias("comment_missing"))
 
 
-def stock_count_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjustments of validated counts: counted minus current stock, and session completeness."""
+def stock_count_opening(spark: SparkSession, data_dir: str, branch_id=None, root: str | None = None) -> DataFrame:
+    """Opens a count in every branch that has none in progress: its stocked, active products and the stock each should have.
+
+    The lines are added to the stored ``stock_count_lines`` as EN_COURS, once; ``stock_counts_refused`` lists the
+    branches whose count still runs.
+    """
+    t = Tables(spark, data_dir)
+    branches = t.branches.select("branch_id") if branch_id is None else t.branches.select("branch_id").filter(F.col("branch_id") == int(branch_id))
+    running = t.stock_count_lines.filter(F.col("status") == "EN_COURS").select("branch_id", "stock_count_id").distinct()
+    store.replace(spark, "stock_counts_refused", branches.join(running, "branch_id"), root)
+    last = t.stock_count_lines.agg(*(F.coalesce(F.max(c), F.lit(0)).alias("last_" + c) for c in ("stock_count_id", "count_line_id")))
+    # Each branch's place among all of them, so its session has the same id whichever branches are asked for.
+    place = t.branches.select("branch_id", F.row_number().over(Window.orderBy("branch_id")).alias("place"))
+    free = branches.join(running, "branch_id", "left_anti").join(place, "branch_id").crossJoin(F.broadcast(last))
+    active = t.products.filter("is_active").select("product_id")
+    shelf = t.stock_levels.select("branch_id", "product_id", "quantity").dropDuplicates(["branch_id", "product_id"]).join(active, "product_id", "left_semi")
+    rows = numbered(shelf, ["branch_id", "product_id"], "n").join(F.broadcast(free), "branch_id").select(     # a row for each branch
+        (F.col("last_count_line_id") + F.col("n")).alias("count_line_id"), (F.col("last_stock_count_id") + F.col("place")).alias("stock_count_id"),
+        "branch_id", "product_id", F.col("quantity").cast("int").alias("theoretical_quantity"))
+    rows = held(rows)
+    store.append_new(spark, store.of_source("stock_count_lines", data_dir), rows.withColumn("status", F.lit("EN_COURS")), "count_line_id", root)
+    return rows
+
+
+def stock_count_adjustments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Adjustments of validated counts: counted minus current stock, and session completeness.
+
+    :func:`stock_count_movements` adds their movements to the ledger and sets the stock.
+    """
+    stock_count_movements(spark, data_dir, root)
     t = Tables(spark, data_dir)
     l = t.stock_count_lines.filter(F.col("status") == "VALIDE")
     complete = l.groupBy("stock_count_id").agg(

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+import zlib
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -31,6 +32,11 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def of_source(dataset: str, data_dir: str) -> str:
+    """Name of a dataset that goes on from what earlier runs over the same ``data_dir`` stored."""
+    return f"{dataset}_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+
+
 def publish(spark: SparkSession, root: str, dataset: str, tables: dict[str, DataFrame],
             meta: str = "", by: Sequence[str] = ()) -> str:
     """Write every table of ``tables`` as one new version of ``dataset`` and commit it.
@@ -70,14 +76,18 @@ def read_current(spark: SparkSession, root: str, dataset: str, name: str) -> Dat
     version = current_version(spark, root, dataset)
     if version is None:
         return None
+    return read_version(spark, root, dataset, version, name)
+
+
+def read_version(spark: SparkSession, root: str, dataset: str, version: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, dataset, f"v={version}", name))
 
 
 def replace(spark: SparkSession, dataset: str, rows: DataFrame, root: str | None = None,
-            by: Sequence[str] = ()) -> DataFrame:
+            by: Sequence[str] = (), meta: str = "") -> DataFrame:
     """Makes ``rows`` the content of ``dataset`` and returns them as stored."""
     root = warehouse_dir(spark, root)
-    version = publish(spark, root, dataset, {"rows": rows}, by=by)
+    version = publish(spark, root, dataset, {"rows": rows}, meta, by)
     return spark.read.parquet(os.path.join(root, dataset, f"v={version}", "rows"))
 
 

@@ -84,9 +84,9 @@ def test_till_catalogue_is_up_to_date_in_any_zone(spark, sf001, tmp_path, monkey
         monkeypatch.setenv("TZ", zone)
         time.tzset()
         root = str(tmp_path / zone.replace("/", "-"))
-        catalog.sync_till_catalog(spark, sf001, root)
+        catalog.incremental_catalog_sync(spark, sf001, root=root)
         newest = spark.read.parquet(os.path.join(sf001, "products.parquet")).agg(F.max("updated_at").cast("string")).first()[0]
-        again = catalog.sync_till_catalog(spark, sf001, root)
-        assert again.agg(F.max("watermark").cast("string")).first()[0] == newest
+        again = catalog.incremental_catalog_sync(spark, sf001, root=root)
+        assert again.agg(F.max("since_used").cast("string"), F.count_if("changed")).first() == (newest, 0)
     monkeypatch.undo()
     time.tzset()

@@ -27,7 +27,7 @@ def test_backtest_forecasts_as_of_the_cutoff(spark, sf001, root):
     past = tempfile.mkdtemp(prefix="comptoir-past-")
     t = Tables(spark, sf001)
     t.tickets.filter(F.col("created_at") < F.lit("2024-12-02").cast("timestamp")).write.parquet(os.path.join(past, "tickets.parquet"))
-    for name in ("ticket_lines", "products"):
+    for name in ("ticket_lines", "products", "stock_levels"):
         os.symlink(os.path.join(sf001, name + ".parquet"), os.path.join(past, name + ".parquet"))
     made = forecast.demand_forecast(spark, past, as_of=cutoff).collect()
     days = {(r["product_id"], r["branch_id"]): r["last"] for r in forecast.demand_daily_series(spark, past, as_of=cutoff)
@@ -98,7 +98,7 @@ def test_sound_search(spark, sf001, q):
 
 def test_stored_offline_rows_match_the_report_and_are_stored_once(spark, sf001, root):
     rows = offline.offline_sync_stored_rows(spark, sf001, root=root).collect()
-    report = {r["offline_uuid"]: r for r in offline.offline_sync_ingest(spark, sf001).filter(
+    report = {r["offline_uuid"]: r for r in offline.offline_sync_ingest(spark, sf001, root + "-alone").filter(
         "status IN ('VALIDEE', 'EN_CONFLIT')").collect()}
     assert {r["offline_uuid"] for r in rows} == set(report)
     assert all((r["status"], r["sale_total"]) == (report[r["offline_uuid"]]["status"], report[r["offline_uuid"]]["sale_total"]) for r in rows)
@@ -108,7 +108,7 @@ def test_stored_offline_rows_match_the_report_and_are_stored_once(spark, sf001,
     assert min(r["sale_id"] for r in rows) > t.tickets.agg(F.max("sale_id")).first()[0]
     again = offline.offline_sync_stored_rows(spark, sf001, root=root).collect()
     assert sorted(again) == sorted(rows)
-    assert store.read_all(spark, "offline_ingest", "ticket_lines", root=root).count() == len(rows)
+    assert store.read_all(spark, store.of_source("offline_ingest", sf001), "ticket_lines", root=root).count() == len(rows)
 
 
 def test_count_movements_are_stored_once(spark, sf001, root):

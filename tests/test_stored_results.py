@@ -1,13 +1,14 @@
 """Jobs that store their result: what two runs leave in the warehouse is what one run returns."""
 
 import glob
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from comptoir.plans import credit, exports, features, sales, stock
+from comptoir.plans import basket, credit, exports, features, forecast, models, pipeline, registry, sales, segments, stock
 from comptoir.sources import store
 
 
@@ -65,6 +66,52 @@ def test_refunds_lower_the_stored_balances(spark, sf001, root):
     assert _rows(stored) == _rows(sales.refund_balance_updates(spark, sf001))
 
 
+@pytest.mark.parametrize("job, kind", [(segments.abc_xyz_classification, "ABC_XYZ"), (forecast.demand_forecast, "DEMAND_FORECAST"),
+                                       (basket.association_rules, "MARKET_BASKET"), (models.credit_forest_score, "CREDIT_SCORE")])
+def test_analytics_replace_their_predictions(spark, sf001, root, job, kind, monkeypatch):
+    monkeypatch.setattr(models, "FOREST_TREES", 5)
+    for run in (1, 2):
+        rows = job(spark, sf001, root=root)
+        stored = registry.read_predictions(spark, root, kind)
+        whole = F.to_json(F.struct(*rows.columns))
+        payload = F.to_json(F.from_json("payload_json", rows.schema))
+        assert sorted(r[0] for r in stored.select(payload).collect()) == sorted(r[0] for r in rows.select(whole).collect())
+        versions = store.read_current(spark, root, "model_registry", "registry").filter(F.col("model_type") == kind).collect()
+        assert len(versions) == run and sum(r.is_active for r in versions) == 1
+        assert {r.model_version for r in stored.collect()} == {r.version for r in versions if r.is_active}
+    metrics = next(json.loads(r.metrics_json) for r in versions if r.is_active)
+    if kind == "DEMAND_FORECAST":
+        assert metrics["series"] == rows.count() and metrics["alerts"] == forecast.restock_alerts(spark, sf001).filter("alerte_rupture").count()
+    if kind == "CREDIT_SCORE":
+        assert metrics["cv_accuracy"] == rows.first().cv_accuracy
+
+
+def test_all_models_are_trained(spark, sf001, root, monkeypatch):
+    """One row for each model, with its number of predictions; one that fails doesn't stop the others."""
+    monkeypatch.setattr(models, "FOREST_TREES", 5)
+    monkeypatch.setattr(basket, "MIN_BASKETS", 10**9)
+    monkeypatch.setitem(pipeline.TRAINERS, "RFM_SEGMENTATION", lambda *_: 1 / 0)
+    got = {r.model_type: (r.status, r.n_predictions) for r in pipeline.ml_train_all(spark, sf001, warehouse=root).collect()}
+    flagged = got.pop("ANOMALY_DETECTION")
+    sales = features.features_at(spark, sf001, "fs_transaction_features", warehouse=root).count()
+    assert flagged[0] == "OK" and 0 < flagged[1] <= 0.02 * sales
+    assert got == {"ABC_XYZ": ("OK", segments.product_classes(spark, sf001).count()), "DEMAND_FORECAST": ("OK", forecast.forecast_frame(spark, sf001).count()),
+                   "CREDIT_SCORE": ("OK", features.features_at(spark, sf001, "fs_customer_credit_features", warehouse=root).count()),
+                   "RFM_SEGMENTATION": ("FAILED", 0), "MARKET_BASKET": ("SKIPPED", 0)}
+
+
+def test_stored_features_serve_their_own_instant_and_tables(spark, sf001, root, monkeypatch):
+    computed = {name: _rows(features.FEATURE_TABLES[name](spark, sf001, as_of="2024-11-30")) for name in features.FEATURE_TABLES}
+    features.etl_daily_feature_store(spark, sf001, as_of="2024-11-30", warehouse=root)
+    later = features.customer_rfm_features(spark, sf001).count()
+    for name in features.FEATURE_TABLES:
+        monkeypatch.setitem(features.FEATURE_TABLES, name, lambda *_, **__: "computed")
+        assert _rows(features.features_at(spark, sf001, name, "2024-11-30", root)) == computed[name]
+    assert later and features.features_at(spark, sf001, "fs_customer_rfm", "2024-12-01", root) == "computed"
+    monkeypatch.setattr(features, "_made_from", lambda *_: "other tables")
+    assert features.features_at(spark, sf001, "fs_customer_rfm", "2024-11-30", root) == "computed"
+
+
 def test_feature_table_is_the_one_stored_last(spark, sf001, root):
     assert features.read_feature_table(spark, "fs_customer_rfm", root) is None
     features.etl_daily_feature_store(spark, sf001, as_of="2024-11-30", warehouse=root)

@@ -100,7 +100,7 @@ def test_running_stock_stream_equals_batch(spark, split_dir):
 def test_offline_stream_equals_batch(spark, split_dir):
     got = sorted(map(tuple, jobs.offline_sync_stream(spark, split_dir, max_files=1).select(
         "offline_uuid", "attempt", "status", "sale_total").collect()))
-    want = sorted(map(tuple, offline.offline_sync_ingest(spark, split_dir).select(
+    want = sorted(map(tuple, offline.offline_sync_ingest(spark, split_dir, tempfile.mkdtemp(prefix="comptoir-batch-")).select(
         "offline_uuid", "attempt", "status", "sale_total").collect()))
     assert got == want
 
@@ -127,6 +127,6 @@ def test_offline_stream_restart_with_new_files(spark, split_dir):
         jobs.run_offline_sync(spark, staged, os.path.join(out, "o"), ckpt, max_files=1).awaitTermination()
     got = sorted(map(tuple, jobs.read_offline_sync(spark, os.path.join(out, "o")).select(
         "offline_uuid", "attempt", "status", "sale_total").collect()))
-    want = sorted(map(tuple, offline.offline_sync_ingest(spark, split_dir).select(
+    want = sorted(map(tuple, offline.offline_sync_ingest(spark, split_dir, tempfile.mkdtemp(prefix="comptoir-batch-")).select(
         "offline_uuid", "attempt", "status", "sale_total").collect()))
     assert got == want
