@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from comptoir.llm.components import connected_components
@@ -126,15 +127,32 @@ def _compared(threshold: float):
     return run
 
 
+def _links(usable: DataFrame, kind: Row, threshold: float, recall: float) -> DataFrame:
+    """Links among the vectors of one length; ``kind`` has its ``size`` and how many ``rows`` and ``labels`` there are."""
+    own = usable.where(F.size("embedding") == kind["size"])
+    share = min(1.0, SAMPLE / kind["rows"])
+    sample = own.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) <= int(share * (1 << 20))).select("embedding").limit(2 * SAMPLE).toArrow()
+    if not sample.num_rows:
+        sample = own.select("embedding").limit(SAMPLE).toArrow()
+    centres = int(np.clip(round((kind["rows"] / max(kind["labels"], 1) / CELL) ** 0.5), 1, CENTRES))
+    index = MultiIndex(_unit(_matrix(sample["embedding"])), centres, threshold, recall)
+
+    number = own.schema["embedding"].dataType.simpleString()
+    visits = scratch_table(own.mapInArrow(_visits(index), f"vec_id long, embedding {number}, label long, cell long, home boolean"), "visits")
+    cells = visits.groupBy("label", "cell").agg(F.count("*").alias("rows")).where("rows > 1")
+    dealt = in_block_pairs(visits.join(cells, ["label", "cell"]), ["label", "cell"], "vec_id", F.ceil(F.col("rows") / BLOCK_ROWS))
+    return scratch_table(dealt.select("label", "cell", "low", "high", "block", "vec_id", "home", "embedding").mapInArrow(_compared(threshold), "a long, b long, links long"), "near")
+
+
 def near_embeddings(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.998) -> DataFrame:
     """Links between vectors of equal ``label`` whose cosine reaches ``threshold``.
 
     ``vectors`` has ``vec_id`` (one row each), ``embedding`` and ``label``.  Returns for each
     row ``vec_id``, ``n_links`` (vectors linked directly), ``component_id`` (the smallest
-    vec_id reachable by links) and ``kept`` (it is that one).  Vectors that are null, zero, of
-    another length than most, or hold null or non-finite numbers link with nothing; nor do rows
-    without label or vec_id.  ``recall`` is the share of pairs just at the threshold that the
-    search must meet; closer pairs are met more often.  No pair below it is ever linked.
+    vec_id reachable by links) and ``kept`` (it is that one).  Vectors that are null, zero or
+    hold null or non-finite numbers link with nothing; nor do rows without label or vec_id, nor
+    vectors of different lengths.  ``recall`` is the share of pairs just at the threshold that
+    the search must meet; closer pairs are met more often.  No pair below it is ever linked.
     """
     spark = vectors.sparkSession
     ship_library(spark)
@@ -142,20 +160,10 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93, recall: float =
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = vectors.where(finite & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
     sizes = usable.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("rows"), F.approx_count_distinct("label").alias("labels"))
-    common = sizes.orderBy(F.desc("rows"), "size").first()
-    if common is None:
+    links = [_links(usable, kind, threshold, recall) for kind in sizes.orderBy("size").collect()]      # one index for each length
+    if not links:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("embedding") == common["size"]).withColumn("embedding", F.col("embedding").cast(vectors.schema["embedding"].dataType))
-    share = min(1.0, SAMPLE / common["rows"])
-    sample = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) <= int(share * (1 << 20))).select("embedding").limit(2 * SAMPLE).toArrow()
-    centres = int(np.clip(round((common["rows"] / max(common["labels"], 1) / CELL) ** 0.5), 1, CENTRES))
-    index = MultiIndex(_unit(_matrix(sample["embedding"])), centres, threshold, recall)
-
-    kind = usable.schema["embedding"].dataType.simpleString()
-    visits = scratch_table(usable.mapInArrow(_visits(index), f"vec_id long, embedding {kind}, label long, cell long, home boolean"), "visits")
-    cells = visits.groupBy("label", "cell").agg(F.count("*").alias("rows")).where("rows > 1")
-    dealt = in_block_pairs(visits.join(cells, ["label", "cell"]), ["label", "cell"], "vec_id", F.ceil(F.col("rows") / BLOCK_ROWS))
-    links = scratch_table(dealt.select("label", "cell", "low", "high", "block", "vec_id", "home", "embedding").mapInArrow(_compared(threshold), "a long, b long, links long"), "near")
+    links = reduce(DataFrame.union, links)
 
     counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("n_links"))
     classes = connected_components(links).withColumnRenamed("node", "vec_id").withColumnRenamed("component", "component_id")

@@ -19,6 +19,9 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, monkeypatch):
     while (lower := np.where(near, classes, count).min(axis=1)).tolist() != classes.tolist():
         classes = lower
     expected = {i: (int(near[i].sum()) - 1, int(classes[i])) for i in range(count)} | {count + k: (0, count + k) for k in range(6)}
+    # Three vectors of two numbers, two of them alike.
+    rows += [(count + 6, [1.0, 2.0], 1), (count + 7, [3.0, 5.9], 1), (count + 8, [1.0, -2.0], 1)]
+    expected |= {count + 6: (1, count + 6), count + 7: (1, count + 6), count + 8: (0, count + 8)}
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").selectExpr("*", "1 as cell")
     for block in (2048, 16):
         monkeypatch.setattr("comptoir.llm.embeddings.BLOCK_ROWS", block)
