@@ -7,10 +7,11 @@ can't hold have moved.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.llm.scratch import scratch_path
+from comptoir.llm.scratch import scratch_path, scratch_table
 
 SLOTS = 4096
 
@@ -44,6 +45,16 @@ def rebalanced(current: DataFrame, usage: DataFrame, shards: int) -> DataFrame:
     return placed.select(F.col("slot.slots.virtual_slot").alias("virtual_slot"), F.col("slot.to").alias("shard"))
 
 
+def stored_map(spark: SparkSession, folder: str) -> tuple[int, DataFrame | None]:
+    """The newest version of the map under ``folder`` and its number; 0 and None before the first."""
+    try:
+        maps = spark.read.schema("virtual_slot int, shard int, version int").parquet(folder)
+    except AnalysisException:          # the folder doesn't exist yet
+        return 0, None
+    newest = maps.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+    return newest, maps.where(F.col("version") == newest).drop("version") if newest else None
+
+
 def save_map(slot_map: DataFrame, folder: str, version: int) -> DataFrame:
     """Stores one version of the map and returns it as stored."""
     slot_map.coalesce(1).write.parquet(f"{folder}/version={version}")
@@ -56,7 +67,8 @@ def balanced_shards(docs: DataFrame, shards: int = 16, slots: int = SLOTS, map_f
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text and one more), ``text_crc32``,
     ``virtual_slot``, ``shard`` and ``slot``, the row's place in its shard, without gaps
     from 0.  A null text counts as empty.  Rows with equal doc_id and text share a virtual
-    slot.  Both versions of the map are stored under ``map_folder``.
+    slot.  With ``map_folder``, a run goes on from the map that the last one stored there and
+    adds the next version, in which only the slots that a full shard can't hold have moved.
     """
     spark = docs.sparkSession
     folder = map_folder or scratch_path(spark, "slot-map")
@@ -65,9 +77,11 @@ def balanced_shards(docs: DataFrame, shards: int = 16, slots: int = SLOTS, map_f
     rows = rows.withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(slots)).cast("int"))
 
     usage = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    usage = save_map(usage, folder + "/usage", 1)
-    current = save_map(first_map(spark, shards, slots), folder, 1)
-    current = save_map(rebalanced(current, usage, shards), folder, 2)
+    usage = scratch_table(usage, "slot-usage")
+    version, current = stored_map(spark, folder)
+    if current is None:
+        version, current = 1, save_map(first_map(spark, shards, slots), folder, 1)
+    current = save_map(rebalanced(current, usage, shards), folder, version + 1)
 
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     places = current.join(usage, "virtual_slot").select("virtual_slot", "shard", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))

@@ -30,5 +30,15 @@ def test_rebalancing_moves_only_what_a_full_shard_cannot_hold(spark):
     assert sum(shard != slot % 4 for slot, shard in after.items()) <= 8
 
 
+def test_the_next_run_edits_the_stored_map(spark, tmp_path):
+    rows = [(i, "x" * (i * 7919 % 900)) for i in range(2000)]
+    folder, place = str(tmp_path / "map"), {}
+    for more in ([], [(i, "y" * 300) for i in range(2000, 2100)]):
+        df = spark.createDataFrame(rows + more, "doc_id long, text string")
+        before, place = place, {r.virtual_slot: r.shard for r in slots.balanced_shards(df, shards=4, slots=256, map_folder=folder).collect()}
+    assert slots.stored_map(spark, folder)[0] == 3
+    assert 0 < sum(before.get(slot, shard) != shard for slot, shard in place.items()) < 40
+
+
 def test_no_rows(spark):
     assert slots.balanced_shards(spark.createDataFrame([], "doc_id long, text string")).count() == 0
