@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from comptoir.llm.annotate import annotated
 from comptoir.llm.minhash import shingle_sets
+from comptoir.llm.scratch import scratch_table
 from comptoir.session import ship_library
 
-#: Labelled documents that the model is fitted on, about; features of the model at most.
-SAMPLE, FEATURES = 12_000, 1000
+#: Labelled documents that the model is fitted on, about.
+SAMPLE = 12_000
 #: Toxic documents that must have a feature, and how many times likelier it must be there than elsewhere.
 LEAST, RATIO = 3, 20.0
 #: Telling words from which a toxic document has grade 1, 2 and 3, where labels give no severity.
@@ -127,10 +128,11 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Severity
     judged = judged.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= int(share * (1 << 20)))
     chosen = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(judged), "doc_id").select("text", "grade")  # as many rows as the sample
     chosen = chosen.mapInArrow(_sketched, "text string, grade int, sketch long").dropDuplicates(["sketch"]).select("text", "grade")
+    chosen = scratch_table(chosen, "judged")
     seen = chosen.mapInArrow(_seen, "feature string, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     totals = {bool(r[0]): r[1] for r in chosen.groupBy(F.col("grade") > 0).count().collect()}
     odds = (F.col("toxic") / max(1, totals.get(True, 0))) / ((F.col("other") + 0.5) / max(1, totals.get(False, 0)))
-    telling = seen.where((F.col("toxic") >= LEAST) & (odds >= RATIO)).orderBy(F.desc(F.col("toxic") * F.log(odds)), "feature").limit(FEATURES)
+    telling = seen.where((F.col("toxic") >= LEAST) & (odds >= RATIO)).orderBy("feature")
     model = SeverityModel([r["feature"] for r in telling.select("feature").collect()])
 
     shared = spark.sparkContext.broadcast(model)
