@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import SALE_OK, clip, money, round_even
+from comptoir.operators.running import running_min, running_sum
 from comptoir.plans.features import features_at
 from comptoir.sources import store
 from comptoir.sources.tables import Tables
@@ -151,3 +152,27 @@ def credit_risk_distribution(spark: SparkSession, data_dir: str, as_of=None) ->
                     F.coalesce(F.try_divide(F.col("customers").cast("double"), total), F.lit(0.0)).alias("share"),
                     round_even(F.col("mean_score"), 1).alias("mean_score"))
             .orderBy("rank"))
+
+
+def customer_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's credit sales, refunds and payments in time order, what each changed, and the balance owed.
+
+    Refunds and payments take off no more than is owed.  With S the running sum of the signed amounts, the balance
+    is S less the lowest S so far, where that is below 0; so no account is replayed entry by entry.
+    """
+    t = Tables(spark, data_dir)
+    credit = t.tickets.filter((F.col("payment_type") == "CREDIT") & F.col("customer_id").isNotNull())
+    entry = lambda rows, kind, place, key, at, amount: rows.select(
+        "customer_id", F.lit(kind).alias("entry_type"), F.lit(place).alias("place"), F.col(key).alias("entry_id"), F.col(at).cast("timestamp").alias("at"),
+        F.col(amount).cast("decimal(12,2)").alias("amount"))
+    sales = credit.filter(F.col("refund_of_sale_id").isNull() & F.col("status").isin("VALIDEE", "EN_CONFLIT", "AVOIR_EMIS"))
+    refunds = credit.filter(F.col("refund_of_sale_id").isNotNull() & (F.col("status") == "AVOIR_EMIS"))
+    payments = t.customer_payments.filter((F.col("status") == "PAID") & F.col("paid_date").isNotNull())
+    entries = entry(payments, "PAYMENT", 0, "payment_id", "paid_date", "amount").unionByName(
+        entry(sales, "SALE", 1, "sale_id", "created_at", "total")).unionByName(entry(refunds, "REFUND", 2, "sale_id", "updated_at", "total"))
+    entries = entries.withColumn("effect", F.when(F.col("entry_type") == "SALE", F.col("amount")).otherwise(-F.col("amount")))
+    order, month = ["at", "place", "entry_id"], F.trunc("at", "month")
+    sums = running_min(running_sum(entries, ["customer_id"], order, "effect", month, "s"), ["customer_id"], order, "s", month, "low")
+    low = F.least("low", F.lit(0))                     # before this entry
+    before, after = F.col("s") - F.col("effect") - low, F.col("s") - F.least("s", low)
+    return sums.select("customer_id", "entry_type", "entry_id", "at", "amount", money(after - before).alias("applied"), money(after).alias("balance"))

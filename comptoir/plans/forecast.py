@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import as_of_text, money, round_even, ts
@@ -252,3 +252,34 @@ def restock_order_plan(spark: SparkSession, data_dir: str, as_of=None, root: str
     store.replace(spark, "restock_orders", plan.filter("supplier_id IS NOT NULL"), root, by=["supplier_id"])
     store.replace(spark, "restock_without_supplier", plan.filter("supplier_id IS NULL"), root)
     return plan
+
+
+def branch_transfer_plan(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """What branches that have more than they need should send to those about to run out.
+
+    A branch gives what its stock holds beyond its alert threshold and its demand of the next 30 days.  For each product the
+    largest need is filled first, from the largest surplus.  Needs and surpluses laid end to end in that order
+    overlap where one serves the other.  The transfers are stored as drafts, one for each pair of branches.
+    """
+    t = Tables(spark, data_dir)
+    frame = held(forecast_frame(spark, data_dir, as_of=as_of))
+    alerts = _alerts(frame, t, SAFETY_MARGIN).filter("alerte_rupture").select(*KEYS, "quantite_recommandee")
+    open_branches = t.branches.filter("is_active").select("branch_id")
+    needs = alerts.join(open_branches, "branch_id", "left_semi").select(*KEYS, F.ceil("quantite_recommandee").alias("n"))
+    keep = F.greatest("min_stock_threshold", F.coalesce(F.ceil("forecast_30d"), F.lit(0)))
+    surplus = (t.stock_levels.select(*KEYS, "quantity").dropDuplicates(KEYS).join(t.branches.select("branch_id"), "branch_id", "left_semi")
+               .join(t.products.select("product_id", "min_stock_threshold"), "product_id").join(_rounded(frame), KEYS, "left")
+               .join(alerts, KEYS, "left_anti").select(*KEYS, (F.col("quantity") - keep).alias("n")))
+
+    def end_to_end(rows: DataFrame, branch: str) -> DataFrame:
+        order = Window.partitionBy("product_id").orderBy(F.desc("n"), "branch_id")       # as many rows as branches
+        return rows.filter("n > 0").select("product_id", F.col("branch_id").alias(branch), F.sum("n").over(order).alias(branch + "_end"), "n").withColumn(
+            branch + "_start", F.col(branch + "_end") - F.col("n")).drop("n")
+
+    source, destination = end_to_end(surplus, "source_branch_id"), end_to_end(needs, "destination_branch_id")
+    moved = F.least("source_branch_id_end", "destination_branch_id_end") - F.greatest("source_branch_id_start", "destination_branch_id_start")
+    plan = held(source.join(destination, "product_id").withColumn("quantity", moved.cast("bigint")).filter("quantity > 0").select(
+        "product_id", "source_branch_id", "destination_branch_id", "quantity"))
+    pair = F.concat_ws("-", F.lit("PLAN"), "source_branch_id", "destination_branch_id")
+    store.replace(spark, "planned_transfers", plan.select(pair.alias("transfer"), F.lit("BROUILLON").alias("status"), *plan.columns), root)
+    return plan

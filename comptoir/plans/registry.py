@@ -6,8 +6,8 @@
 * prediction store: every run replaces the stored predictions of its type
   (a new committed version, see :mod:`comptoir.sources.store`); readers take
   the latest prediction per entity;
-* retention: predictions older than 90 days and audit entries older than twelve
-  months are left out of the republished tables, partition by partition.
+* retention: the partitions of predictions older than 90 days and of audit entries
+  older than twelve months are dropped.
 
 Functions that take ``data_dir`` read the shop's own ``model_registry``, ``predictions`` and ``audit_logs``.
 """
@@ -174,23 +174,39 @@ def retention_report(predictions: DataFrame, audit: DataFrame, as_of=None,
     return p.unionByName(a).select("table", "partition_start", F.col("rows").cast("bigint").alias("rows"), "action")
 
 
-def retained(predictions: DataFrame, audit: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
-    """The predictions and audit rows that the retention policy keeps."""
-    today = as_of_date(as_of)
-    p = predictions.filter(F.to_date("created_at") >= date_lit(today - dt.timedelta(days=PREDICTION_RETENTION_DAYS)))
-    first = today.replace(day=1)
-    m = first.month - AUDIT_RETENTION_MONTHS
-    cut = first.replace(year=first.year + (m - 1) // 12, month=(m - 1) % 12 + 1)
-    a = audit.filter(F.trunc(F.to_date("created_at"), "month") >= date_lit(cut))
-    return p, a
-
-
 def prediction_retention(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
-    """Stores the predictions and audit entries that are young enough to stay, and reports every time partition."""
+    """Drops the days of predictions and months of audit entries that are too old, and reports every time partition.
+
+    The rows lie in a folder for each partition, and a stored list names the folders in use.  Dropping a partition takes it
+    off the list; only partitions that are new or have other rows than before are written.
+    """
     t = Tables(spark, data_dir)
-    kept, audit = retained(t.predictions, t.audit_logs, as_of)
-    store.publish(spark, warehouse_dir(spark, root), "retained", {"predictions": kept, "audit_logs": audit})
-    return retention_report(t.predictions, t.audit_logs, as_of)
+    root, name = warehouse_dir(spark, root), store.of_source("retained", data_dir)
+    report = held(retention_report(t.predictions, t.audit_logs, as_of))
+    key = ["table", "partition_start", "rows"]
+    kept, listed = report.filter("action = 'KEEP'").select(*key), store.read_current(spark, root, name, "partitions")
+    fresh = held(kept if listed is None else kept.join(listed, key, "left_anti"))
+    partitions = fresh.withColumn("version", F.lit(None).cast("string"))
+    if not fresh.isEmpty():
+        day = F.to_date("created_at")
+        tables = {"predictions": t.predictions.withColumn("partition_start", day), "audit_logs": t.audit_logs.withColumn("partition_start", F.trunc(day, "month"))}
+        version = store.publish(spark, root, name + "_rows", {
+            table: rows.join(F.broadcast(fresh.filter(F.col("table") == table).select("partition_start")), "partition_start", "left_semi")      # a row a day
+            for table, rows in tables.items()}, by=["partition_start"])
+        partitions = fresh.withColumn("version", F.lit(version))
+    if listed is not None:
+        partitions = partitions.unionByName(listed.join(kept, key, "left_semi"))
+    store.publish(spark, root, name, {"partitions": partitions})
+    return report
+
+
+def retained(spark: SparkSession, data_dir: str, table: str, root: str | None = None) -> DataFrame:
+    """The rows of ``predictions`` or ``audit_logs`` that the last run of the retention kept."""
+    root, name = warehouse_dir(spark, root), store.of_source("retained", data_dir)
+    used = store.read_current(spark, root, name, "partitions").filter(F.col("table") == table).collect()    # days or months in use
+    source = Tables(spark, data_dir).table(table)
+    folders = [f"{root}/{name}_rows/v={r['version']}/{table}/partition_start={r['partition_start']}" for r in used]
+    return spark.read.schema(source.schema).parquet(*folders) if folders else source.limit(0)
 
 
 def audit_log_page(audit: DataFrame, event_type: str | None = None, page: int = 1, per_page: int = 50) -> DataFrame:

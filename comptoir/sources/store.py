@@ -46,7 +46,7 @@ def publish(spark: SparkSession, root: str, dataset: str, tables: dict[str, Data
     version = new_version()
     base = os.path.join(root, dataset, f"v={version}")
     for name, df in tables.items():
-        df = df.repartition(*by) if by else df
+        df = df.hint("rebalance", *by) if by else df        # few files a folder, large folders in several tasks
         df.write.mode("errorifexists").partitionBy(*by).parquet(os.path.join(base, name))
     commit = spark.createDataFrame(
         [(version, ",".join(sorted(tables)), meta)], "version string, tables string, meta string"
