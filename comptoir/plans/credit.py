@@ -7,9 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.functions.common import SALE_OK, clip, money, round_even
-from comptoir.operators.running import running_min, running_sum
+from comptoir.functions.common import SALE_OK, clip, day_of, money, round_even
+from comptoir.operators.running import running_min, running_sum, sums_before
 from comptoir.plans.features import features_at
+from comptoir.session import held
 from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
@@ -176,3 +177,56 @@ def customer_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     low = F.least("low", F.lit(0))                     # before this entry
     before, after = F.col("s") - F.col("effect") - low, F.col("s") - F.least("s", low)
     return sums.select("customer_id", "entry_type", "entry_id", "at", "amount", money(after - before).alias("applied"), money(after).alias("balance"))
+
+
+MIN_HISTORY = 3              # instalments known before a score means anything
+LATE_DAYS = 30               # an instalment paid more than this late, or still open by then, is late
+
+
+def _known_changes(instalments: DataFrame) -> DataFrame:
+    """What each instalment changes in its customer's history, and from which day on.
+
+    An open instalment is as late as the day one asks, so ``open`` ones are counted with the sum of their due days.
+    """
+    due, paid = F.unix_date("due_date"), F.unix_date("paid_date")
+    overdue, never = F.coalesce(paid > due, F.lit(True)), paid.isNull()
+    change = lambda day, history=0, unpaid=0, due_days=0, delay=0, late=0: F.struct(
+        day.cast("int").alias("day"), *(F.lit(value).cast("long").alias(name) for name, value in (("history", history), ("late", late))),
+        *((value if isinstance(value, F.Column) else F.lit(value)).cast("long").alias(name) for name, value in (("unpaid", unpaid), ("due_days", due_days), ("delay", delay))))
+    return instalments.select("customer_id", F.inline(F.array_compact(F.array(
+        change(F.least(due, paid) + 1, history=1),
+        F.when(overdue, change(due + 1, unpaid=1, due_days=due)),
+        F.when(overdue & ~never, change(paid + 1, unpaid=-1, due_days=-due, delay=paid - due)),
+        F.when(overdue & (never | (paid - due > LATE_DAYS)), change(due + LATE_DAYS + 1, late=1))))))
+
+
+def credit_score_backtest(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Rule score of each past credit sale from what was known that day, beside how the sale was paid in the end.
+
+    Instalments and sales are changes on a line of days, so what was known on a day is a sum over the changes before it.
+    Sales whose instalments all fell due long enough ago are judged.  The share paid late per risk level is
+    stored as ``credit_score_quality``.
+    """
+    t = Tables(spark, data_dir)
+    instalments = t.customer_payments.filter(F.col("status") != "CANCELLED").select("customer_id", "sale_id", "due_date", "paid_date")
+    credit = t.tickets.filter((F.col("payment_type") == "CREDIT") & (F.col("status") == SALE_OK)).select(
+        "sale_id", "customer_id", F.unix_date(F.to_date("created_at")).alias("day"))
+    paid_late = F.col("paid_date").isNull() | (F.datediff("paid_date", "due_date") > LATE_DAYS)
+    judged = instalments.groupBy("sale_id").agg(F.max("due_date").alias("last_due"), F.bool_or(paid_late).alias("paid_late")).filter(
+        F.datediff(day_of(as_of), "last_due") > LATE_DAYS)
+    asked = credit.join(judged, "sale_id").join(t.customers.select("customer_id", "created_at"), "customer_id")
+    since = F.floor((F.col("day") * 86400 - F.unix_micros("created_at") / 1_000_000) / 86400)
+    asked = asked.select("customer_id", "day", "sale_id", "paid_late", F.greatest(since / 30, F.lit(1 / 30)).alias("months"), F.lit(1).alias("kind"))
+    bought = credit.select("customer_id", (F.col("day") + 1).alias("day"), F.lit(1).cast("long").alias("sales"))
+    line = _known_changes(instalments).unionByName(bought, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
+    line = line.withColumn("kind", F.coalesce("kind", F.lit(0)))
+    names = ["history", "unpaid", "due_days", "delay", "late", "sales"]
+    known = sums_before(line.withColumnsRenamed({c: "new_" + c for c in names}), ["customer_id"], ["day", "kind", "sale_id"],
+                        {c: F.coalesce("new_" + c, F.lit(0)) for c in names}, F.floor(F.col("day") / 30)).filter("kind = 1")
+    mean_delay = (F.col("delay") + F.col("unpaid") * F.col("day") - F.col("due_days")) / F.greatest("history", F.lit(1))
+    score = F.when(F.col("history") >= MIN_HISTORY, rule_score(F.col("late") / F.greatest("history", F.lit(1)), mean_delay, F.col("sales") / F.col("months")))
+    rows = known.select("sale_id", "customer_id", "history", score.alias("credit_score"), "paid_late")
+    rows = held(rows.select("sale_id", "customer_id", "history", "credit_score", F.when(F.col("credit_score").isNotNull(), risk_level(F.col("credit_score"))).alias("risk_level"), "paid_late"))
+    store.replace(spark, "credit_score_quality", rows.groupBy("risk_level").agg(
+        F.count("*").alias("sales"), F.avg(F.col("paid_late").cast("int")).alias("late_share")), root)
+    return rows

@@ -1,6 +1,7 @@
 """Accounts, costs and transfers against plain loops over the same rows."""
 
 import datetime as dt
+import json
 import math
 import tempfile
 from decimal import Decimal
@@ -8,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from comptoir.plans import credit, forecast, registry, valuation
+from comptoir.plans import credit, features, forecast, models, pipeline, registry, valuation
 from comptoir.sources import store
 from comptoir.sources.tables import Tables
 
@@ -89,6 +90,69 @@ def test_transfers_serve_the_largest_need_from_the_largest_surplus(spark, sf001,
     assert len(drafts) == len(rows) and len({r.transfer for r in drafts}) == len({k[1:] for k in want})
 
 
+def test_scores_know_only_what_was_known_that_day(spark, sf001, root):
+    t, today = Tables(spark, sf001), dt.date(2025, 1, 1)
+    customers = {r.customer_id: r.created_at for r in t.customers.collect()}
+    payments, of_sale, bought = {}, {}, {}
+    for r in t.customer_payments.filter("status <> 'CANCELLED'").collect():
+        payments.setdefault(r.customer_id, []).append((r.due_date, r.paid_date))
+        of_sale.setdefault(r.sale_id, []).append((r.due_date, r.paid_date))
+    sales = t.tickets.filter("payment_type = 'CREDIT' AND status = 'VALIDEE'").collect()
+    for r in sales:
+        bought.setdefault(r.customer_id, []).append(r.created_at.date())
+    got = {r.sale_id: r for r in credit.credit_score_backtest(spark, sf001, root=root).collect()}
+    scored = 0
+    for r in sales:
+        own, day = of_sale.get(r.sale_id, []), r.created_at.date()
+        if r.customer_id not in customers or not own or any((today - due).days <= 30 for due, _ in own):
+            continue
+        row = got.pop(r.sale_id)
+        assert row.paid_late == any(paid is None or (paid - due).days > 30 for due, paid in own)
+        delays = [max(0, ((paid if paid and paid < day else day) - due).days) for due, paid in payments.get(r.customer_id, []) if due < day or paid and paid < day]
+        assert (row.customer_id, row.history) == (r.customer_id, len(delays))
+        if len(delays) < 3:
+            assert row.credit_score is None and row.risk_level is None
+            continue
+        whole = (dt.datetime.combine(day, dt.time()) - customers[r.customer_id]).days
+        often = sum(d < day for d in bought[r.customer_id]) / max(whole / 30, 1 / 30)
+        score = 70 * (1 - sum(d > 30 for d in delays) / len(delays)) + 20 * max(0, 1 - sum(delays) / len(delays) / 90) + 10 * min(1, often)
+        assert abs(row.credit_score - score) < 0.05 + 1e-9, (row, score)
+        scored += 1
+    assert not got and scored > 50
+    levels = store.read_current(spark, root, "credit_score_quality", "rows").collect()
+    assert {r.risk_level for r in levels} <= {None, "ELEVE", "MOYEN", "FAIBLE"} and sum(r.sales for r in levels) >= scored
+
+
+def test_latest_predictions_and_listings(spark, sf001):
+    """The newest run of each entity and branch; pages of them and of the audit log."""
+    t = Tables(spark, sf001)
+    newest = {}
+    for r in t.predictions.collect():
+        if r.entity_id is not None:
+            key = (r.prediction_type, r.entity_type, r.entity_id, json.loads(r.payload_json).get("branch_id"))
+            newest[key] = max(newest.get(key, (r.created_at, r.prediction_id)), (r.created_at, r.prediction_id))
+    rows = registry.latest_prediction_per_entity(spark, sf001).filter("entity_id IS NOT NULL").collect()
+    assert {(r.prediction_type, r.entity_type, r.entity_id, r.branch_id): (r.created_at, r.prediction_id) for r in rows} == newest and len(rows) == len(newest)
+    payload = {r.prediction_id: json.loads(r.payload_json) for r in t.predictions.filter("prediction_type = 'CREDIT_SCORE'").collect()}
+    want = {k[2]: payload[v[1]].get("score") for k, v in newest.items() if k[0] == "CREDIT_SCORE" and payload[v[1]].get("risk_level") == "ELEVE"}
+    assert {r.entity_id: r.score for r in registry.prediction_listing(spark, sf001, risk_level="ELEVE").collect()} == want and want
+    entries = sorted(((r.created_at, r.audit_id) for r in t.audit_logs.filter("event_type = 'SALE_SYNCED'").collect()), reverse=True)
+    page = registry.audit_log_listing(spark, sf001, "SALE_SYNCED", page=2).collect()
+    assert [(r.created_at, r.audit_id) for r in page] == entries[50:100] and page[0].total_matches == len(entries) > 50
+
+
+def test_hourly_scoring_replaces_the_list_of_anomalies(spark, sf001, root):
+    first = pipeline.anomaly_hourly_scoring(spark, sf001, warehouse=root).collect()
+    again = pipeline.anomaly_hourly_scoring(spark, sf001, warehouse=root).collect()
+    score = lambda rows: sorted((r.sale_id, r.score) for r in rows)
+    assert score(first) == score(again) and first
+    sales = features.transaction_features(spark, sf001)
+    nodes = store.read_current(spark, root, "anomaly_model", "nodes")
+    flagged = models.flag_lowest(models.isolation_forest_score(spark, sales, nodes)).collect()
+    assert {r.sale_id for r in flagged} == {r.sale_id for r in first}
+    assert len(store.read_current(spark, root, "model_registry", "registry").collect()) == 1
+
+
 def test_retention_drops_partitions_and_rewrites_none(spark, sf001, root):
     t = Tables(spark, sf001)
 
