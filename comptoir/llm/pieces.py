@@ -161,15 +161,16 @@ def _model(model: bytes) -> PieceModel:
 
 def _with(df: DataFrame, name: str, kind: T.DataType, make: Callable[[PieceModel, pa.Array], Iterator[pa.Array]], source: str, model: bytes) -> DataFrame:
     ship_library(df.sparkSession)
+    kept = [k for k, field in enumerate(df.schema.fields) if field.name.lower() != name.lower()]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _model(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                yield pa.RecordBatch.from_arrays([*part.columns, make(pieces, part[source])], [*part.schema.names, name])
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), make(pieces, part[source])], [*(part.schema.names[k] for k in kept), name])
 
-    return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(name, kind)]))
+    return df.mapInArrow(run, T.StructType([*(df.schema.fields[k] for k in kept), T.StructField(name, kind)]))
 
 
 def _encoded(pieces: PieceModel, texts: pa.Array) -> pa.Array:
@@ -186,7 +187,7 @@ def _decoded(pieces: PieceModel, ids: pa.Array) -> pa.Array:
 def encoded(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """Adds the column ``ids`` to ``df``: the ids that the model file's bytes give to each whole text.
 
-    A null or empty text has none.  ``ids`` must not be a column of ``df`` yet.
+    A null or empty text has none.  A column of that name is replaced.
     """
     return _with(df, ids, T.ArrayType(T.IntegerType()), _encoded, text, model)
 

@@ -25,7 +25,7 @@ def texts():
 def test_pieces_equal_those_of_the_library(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    df = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string")
+    df = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string").selectExpr("1 as ids", "*", "'x' as decoded")
     for r in pieces.decoded(pieces.encoded(df, model), model).collect():
         assert r.ids == library.encode(r.text or "") and r.decoded == library.decode(r.ids)
 
