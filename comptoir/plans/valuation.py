@@ -42,8 +42,8 @@ def fifo_cost_of_sales(spark: SparkSession, data_dir: str, root: str | None = No
     lots = held(sums_before(lots, ["product_id"], ["received_at", "reception_line_id"], {"start": F.col("quantity"), "worth": value},
                             F.trunc("received_at", "month")))
     received = lots.groupBy("product_id").agg(F.sum("quantity").alias("received"), F.sum(value).alias("value"))
-    lines = lines_of(tickets_in(t, columns=["sale_id", "created_at"]), t, ("line_id", "product_id", "quantity"), True, True).filter("quantity > 0")
-    lines = sums_before(lines, ["product_id"], ["created_at", "line_id"], {"start": F.col("quantity")}, F.trunc("created_at", "month"))
+    lines = held(lines_of(tickets_in(t, columns=["sale_id", "created_at"]), t, ("line_id", "product_id", "quantity"), True, True).filter("quantity > 0"))
+    lines = held(sums_before(lines, ["product_id"], ["created_at", "line_id"], {"start": F.col("quantity")}, F.trunc("created_at", "month")))
     lines = lines.join(received.select("product_id", "received"), "product_id", "left")
     line = ["line_id", "sale_id", "product_id", "quantity", "covered"]
     begin, end = (F.least(x, F.coalesce("received", F.lit(0))) for x in (F.col("start"), F.col("start") + F.col("quantity")))
