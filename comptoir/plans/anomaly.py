@@ -65,10 +65,11 @@ def reasons_column(r="remise_taux", h="heure_vente", p="ecart_vs_moyenne_produit
     return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(REASON_FALLBACK)))
 
 
-def explain_flagged(spark: SparkSession, data_dir: str, flagged: DataFrame, as_of=None) -> DataFrame:
-    """Joins flagged sales (sale_id, score) to their features and reference and adds reasons."""
+def explain_flagged(spark: SparkSession, data_dir: str, flagged: DataFrame, as_of=None, feats: DataFrame | None = None) -> DataFrame:
+    """Joins flagged sales (sale_id, score) to their features (``feats``, else those at ``as_of``) and reference and adds reasons."""
     t = Tables(spark, data_dir)
-    feats = features_at(spark, data_dir, "fs_transaction_features", as_of)
+    if feats is None:
+        feats = features_at(spark, data_dir, "fs_transaction_features", as_of)
     refs = t.tickets.select("sale_id", "reference")
     j = flagged.select("sale_id", "score").join(feats, "sale_id").join(refs, "sale_id", "left")
     return j.select("sale_id", "reference", "branch_id", "cashier_id", "montant_total", "remise_taux",

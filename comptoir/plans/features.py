@@ -197,6 +197,28 @@ def credit_features_direct(spark: SparkSession, data_dir: str, as_of=None) -> Da
         *CREDIT_FEATURE_COLUMNS)
 
 
+def with_main_product(heads: DataFrame, ticket_lines: DataFrame) -> DataFrame:
+    """``heads`` with ``product_id``: the product of the line with the smallest (line_no, line_id)."""
+    lines = heads.select("sale_id").join(ticket_lines.select("sale_id", "line_no", "line_id", "product_id"), "sale_id")
+    first_line = (lines.groupBy("sale_id")
+                  .agg(F.min(F.struct("line_no", "line_id", "product_id")).alias("first"))
+                  .select("sale_id", F.col("first.product_id").alias("product_id")))
+    return heads.join(first_line, "sale_id", "left")
+
+
+def with_gaps(sales: DataFrame, product_means: DataFrame, cashier_means: DataFrame) -> DataFrame:
+    """Features of ``sales`` from the mean amounts ``pm`` of each product and ``cm`` of each cashier."""
+    amount = F.col("total").cast("double")
+
+    def gap(mean_col):
+        return F.coalesce(F.try_divide(amount - F.col(mean_col), F.col(mean_col)), F.lit(0.0))
+
+    return sales.join(product_means, "product_id", "left").join(cashier_means, "cashier_id", "left").select(
+        "sale_id", "branch_id", "cashier_id", "product_id", amount.alias("montant_total"),
+        F.col("discount_rate").cast("int").alias("remise_taux"), F.hour("created_at").cast("int").alias("heure_vente"),
+        gap("pm").alias("ecart_vs_moyenne_produit"), gap("cm").alias("ecart_vs_moyenne_vendeur"))
+
+
 def transaction_features(spark: SparkSession, data_dir: str, as_of=None,
                             days: int = ANOMALY_WINDOW_DAYS) -> DataFrame:
     """Per-sale amount, discount, hour and relative gaps to the product and cashier means."""
@@ -204,30 +226,11 @@ def transaction_features(spark: SparkSession, data_dir: str, as_of=None,
     start = ts(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
     heads = tickets_in(t, statuses=(SALE_OK, PENDING_REFUND), start=start,
                        columns=["sale_id", "branch_id", "cashier_id", "total", "discount_rate", "created_at"])
-    # Main product = product of the line with the smallest (line_no, line_id).
-    lines = heads.select("sale_id").join(
-        t.ticket_lines.select("sale_id", "line_no", "line_id", "product_id"), "sale_id")
-    first_line = (lines.groupBy("sale_id")
-                  .agg(F.min(F.struct("line_no", "line_id", "product_id")).alias("first"))
-                  .select("sale_id", F.col("first.product_id").alias("product_id")))
-    base = heads.join(first_line, "sale_id", "left").select(
-        "sale_id", "branch_id", "cashier_id", "product_id",
-        F.col("total").cast("double").alias("montant_total"),
-        F.col("discount_rate").cast("int").alias("remise_taux"),
-        F.hour("created_at").cast("int").alias("heure_vente"))
-    # One row per sale of the window, read by both group means and the final projection.
+    sales = with_main_product(heads, t.ticket_lines)
     # Group means are small aggregates joined back (one row per product / per cashier).
-    pmean = base.groupBy("product_id").agg(F.avg("montant_total").alias("pm")).filter(
-        F.col("product_id").isNotNull())
-    cmean = base.groupBy("cashier_id").agg(F.avg("montant_total").alias("cm"))
-    joined = base.join(pmean, "product_id", "left").join(cmean, "cashier_id", "left")
-
-    def gap(mean_col):
-        return F.coalesce(F.try_divide(F.col("montant_total") - F.col(mean_col), F.col(mean_col)), F.lit(0.0))
-
-    return joined.select("sale_id", "branch_id", "cashier_id", "product_id", "montant_total", "remise_taux",
-                         "heure_vente", gap("pm").alias("ecart_vs_moyenne_produit"),
-                         gap("cm").alias("ecart_vs_moyenne_vendeur"))
+    mean = F.avg(F.col("total").cast("double"))
+    return with_gaps(sales, sales.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(mean.alias("pm")),
+                     sales.groupBy("cashier_id").agg(mean.alias("cm")))
 
 
 class QualityGateError(RuntimeError):

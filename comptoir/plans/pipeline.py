@@ -9,7 +9,7 @@ import traceback
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.plans import anomaly, basket, credit, features, forecast, models, registry, reports, segments
+from comptoir.plans import anomaly, basket, credit, features, forecast, models, recent, registry, reports, segments
 from comptoir.session import held, warehouse_dir
 from comptoir.sources import store
 
@@ -83,19 +83,20 @@ def ml_train_all(spark: SparkSession, data_dir: str, as_of=None, warehouse: str
 
 def anomaly_hourly_scoring(spark: SparkSession, data_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Scores the trailing 30 days with the stored isolation forest (trained first if none is stored)
-    and replaces the stored anomaly list."""
+    and replaces the stored anomaly list.
+
+    Only tickets new since the last run are read (see :mod:`comptoir.plans.recent`).  With fewer than 10 sales the list is empty.
+    """
     root = warehouse_dir(spark, warehouse)
-    feats = held(features.features_at(spark, data_dir, "fs_transaction_features", as_of, warehouse))
-    nodes = store.read_current(spark, root, "anomaly_model", "nodes")
-    if nodes is None:
-        if feats.count() < anomaly.MIN_SALES:
-            return anomaly.explain_flagged(spark, data_dir, feats.limit(0).withColumn("score", F.lit(0.0)), as_of=as_of)
-        version = registry.register_model(spark, root, "ANOMALY_DETECTION", "ISOLATION_FOREST", {"as_of": as_of})
-        store.publish(spark, root, "anomaly_model", {"nodes": models.isolation_forest_fit(feats)}, meta=version)
-        nodes = store.read_current(spark, root, "anomaly_model", "nodes")
-    flagged = models.flag_lowest(models.isolation_forest_score(spark, feats, nodes))
-    rows = anomaly.explain_flagged(spark, data_dir, flagged, as_of=as_of)
-    registry.record_predictions(spark, root, "ANOMALY_DETECTION", store.current_version(spark, root, "anomaly_model"),
+    feats = held(recent.recent_transaction_features(spark, data_dir, as_of, warehouse))
+    flagged = feats.limit(0).withColumn("score", F.lit(0.0))
+    if feats.count() >= anomaly.MIN_SALES:
+        if store.current_version(spark, root, "anomaly_model") is None:
+            version = registry.register_model(spark, root, "ANOMALY_DETECTION", "ISOLATION_FOREST", {"as_of": as_of})
+            store.publish(spark, root, "anomaly_model", {"nodes": models.isolation_forest_fit(feats)}, meta=version)
+        flagged = models.flag_lowest(models.isolation_forest_score(spark, feats, store.read_current(spark, root, "anomaly_model", "nodes")))
+    rows = anomaly.explain_flagged(spark, data_dir, flagged, as_of=as_of, feats=feats)
+    registry.record_predictions(spark, root, "ANOMALY_DETECTION", store.current_version(spark, root, "anomaly_model") or "",
                                 rows, "sale", "sale_id", "branch_id")
     return registry.read_predictions(spark, root, "ANOMALY_DETECTION").select(
         F.col("entity_id").cast("bigint").alias("sale_id"), "branch_id",
