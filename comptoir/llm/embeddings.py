@@ -2,7 +2,8 @@
 
 Two codebooks, one for each half of the vectors, form a grid of cells.  A vector visits
 the cells near it in the order of its distance to their centres, as far as the target
-recall needs, and is compared in full with the vectors that live there.
+recall needs, and is compared in full with the vectors that live there.  Equal vectors
+are searched as one that knows its number of copies, so a group of copies costs no comparisons.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from comptoir.llm.groups import in_block_pairs, key_groups, spanning_roots
 from comptoir.llm.scratch import scratch_table
 from comptoir.session import ship_library
 
-#: Vectors that the codebooks are fitted on; vectors wanted in a cell of one label; most centres of a codebook.
-SAMPLE, CELL, CENTRES = 8192, 64, 256
+#: Fewest vectors that the codebooks are fitted on, and for each centre; vectors wanted in a cell of one label; most centres of a codebook.
+SAMPLE, FITTED, CELL, CENTRES = 8192, 32, 64, 2048
+#: Parts that the copies of a vector are dealt over.
+PARTS = 64
 #: Rows of a block of a large cell.
 BLOCK_ROWS = 2048
 
@@ -109,7 +112,7 @@ def _compared(threshold: float):
     """Links of each vector in a cell, and the first vector that it is connected with there."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in key_groups(batches, ["label", "cell", "low", "high"]):
-            ids, home, block = (table[c].to_numpy() for c in ("vec_id", "home", "block"))
+            ids, home, block, copies = (table[c].to_numpy() for c in ("vec_id", "home", "block", "copies"))
             crossed = table["low"].to_numpy() != table["high"].to_numpy()
             vectors, count, root = _unit(_matrix(table["embedding"])), np.zeros(len(ids), np.int64), ids.copy()
             for start, end in zip(bounds[:-1], bounds[1:]):
@@ -120,28 +123,28 @@ def _compared(threshold: float):
                 if crossed[start]:
                     near &= block[own] != block[own][:, None]
                 if near.any():
-                    count[own] = near.sum(axis=1)
+                    count[own] = near @ copies[own]
                     root[own] = ids[own][spanning_roots(end - start, lambda row, others: near[row, others])]
             some = count > 0
             yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (ids, root, count)], ["a", "b", "links"])
     return run
 
 
-def _links(usable: DataFrame, kind: Row, threshold: float, recall: float) -> DataFrame:
+def _links(vectors: DataFrame, kind: Row, threshold: float, recall: float) -> DataFrame:
     """Links among the vectors of one length; ``kind`` has its ``size`` and how many ``rows`` and ``labels`` there are."""
-    own = usable.where(F.size("embedding") == kind["size"])
-    share = min(1.0, SAMPLE / kind["rows"])
-    sample = own.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) <= int(share * (1 << 20))).select("embedding").limit(2 * SAMPLE).toArrow()
-    if not sample.num_rows:
-        sample = own.select("embedding").limit(SAMPLE).toArrow()
+    own = vectors.where(F.size("embedding") == kind["size"])
     centres = int(np.clip(round((kind["rows"] / max(kind["labels"], 1) / CELL) ** 0.5), 1, CENTRES))
+    fitted = max(SAMPLE, FITTED * centres)
+    share = min(1.0, fitted / kind["rows"])
+    sample = own.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) <= int(share * (1 << 40))).select("embedding").limit(2 * fitted).toArrow()
+    if not sample.num_rows:
+        sample = own.select("embedding").limit(fitted).toArrow()
     index = MultiIndex(_unit(_matrix(sample["embedding"])), centres, threshold, recall)
 
-    number = own.schema["embedding"].dataType.simpleString()
-    visits = scratch_table(own.mapInArrow(_visits(index), f"vec_id long, embedding {number}, label long, cell long, home boolean"), "visits")
+    visits = scratch_table(own.mapInArrow(_visits(index), "vec_id long, embedding array<double>, label long, copies long, cell long, home boolean"), "visits")
     cells = visits.groupBy("label", "cell").agg(F.count("*").alias("rows")).where("rows > 1")
     dealt = in_block_pairs(visits.join(cells, ["label", "cell"]), ["label", "cell"], "vec_id", F.ceil(F.col("rows") / BLOCK_ROWS))
-    return scratch_table(dealt.select("label", "cell", "low", "high", "block", "vec_id", "home", "embedding").mapInArrow(_compared(threshold), "a long, b long, links long"), "near")
+    return scratch_table(dealt.select("label", "cell", "low", "high", "block", "vec_id", "home", "copies", "embedding").mapInArrow(_compared(threshold), "a long, b long, links long"), "near")
 
 
 def near_embeddings(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.998) -> DataFrame:
@@ -158,15 +161,27 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93, recall: float =
     ship_library(spark)
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.col("label").cast("long"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = vectors.where(finite & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
-    sizes = usable.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("rows"), F.approx_count_distinct("label").alias("labels"))
-    links = [_links(usable, kind, threshold, recall) for kind in sizes.orderBy("size").collect()]      # one index for each length
+    takes_part = F.coalesce(finite & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))
+
+    # Two hashes of 64 bits stand for a vector; its copies are counted part by part, so no task meets all of them.
+    same = ["label", "one", "two"]
+    usable = vectors.where(takes_part).withColumns({
+        "one": F.xxhash64("embedding"), "two": F.xxhash64(F.lit(1), "embedding"), "part": F.pmod(F.xxhash64("vec_id"), F.lit(PARTS))})
+    parts = scratch_table(usable.groupBy(*same, "part").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "copies")
+    firsts = parts.groupBy(*same).agg(F.min("first").alias("vec_id"), F.sum("copies").alias("copies"))
+    distinct = scratch_table(usable.join(firsts, [*same, "vec_id"]).select("vec_id", "embedding", "label", "copies"), "distinct")
+
+    sizes = distinct.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("rows"), F.approx_count_distinct("label").alias("labels"))
+    links = [_links(distinct, kind, threshold, recall) for kind in sizes.orderBy("size").collect()]      # one index for each length
+    alone = lambda df: df.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if not links:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+        return alone(vectors).withColumn("kept", F.lit(True))
     links = reduce(DataFrame.union, links)
 
-    counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("n_links"))
+    counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("others"))
     classes = connected_components(links).withColumnRenamed("node", "vec_id").withColumnRenamed("component", "component_id")
-    found = vectors.select("vec_id").join(counts, "vec_id", "left").join(classes, "vec_id", "left")
-    component = F.coalesce("component_id", "vec_id")
-    return found.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
+    found = firsts.join(counts, "vec_id", "left").join(classes, "vec_id", "left").select(
+        *same, (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    members = usable.select("vec_id", *same, "part").join(parts.select(*same, "part").join(found, same), [*same, "part"])
+    return members.select("vec_id", "n_links", "component_id").union(alone(vectors.where(~takes_part))).withColumn(
+        "kept", F.col("component_id").eqNullSafe(F.col("vec_id")))

@@ -10,6 +10,7 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, monkeypatch):
         centre = draw.normal(size=16)
         for _ in range([1, 3, 40][family % 3]):
             vectors.append(centre + 0.22 * draw.normal(size=16)), labels.append(family % 4)
+    vectors, labels = vectors + [vectors[5]] * 50 + [vectors[0]], labels + [labels[5]] * 50 + [labels[0] + 1]      # copies, and one of another label
     rows = [(i, v.tolist(), int(l)) for i, (v, l) in enumerate(zip(vectors, labels))]
     count = len(rows)
     rows += [(count, None, 1), (count + 1, [0.0] * 16, 1), (count + 2, [float("nan")] * 16, 1), (count + 3, rows[0][1], None), (count + 4, [1.0], 0), (count + 5, [None] * 16, 0)]
