@@ -40,6 +40,14 @@ def credit_rule_score(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
         "customer_id", "credit_score", risk_level(F.col("credit_score")).alias("risk_level"), "bon_payeur")
 
 
+def best_credit_scores(spark: SparkSession, data_dir: str, as_of=None, top: int = 10) -> DataFrame:
+    """The ``top`` customers with the best credit score, by name; equal scores go by customer_id."""
+    names = Tables(spark, data_dir).customers.select("customer_id", "full_name")
+    best = credit_rule_score(spark, data_dir, as_of=as_of).orderBy(F.desc("credit_score"), "customer_id").limit(top)
+    return best.join(names, "customer_id", "left").select("customer_id", "full_name", "credit_score", "risk_level").orderBy(
+        F.desc("credit_score"), "customer_id")
+
+
 def _credit_sale_customers(t: Tables, branch_id) -> DataFrame:
     return (t.tickets.filter((F.col("branch_id") == int(branch_id)) & (F.col("payment_type") == "CREDIT")
                              & (F.col("status") == SALE_OK)).select("customer_id"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.common import money, ts
+from comptoir.functions.text import slug
 from comptoir.operators.facts import tickets_in
 from comptoir.sources import store
 from comptoir.sources.tables import Tables
@@ -51,3 +52,18 @@ def stock_valuation_export(spark: SparkSession, data_dir: str, branch_id=None,
         F.coalesce(F.col("seuil"), F.lit(0)).cast("int").alias("seuil_alerte"),
         money(F.coalesce(F.col("simple_price") * F.col("quantity"), F.lit(0))).alias("valeur"))
     return store.export_csv(spark, "stock_valuation", out, root)
+
+
+def branch_sales_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Validated sales with one folder of files for each branch, so a branch can be handed its own sales alone.
+
+    A folder is named after its branch in small letters, digits and ``_``, with the branch_id behind it.  Returns the
+    sales of each folder and their revenue.  Sales of an unknown branch lie in ``branch_`` and its id.
+    """
+    t = Tables(spark, data_dir)
+    branches = t.branches.select("branch_id", F.col("name").alias("branch"))
+    columns = ["sale_id", "reference", "branch_id", "cashier_id", "customer_id", "payment_type", "subtotal", "discount_rate", "total", "created_at"]
+    sales = tickets_in(t, columns=columns).join(branches, "branch_id", "left")
+    folder = F.concat_ws("_", slug(F.col("branch"), "branch"), F.coalesce(F.col("branch_id").cast("string"), F.lit("none")))
+    stored = store.replace(spark, "branch_sales", sales.select(*columns, folder.alias("folder")), root, by=["folder"])
+    return stored.groupBy("folder").agg(F.first("branch_id").alias("branch_id"), F.count("*").alias("sales"), money(F.sum("total")).alias("revenue"))

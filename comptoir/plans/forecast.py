@@ -161,6 +161,13 @@ def restock_alerts(spark: SparkSession, data_dir: str, as_of=None, months: int =
     return _alerts(forecast_frame(spark, data_dir, as_of=as_of, months=months), Tables(spark, data_dir), safety_margin)
 
 
+def shortest_stocks(spark: SparkSession, data_dir: str, as_of=None, top: int = 12) -> DataFrame:
+    """The ``top`` products and branches with the least stock left in a week's time, beside the stock and minimum of today."""
+    left = restock_alerts(spark, data_dir, as_of=as_of).select(
+        *KEYS, "product_name", "stock_disponible", "seuil_min", "stock_prevu_j7", "alerte_rupture")
+    return left.orderBy("stock_prevu_j7", *KEYS).limit(top)
+
+
 def _alerts(fc: DataFrame, t: Tables, safety_margin: float) -> DataFrame:
     stock = t.stock_levels.select(*KEYS, "quantity")
     prod = t.products.select("product_id", "sku", F.col("name").alias("product_name"), "min_stock_threshold")
