@@ -76,6 +76,33 @@ def negative_stock_detection(spark: SparkSession, data_dir: str, opening: int =
         "movement_id", "product_id", "branch_id", "created_at", "movement_type", "quantity", "before", "after")
 
 
+def stock_out_losses(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """What empty shelves cost: days without stock of each product and branch, and the sales likely missed in them.
+
+    Time counts from the position's first movement to ``as_of``.  A position is empty while its running stock is 0 or
+    less.  While empty it would have sold as much a day as it does while it has stock, at today's simple price.  Empty
+    time is the sum of the times at which it was filled up less those at which it ran out, so it needs no pairing of
+    events.  Positions that were never without stock are left out.
+    """
+    t, end = Tables(spark, data_dir), F.unix_micros(ts(as_of))
+    mv = distinct_movements(t, ["movement_id", "product_id", "branch_id", "created_at", "movement_type", "quantity"], F.col("created_at") < ts(as_of))
+    at, had, has = F.unix_micros("created_at").cast("decimal(38,0)"), F.col("before") > 0, F.col("after") > 0
+    per = running_stock(mv).groupBy("product_id", "branch_id").agg(
+        F.min("created_at").alias("since"), F.sum("quantity").alias("stock"),
+        F.sum(F.when(has & ~had, at).when(had & ~has, -at).otherwise(0)).alias("changes"),
+        F.sum(F.when(F.col("movement_type") == "SORTIE_VENTE", -F.col("quantity")).otherwise(0)).alias("sold"))
+    first, day = F.unix_micros("since"), 86_400_000_000.0
+    empty = F.col("changes") - first + F.when(F.col("stock") > 0, F.lit(0)).otherwise(end)      # every position begins without stock
+    rates = per.select("product_id", "branch_id", (empty.cast("double") / day).alias("days_empty"), "sold",
+                       ((end - first - empty).cast("double") / day).alias("days_stocked")).filter("days_empty > 0")
+    daily = F.coalesce(F.try_divide(F.col("sold").cast("double"), F.col("days_stocked")), F.lit(0.0))
+    prices = t.products.select("product_id", "name", "simple_price")
+    lost = rates.withColumn("daily_sales", daily).withColumn("missed_quantity", F.col("daily_sales") * F.col("days_empty"))
+    return lost.join(prices, "product_id", "left").select(
+        "product_id", "branch_id", "name", "days_empty", "days_stocked", "daily_sales", "missed_quantity",
+        (F.col("missed_quantity") * F.col("simple_price").cast("double")).alias("missed_revenue"))
+
+
 def low_stock_items(spark: SparkSession, data_dir: str, branch_id=None, updated_since=None) -> DataFrame:
     """Positions strictly below the product's minimum threshold."""
     t = Tables(spark, data_dir)

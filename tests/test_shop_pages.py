@@ -1,12 +1,15 @@
 """Short lists and files for the shop's pages against plain Python over the rows behind them."""
 
+import datetime as dt
 import glob
 import os
 import re
 import tempfile
 from collections import defaultdict
 
-from comptoir.plans import credit, exports, forecast, pricing
+import pytest
+
+from comptoir.plans import credit, exports, forecast, pricing, stock
 from comptoir.sources.tables import Tables
 
 
@@ -40,3 +43,24 @@ def test_each_branch_gets_its_own_files(spark, sf001):
         folder, = glob.glob(os.path.join(root, "branch_sales", "v=*", "rows", f"folder={r.folder}"))
         assert re.fullmatch(rf"[a-z0-9_]+_{r.branch_id}", r.folder)
         assert {x.branch_id for x in spark.read.parquet(folder).select("branch_id").distinct().collect()} == {r.branch_id}
+
+
+def test_losses_of_empty_shelves(spark, sf001):
+    end, t, moves = dt.datetime(2024, 11, 30), Tables(spark, sf001), defaultdict(list)
+    for r in t.stock_movements.dropDuplicates(["movement_id"]).filter("created_at < '2024-11-30'").collect():
+        moves[r.product_id, r.branch_id].append((r.created_at, r.movement_id, r.quantity, r.movement_type))
+    prices, want = {r.product_id: r.simple_price for r in t.products.collect()}, {}
+    for key, own in moves.items():
+        own.sort()
+        left, empty = 0, 0.0
+        for (at, _, quantity, _), after in zip(own, [x[0] for x in own[1:]] + [end]):
+            left += quantity
+            empty += (after - at).total_seconds() / 86400 if left <= 0 else 0
+        stocked = (end - own[0][0]).total_seconds() / 86400 - empty
+        if empty:
+            daily = sum(-q for _, _, q, kind in own if kind == "SORTIE_VENTE") / stocked if stocked > 1e-9 else 0
+            want[key] = (empty, stocked, daily, daily * empty, daily * empty * float(prices.get(key[0], 0)))
+    rows = stock.stock_out_losses(spark, sf001, as_of="2024-11-30").collect()
+    got = {(r.product_id, r.branch_id): (r.days_empty, r.days_stocked, r.daily_sales, r.missed_quantity, r.missed_revenue) for r in rows}
+    assert got.keys() == want.keys() and len(rows) == len(want) and want
+    assert [key for key in want if got[key] != pytest.approx(want[key], rel=1e-7, abs=1e-6)] == []
