@@ -18,6 +18,7 @@ import os
 import uuid
 from contextlib import contextmanager
 
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,18 @@ def _start(stream: DataFrame, per_batch, checkpoint: str, available_now: bool, i
     return writer.start()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """A query started inside keeps its state in RocksDB, which holds more keys than memory does."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _batch_dir(out: str, name: str, batch_id: int) -> str:
     return os.path.join(out, name, f"batch_id={batch_id}")
 
@@ -149,36 +162,63 @@ def hourly_cashier_revenue_stream(spark: SparkSession, data_dir: str, max_files:
 
 # ----------------------------------------------------------------------------- running stock
 
-POSITION_STATE = "quantity long, movements long, went_negative boolean, first_negative_at timestamp"
-POSITION_OUT = "product_id long, branch_id long, " + POSITION_STATE
+POSITION_OUT = "product_id long, branch_id long, quantity long, movements long, went_negative boolean, first_negative_at timestamp"
+POSITION = np.dtype([("product_id", "i8"), ("branch_id", "i8"), ("quantity", "i8"), ("movements", "i8"),
+                     ("went_negative", "?"), ("first_negative_at", "M8[us]")])
+POSITION_GROUPS = 4096       # positions are updated together in groups; a stream keeps their number for good
 FILES_AT_ONCE = 16           # of a first run over a long history
 
 
+def _moved(known: np.ndarray, new: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All positions after the ``new`` movements, of which ``known`` holds the earlier ones, and whether each moved.
+
+    A known position counts as a first movement of all its stock.
+    """
+    rows = np.zeros(len(known) + len(new), POSITION)
+    rows[:len(known)] = known
+    added = rows[len(known):]
+    for name in ("product_id", "branch_id", "quantity"):
+        added[name] = new[name]
+    added["movements"], added["first_negative_at"] = 1, new["created_at"].to_numpy("M8[us]")
+    is_new = np.arange(len(rows)) >= len(known)
+    ident = np.concatenate([np.zeros(len(known), "i8"), new["movement_id"]])
+    order = np.lexsort((ident, rows["first_negative_at"], is_new, rows["branch_id"], rows["product_id"]))
+    rows, is_new = rows[order], is_new[order]
+    other = (np.diff(rows["product_id"]) != 0) | (np.diff(rows["branch_id"]) != 0)
+    starts = np.flatnonzero(np.concatenate([[True], other]))
+    ends = np.append(starts[1:], len(rows)) - 1
+    stock = np.cumsum(rows["quantity"])
+    before = stock[starts] - rows["quantity"][starts]
+    below = np.where(is_new, stock < np.repeat(before, ends - starts + 1), rows["went_negative"])
+    first = np.minimum.reduceat(np.where(below, np.arange(len(rows)), len(rows)), starts)
+    found = rows[starts]
+    found["quantity"], found["movements"] = stock[ends] - before, np.add.reduceat(rows["movements"], starts)
+    found["went_negative"] = first < len(rows)
+    found["first_negative_at"] = np.where(found["went_negative"], rows["first_negative_at"][np.minimum(first, len(rows) - 1)], np.datetime64("NaT"))
+    return found, is_new[ends]
+
+
 def _position_update(key, batches, state):
-    """Per (product, branch): running stock over the new movements."""
-    qty, n, neg, first_neg = state.get if state.exists else (0, 0, False, None)
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["created_at", "movement_id"])
-    run = qty + pdf["quantity"].astype("int64").cumsum()
-    if not neg and (run < 0).any():
-        neg = True
-        first_neg = pdf["created_at"].iloc[int((run < 0).to_numpy().argmax())]
-    qty, n = int(run.iloc[-1]), n + len(pdf)
-    state.update((qty, n, neg, first_neg))
-    yield pd.DataFrame({"product_id": [key[0]], "branch_id": [key[1]], "quantity": [qty], "movements": [n],
-                        "went_negative": [neg], "first_negative_at": [first_neg]})
+    """Running stock of a group of positions over the new movements."""
+    known = np.frombuffer(state.get[0] if state.exists else b"", POSITION)
+    positions, moved = _moved(known, pd.concat(list(batches), ignore_index=True))
+    state.update((positions.tobytes(),))
+    yield pd.DataFrame({name: positions[name][moved] for name in POSITION.names})
 
 
 def run_running_stock(spark: SparkSession, data_dir: str, out: str, checkpoint: str, available_now: bool = True,
                       interval: str = SNAPSHOT_INTERVAL, max_files: int | None = None):
     """Running stock per position from the movement stream, state kept per (product, branch).
 
-    Every movement_id is remembered for good, so a repeat is ignored however late it comes.
+    Every movement_id is remembered for good, so a repeat is ignored however late it comes.  The state of many
+    positions is one value, so that a call of Python serves many of them.
     """
     ensure_utc(spark)
     stream = _stream(spark, data_dir, "stock_movements", max_files or FILES_AT_ONCE).select(
         "movement_id", "product_id", "branch_id", "quantity", "created_at").dropDuplicates(["movement_id"])
-    positions = stream.groupBy("product_id", "branch_id").applyInPandasWithState(
-        _position_update, POSITION_OUT, POSITION_STATE, "append", GroupStateTimeout.NoTimeout)
+    group = F.pmod(F.xxhash64("product_id", "branch_id"), F.lit(POSITION_GROUPS))
+    positions = stream.withColumn("position_group", group).groupBy("position_group").applyInPandasWithState(
+        _position_update, POSITION_OUT, "positions binary", "append", GroupStateTimeout.NoTimeout)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
@@ -186,7 +226,8 @@ def run_running_stock(spark: SparkSession, data_dir: str, out: str, checkpoint:
 
     writer = positions.writeStream.outputMode("append").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    with _state_on_disk(spark):
+        return writer.start()
 
 
 def read_running_stock(spark: SparkSession, out: str) -> DataFrame:
@@ -211,18 +252,6 @@ REPORT_SCHEMA = ("offline_uuid string, attempt int, received_at timestamp, branc
 PASSING = 1024               # groups that rows without a need for stock are dealt over
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession):
-    """A query started inside keeps its state in RocksDB, which holds more keys than memory does."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _decided(payloads: DataFrame, t: Tables) -> DataFrame:
     """The stream ``payloads`` with ``status`` (NEW or not) and, for each line that takes stock, whether it is ``short``.
 

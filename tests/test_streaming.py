@@ -1,11 +1,14 @@
 """Streams give the batch result whatever the micro-batch boundaries, and a restart counts nothing twice."""
 
+import datetime as dt
 import os
+import random
 import shutil
 import tempfile
 import time
 from decimal import ROUND_HALF_UP, Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -97,6 +100,32 @@ def test_running_stock_stream_equals_batch(spark, split_dir):
     assert len(got) == mv.groupby(["product_id", "branch_id"]).ngroups
 
 
+def test_many_stock_positions_share_their_state(spark, tmp_path):
+    draw = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    rows = [(k, draw.randrange(2500), draw.randrange(4), draw.randint(-9, 10), start + dt.timedelta(minutes=k // 3)) for k in range(40_000)]
+    folder = tmp_path / "stock_movements.parquet"
+    folder.mkdir()
+    for k, part in enumerate((rows[:20_000], rows[20_000:] + rows[:50])):      # the second file repeats old movements
+        frame = pd.DataFrame(draw.sample(part, len(part)), columns=["movement_id", "product_id", "branch_id", "quantity", "created_at"])
+        frame["created_at"] = frame["created_at"].dt.tz_localize("UTC")
+        frame.to_parquet(folder / f"{k}.parquet", coerce_timestamps="us")
+        os.utime(folder / f"{k}.parquet", (time.time() - 100 + k, time.time() - 100 + k))
+    want = {}
+    for _, product, branch, quantity, at in rows:
+        stock, count, _, first = want.get((product, branch), (0, 0, False, None))
+        first = first or (at if stock + quantity < 0 else None)
+        want[product, branch] = (stock + quantity, count + 1, first is not None, first)
+    out = str(tmp_path / "out")
+    query = jobs.run_running_stock(spark, str(tmp_path), out, str(tmp_path / "checkpoint"), max_files=1)
+    query.awaitTermination()
+    found = jobs.read_running_stock(spark, out).withColumn("first_negative_at", F.col("first_negative_at").cast("string")).collect()
+    assert {(r[0], r[1]): tuple(r[2:]) for r in found} == {k: (*v[:3], v[3] and str(v[3])) for k, v in want.items()}
+    values = {s["operatorName"]: s["numRowsTotal"] for s in query.lastProgress["stateOperators"]}
+    assert values.pop("dedupe") == len(rows)
+    assert max(values.values()) <= jobs.POSITION_GROUPS < len(want)
+
+
 def test_offline_stream_equals_batch(spark, split_dir):
     got = sorted(map(tuple, jobs.offline_sync_stream(spark, split_dir, max_files=1).select(
         "offline_uuid", "attempt", "status", "sale_total").collect()))
