@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from comptoir.operators.facts import lines_of
 from comptoir.plans import features, reports, sales, stock
+from comptoir.sources.tables import Tables
 
 
 @pytest.fixture()
@@ -56,3 +58,16 @@ def test_pricing_check_shuffles_lines_once(structural, sf001):
     plan = _plan(sales.sale_pricing_check(structural, sf001))
     assert len(re.findall(r"ticket_lines\.parquet", plan)) == 1
     assert not re.search(r"Exchange hashpartitioning\(sale_id#\d+L, line_id", plan)
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_copies_of_lines_are_removed_once_lines_are_dealt_by_sale(structural, tmp_path, small):
+    """No task holds all lines of a file to find copies, and removing them takes no shuffle of its own."""
+    lines = [(10, 1, 5), (10, 1, 5), (11, 1, 5), (12, 2, 6), (13, 3, 7)]
+    structural.createDataFrame(lines, "line_id long, sale_id long, product_id long").write.parquet(f"{tmp_path}/ticket_lines.parquet")
+    sales = structural.createDataFrame([(1,), (2,)], "sale_id long").hint("broadcast" if small else "merge")
+    found = lines_of(sales, Tables(structural, str(tmp_path)), ["product_id"])
+    plan = _plan(found.groupBy("sale_id").count())
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(sale_id")
+    assert plan.count("Exchange hashpartitioning") == (1 if small else 2)
+    assert sorted(map(tuple, found.select("line_id", "sale_id", "product_id").collect())) == [(10, 1, 5), (11, 1, 5), (12, 2, 6)]
