@@ -115,8 +115,8 @@ def _stock_folder():
         if state["sale"] is None:
             return
         taken = state["taken"]
-        if all(known or need <= left - taken.get(product, 0) for product, need, left, known in state["lines"]):
-            for product, need, _, _ in state["lines"]:
+        if all(need <= left - taken.get(product, 0) for product, need, left in state["lines"]):
+            for product, need, _ in state["lines"]:
                 taken[product] = taken.get(product, 0) + need
             rows.append(state["sale"])
         state["sale"], state["lines"] = None, []
@@ -125,7 +125,7 @@ def _stock_folder():
         if batch is None:
             decide()
         else:
-            for branch, sale, *line in zip(*(batch[c].tolist() for c in ("branch_id", "sale_id", "product_id", "needed", "left", "known"))):
+            for branch, sale, *line in zip(*(batch[c].tolist() for c in ("branch_id", "sale_id", "product_id", "needed", "left"))):
                 if sale != state["sale"]:
                     decide()
                     if branch != state["branch"]:
@@ -152,16 +152,17 @@ def served_sales(lines: DataFrame) -> DataFrame:
     all its products would be left even after every undecided sale before it, and refused for certain if a product is
     short even without them.  What a round decides narrows the bounds of the next.  The first undecided
     sale of a branch is always decided, and usually half of them every two rounds.  Once no branch has more
-    undecided lines than a task replays at once, the rest is replayed in order.
+    undecided lines than a task replays at once, the rest is replayed in order, without the lines already settled.
     """
     rows = lines.withColumnRenamed("opening", "left").withColumn("known", F.lit(False))
     sale, open_ = Window.partitionBy("sale_id"), ~F.col("known")
-    served, undecided = [], None
+    served, undecided, month = [], None, F.trunc("created_at", "month")
+    settled_need = F.when(F.col("known"), F.col("needed")).otherwise(0)
     while undecided is None or undecided > REPLAYED:
         bounds = sums_before(rows, POSITION, IN_TIME, {
-            "taken": F.when(F.col("known"), F.col("needed")).otherwise(0),
+            "taken": settled_need,
             "asked": F.when(open_, F.greatest("needed", F.lit(0))).otherwise(0),
-            "returned": F.when(open_, F.greatest(-F.col("needed"), F.lit(0))).otherwise(0)}, F.trunc("created_at", "month"))
+            "returned": F.when(open_, F.greatest(-F.col("needed"), F.lit(0))).otherwise(0)}, month)
         bounds = bounds.filter(open_).withColumn("left", F.col("left") - F.col("taken"))
         fits, short = F.col("needed") <= F.col("left") - F.col("asked"), F.col("needed") > F.col("left") + F.col("returned")
         settled = bounds.withColumn("known", F.every(fits).over(sale)).withColumn("refused", F.some(short).over(sale))
@@ -169,7 +170,8 @@ def served_sales(lines: DataFrame) -> DataFrame:
         served.append(rows.filter("known").select("sale_id"))
         undecided = rows.filter(open_).groupBy("branch_id").count().agg(F.max("count")).first()[0] or 0
     if undecided:
-        served.append(ordered_fold(rows, ["branch_id"], [*IN_TIME, "product_id"], "sale_id long", _stock_folder))
+        rest = sums_before(rows, POSITION, IN_TIME, {"taken": settled_need}, month).filter(open_).withColumn("left", F.col("left") - F.col("taken"))
+        served.append(ordered_fold(rest, ["branch_id"], [*IN_TIME, "product_id"], "sale_id long", _stock_folder))
     return reduce(DataFrame.union, served).distinct()
 
 

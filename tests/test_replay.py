@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from comptoir.operators.folds import ordered_fold
 from comptoir.plans import replay
 from comptoir.plans.replay import CREDIT_SALE_STATUSES, credit_limit_acceptance, online_stock_acceptance
 from comptoir.sources.tables import Tables
@@ -102,3 +103,18 @@ def test_stock_that_comes_back(spark):
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(replay, "REPLAYED", replayed)
             assert {r.sale_id for r in replay.served_sales(df).collect()} == {1, 5, 6, 7, 8, 9}
+
+
+def test_only_undecided_lines_are_replayed(spark, monkeypatch):
+    """Stock that falls one piece short leaves one line undecided; the many served before it don't go to the replay."""
+    replayed = []
+
+    def fold(df, *args):
+        replayed.extend(df.select("sale_id", "left").collect())
+        return ordered_fold(df, *args)
+
+    monkeypatch.setattr(replay, "ordered_fold", fold)
+    lines = [(s, 1, dt.datetime(2024, 1 + s // 20, 1 + s % 20), 1, 1, 49) for s in range(50)]
+    df = spark.createDataFrame(lines, "sale_id long, branch_id long, created_at timestamp, product_id long, needed long, opening long")
+    assert {r.sale_id for r in replay.served_sales(df).collect()} == set(range(49))
+    assert replayed == [(49, 0)]
