Look up uuids and stock of the offline stream in groups

Symptom: offline_sync_stream spent nearly all its time in Python, far more than its 81,022 payloads of 0.05 GB need.
Evidence: Each uuid and each stocked position was a state key of its own, so a million stock levels meant a million calls of Python; that stage alone took 683 task seconds.
Fix: A call now serves a group of uuids, or 256 neighbouring products of a branch; uuids stay single values in the state, and only a payload's first row carries its lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4166 -> 1934 s, shuffle 0.57 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.90 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 13093 -> 7259 s, shuffle 4.03 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 4.55 GB, longest task 65 -> 52 s, peak JVM execution memory of a task 640 -> 640 MB; with hot keys, at 1 GB of input CPU 3551 -> 1930 s, shuffle 0.57 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.90 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from comptoir.functions.common import SALE_OK
 from comptoir.plans import offline as offline_plan
@@ -249,29 +249,37 @@ def running_stock_stream(spark: SparkSession, data_dir: str, max_files: int | No
 
 REPORT_SCHEMA = ("offline_uuid string, attempt int, received_at timestamp, branch_id bigint, status string, "
                  "sale_total decimal(22,2), notes array<string>")
-PASSING = 1024               # groups that rows without a need for stock are dealt over
+UUID_GROUPS = 4096           # uuids are looked up together in groups; a stream keeps their number for good
+SHELF = 256                  # neighbouring product ids whose stock at a branch is one value
 
 
 def _decided(payloads: DataFrame, t: Tables) -> DataFrame:
     """The stream ``payloads`` with ``status`` (NEW or not) and, for each line that takes stock, whether it is ``short``.
 
-    A payload has one row for each of its lines, or a single one if it takes nothing; ``first`` marks one of them.
+    A payload has one row for each of its lines, or a single one if it takes nothing; ``first`` marks the one that
+    keeps the payload's ``lines``.
     """
-    known = t.tickets.filter(F.col("offline_uuid").isNotNull()).select("offline_uuid").distinct()
-    marked = payloads.groupBy("offline_uuid").transformWithState(
-        Deliveries(), StructType([*payloads.schema.fields, StructField("status", StringType())]), "append", "none",
-        known.groupBy("offline_uuid"))
+    group = F.pmod(F.xxhash64("offline_uuid"), F.lit(UUID_GROUPS)).alias("uuid_group")
+    # Dealt by group at once, so that neither removing copies nor gathering a group's values moves the rows again.
+    known = t.tickets.filter(F.col("offline_uuid").isNotNull()).select("offline_uuid", group).repartition("uuid_group").distinct()
+    marked = payloads.select("*", group).groupBy("uuid_group").transformWithState(
+        Deliveries(), StructType([*payloads.schema.fields, StructField("uuid_group", LongType()), StructField("status", StringType())]), "append", "none",
+        known.groupBy("uuid_group").agg(F.collect_list("offline_uuid").alias("stored")).groupBy("uuid_group"))
     sells = (F.col("status") == "NEW") & ~offline_plan.breaks_schema()
     rows = marked.select("*", F.posexplode_outer(F.when(sells, F.col("lines"))).alias("pos", "line"))
+    rows = rows.withColumn("first", F.coalesce("pos", F.lit(0)) == 0).withColumn("lines", F.when(F.col("first"), F.col("lines")))
     active = t.products.filter("is_active").select(F.col("product_id").alias("stocked"))
     rows = rows.join(active, F.col("line.product_id") == F.col("stocked"), "left").select(
-        *marked.columns, (F.coalesce("pos", F.lit(0)) == 0).alias("first"),
-        F.coalesce("stocked", -1 - F.pmod(F.xxhash64("offline_uuid"), F.lit(PASSING))).alias("product_id"),
+        *payloads.columns, "status", "first", F.col("stocked").alias("product_id"),
+        F.coalesce(F.expr(f"stocked div {SHELF}"), -1 - F.col("uuid_group")).alias("shelf"),
         F.when(F.col("stocked").isNotNull(), F.col("line.quantity").cast("bigint")).alias("needed"))
-    stock = t.stock_levels.groupBy("branch_id", "product_id").agg(F.first("quantity").cast("bigint").alias("quantity"))
-    return rows.groupBy("branch_id", "product_id").transformWithState(
+    stock = t.stock_levels.withColumn("shelf", F.expr(f"product_id div {SHELF}")).repartition("branch_id", "shelf").groupBy(
+        "branch_id", "shelf", "product_id").agg(F.first("quantity").cast("bigint").alias("quantity"))
+    shelves = stock.groupBy("branch_id", "shelf").agg(F.collect_list(F.struct("product_id", "quantity")).alias("stock")).select(
+        "branch_id", "shelf", "stock.product_id", "stock.quantity")
+    return rows.groupBy("branch_id", "shelf").transformWithState(
         Shelf(), StructType([*rows.schema.fields, StructField("short", BooleanType())]), "append", "none",
-        stock.groupBy("branch_id", "product_id"))
+        shelves.groupBy("branch_id", "shelf"))
 
 
 def run_offline_sync(spark: SparkSession, data_dir: str, out: str, checkpoint: str, available_now: bool = True,

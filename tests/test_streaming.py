@@ -159,3 +159,39 @@ def test_offline_stream_restart_with_new_files(spark, split_dir):
     want = sorted(map(tuple, offline.offline_sync_ingest(spark, split_dir, tempfile.mkdtemp(prefix="comptoir-batch-")).select(
         "offline_uuid", "attempt", "status", "sale_total").collect()))
     assert got == want
+
+
+def test_neighbouring_products_share_their_stock_value(spark, tmp_path):
+    """Sales of two products in one shelf, of which one came without a time; the second micro-batch goes on from the first."""
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    big = 2 ** 53 + 1                                          # a double can't hold it
+    payload = lambda uuid, received, *lines, customer=None: (uuid, 1, 7, customer, None, None, None, received, 1, list(lines))
+    batches = [
+        [payload("a", at, (10, 3)), payload("a", at, (10, 3)), payload("b", None, (11, 2), (11, 2)), payload("stored", at, (10, 1)),
+         payload("c", at, (10, 1), (999_999, 1), customer=big)],
+        [payload("b", at, (11, 2)), payload("d", at, (10, 2)), payload("e", at, (12, 1)), payload("f", at)]]
+    schema = ("offline_uuid string, branch_id long, cashier_id long, customer_id long, payment_type string, discount_rate int, "
+              "created_at_local timestamp, received_at timestamp, attempt int, lines array<struct<product_id: long, quantity: int>>")
+    save = lambda name, rows, schema: spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    save("tickets", [("stored",), (None,)], "offline_uuid string")
+    save("customers", [(big, "SIMPLE")], "customer_id long, customer_type string")
+    spark.range(2_000).selectExpr("id as product_id", "true as is_active", "cast(2 as decimal(12,2)) as simple_price",
+                                  "cast(1 as decimal(12,2)) as technician_price").write.parquet(str(tmp_path / "products.parquet"))
+    spark.range(2_000).selectExpr("id as product_id", "1L as branch_id", "if(id = 12, null, 5) as quantity").write.parquet(str(tmp_path / "stock_levels.parquet"))
+    folder = tmp_path / "offline_syncs.parquet"
+    folder.mkdir()
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"part{k}"))
+        part = next(f for f in os.listdir(tmp_path / f"part{k}") if f.endswith(".parquet"))
+        shutil.copy(tmp_path / f"part{k}" / part, folder / f"{k}.parquet")
+        os.utime(folder / f"{k}.parquet", (time.time() - 100 + k, time.time() - 100 + k))
+    out = str(tmp_path / "out")
+    query = jobs.run_offline_sync(spark, str(tmp_path), out, str(tmp_path / "checkpoint"), max_files=1)
+    query.awaitTermination()
+    found = sorted((r.offline_uuid, r.status) for r in jobs.read_offline_sync(spark, out).collect())
+    assert found == [("a", "DEJA_SYNCHRONISE"), ("a", "VALIDEE"), ("b", "DEJA_SYNCHRONISE"), ("b", "VALIDEE"), ("c", "VALIDEE"),
+                     ("d", "EN_CONFLIT"), ("e", "EN_CONFLIT"), ("f", "ERREUR"), ("stored", "DEJA_SYNCHRONISE")]
+    decided = spark.read.parquet(os.path.join(out, "decided"))
+    assert decided.filter("first and offline_uuid = 'c'").first().customer_id == big
+    stock, uuids = (s["numRowsTotal"] for s in query.lastProgress["stateOperators"])
+    assert uuids == 7 and stock <= 2_000 / jobs.SHELF + 1
