@@ -76,10 +76,12 @@ def run_live_dashboard(spark: SparkSession, data_dir: str, out: str, checkpoint:
         fresh = df.select("branch_id", F.to_date("created_at").alias("day"), "revenue", "sales", "cost",
                           F.when(F.col("sales") == 1, F.col("created_at")).alias("latest"))
         before = _read_batches(session, out, "totals", TOTALS + ", batch_id long").filter(F.col("batch_id") == batch_id - 1).drop("batch_id")
-        totals = _added_up(fresh).unionByName(before)
+        added = _added_up(fresh).persist()        # read twice below; the join behind it must run only once
+        totals = added.unionByName(before)
         newest = totals.agg(F.trunc(F.max("latest"), "month").alias("month"))
         recent = totals.crossJoin(F.broadcast(newest)).withColumn("day", F.when(F.col("day") >= F.col("month"), F.col("day")))
         _added_up(recent).write.mode("overwrite").parquet(_batch_dir(out, "totals", batch_id))
+        added.unpersist()
         now = figures(session.read.schema(TOTALS).parquet(_batch_dir(out, "totals", batch_id)))
         latest = now.agg(F.max("now").cast("string")).first()[0]
         if latest and time.monotonic() >= held["until"]:

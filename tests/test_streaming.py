@@ -79,6 +79,16 @@ def test_live_dashboard_equals_the_whole_tables(spark, split_dir, monkeypatch):
     assert not got
 
 
+def test_live_dashboard_joins_a_micro_batch_once(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(dashboard, "insights", lambda *_, **__: spark.range(1).withColumnRenamed("id", "alerts_stock"))
+    query = dashboard.run_live_dashboard(spark, sf001, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    t = Tables(spark, sf001)
+    costed = t.ticket_lines.filter("quantity is not null").join(t.products, "product_id").select("line_id").distinct().count()
+    kept = sum(s["numRowsUpdated"] for p in query.recentProgress for s in p["stateOperators"] if s["operatorName"] == "symmetricHashJoin")
+    assert kept == t.tickets.filter("status = 'VALIDEE'").count() + costed
+
+
 def test_restart_does_not_double_count(spark, split_dir):
     out = tempfile.mkdtemp(prefix="comptoir-stream-out-")
     ckpt = os.path.join(out, "checkpoint")
