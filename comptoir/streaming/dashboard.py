@@ -92,7 +92,7 @@ def run_live_dashboard(spark: SparkSession, data_dir: str, out: str, checkpoint:
         now.write.mode("overwrite").parquet(_batch_dir(out, "snapshots", batch_id))
 
     rows = _amounts(t, *(_stream(spark, data_dir, name, max_files) for name in ("tickets", "ticket_lines")))
-    with _state_on_disk(spark):
+    with _state_on_disk(spark, count_rows=False):
         return _start(rows, per_batch, checkpoint, available_now, interval)
 
 

@@ -58,15 +58,23 @@ def _start(stream: DataFrame, per_batch, checkpoint: str, available_now: bool, i
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession):
-    """A query started inside keeps its state in RocksDB, which holds more keys than memory does."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+def _state_on_disk(spark: SparkSession, count_rows: bool = True):
+    """A query started inside keeps its state in RocksDB, which holds more keys than memory does.
+
+    Without ``count_rows`` its progress has no total of rows in the state, which saves a lookup for each row written.
+    """
+    name = "spark.sql.streaming.stateStore."
+    chosen = {name + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+    if not count_rows:
+        chosen[name + "rocksdb.trackTotalNumberOfRows"] = "false"
+    before = {key: spark.conf.get(key, None) for key in chosen}
+    for key, value in chosen.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _batch_dir(out: str, name: str, batch_id: int) -> str:

@@ -87,6 +87,8 @@ def test_live_dashboard_joins_a_micro_batch_once(spark, sf001, tmp_path, monkeyp
     costed = t.ticket_lines.filter("quantity is not null").join(t.products, "product_id").select("line_id").distinct().count()
     kept = sum(s["numRowsUpdated"] for p in query.recentProgress for s in p["stateOperators"] if s["operatorName"] == "symmetricHashJoin")
     assert kept == t.tickets.filter("status = 'VALIDEE'").count() + costed
+    assert all(s["numRowsTotal"] <= 0 for s in query.lastProgress["stateOperators"])            # not counted
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", None) is None
 
 
 def test_restart_does_not_double_count(spark, split_dir):
